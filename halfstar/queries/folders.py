@@ -1,0 +1,22 @@
+"""Where the ready-made jobs find their files and leave their results."""
+
+from pyspark.sql import SparkSession
+
+from halfstar.runtime import scratch_path, shared_folder
+from halfstar.sources.delimited import write_lines
+from halfstar.sources.paths import SharedPath
+from halfstar.sources.tables import read_table
+
+
+def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
+    """The given folder, or else a new one that is named after the job and outlasts the session."""
+    if output is not None:
+        return output
+    return str((SharedPath(spark, shared_folder(spark)) / "halfstar-output").new_folder(job))
+
+
+def delivered_files(spark: SparkSession, data: str, table: str) -> str:
+    """Unpack a delivery that is archived as a table of lines into a folder of text files."""
+    folder = scratch_path(spark)
+    write_lines(read_table(spark, data, table), folder)
+    return folder
