@@ -21,14 +21,21 @@ NO_GENRES = "(no genres listed)"
 
 def trimmed(column: str) -> Column:
     """Text without Unicode white space at either end; ``trim`` only removes plain spaces."""
-    return F.btrim(quoted(column), F.lit(WHITE_SPACE))
+    return F.expr(_trim(column))
 
 
 def release_year(title: str = "title") -> Column:
     """The year in the brackets that end a title; null for ranges, empty brackets or none."""
-    return F.regexp_extract(trimmed(title), YEAR_SUFFIX, 1).try_cast("int")
+    return F.expr(f"try_cast(regexp_extract({_trim(title)}, r'{YEAR_SUFFIX}') AS INT)")
 
 
 def genre_tokens(genres: str = "genres") -> Column:
     """The distinct non-empty names in a ``|``-separated list, exactly as they are written."""
     return F.expr(rf"array_distinct(array_remove(split({quoted(genres)}, r'\|'), ''))")
+
+
+def _trim(column: str) -> str:
+    # Most titles visibly need no trimming, and that is much cheaper to see than to do.
+    text = quoted(column)
+    plain = f"{text} BETWEEN '!' AND '~' AND endswith({text}, ')')"
+    return f"IF({plain}, {text}, btrim({text}, '{WHITE_SPACE}'))"

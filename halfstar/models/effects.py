@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.sql import double
 from halfstar.functions.stars import clamped
-from halfstar.models.grid import FACTORS, EffectGrid, Variant, attach_tables
+from halfstar.models.grid import FACTORS, EffectGrid, Variant
+from halfstar.operators.features import movie_traits, with_review_delay
+from halfstar.operators.joins import lookup, lookup_each
 from halfstar.sources.versioned import Version, VersionedFolder
 
 # The shrinkage to use without tuning: the middle of the tuning grid.
@@ -48,7 +50,7 @@ class EffectsModel:
         """
         variant = Variant(lam)
         grid = EffectGrid.fit(ratings, [variant], factors, movies=movies, mu=mu)
-        tables = {name: table.toDF(name, "n", "effect") for name, table in grid.tables.items()}
+        tables = {factor: grid.table(factor, variant) for factor in factors}
         return cls(grid.mu(variant), lam, grid.training_size(variant), tables)
 
     def first(self, n_factors: int) -> EffectsModel:
@@ -61,7 +63,12 @@ class EffectsModel:
             factor: table.selectExpr(factor, f"effect AS {factor}_effect")
             for factor, table in self.tables.items()
         }
-        return attach_tables(rows, tables, movies).select(
+        featured = rows
+        if movies is not None:
+            # The catalogue shares its shuffle, if it needs one, with the movie effects.
+            own = [tables.pop("movie_id")] if "movie_id" in tables else []
+            featured = with_review_delay(lookup(rows, "movie_id", movie_traits(movies), *own))
+        return lookup_each(featured, tables, probe=rows).select(
             *rows.columns, *self._effect_columns, F.expr(f"{self._sum('{}')} AS pred")
         )
 

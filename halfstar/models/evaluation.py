@@ -13,7 +13,7 @@ from halfstar.functions import stars
 from halfstar.functions.dates import review_year
 from halfstar.functions.sql import double
 from halfstar.models.effects import DEFAULT_LAM
-from halfstar.models.grid import FACTORS, MOVIE_AND_USER, EffectGrid, Variant, attach_tables
+from halfstar.models.grid import FACTORS, MOVIE_AND_USER, EffectGrid, Variant
 from halfstar.models.metrics import (
     by_position,
     compare_predictions,
@@ -21,10 +21,12 @@ from halfstar.models.metrics import (
     merge_error_totals,
     with_rmse,
 )
+from halfstar.operators.features import featured_ratings, movie_traits, with_review_delay
 from halfstar.operators.genres import per_genre
 from halfstar.operators.histogram import bin_of
 from halfstar.operators.joins import mark_known
 from halfstar.operators.moments import rated
+from halfstar.runtime import map_concurrently, materialize
 
 SEEN_FLAGS = {
     "movie_id": "movie_seen",
@@ -66,7 +68,7 @@ def ladder_errors(
         for step, pred in enumerate(predictions, start=1)
     ]
     return (
-        grid.with_effects(rated(test), movies)
+        grid.with_effects(rated(test))
         .withColumn("common", F.expr(f"{predictions[-1]} IS NOT NULL"))
         .selectExpr(f"array({', '.join(steps)}) AS steps")
         .selectExpr("inline(steps)")
@@ -80,7 +82,7 @@ def effect_ablation(
     variants = [Variant(lam, without=factor) for factor in (None, *FACTORS)]
     grid = EffectGrid.fit(train, variants, movies=movies)
     errors = compare_predictions(
-        grid.with_effects(rated(test), movies), [grid.prediction(variant) for variant in variants]
+        grid.with_effects(rated(test)), [grid.prediction(variant) for variant in variants]
     )
     labels = by_position([f"'{variant.without or 'none'}'" for variant in variants])
     return errors.selectExpr(f"{labels} AS left_out", "n_scored", "rmse")
@@ -94,7 +96,7 @@ def error_by_user_activity(
     grid = EffectGrid.fit(train, [plain, shrunk], movies=movies)
     activity = f"bigint(rpad('1', length(string({grid.count('user_id', plain)})), '0'))"
     return (
-        grid.with_effects(rated(test), movies)
+        grid.with_effects(rated(test))
         .selectExpr(
             f"{activity} AS activity",
             f"rating - {grid.prediction(plain)} AS plain",
@@ -135,9 +137,22 @@ def calibration(scored: DataFrame, width: float = stars.STEP) -> DataFrame:
 
 def coverage(train: DataFrame, test: DataFrame, *, movies: DataFrame | None = None) -> DataFrame:
     """The number and share of test ratings by which of their five values training has seen."""
-    train, test = (attach_tables(rated(rows), {}, movies) for rows in (train, test))
-    counts = mark_known(test, train, SEEN_FLAGS).groupBy(*SEEN_FLAGS.values()).count()
-    return counts.selectExpr(*SEEN_FLAGS.values(), "count AS n", "count / sum(count) OVER () AS share")
+    train, test = rated(train), rated(test)
+    known = dict.fromkeys(FACTORS, train)
+    if movies is not None:
+        # Apart from its user, a rating's values follow from its movie and its review year.
+        examples = train.groupBy("movie_id", review_year()).agg(F.expr("min(ts) AS ts"))
+        examples = with_review_delay(examples.join(movie_traits(movies), "movie_id", "left"))
+        of_movies = [factor for factor in FACTORS if factor != "user_id"]
+        examples, test = map_concurrently(
+            train.sparkSession,
+            materialize,
+            [examples.select(*of_movies), featured_ratings(test, movies).select(*FACTORS)],
+        )
+        known.update(dict.fromkeys(of_movies, examples))
+    flags = SEEN_FLAGS.values()
+    counts = mark_known(test, known, SEEN_FLAGS).groupBy(*flags).count()
+    return counts.selectExpr(*flags, "count AS n", "count / sum(count) OVER () AS share")
 
 
 def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:

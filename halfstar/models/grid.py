@@ -16,18 +16,18 @@ So a tuning grid, an ablation or a cross-validation shuffles no more rows than a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import double
-from halfstar.functions.text import release_year
-from halfstar.operators.features import with_review_delay
-from halfstar.operators.joins import fits_broadcast, keyed_by, lookup
+from halfstar.operators.features import movie_traits, with_review_delay
+from halfstar.operators.joins import fits_broadcast, keyed_by, lookup, lookup_each, measured
 from halfstar.operators.moments import rated
-from halfstar.runtime import materialize
+from halfstar.runtime import map_concurrently, materialize
 
 # The factors of the full model, in the order of fitting. 'genres' is the whole string.
 FACTORS = ("movie_id", "user_id", "genres", "release_year", "review_delay")
@@ -57,16 +57,17 @@ class Variant:
 class EffectGrid:
     """The fitted effects of several variants.
 
-    ``tables[factor]`` has one row per value, with ``<factor>_n`` for each training set and
+    Each factor's table has one row per value, with ``<factor>_n`` for each training set and
     ``<factor>_effect`` for each variant: arrays if there are several, else plain numbers.
     """
 
-    def __init__(self, variants: Sequence[Variant], factors: Sequence[str]):
+    def __init__(self, variants: Sequence[Variant], factors: Sequence[str], holds_traits: bool):
         if not variants or not factors:
             raise ValueError("at least one variant and one factor are needed")
         self.variants = tuple(variants)
         self.factors = tuple(factors)
-        self.tables: dict[str, DataFrame] = {}
+        self._holds_traits = holds_traits
+        self._tables: dict[str, DataFrame] = {}
         self._training_sets = list(dict.fromkeys(variant.folds for variant in variants))
         self._sizes: list[int] = []
         self._means: list[float | None] = []
@@ -85,13 +86,16 @@ class EffectGrid:
     ) -> EffectGrid:
         """Fit on the rows that have a rating, around ``mu`` or else their own mean.
 
-        The rows hold the factors themselves, or take those of their movie from ``movies``.
+        The rows hold the factors themselves, or take those of their movie from ``movies``. The
+        catalogue then travels inside the table of the movie factor, which must be the first.
         """
-        grid = cls(variants, factors)
+        if movies is not None and factors[0] != "movie_id":
+            raise ValueError("a fit that looks movies up must start with the factor 'movie_id'")
+        grid = cls(variants, factors, holds_traits=movies is not None)
         rows = rated(ratings)
-        grid._fit_first(rows, mu)
+        grid._fit_first(rows, movies, mu)
         if len(factors) > 1:
-            grid._fit_rest(rows, None if set(factors) <= set(rows.columns) else movies)
+            grid._fit_rest(rows)
         return grid
 
     def mu(self, variant: Variant) -> float | None:
@@ -100,9 +104,19 @@ class EffectGrid:
     def training_size(self, variant: Variant) -> int:
         return self._sizes[self._set_of(variant)]
 
-    def with_effects(self, rows: DataFrame, movies: DataFrame | None = None) -> DataFrame:
-        """Add the columns that ``count``, ``effect`` and ``prediction`` refer to."""
-        return attach_tables(rows, self.tables, movies)
+    def table(self, factor: str, variant: Variant) -> DataFrame:
+        """``<factor>, n, effect`` of one variant."""
+        return self._tables[factor].selectExpr(
+            factor, f"{self.count(factor, variant)} AS n", f"{self.effect(factor, variant)} AS effect"
+        )
+
+    def with_effects(self, rows: DataFrame) -> DataFrame:
+        """Give rows like those of the fit what ``count``, ``effect`` and ``prediction`` need."""
+        (first, table), *rest = self._tables.items()
+        joined = lookup(rows, first, table)
+        if self._holds_traits:
+            joined = with_review_delay(joined)
+        return lookup_each(joined, dict(rest), probe=rows)
 
     def count(self, factor: str, variant: Variant) -> str:
         """SQL for the number of training rows with the row's value of a factor."""
@@ -119,16 +133,20 @@ class EffectGrid:
         effects = [self.effect(factor, variant) for factor in self.factors[:n_factors]]
         return f"({' + '.join([double(self.mu(variant)), *effects])})"
 
-    def _fit_first(self, rows: DataFrame, mu: float | None) -> None:
+    def _fit_first(self, rows: DataFrame, movies: DataFrame | None, mu: float | None) -> None:
         first = self.factors[0]
         sets = range(len(self._training_sets))
         ratings = [_within(folds, "rating") for folds in self._training_sets]
-        totals = materialize(
-            rows.groupBy(first).agg(
-                *(F.expr(f"count({ratings[i]}) AS n{i}") for i in sets),
-                *(F.expr(f"sum({ratings[i]}) AS total{i}") for i in sets),
-            )
+        totals = rows.groupBy(first).agg(
+            *(F.expr(f"count({ratings[i]}) AS n{i}") for i in sets),
+            *(F.expr(f"sum({ratings[i]}) AS total{i}") for i in sets),
         )
+        labels = [first]
+        if movies is not None:
+            traits = movie_traits(movies)
+            totals, labels = totals.join(traits, first, "left"), traits.columns
+        totals = materialize(totals)
+
         self._sizes, self._means = totals.selectExpr(
             f"array({', '.join(f'coalesce(sum(n{i}), 0)' for i in sets)})",
             f"array({', '.join(f'sum(total{i}) / sum(n{i})' for i in sets)})",
@@ -138,19 +156,19 @@ class EffectGrid:
 
         excess = [f"total{i} - n{i} * {double(self._means[i])}" for i in sets]
         table = totals.selectExpr(
-            first,
+            *labels,
             f"{_pack([f'n{i}' for i in sets])} AS {first}_n",
             f"{_pack(excess)} AS {first}_excess",
         )
         if not self._first_by_totals:
             effects = self._per_variant(self._first_effect)
-            table = table.selectExpr(first, f"{first}_n", f"{effects} AS {first}_effect")
-        self.tables[first] = table
+            table = table.selectExpr(*labels, f"{first}_n", f"{effects} AS {first}_effect")
+        self._tables[first] = table
 
-    def _fit_rest(self, rows: DataFrame, movies: DataFrame | None) -> None:
+    def _fit_rest(self, rows: DataFrame) -> None:
         first, second, *coarse = self.factors
         carried = ["n", "excess"] if self._first_by_totals else ["effect"]
-        joined = self.with_effects(rows, movies).select(
+        joined = self.with_effects(rows).selectExpr(
             second,
             *coarse,
             "rating",
@@ -161,59 +179,61 @@ class EffectGrid:
         def count(variant: Variant) -> str:
             return f"count({_within(variant.folds, '1')})"
 
-        def residual(n_factors: int) -> Callable[[Variant], str]:
-            return lambda variant: "sum({})".format(
-                _within(variant.folds, f"rating - {self.prediction(variant, n_factors)}")
-            )
+        def residual(variant: Variant) -> str:
+            error = f"rating - {self.prediction(variant, len(self._tables))}"
+            return f"sum({_within(variant.folds, error)})"
 
-        lookups = [self.tables[first]] + ([] if movies is None else [movies])
-        costly_to_repeat = bool(coarse) and not all(map(fits_broadcast, lookups))
+        costly_to_repeat = bool(coarse) and not fits_broadcast(self._tables[first])
         probe = rows if second in rows.columns else None
         with keyed_by(joined, second, shuffle=costly_to_repeat, probe=probe) as keyed:
-            self.tables[second] = self._effects(keyed.rows, second, count, residual(1))
-            if not coarse:
-                return
-            cells = self._cells(keyed.lookup(self.tables[second]), coarse, count, residual(2))
-        self._fit_coarse(cells, coarse)
+            self._tables[second] = materialize(self._effects(keyed.rows, second, count, residual))
+            if coarse:
+                cells = self._cells(keyed.lookup(self._tables[second]), coarse, count, residual)
+                self._fit_coarse(materialize(cells), coarse)
 
     def _fit_coarse(self, cells: DataFrame, factors: Sequence[str]) -> None:
-        """Fit the first of the factors from the cells, then sum it out of them and go on."""
-        factor, *later = factors
+        """Fit each factor from the cells, subtract its effect, and sum it out of them.
+
+        A window here spans one value's cells: at most one for each combination of the later
+        factors' values, such as release years and delays, however many ratings there are.
+        """
 
         def count(variant: Variant) -> str:
             return f"sum({self._of_set('n', variant)})"
 
-        def before(variant: Variant) -> str:
+        def residual(variant: Variant) -> str:
             return f"sum({self._of_variant('residual', variant)})"
 
-        def after(variant: Variant) -> str:
-            explained = f"{self._of_set('n', variant)} * {self.effect(factor, variant)}"
-            return f"sum({self._of_variant('residual', variant)} - {explained})"
-
-        self.tables[factor] = self._effects(cells, factor, count, before)
-        if later:
-            joined = lookup(cells, factor, self.tables[factor])
-            self._fit_coarse(self._cells(joined, later, count, after), later)
+        def remainder(factor: str, variant: Variant) -> str:
+            value = f"OVER (PARTITION BY {factor})"
+            shrunk_count = f"{count(variant)} {value} + {double(variant.shrinkage(factor))}"
+            effect = f"{residual(variant)} {value} / ({shrunk_count})"
+            own_residual = self._of_variant("residual", variant)
+            return f"{own_residual} - {self._of_set('n', variant)} * ({effect})"
+
+        tables = []
+        for index, factor in enumerate(factors):
+            tables.append(self._effects(cells, factor, count, residual))
+            if later := factors[index + 1 :]:
+                remainders = self._per_variant(partial(remainder, factor))
+                cells = cells.selectExpr(*later, "n", f"{remainders} AS residual")
+                cells = self._cells(cells, later, count, residual) if later[1:] else cells
+        self._tables.update(zip(factors, map_concurrently(cells.sparkSession, measured, tables)))
 
     def _effects(self, rows: DataFrame, factor: str, count: _Sql, residual: _Sql) -> DataFrame:
         effects = self._per_variant(
             lambda v: f"{residual(v)} / ({count(v)} + {double(v.shrinkage(factor))})"
         )
-        return materialize(
-            rows.groupBy(factor).agg(
-                F.expr(f"{self._per_set(count)} AS {factor}_n"),
-                F.expr(f"{effects} AS {factor}_effect"),
-            )
+        return rows.groupBy(factor).agg(
+            F.expr(f"{self._per_set(count)} AS {factor}_n"), F.expr(f"{effects} AS {factor}_effect")
         )
 
     def _cells(
         self, rows: DataFrame, factors: Sequence[str], count: _Sql, residual: _Sql
     ) -> DataFrame:
-        return materialize(
-            rows.groupBy(*factors).agg(
-                F.expr(f"{self._per_set(count)} AS n"),
-                F.expr(f"{self._per_variant(residual)} AS residual"),
-            )
+        return rows.groupBy(*factors).agg(
+            F.expr(f"{self._per_set(count)} AS n"),
+            F.expr(f"{self._per_variant(residual)} AS residual"),
         )
 
     def _first_effect(self, variant: Variant) -> str:
@@ -240,23 +260,6 @@ class EffectGrid:
 _Sql = Callable[[Variant], str]
 
 
-def attach_tables(
-    rows: DataFrame, tables: Mapping[str, DataFrame], movies: DataFrame | None = None
-) -> DataFrame:
-    """Look rows up in one table per factor, first deriving their features from ``movies``.
-
-    The catalogue shares its shuffle, if it needs one, with the table of the movie factor.
-    """
-    source, pending = rows, dict(tables)
-    if movies is not None:
-        traits = movies.select("movie_id", "genres", release_year().alias("release_year"))
-        by_movie = [traits, pending.pop("movie_id")] if "movie_id" in pending else [traits]
-        rows = with_review_delay(lookup(rows, "movie_id", *by_movie))
-    for factor, table in pending.items():
-        rows = lookup(rows, factor, table, probe=source if factor in source.columns else None)
-    return rows
-
-
 def _within(folds: Sequence[int] | None, value: str) -> str:
     if folds is None:
         return value

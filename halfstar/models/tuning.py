@@ -34,7 +34,7 @@ def lambda_sweep(
     grid = EffectGrid.fit(train, [Variant(lam) for lam in lambdas], movies=movies)
     predictions = [grid.prediction(variant) for variant in grid.variants]
     errors = compare_predictions(
-        grid.with_effects(rated(test), movies), predictions, predictions[:1] * len(predictions)
+        grid.with_effects(rated(test)), predictions, predictions[:1] * len(predictions)
     )
     return tuning_curve(errors, lambdas)
 
@@ -97,7 +97,7 @@ def cross_validate(
         return f"IF(fold = {fold}, {grid.prediction(cases[fold, lam])}, NULL)"
 
     errors = compare_predictions(
-        grid.with_effects(rows, movies),
+        grid.with_effects(rows),
         [held_out(fold, lam) for fold, lam in cases],
         [held_out(fold, lambdas[0]) for fold, _ in cases],
     )

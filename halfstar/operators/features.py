@@ -2,7 +2,7 @@
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import nearest_day, nearest_week, years_since
@@ -18,9 +18,14 @@ def with_release_year(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"title": trimmed("title"), "release_year": release_year("title")})
 
 
-def with_review_delay(rows: DataFrame, review_date: Column | None = None) -> DataFrame:
-    """Add ``review_date``, by default the nearest day, and ``review_delay`` in calendar years."""
-    dated = rows.withColumn("review_date", nearest_day() if review_date is None else review_date)
+def movie_traits(movies: DataFrame) -> DataFrame:
+    """What the models use of the catalogue: ``movie_id, genres, release_year``."""
+    return movies.select("movie_id", "genres", release_year().alias("release_year"))
+
+
+def with_review_delay(rows: DataFrame, rounding: Rounding = "day") -> DataFrame:
+    """Add the rounded ``review_date``, and ``review_delay`` in calendar years since release."""
+    dated = rows.withColumn("review_date", ROUNDINGS[rounding]())
     return dated.withColumn("review_delay", years_since("release_year", "review_date"))
 
 

@@ -10,14 +10,14 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import quoted
 from halfstar.runtime import map_concurrently, materialize, shuffle_partitions
 
-SALT = "_salt"
+_SLOT = "_slot"
+_TABLE_SLOT = "_table_slot"
 
 # Hot keys are spotted in this share of the rows. The sample only steers where rows are sent.
 PROBE_FRACTION = 0.01
@@ -25,6 +25,9 @@ PROBE_FRACTION = 0.01
 # A key is hot if it would fill more than this share of an average partition.
 HOT_SHARE = 0.125
 
+# A hot key gets several slots per partition, so that chance evens out where they land.
+SLOTS_PER_PARTITION = 4
+
 # A shuffled table is hashed, sparing the rows a sort, up to this stored size per partition.
 MAX_HASHED_BYTES = 32 << 20
 
@@ -57,64 +60,25 @@ def lookup(
     Tables that fit are broadcast. The others share one salted shuffle of the rows. Hot keys are
     sought in ``probe``, if given: the same keys at a point where they are cheaper to compute.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
+    key = _Key.of(rows, keys)
     salting = None
     for table in tables:
         if fits_broadcast(table):
-            rows = _join(rows, F.broadcast(table), keys, how)
+            slotted = table.withColumn(_TABLE_SLOT, F.expr(key.hash()))
+            rows = key.join(rows, key.hash(), F.broadcast(slotted), how)
             continue
         if salting is None:
-            salting = Salting.find(rows if probe is None else probe, keys)
+            salting = _Salting.find(rows if probe is None else probe, key)
             rows = salting.spread(rows)
         rows = salting.join(rows, table, how)
-    return rows.drop(SALT) if salting else rows
-
+    return rows.drop(_SLOT) if salting else rows
 
-@dataclass(frozen=True)
-class Salting:
-    """Splits the rows of each hot key over many tasks, and copies its table rows to all of them."""
 
-    key_types: Mapping[str, str]
-    hot_hashes: Sequence[int]
-    ways: int
-
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
-        """Spot the hot keys. The number of partitions bounds how many there can be."""
-        partitions = shuffle_partitions(rows.sparkSession)
-        most_hot_keys = int(partitions / HOT_SHARE)
-        key_types = {key: dict(rows.dtypes)[key] for key in keys}
-        counts = dict(
-            rows.selectExpr(f"{_hash(key_types)} AS key")
-            .sample(PROBE_FRACTION, seed=0)
-            .groupBy("key")
-            .count()
-            .rollup("key")
-            .agg(F.expr("sum(count) AS n"))
-            .orderBy(F.desc("n"))
-            .limit(most_hot_keys + 1)
-            .collect()
-        )
-        total = counts.pop(None, 0)
-        hot = sorted(key for key, n in counts.items() if n * most_hot_keys > total)
-        return cls(key_types, hot, ways=4 * partitions)
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Salt hot rows by their partition, which splits even exact copies and survives retries."""
-        salt = f"IF({self._is_hot}, spark_partition_id() % {self.ways}, 0)"
-        return rows.withColumn(SALT, F.expr(salt))
-
-    def join(self, spread_rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        per_partition = estimated_bytes(table) // shuffle_partitions(table.sparkSession)
-        salts = f"sequence(0, IF({self._is_hot}, {self.ways - 1}, 0))"
-        copies = table.withColumn(SALT, F.expr(f"explode({salts})"))
-        strategy = "shuffle_hash" if per_partition <= MAX_HASHED_BYTES else "merge"
-        return _join(spread_rows, copies.hint(strategy), [*self.key_types, SALT], how)
-
-    @property
-    def _is_hot(self) -> str:
-        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
-        return f"{_hash(self.key_types)} IN ({hashes})" if hashes else "false"
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], probe: DataFrame) -> DataFrame:
+    """Look rows up in one table per key, seeking hot keys in ``probe`` where it has them."""
+    for key, table in tables.items():
+        rows = lookup(rows, key, table, probe=probe if key in probe.columns else None)
+    return rows
 
 
 @dataclass(frozen=True)
@@ -124,7 +88,7 @@ class KeyedRows:
     rows: DataFrame
     key: str
     probe: DataFrame | None = None
-    salting: Salting | None = None
+    salting: _Salting | None = None
 
     def lookup(self, table: DataFrame) -> DataFrame:
         if self.salting is None or fits_broadcast(table):
@@ -136,42 +100,36 @@ class KeyedRows:
 def keyed_by(
     rows: DataFrame, key: str, *, shuffle: bool, probe: DataFrame | None = None
 ) -> Iterator[KeyedRows]:
-    """With ``shuffle``, partition rows by a salted id once and cache them within the block.
+    """With ``shuffle``, partition rows by a salted key once and cache them within the block.
 
-    Lookups on the id then move only the table, and aggregations by it finish nearly all their
+    Lookups on the key then move only the table, and aggregations by it finish nearly all their
     work before their shuffle. The cache keeps its lineage, so a lost executor only costs time.
     """
     if not shuffle:
         yield KeyedRows(rows, key, probe)
         return
-    salting = Salting.find(rows if probe is None else probe, [key])
-    # A null-safe join partitions on the key with zero for null, and on whether it is null.
-    join_keys = [f"coalesce({quoted(key)}, '0')", f"{quoted(key)} IS NULL"]
-    if salting.hot_hashes:
-        join_keys.append(SALT)
-    partitions = shuffle_partitions(rows.sparkSession)
-    cached = salting.spread(rows).repartition(partitions, *map(F.expr, join_keys))
-    cached.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    salting = _Salting.find(rows if probe is None else probe, _Key.of(rows, key))
+    cached = salting.spread(rows).repartition(shuffle_partitions(rows.sparkSession), _SLOT).persist()
     try:
         yield KeyedRows(cached, key, salting=salting)
     finally:
         cached.unpersist()
 
 
-def mark_known(rows: DataFrame, known: DataFrame, flags: Mapping[str, str]) -> DataFrame:
-    """For each ``key: flag``, add a flag for whether the row's key occurs in ``known``.
+def mark_known(
+    rows: DataFrame, known: Mapping[str, DataFrame], flags: Mapping[str, str]
+) -> DataFrame:
+    """For each key, add the column ``flags[key]``: whether its value occurs in ``known[key]``.
 
-    What is joined back is the set of keys that ``known`` lacks, which is usually far the smaller.
+    What is joined back is the set of unknown values, which is usually far the smaller.
     """
 
-    def unknown_keys(key: str) -> DataFrame:
-        missing = _presence(rows, known, [key]).where("NOT in_other")
+    def unknown_values(key: str) -> DataFrame:
+        missing = _presence(rows, known[key], [key]).where("NOT in_other")
         return measured(missing.selectExpr(quoted(key), f"false AS {quoted(flags[key])}"))
 
-    marked = rows
-    for key, table in zip(flags, map_concurrently(rows.sparkSession, unknown_keys, flags)):
-        marked = lookup(marked, key, table, probe=rows)
-    return marked.fillna(True, list(flags.values()))
+    tables = dict(zip(flags, map_concurrently(rows.sparkSession, unknown_values, flags)))
+    return lookup_each(rows, tables, probe=rows).fillna(True, list(flags.values()))
 
 
 def rows_without_twin(rows: DataFrame, other: DataFrame) -> DataFrame:
@@ -194,13 +152,76 @@ def _presence(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
     )
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    aliases = {key: f"_table_key_{index}" for index, key in enumerate(keys)}
-    equal = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
-    return rows.join(table.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())
+@dataclass(frozen=True)
+class _Key:
+    """Join columns, matched through their 64-bit hash and then compared exactly.
+
+    One long is much the fastest key to hash or sort on, and ``<=>`` never reduces to one.
+    """
 
+    types: Mapping[str, str]
 
-def _hash(key_types: Mapping[str, str]) -> str:
-    """A hash of the keys that is the same on both sides even if their integer widths differ."""
-    keys = ", ".join(f"try_cast({quoted(key)} AS {kind})" for key, kind in key_types.items())
-    return f"xxhash64({keys})"
+    @classmethod
+    def of(cls, rows: DataFrame, names: str | Sequence[str]) -> _Key:
+        types = dict(rows.dtypes)
+        return cls({name: types[name] for name in ([names] if isinstance(names, str) else names)})
+
+    def hash(self) -> str:
+        """SQL for a hash that is the same on both sides even if their integer widths differ."""
+        columns = (f"try_cast({quoted(name)} AS {kind})" for name, kind in self.types.items())
+        return f"xxhash64({', '.join(columns)})"
+
+    def join(self, rows: DataFrame, slot: str, slotted_table: DataFrame, how: str) -> DataFrame:
+        aliases = {name: f"_table_key_{index}" for index, name in enumerate(self.types)}
+        conditions = [f"{slot} = {_TABLE_SLOT}"] + [
+            f"coalesce({quoted(name)} = {alias}, {quoted(name)} IS NULL AND {alias} IS NULL)"
+            for name, alias in aliases.items()
+        ]
+        table = slotted_table.withColumnsRenamed(aliases)
+        joined = rows.join(table, F.expr(" AND ".join(conditions)), how)
+        return joined.drop(_TABLE_SLOT, *aliases.values())
+
+
+@dataclass(frozen=True)
+class _Salting:
+    """Splits the rows of each hot key over many slots, and copies its table rows to all of them."""
+
+    key: _Key
+    hot_hashes: Sequence[int]
+    ways: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: _Key) -> _Salting:
+        """Spot the hot keys. The number of partitions bounds how many there can be."""
+        partitions = shuffle_partitions(rows.sparkSession)
+        most_hot_keys = int(partitions / HOT_SHARE)
+        counts = dict(
+            rows.sample(PROBE_FRACTION, seed=0)
+            .selectExpr(f"{key.hash()} AS hash")
+            .rollup("hash")
+            .count()
+            .orderBy(F.desc("count"))
+            .take(most_hot_keys + 1)
+        )
+        total = counts.pop(None, 0)
+        hot = sorted(value for value, n in counts.items() if n * most_hot_keys > total)
+        return cls(key, hot, ways=SLOTS_PER_PARTITION * partitions)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Salt hot rows by their partition, which splits even exact copies and survives retries."""
+        salt = f"IF({self._is_hot}, spark_partition_id() % {self.ways}, 0)"
+        return rows.withColumn(_SLOT, F.expr(f"{self.key.hash()} ^ {salt}"))
+
+    def join(self, spread_rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        salts = f"sequence(0, IF({self._is_hot}, {self.ways - 1}, 0))"
+        copies = table.selectExpr("*", f"explode({salts}) AS _salt").selectExpr(
+            *map(quoted, table.columns), f"{self.key.hash()} ^ _salt AS {_TABLE_SLOT}"
+        )
+        per_partition = estimated_bytes(table) // shuffle_partitions(table.sparkSession)
+        strategy = "shuffle_hash" if per_partition <= MAX_HASHED_BYTES else "merge"
+        return self.key.join(spread_rows, _SLOT, copies.hint(strategy), how)
+
+    @property
+    def _is_hot(self) -> str:
+        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
+        return f"{self.key.hash()} IN ({hashes})" if hashes else "false"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql import double, quoted
 from halfstar.operators.copies import COPIES, COPY, fold_copies, unfold_copies
 from halfstar.operators.joins import mark_known
+from halfstar.operators.moments import rated
 from halfstar.operators.quantiles import exact_quantiles
 from halfstar.runtime import materialize
 
@@ -37,6 +38,33 @@ MAX_RANKED_ROWS = 500_000
 MAX_COPY_SHARE = 0.001
 
 
+@dataclass(frozen=True)
+class Draw:
+    """Takes ratings in the order of an MD5 digest of their content, then of their columns.
+
+    Nested splits need different purposes, or the second would favour the rows that the first
+    handed back.
+    """
+
+    purpose: str
+    share: float = TEST_SHARE
+    seed: int = SEED
+
+    def __post_init__(self):
+        if not self.purpose.isidentifier():
+            raise ValueError(f"purpose must be a single word, not {self.purpose!r}")
+
+    @property
+    def digest(self) -> str:
+        """SQL for the digest of ``seed:purpose:user:movie:time:half stars``, without nulls."""
+        fields = "user_id, movie_id, ts, try_cast(rating * 2 AS BIGINT)"
+        return f"md5(concat_ws(':', '{self.seed}:{self.purpose}', {fields}))"
+
+    @property
+    def column(self) -> str:
+        return f"{TICKET}_{self.purpose}"
+
+
 @dataclass(frozen=True)
 class _Cutoff:
     """The ticket range that decides a stratum: of its ``size`` rows, ``quota`` are drawn."""
@@ -90,20 +118,37 @@ def stratified_split(
     return _draw(ticketed, ranges, share, tie_break=rows.columns)
 
 
-def digest_split(
-    ratings: DataFrame, purpose: str, share: float = TEST_SHARE, seed: int = SEED
-) -> DataFrame:
-    """Like ``stratified_split``, with a draw that any system can reproduce row for row.
+def with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
+    """Store the rated rows with their tickets, which cost more to compute than to read back.
 
-    Ratings are drawn in order of the MD5 digest of ``seed:purpose:user:movie:time:half stars``,
-    then of their columns. Nested splits need different purposes, or the second would favour the
-    rows that the first handed back.
+    A split does this for itself. Doing it beforehand lets nested splits share one copy.
     """
-    fields = ["user_id", "movie_id", "ts", "try_cast(rating * 2 AS BIGINT)"]
-    digest = F.md5(F.concat_ws(":", F.lit(f"{seed}:{purpose}"), *map(F.expr, fields)))
-    ticket = F.conv(F.substring(digest, 1, TICKET_BITS // 4), 16, 10).cast("long")
-    ticketed = with_stratum(ratings).withColumn(TICKET, ticket)
-    return _draw(ticketed, _count_ranges(ticketed), share, tie_break=[digest, *ratings.columns])
+    tickets = {
+        draw.column: F.expr(f"bigint(conv(left({draw.digest}, {TICKET_BITS // 4}), 16, 10))")
+        for draw in draws
+    }
+    return materialize(rated(ratings).withColumns(tickets))
+
+
+def digest_split(ratings: DataFrame, draw: Draw) -> DataFrame:
+    """Like ``stratified_split``, with a draw that any system can reproduce row for row."""
+    if draw.column not in ratings.columns:
+        ratings = with_tickets(ratings, draw)
+    tie_break = [F.expr(draw.digest), *ratings.drop(draw.column).columns]
+    ticketed = with_stratum(ratings).withColumnRenamed(draw.column, TICKET)
+    return _draw(ticketed, _count_ranges(ticketed), draw.share, tie_break)
+
+
+def drawn_apart(ratings: DataFrame, draw: Draw) -> tuple[DataFrame, DataFrame]:
+    """The rated rows that a draw leaves, and those that it takes."""
+    flagged = digest_split(ratings, draw).drop("stratum")
+    return flagged.where("NOT is_test").drop("is_test"), flagged.where("is_test").drop("is_test")
+
+
+def holdout_split(ratings: DataFrame, draw: Draw) -> dict[str, DataFrame]:
+    """The rated rows as ``dev`` and a ``holdout`` that has no user or movie unknown to dev."""
+    rest, candidates = drawn_apart(ratings, draw)
+    return repaired_sets(rest, materialize(warm_holdout(rest, candidates)))
 
 
 def warm_holdout(dev: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -112,7 +157,8 @@ def warm_holdout(dev: DataFrame, candidates: DataFrame) -> DataFrame:
     A candidate is fit for the 'holdout' if ``dev`` has both its user and its movie; the others go
     to 'dev'. A candidate that is moved makes no other one known.
     """
-    marked = mark_known(candidates, dev, {"user_id": "user_known", "movie_id": "movie_known"})
+    flags = {"user_id": "user_known", "movie_id": "movie_known"}
+    marked = mark_known(candidates, dict.fromkeys(flags, dev), flags)
     return marked.withColumn("side", F.expr("IF(user_known AND movie_known, 'holdout', 'dev')"))
 
 
@@ -149,7 +195,8 @@ def _draw(
     queue = fold_copies(ticketed.where(deciding)).withColumn(
         "_ahead", F.sum(COPIES).over(in_order) - F.col(COPIES)
     )
-    ranked = unfold_copies(queue, max(cut.size for cut in cutoffs.values())).withColumn(
+    largest = max(cut.size for cut in cutoffs.values())
+    ranked = unfold_copies(materialize(queue), largest).withColumn(
         "is_test", F.expr(f"_ahead + {COPY} < {quota}")
     )
     return settled.unionByName(ranked.drop("_ahead", COPY)).drop(TICKET)

@@ -3,39 +3,48 @@
     interactions -> holdout -> splits -> report
                                       -> leaderboard -> model -> evaluation
 
-Each stage stores its tables in a versioned folder of its name and notes what it was made from. A
-stage whose stored output is finished and still matches its inputs is not run again, so starting a
-stopped analysis resumes it, and changing a file or a setting redoes just what depends on it.
+Each stage stores its tables in a versioned folder of its name, and notes the files and settings
+that they were made from. A stage whose stored output is finished and still matches is not run
+again. So starting a stopped analysis resumes it, and a change redoes just what depends on it.
 """
 
 from __future__ import annotations
 
-import json
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.dates import nearest_day
 from halfstar.functions.sql import double
 from halfstar.models.effects import EffectsModel
 from halfstar.models.leaderboard import compare_models
 from halfstar.models.metrics import rmse
 from halfstar.models.tuning import LAMBDA_GRID
-from halfstar.operators.features import ROUNDINGS, Rounding, with_release_year, with_review_delay
-from halfstar.operators.split import SEED, TEST_SHARE, digest_split, repaired_sets, warm_holdout
+from halfstar.operators import split
+from halfstar.operators.features import Rounding, with_release_year, with_review_delay
+from halfstar.operators.moments import rated
 from halfstar.plans.ingest import read_interactions
 from halfstar.plans.report import write_report
-from halfstar.runtime import map_concurrently, materialize
+from halfstar.runtime import map_concurrently
 from halfstar.sources.paths import SharedPath
 from halfstar.sources.tables import RATING_COLUMNS
 from halfstar.sources.versioned import Version, VersionedFolder
 
-log = logging.getLogger(__name__)
+SIDES = ("train", "valid", "holdout")
+
+# For each stage, the stage before it and the settings that it adds.
+_STAGES = {
+    "interactions": (None, ()),
+    "holdout": ("interactions", ("seed", "holdout_share")),
+    "splits": ("holdout", ("validation_share", "holdout_rounding")),
+    "report": ("splits", ()),
+    "leaderboard": ("splits", ("lambdas",)),
+    "model": ("leaderboard", ("refit_mean",)),
+    "evaluation": ("model", ()),
+}
 
 
 @dataclass(frozen=True)
@@ -47,16 +56,20 @@ class Settings:
     ``refit_mean=True`` treat all rows alike instead.
     """
 
-    seed: int = SEED
-    holdout_share: float = TEST_SHARE
-    validation_share: float = TEST_SHARE
-    lambdas: tuple[float, ...] = LAMBDA_GRID
+    seed: int = split.SEED
+    holdout_share: float = split.TEST_SHARE
+    validation_share: float = split.TEST_SHARE
     holdout_rounding: Rounding = "week"
+    lambdas: tuple[float, ...] = LAMBDA_GRID
     refit_mean: bool = False
 
 
 class Analysis:
-    """Each stage is a property that runs what it needs and gives its stored output."""
+    """Each stage is a property that runs what it needs and gives its stored output.
+
+    ``interactions`` and ``holdout`` each hold a copy of all the data, so they are stored only when
+    they are asked for. Later stages use them if they are there, and else start from the files.
+    """
 
     def __init__(
         self,
@@ -68,98 +81,88 @@ class Analysis:
     ):
         self._spark = spark
         self._files = {"rating": rating_files, "movie": movie_files}
-        self._output = SharedPath(spark, output)
+        self._stamps = {kind: SharedPath(spark, path).stamp() for kind, path in self._files.items()}
+        for kind, stamp in self._stamps.items():
+            if stamp is None:
+                raise FileNotFoundError(f"there are no {kind} files at {self._files[kind]}")
+        self._output = output
         self._settings = settings
+        self._holdout_draw = split.Draw("holdout", settings.holdout_share, settings.seed)
+        self._validation_draw = split.Draw("tune", settings.validation_share, settings.seed)
 
     def run(self) -> Version:
-        """Bring all stages up to date, and return the evaluation."""
-        splits = self.splits
-        log.info("modelling and reporting on %s", splits.facts["sizes"])
-        map_concurrently(self._spark, lambda stage: getattr(self, stage), ["evaluation", "report"])
+        """Bring every stage up to date, and return the evaluation."""
+        for stages in (["interactions"], ["holdout"], ["splits"], ["evaluation", "report"]):
+            map_concurrently(self._spark, lambda stage: getattr(self, stage), stages)
         return self.evaluation
 
     @cached_property
     def interactions(self) -> Version:
         """Table ``interactions``: every rating line with its title and genres."""
-        stamps = {kind: SharedPath(self._spark, path).stamp() for kind, path in self._files.items()}
-        for kind, stamp in stamps.items():
-            if stamp is None:
-                raise FileNotFoundError(f"there are no {kind} files at {self._files[kind]}")
-
-        def build(out: Version) -> None:
-            out.write("interactions", read_interactions(self._spark, *self._files.values()))
-
-        return self._stage("interactions", build, **stamps)
+        return self._stage("interactions", lambda out: out.write("interactions", self._rows()))
 
     @cached_property
     def holdout(self) -> Version:
         """Tables ``dev`` and ``holdout``; the holdout has no user or movie that dev lacks."""
-        seed, share = self._settings.seed, self._settings.holdout_share
 
         def build(out: Version) -> None:
-            rows = self.interactions.table("interactions")
-            drawn = materialize(digest_split(rows, "holdout", share, seed).drop("stratum"))
-            rest, candidates = drawn.where("NOT is_test"), drawn.where("is_test")
-            out.write_all(repaired_sets(rest.drop("is_test"), warm_holdout(rest, candidates)))
+            out.write_all(split.holdout_split(self._rows(), self._holdout_draw))
 
-        return self._stage("holdout", build, self.interactions, seed=seed, share=share)
+        return self._stage("holdout", build)
 
     @cached_property
     def splits(self) -> Version:
-        """Table ``ratings``: all rated rows with features, in a folder per ``side``."""
-        seed, share = self._settings.seed, self._settings.validation_share
-        rounding = self._settings.holdout_rounding
+        """Tables ``train``, ``valid`` and ``holdout``: all rated rows, with their features."""
 
-        def build(out: Version) -> None:
-            dev, holdout = self.holdout.table("dev"), self.holdout.table("holdout")
-            sides = (
-                digest_split(dev, "tune", share, seed)
-                .selectExpr(*dev.columns, "IF(is_test, 'valid', 'train') AS side")
-                .unionByName(holdout.withColumn("side", F.lit("holdout")))
-            )
-            date = F.when(sides.side == "holdout", ROUNDINGS[rounding]()).otherwise(nearest_day())
-            featured = with_review_delay(with_release_year(sides), date).select(
-                *sides.columns, "review_date", "release_year", "review_delay"
-            )
-            out.write("ratings", featured, partition_by=["side"])
-            out.facts["sizes"] = checked_side_sizes(
-                self.interactions.table("interactions"), out.table("ratings")
+        def featured(side: str, rows: DataFrame) -> DataFrame:
+            rounding = self._settings.holdout_rounding if side == "holdout" else "day"
+            return with_review_delay(with_release_year(rows), rounding).select(
+                *rows.columns, "review_date", "release_year", "review_delay"
             )
 
-        return self._stage("splits", build, self.holdout, share=share, rounding=rounding)
+        def build(out: Version) -> None:
+            rows = self._rows()
+            if stored := self._finished("holdout"):
+                sets = {side: stored.table(side) for side in ("dev", "holdout")}
+            else:
+                rows = split.with_tickets(rows, self._holdout_draw, self._validation_draw)
+                sets = split.holdout_split(rows, self._holdout_draw)
+            train, valid = split.drawn_apart(sets["dev"], self._validation_draw)
+            sides = zip(SIDES, [train, valid, sets["holdout"].drop(self._validation_draw.column)])
+            out.write_all({side: featured(side, members) for side, members in sides})
+            out.facts["sizes"] = checked_sizes(rated(rows), {side: out.table(side) for side in SIDES})
+
+        return self._stage("splits", build)
 
     @cached_property
     def report(self) -> Version:
-        """The profile and chart tables of the development set."""
-
-        def build(out: Version) -> None:
-            write_report(self.side("train", "valid"), self.side("holdout"), out)
-
-        return self._stage("report", build, self.splits)
+        """The profile and the chart tables of the development set."""
+        return self._stage(
+            "report", lambda out: write_report(self._dev(), self.splits.table("holdout"), out)
+        )
 
     @cached_property
     def leaderboard(self) -> Version:
-        """Tables ``tuning_curve`` and ``leaderboard``, from the validation set alone."""
-        lambdas = self._settings.lambdas
+        """Tables ``tuning_curve`` and ``leaderboard``, scored on the validation set alone."""
 
         def build(out: Version) -> None:
-            result = compare_models(self.side("train"), self.side("valid"), lambdas)
+            train, valid = self.splits.table("train"), self.splits.table("valid")
+            result = compare_models(train, valid, self._settings.lambdas)
             out.write_all({"tuning_curve": result.curve, "leaderboard": result.leaderboard})
             out.facts.update(lam=result.lam, mu=result.mu)
 
-        return self._stage("leaderboard", build, self.splits, lambdas=lambdas)
+        return self._stage("leaderboard", build)
 
     @cached_property
     def model(self) -> Version:
         """The model refitted on all of dev; ``EffectsModel.load`` reads this stage's folder."""
-        refit_mean = self._settings.refit_mean
 
         def build(out: Version) -> None:
             tuned = self.leaderboard.facts
-            mu = None if refit_mean else tuned["mu"]
-            EffectsModel.fit(self.side("train", "valid"), lam=tuned["lam"], mu=mu).write_to(out)
+            mu = None if self._settings.refit_mean else tuned["mu"]
+            EffectsModel.fit(self._dev(), lam=tuned["lam"], mu=mu).write_to(out)
 
-        return self._stage("model", build, self.leaderboard, refit_mean=refit_mean)
+        return self._stage("model", build)
 
     @cached_property
     def evaluation(self) -> Version:
@@ -167,7 +170,7 @@ class Analysis:
 
         def build(out: Version) -> None:
             model = EffectsModel.read_from(self.model)
-            scored = model.predict(self.side("holdout"))
+            scored = model.predict(self.splits.table("holdout"))
             out.write("predictions", scored.select(*RATING_COLUMNS, "pred"))
             error = rmse(out.table("predictions")).selectExpr(
                 f"{double(model.lam)} AS lam",
@@ -179,40 +182,44 @@ class Analysis:
             )
             out.write("error", error)
 
-        return self._stage("evaluation", build, self.model)
-
-    def side(self, *sides: str) -> DataFrame:
-        """The featured rows of some of 'train', 'valid' and 'holdout'; the rest are not read."""
-        return self.splits.table("ratings").where(F.col("side").isin(*sides)).drop("side")
-
-    def _stage(
-        self, name: str, build: Callable[[Version], None], *upstream: Version, **settings: Any
-    ) -> Version:
-        made_from = json.dumps([[stage.path.name for stage in upstream], settings], sort_keys=True)
-        folder = VersionedFolder(self._spark, str(self._output / name))
-        stored = folder.latest()
-        if stored and stored.facts.get("made_from") == made_from:
-            log.info("%s: up to date", name)
-            return stored
-        log.info("%s: running", name)
-        with folder.new_version() as version:
-            build(version)
-            version.facts["made_from"] = made_from
-        return version
-
-
-def checked_side_sizes(interactions: DataFrame, sides: DataFrame) -> dict[str, int]:
-    """The size of each side, once counts and checksums show that they hold each rated row once."""
-    row_hash = f"CAST(hash({', '.join(RATING_COLUMNS)}, genres) AS DECIMAL(10))"
-    source = interactions.where("rating IS NOT NULL").selectExpr("NULL AS side", f"{row_hash} AS h")
-    totals = (
-        sides.selectExpr("side", f"{row_hash} AS h")
-        .union(source)
-        .groupBy("side")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(h) AS checksum"))
-        .collect()
-    )
+        return self._stage("evaluation", build)
+
+    def _rows(self) -> DataFrame:
+        if stored := self._finished("interactions"):
+            return stored.table("interactions")
+        return read_interactions(self._spark, *self._files.values())
+
+    def _dev(self) -> DataFrame:
+        return self.splits.table("train").union(self.splits.table("valid"))
+
+    def _stage(self, name: str, build: Callable[[Version], None]) -> Version:
+        return self._folder(name).made_from(self._recipe(name), build)
+
+    def _finished(self, name: str) -> Version | None:
+        return self._folder(name).matching(self._recipe(name))
+
+    def _folder(self, name: str) -> VersionedFolder:
+        return VersionedFolder(self._spark, f"{self._output}/{name}")
+
+    def _recipe(self, name: str) -> dict[str, Any]:
+        before, settings = _STAGES[name]
+        inherited = self._recipe(before) if before else self._stamps
+        return {**inherited, **{key: getattr(self._settings, key) for key in settings}}
+
+
+def stack_sides(sides: Mapping[str, DataFrame]) -> DataFrame:
+    """Several sets of rows as one table, with the name of each row's set in ``side``."""
+    labelled = (rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
+    return reduce(DataFrame.unionByName, labelled)
+
+
+def checked_sizes(whole: DataFrame, sides: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The size of each side, once counts and checksums show that they hold each row once."""
+    tables = {name: rows.select(*RATING_COLUMNS) for name, rows in {**sides, "": whole}.items()}
+    checksum = f"sum(pmod(hash({', '.join(RATING_COLUMNS)}), 65536)) AS checksum"
+    totals = stack_sides(tables).groupBy("side").agg(F.expr("count(*) AS n"), F.expr(checksum))
+    rows = totals.collect()
     for measure in ("n", "checksum"):
-        if sum(row[measure] if row.side else -row[measure] for row in totals):
-            raise RuntimeError(f"the sets do not hold every rated row exactly once: {totals}")
-    return {row.side: row.n for row in totals if row.side}
+        if sum(row[measure] if row.side else -row[measure] for row in rows):
+            raise RuntimeError(f"the sets do not hold every rated row exactly once: {rows}")
+    return dict.fromkeys(sides, 0) | {row.side: row.n for row in rows if row.side}

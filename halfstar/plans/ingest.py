@@ -31,15 +31,15 @@ def read_interactions(spark: SparkSession, rating_files: str, movie_files: str)
 def screen_rating_lines(lines: DataFrame, output: str) -> DataFrame:
     """Sort numbered lines into accepted and quarantined ones, and return the verdicts per file.
 
-    The stored table ``lines`` has the typed rows under ``status=accepted`` and all other lines,
-    with their text and verdict, under ``status=quarantined``. Each line is parsed once.
+    The stored table ``lines`` has the typed rows in the folder ``quarantined=false``, and all other
+    lines, with their text and verdict, in ``quarantined=true``. Each line is parsed once.
     """
     judged = judge_rating_lines(lines).withColumns(
         {
             "line": F.expr(f"IF(verdict = '{OK}', NULL, line)"),
-            "status": F.expr(f"IF(verdict = '{OK}', 'accepted', 'quarantined')"),
+            "quarantined": F.expr(f"verdict != '{OK}'"),
         }
     )
     with VersionedFolder(lines.sparkSession, output).new_version() as version:
-        version.write("lines", judged, partition_by=["status"])
+        version.write("lines", judged, partition_by=["quarantined"])
     return count_verdicts(version.table("lines"))

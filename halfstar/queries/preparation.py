@@ -7,6 +7,7 @@ from halfstar.operators.joins import rows_without_twin
 from halfstar.operators.quality import audit_ratings
 from halfstar.plans import maintenance
 from halfstar.queries.folders import output_folder
+from halfstar.runtime import materialize
 from halfstar.sources.tables import read_table, read_tables
 from halfstar.sources.versioned import VersionedFolder
 
@@ -24,7 +25,7 @@ def stratified_split(spark: SparkSession, data: str) -> DataFrame:
 def warm_holdout(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Move test ratings of new users or movies into the development set, and store both sets."""
     dev, candidates = read_tables(spark, data, "ratings", "test_ratings")
-    assigned = split.warm_holdout(dev, candidates)
+    assigned = materialize(split.warm_holdout(dev, candidates))
     folder = VersionedFolder(spark, output_folder(spark, output, "warm-holdout"))
     folder.publish(split.repaired_sets(dev, assigned))
     return assigned

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.queries.folders import delivered_files, output_folder
 from halfstar.queries.modelling import stored_model
 from halfstar.sources.delimited import stream_lines
-from halfstar.sources.tables import read_table, stream_ratings
+from halfstar.sources.tables import read_table, stream_ratings, table_path
 from halfstar.streaming import jobs
 
 # Bounds the work that a stop can cost while a backlog is being worked off.
@@ -53,4 +53,4 @@ def stream_weekly_rmse(spark: SparkSession, data: str, output: str | None = None
 
 
 def _stream(spark: SparkSession, data: str, table: str) -> DataFrame:
-    return stream_ratings(spark, f"{data}/{table}.parquet", FILES_PER_BATCH)
+    return stream_ratings(spark, table_path(data, table), FILES_PER_BATCH)

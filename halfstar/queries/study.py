@@ -1,12 +1,15 @@
 """The study of a delivery, from its text files up to a chosen stage; see ``plans.analysis``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from halfstar.plans.analysis import Analysis, Settings
+from halfstar.plans.analysis import SIDES, Analysis, Settings, stack_sides
 from halfstar.plans.report import chart_points
-from halfstar.queries.folders import delivered_files, output_folder
+from halfstar.queries.folders import output_folder
 from halfstar.runtime import map_concurrently
+from halfstar.sources.delimited import write_lines
+from halfstar.sources.paths import SharedPath
+from halfstar.sources.tables import RATING_COLUMNS, read_table, table_path
+from halfstar.sources.versioned import VersionedFolder
 
 
 def load_interactions(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -17,13 +20,15 @@ def load_interactions(spark: SparkSession, data: str, output: str | None = None)
 def holdout_split(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Set aside a repeatable, stratified tenth of the ratings that has no new user or movie."""
     stored = _analysis(spark, data, output).holdout
-    dev, holdout = (stored.table(side).withColumn("side", F.lit(side)) for side in ("dev", "holdout"))
-    return dev.union(holdout)
+    return stack_sides({side: stored.table(side) for side in ("dev", "holdout")})
 
 
 def prepare_featured_splits(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Store the train, validation and holdout sets with review date, release year and delay."""
-    return _analysis(spark, data, output).splits.table("ratings")
+    stored = _analysis(spark, data, output).splits
+    return stack_sides({side: stored.table(side) for side in SIDES}).select(
+        *RATING_COLUMNS, "title", "genres", "side", "review_date", "release_year", "review_delay"
+    )
 
 
 def exploration_report(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -49,8 +54,19 @@ def full_analysis_run(spark: SparkSession, data: str, output: str | None = None)
 def _analysis(
     spark: SparkSession, data: str, output: str | None, settings: Settings = Settings()
 ) -> Analysis:
-    rating_files, movie_files = map_concurrently(
-        spark, lambda table: delivered_files(spark, data, table), ["rating_lines", "movie_lines"]
-    )
+    """Unpack the delivery beside the analysis, where a run that is resumed finds the same files."""
     folder = output_folder(spark, output, "analysis")
+
+    def unpack(table: str) -> str:
+        archive = table_path(data, table)
+        stamp = SharedPath(spark, archive).stamp()
+        if stamp is None:
+            raise FileNotFoundError(f"there is no delivery at {archive}")
+        unpacked = VersionedFolder(spark, f"{folder}/{table}").made_from(
+            {"archive": stamp},
+            lambda out: write_lines(read_table(spark, data, table), f"{out.path}/files"),
+        )
+        return f"{unpacked.path}/files"
+
+    rating_files, movie_files = map_concurrently(spark, unpack, ["rating_lines", "movie_lines"])
     return Analysis(spark, rating_files, movie_files, folder, settings)

@@ -12,6 +12,7 @@ Readers take the newest folder that has a manifest. One job writes to a folder a
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from halfstar.runtime import map_concurrently
 from halfstar.sources.paths import OwnFolder, SharedPath
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "_MANIFEST.json"
 VERSION_NAME = re.compile(r"v([0-9]{9})-[0-9a-f]+")
 
@@ -101,6 +104,23 @@ class VersionedFolder:
             version.facts.update(facts)
         return version
 
+    def matching(self, recipe: Mapping[str, Any]) -> Version | None:
+        """The current version, if it was made from this recipe."""
+        version = self.latest()
+        as_stored = json.loads(json.dumps(recipe))
+        return version if version and version.facts.get("recipe") == as_stored else None
+
+    def made_from(self, recipe: Mapping[str, Any], build: Callable[[Version], None]) -> Version:
+        """The version for a recipe of inputs and settings, built only if it is not current."""
+        if version := self.matching(recipe):
+            log.info("%s is up to date", self.path)
+            return version
+        log.info("building %s", self.path)
+        with self.new_version() as version:
+            build(version)
+            version.facts["recipe"] = recipe
+        return version
+
     def superseded(self) -> list[str]:
         """The paths of older versions that the current one does not need.
 

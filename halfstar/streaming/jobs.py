@@ -57,15 +57,15 @@ class StreamJob(ABC):
 class RatingIngest(StreamJob):
     """Appends the complete lines of arriving rating files to a table, and quarantines the rest.
 
-    Both go through one file sink, in a folder per ``status``, so one commit covers each line.
+    Both go through one file sink, in a folder each, so one commit covers each line.
     """
 
     def read(self) -> DataFrame:
-        return self._lines("accepted").select(*RATING_COLUMNS, "review_date")
+        return self._lines().where("NOT quarantined").select(*RATING_COLUMNS, "review_date")
 
     def quarantine(self) -> DataFrame:
         """The text of the lines with an unreadable field."""
-        return self._lines("quarantined").select("line")
+        return self._lines().where("quarantined").select("line")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         complete = " AND ".join(f"{column} IS NOT NULL" for column in RATING_COLUMNS)
@@ -73,15 +73,14 @@ class RatingIngest(StreamJob):
             *RATING_COLUMNS,
             nearest_day().alias("review_date"),
             F.expr(f"IF({complete}, NULL, line) AS line"),
-            F.expr(f"IF({complete}, 'accepted', 'quarantined') AS status"),
+            F.expr(f"NOT ({complete}) AS quarantined"),
         )
-        writer = lines.writeStream.format("parquet").partitionBy("status")
+        writer = lines.writeStream.format("parquet").partitionBy("quarantined")
         return writer.option("path", f"{self.folder}/lines")
 
-    def _lines(self, status: str) -> DataFrame:
-        schema = f"{RATING_SCHEMA}, review_date DATE, line STRING, status STRING"
-        lines = self.spark.read.schema(schema).parquet(f"{self.folder}/lines")
-        return lines.where(lines.status == status)
+    def _lines(self) -> DataFrame:
+        schema = f"{RATING_SCHEMA}, review_date DATE, line STRING, quarantined BOOLEAN"
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/lines")
 
 
 class LatestRatings(StreamJob):
