@@ -23,7 +23,7 @@ from halfstar.models.metrics import (
 )
 from halfstar.operators.features import featured_ratings, movie_traits, with_review_delay
 from halfstar.operators.genres import per_genre
-from halfstar.operators.histogram import bin_of
+from halfstar.operators.histogram import bin_of, histogram_by_width
 from halfstar.operators.joins import mark_known
 from halfstar.operators.moments import rated
 from halfstar.runtime import map_concurrently, materialize
@@ -135,6 +135,11 @@ def calibration(scored: DataFrame, width: float = stars.STEP) -> DataFrame:
     )
 
 
+def residual_histogram(scored: DataFrame, width: float = stars.STEP / 2) -> DataFrame:
+    """The distribution of rating minus prediction over the scored rows."""
+    return histogram_by_width(scored.selectExpr("rating - pred AS residual"), "residual", width)
+
+
 def coverage(train: DataFrame, test: DataFrame, *, movies: DataFrame | None = None) -> DataFrame:
     """The number and share of test ratings by which of their five values training has seen."""
     train, test = rated(train), rated(test)

@@ -112,11 +112,12 @@ class EffectGrid:
 
     def with_effects(self, rows: DataFrame) -> DataFrame:
         """Give rows like those of the fit what ``count``, ``effect`` and ``prediction`` need."""
-        (first, table), *rest = self._tables.items()
-        joined = lookup(rows, first, table)
+        direct = {name: table for name, table in self._tables.items() if name in rows.columns}
+        joined = lookup_each(rows, direct, probe=rows)
         if self._holds_traits:
             joined = with_review_delay(joined)
-        return lookup_each(joined, dict(rest), probe=rows)
+        derived = {name: table for name, table in self._tables.items() if name not in direct}
+        return lookup_each(joined, derived, probe=rows)
 
     def count(self, factor: str, variant: Variant) -> str:
         """SQL for the number of training rows with the row's value of a factor."""
@@ -167,14 +168,6 @@ class EffectGrid:
 
     def _fit_rest(self, rows: DataFrame) -> None:
         first, second, *coarse = self.factors
-        carried = ["n", "excess"] if self._first_by_totals else ["effect"]
-        joined = self.with_effects(rows).selectExpr(
-            second,
-            *coarse,
-            "rating",
-            *(f"{first}_{name}" for name in carried),
-            *(["fold"] if self._training_sets != [None] else []),
-        )
 
         def count(variant: Variant) -> str:
             return f"count({_within(variant.folds, '1')})"
@@ -183,13 +176,27 @@ class EffectGrid:
             error = f"rating - {self.prediction(variant, len(self._tables))}"
             return f"sum({_within(variant.folds, error)})"
 
-        costly_to_repeat = bool(coarse) and not fits_broadcast(self._tables[first])
-        probe = rows if second in rows.columns else None
-        with keyed_by(joined, second, shuffle=costly_to_repeat, probe=probe) as keyed:
-            self._tables[second] = materialize(self._effects(keyed.rows, second, count, residual))
-            if coarse:
-                cells = self._cells(keyed.lookup(self._tables[second]), coarse, count, residual)
-                self._fit_coarse(materialize(cells), coarse)
+        def fit_second(with_first: DataFrame) -> DataFrame:
+            self._tables[second] = materialize(self._effects(with_first, second, count, residual))
+            return self._tables[second]
+
+        def fit_coarse(with_both: DataFrame) -> None:
+            self._fit_coarse(materialize(self._cells(with_both, coarse, count, residual)), coarse)
+
+        if not coarse:
+            fit_second(self.with_effects(rows))
+        elif fits_broadcast(self._tables[first]):
+            fit_second(self.with_effects(rows))
+            fit_coarse(self.with_effects(rows))
+        else:
+            # The first lookup is a shuffle, so keep its result, ready for the second lookup.
+            carried = ["n", "excess"] if self._first_by_totals else ["effect"]
+            needed = ["rating", "fold", *self.factors[1:], *(f"{first}_{name}" for name in carried)]
+            joined = self.with_effects(rows)
+            joined = joined.select(*(column for column in joined.columns if column in needed))
+            probe = rows if second in rows.columns else None
+            with keyed_by(joined, second, shuffle=True, probe=probe) as keyed:
+                fit_coarse(keyed.lookup(fit_second(keyed.rows)))
 
     def _fit_coarse(self, cells: DataFrame, factors: Sequence[str]) -> None:
         """Fit each factor from the cells, subtract its effect, and sum it out of them.

@@ -75,9 +75,12 @@ def lookup(
 
 
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], probe: DataFrame) -> DataFrame:
-    """Look rows up in one table per key, seeking hot keys in ``probe`` where it has them."""
-    for key, table in tables.items():
-        rows = lookup(rows, key, table, probe=probe if key in probe.columns else None)
+    """Look rows up in one table per key, seeking hot keys in ``probe`` where it has them.
+
+    Tables that need a shuffle go first, while the rows are still narrow.
+    """
+    for key in sorted(tables, key=lambda key: fits_broadcast(tables[key])):
+        rows = lookup(rows, key, tables[key], probe=probe if key in probe.columns else None)
     return rows
 
 

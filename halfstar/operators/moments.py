@@ -5,6 +5,8 @@ summaries roll up into coarser ones without loss, so ratings can be reduced per
 meet the catalogue, and no popular movie or genre makes a hot key.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +35,14 @@ def rated(rows: DataFrame) -> DataFrame:
     return rows.where("rating IS NOT NULL")
 
 
-def summarize(ratings: DataFrame, *keys: Column | str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Summarise the non-null ratings per key; ``extra`` holds further SQL aggregates."""
-    return rated(ratings).groupBy(*keys).agg(*map(F.expr, _OF_RATINGS + extra))
+def summarize(ratings: DataFrame, *keys: Column | str) -> DataFrame:
+    """Summarise the non-null ratings per key."""
+    return rated(ratings).groupBy(*keys).agg(*map(F.expr, _OF_RATINGS))
 
 
-def roll_up(summary: DataFrame, *keys: Column | str) -> DataFrame:
-    """Merge a summary's rows per key."""
-    return summary.groupBy(*keys).agg(*map(F.expr, _OF_SUMMARIES))
+def roll_up(summary: DataFrame, *keys: Column | str, extra: Sequence[str] = ()) -> DataFrame:
+    """Merge a summary's rows per key; ``extra`` holds further SQL aggregates."""
+    return summary.groupBy(*keys).agg(*map(F.expr, [*_OF_SUMMARIES, *extra]))
 
 
 def describe(summary: DataFrame) -> DataFrame:

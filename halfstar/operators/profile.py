@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import nearest_day
 from halfstar.functions.sql import quoted
 from halfstar.operators.joins import lookup, measured
-from halfstar.operators.moments import describe, summarize
+from halfstar.operators.moments import describe, rated, roll_up, summarize
 
 
 def column_profile(
@@ -67,7 +67,10 @@ def movies_sharing_a_title(movies: DataFrame) -> DataFrame:
 
 def movie_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every catalogue movie with its ratings, raters, mean and the uncertainty of that mean."""
-    summary = summarize(ratings, "movie_id", extra=("count(DISTINCT user_id) AS n_users",))
+    parts = summarize(ratings, "movie_id").unionByName(
+        _count_partners(ratings, "movie_id", "user_id"), allowMissingColumns=True
+    )
+    summary = roll_up(parts, "movie_id", extra=["sum(partners) AS n_users"])
     return (
         movies.join(describe(summary), "movie_id", "left")
         .select("movie_id", "title", "n", "n_users", "mean_rating", "sd", "se")
@@ -77,13 +80,20 @@ def movie_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def user_summary(ratings: DataFrame) -> DataFrame:
     """Every user's activity, mean rating, spread, and first and last review day."""
-    activity = (
-        "count(DISTINCT movie_id) AS n_movies",
+    parts = summarize(ratings, "user_id", nearest_day().alias("day")).unionByName(
+        _count_partners(ratings, "user_id", "movie_id"), allowMissingColumns=True
+    )
+    activity = [
+        "sum(partners) AS n_movies",
         "min(day) AS first_date",
         "max(day) AS last_date",
-        "count(DISTINCT day) AS n_days",
-    )
-    summary = summarize(ratings.withColumn("day", nearest_day()), "user_id", extra=activity)
-    return describe(summary).select(
+        "count(day) AS n_days",
+    ]
+    return describe(roll_up(parts, "user_id", extra=activity)).select(
         "user_id", "n", "n_movies", "mean_rating", "sd", "first_date", "last_date", "n_days"
     )
+
+
+def _count_partners(ratings: DataFrame, key: str, partner: str) -> DataFrame:
+    """Kept apart from the other measures, so that the shuffle of all pairs carries just two ids."""
+    return rated(ratings).groupBy(key).agg(F.expr(f"count(DISTINCT {partner}) AS partners"))

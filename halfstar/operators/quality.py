@@ -70,14 +70,12 @@ def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     catalogue = movies.select("movie_id", release_year().alias("year"), F.lit(True).alias("listed"))
     of_movies = (
-        ratings.where("movie_id IS NOT NULL")
-        .groupBy("movie_id", review_year().alias("review_year"))
-        .count()
-        .join(catalogue, "movie_id", "left")
+        lookup(ratings.where("movie_id IS NOT NULL"), "movie_id", catalogue)
+        .withColumn("review_year", review_year())
         .selectExpr(
-            "sum(count) FILTER (WHERE listed IS NULL) AS unknown_movie",
-            "sum(count) FILTER (WHERE listed AND year IS NULL) AS no_release_year",
-            "sum(count) FILTER (WHERE review_year < year) AS negative_delay",
+            "count_if(listed IS NULL) AS unknown_movie",
+            "count_if(listed AND year IS NULL) AS no_release_year",
+            "count_if(review_year < year) AS negative_delay",
         )
     )
 

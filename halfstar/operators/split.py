@@ -237,5 +237,9 @@ def _has_large_copy_group(counts: Sequence[Row], share: float) -> bool:
 
 
 def _per_stratum(cutoffs: Mapping[int, _Cutoff], name: str) -> str:
-    cases = " ".join(f"WHEN {key} THEN {getattr(cut, name)}L" for key, cut in cutoffs.items())
-    return f"(CASE stratum {cases} END)"
+    """SQL for a field of the cutoff of the row's stratum; null for a stratum without one."""
+    values = (
+        f"{getattr(cutoffs[stratum], name)}L" if stratum in cutoffs else "NULL"
+        for stratum in range(max(cutoffs) + 1)
+    )
+    return f"get(array({', '.join(values)}), stratum)"

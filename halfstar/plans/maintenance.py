@@ -80,12 +80,8 @@ def write_featured_ratings(
     if years is not None:
         ratings = ratings.where(review_year().isin(*years))
     featured = featured_ratings(ratings, movies)
-    # Rebalancing merges a year's scattered late rows into few files, and splits a large year.
-    (
-        featured.hint("rebalance", "review_year")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy="review_year")
-    )
+    writer = featured.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy="review_year")
     return ratings.sparkSession.read.schema(featured.schema).parquet(path).select(*FEATURED_COLUMNS)
 
 

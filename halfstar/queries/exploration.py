@@ -43,6 +43,11 @@ def genre_stats(spark: SparkSession, data: str) -> DataFrame:
     return genres.genre_stats(_by_genre(spark, data, "substring"))
 
 
+def whole_genre_stats(spark: SparkSession, data: str) -> DataFrame:
+    """Like ``genre_stats``, but by whole names, so that 'Musical' does not count for 'Music'."""
+    return genres.genre_stats(_by_genre(spark, data, "token"))
+
+
 def genre_intervals(spark: SparkSession, data: str) -> DataFrame:
     """The genres ranked by mean rating, with error bars of two standard errors."""
     return genres.genre_intervals(_by_genre(spark, data, "substring"))
@@ -74,6 +79,11 @@ def user_activity_distribution(spark: SparkSession, data: str) -> DataFrame:
     return histogram.activity_histogram(moments.summarize(_ratings(spark, data), "user_id"))
 
 
+def movie_popularity_distribution(spark: SparkSession, data: str) -> DataFrame:
+    """A 50-bin histogram of the ratings per movie, on a logarithmic scale: what shrinkage is for."""
+    return histogram.activity_histogram(moments.summarize(_ratings(spark, data), "movie_id"))
+
+
 def release_year_trend(spark: SparkSession, data: str) -> DataFrame:
     """The mean rating per release year, with a local quadratic smooth."""
     return trends.smoothed_trend(_by_release_year(spark, data), "release_year")
@@ -104,6 +114,11 @@ def review_delay_trend(spark: SparkSession, data: str) -> DataFrame:
     return trends.mean_trend(_by_review_delay(spark, data), "review_delay")
 
 
+def review_delay_smooth(spark: SparkSession, data: str) -> DataFrame:
+    """The mean rating by years since release, with a smooth through the thinly rated delays."""
+    return trends.smoothed_trend(_by_review_delay(spark, data), "review_delay")
+
+
 def review_delay_volume(spark: SparkSession, data: str) -> DataFrame:
     """The number of ratings by the years between a movie's release and its review."""
     return trends.volume(_by_review_delay(spark, data), "review_delay")

@@ -1,21 +1,10 @@
 """What the reports of ``exploration`` return, in DuckDB SQL."""
 
-from halfstar.queries.shared_sql import GENRE_TOKENS, RATED
+from halfstar.queries.shared_sql import GENRE_TOKENS, RATED, histogram
 
 _FIFTY_BINS = "(SELECT if(max(x) = min(x), 0.1, (max(x) - min(x)) / 49) FROM points)"
 
 
-def _histogram(points: str, width: str) -> str:
-    return f"""
-    WITH points AS MATERIALIZED ({points}),
-    scale AS (SELECT CAST({width} AS DOUBLE) AS w),
-    binned AS (SELECT CAST(ceil(x / w - 0.5 - 1e-8) AS BIGINT) AS bin FROM points, scale),
-    bins AS (SELECT unnest(range(min(bin), max(bin) + 1)) AS bin FROM binned)
-    SELECT bins.bin, bins.bin * w - w / 2 AS lower, bins.bin * w + w / 2 AS upper,
-           bins.bin * w AS center, count(binned.bin) AS n
-    FROM bins CROSS JOIN scale LEFT JOIN binned ON binned.bin = bins.bin GROUP BY ALL"""
-
-
 def _smoothed_trend(key: str, x: str) -> str:
     return f"""
     WITH means AS MATERIALIZED (
@@ -61,14 +50,14 @@ _GENRES_BY_SUBSTRING = _genre_stats(
 
 # The table behind each chart, over featured ratings named ``rated``.
 CHARTS = {
-    "rating_distribution": _histogram("SELECT rating AS x FROM rated", "0.5"),
-    "movie_mean_distribution": _histogram(
+    "rating_distribution": histogram("SELECT rating AS x FROM rated", "0.5"),
+    "movie_mean_distribution": histogram(
         "SELECT avg(rating) AS x FROM rated GROUP BY movie_id", _FIFTY_BINS
     ),
-    "user_mean_distribution": _histogram(
+    "user_mean_distribution": histogram(
         "SELECT avg(rating) AS x FROM rated GROUP BY user_id", _FIFTY_BINS
     ),
-    "user_activity_distribution": _histogram(
+    "user_activity_distribution": histogram(
         "SELECT log10(count(*)) AS x FROM rated GROUP BY user_id", _FIFTY_BINS
     ),
     "genre_intervals": f"""
@@ -95,6 +84,15 @@ REVIEW_DELAY_TREND = f"WITH {RATED} FROM ({CHARTS['review_delay_trend']})"
 REVIEW_DELAY_VOLUME = f"WITH {RATED} FROM ({CHARTS['review_delay_volume']})"
 GENRE_STATS = f"WITH {RATED} {_GENRES_BY_SUBSTRING}"
 
+WHOLE_GENRE_STATS = f"""
+WITH {RATED} {_genre_stats(f"(SELECT rating, unnest({GENRE_TOKENS}) AS genre FROM rated)")}"""
+
+MOVIE_POPULARITY_DISTRIBUTION = f"""
+WITH {RATED}
+FROM ({histogram("SELECT log10(count(*)) AS x FROM rated GROUP BY movie_id", _FIFTY_BINS)})"""
+
+SMOOTHED_DELAY_TREND = f"WITH {RATED} FROM ({_smoothed_trend('review_delay', 'review_delay')})"
+
 _PROFILED_COLUMNS = {
     "user_id": "bigint",
     "movie_id": "bigint",

@@ -53,6 +53,17 @@ def predict_with_fallback(spark: SparkSession, data: str) -> DataFrame:
     return _fit(spark, data).predict_with_fallback(test.drop("rating"), movies)
 
 
+def explain_predictions(spark: SparkSession, data: str) -> DataFrame:
+    """Each test rating's prediction, broken down into the five effects that make it up."""
+    return _fit(spark, data).explain(*read_tables(spark, data, "test_ratings", "movies"))
+
+
+def residual_distribution(spark: SparkSession, data: str) -> DataFrame:
+    """A histogram of the test errors by quarter stars, for the tails that one RMSE hides."""
+    scored = _fit(spark, data).predict(*read_tables(spark, data, "test_ratings", "movies"))
+    return evaluation.residual_histogram(scored)
+
+
 def ladder_rmse(spark: SparkSession, data: str) -> DataFrame:
     """The six nested plain models' test errors, on the rows each scores and the rows all score."""
     train, test, movies = _train_test_movies(spark, data)

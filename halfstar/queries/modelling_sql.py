@@ -8,6 +8,7 @@ from halfstar.queries.shared_sql import (
     RATED_TEST,
     featured,
     fitted,
+    histogram,
     ladder,
     variants,
 )
@@ -50,6 +51,13 @@ _EFFECTS = [f"{factor}_effect" for factor in FACTORS]
 
 PREDICTIONS = f"{_WITH_ALL_ROWS_SCORED} SELECT user_id, movie_id, rating, ts, pred FROM fit_scored"
 
+EXPLAINED_PREDICTIONS = f"""
+{_WITH_ALL_ROWS_SCORED}
+SELECT user_id, movie_id, rating, ts, {", ".join(_EFFECTS)}, pred FROM fit_scored"""
+
+RESIDUAL_DISTRIBUTION = f"""
+{WITH_SHRUNK_MODEL} FROM ({histogram("SELECT rating - pred AS x FROM fit_scored", "0.25")})"""
+
 FALLBACK_PREDICTIONS = f"""
 {_WITH_ALL_ROWS_SCORED}
 SELECT user_id, movie_id, ts, CAST(5 - list_count(effects) AS INTEGER) AS n_unseen,

@@ -44,6 +44,18 @@ RATED = f"rated AS MATERIALIZED (FROM {featured('ratings')} WHERE rating IS NOT
 RATED_TEST = f"rated_test AS MATERIALIZED (FROM {featured('test_ratings')} WHERE rating IS NOT NULL)"
 
 
+def histogram(points: str, width: str) -> str:
+    """A statement for the histogram of the values ``x`` that ``points`` selects."""
+    return f"""
+    WITH points AS MATERIALIZED ({points}),
+    scale AS (SELECT CAST({width} AS DOUBLE) AS w),
+    binned AS (SELECT CAST(ceil(x / w - 0.5 - 1e-8) AS BIGINT) AS bin FROM points, scale),
+    bins AS (SELECT unnest(range(min(bin), max(bin) + 1)) AS bin FROM binned)
+    SELECT bins.bin, bins.bin * w - w / 2 AS lower, bins.bin * w + w / 2 AS upper,
+           bins.bin * w AS center, count(binned.bin) AS n
+    FROM bins CROSS JOIN scale LEFT JOIN binned ON binned.bin = bins.bin GROUP BY ALL"""
+
+
 def fitted(name: str, train: str, test: str, factors: tuple[str, ...] = FACTORS) -> str:
     """Expressions ``<name>_<factor>`` with the effects and ``<name>_scored`` with the predictions.
 

@@ -1,7 +1,8 @@
 """What the tables of ``streams`` hold once everything has arrived, in DuckDB SQL."""
 
+from halfstar.queries.exploration_sql import WHOLE_GENRE_STATS
 from halfstar.queries.modelling_sql import RMSE, WITH_SHRUNK_MODEL
-from halfstar.queries.shared_sql import GENRE_TOKENS, PARSED_RATINGS, REVIEW_DATE, REVIEW_WEEK
+from halfstar.queries.shared_sql import PARSED_RATINGS, REVIEW_DATE, REVIEW_WEEK
 
 COMPLETE_RATINGS = f"""
 WITH {PARSED_RATINGS}
@@ -18,11 +19,7 @@ DAILY_TREND = f"""
 SELECT {REVIEW_DATE} AS review_date, count(*) AS n, avg(rating) AS mean_rating
 FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL GROUP BY ALL"""
 
-WHOLE_GENRE_STATS = f"""
-SELECT genre, count(*) AS n, avg(rating) AS mean_rating, stddev_samp(rating) AS sd,
-       sd / sqrt(n) AS se
-FROM (SELECT rating, unnest({GENRE_TOKENS}) AS genre FROM ratings JOIN movies USING (movie_id))
-WHERE rating IS NOT NULL GROUP BY genre"""
+UNRANKED_GENRE_STATS = f"SELECT * EXCLUDE rank FROM ({WHOLE_GENRE_STATS})"
 
 SHRUNK_MOVIE_EFFECTS = """
 SELECT movie_id, count(*) AS n, mu, sum(rating - mu) / (count(*) + 5) AS effect

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.operators.moments import describe, summarize
 from halfstar.plans.analysis import SIDES, Analysis, Settings, stack_sides
 from halfstar.plans.report import chart_points
 from halfstar.queries.folders import output_folder
@@ -31,6 +32,14 @@ def prepare_featured_splits(spark: SparkSession, data: str, output: str | None =
     )
 
 
+def split_balance(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Size, share, mean and spread of each set, to see that stratifying has kept them alike."""
+    summary = summarize(prepare_featured_splits(spark, data, output), "side")
+    return describe(summary).selectExpr(
+        "side", "n", "n / sum(n) OVER () AS share", "mean_rating", "sd", "se"
+    )
+
+
 def exploration_report(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Store the development set's profile and ten charts, and return the points of the charts."""
     return chart_points(_analysis(spark, data, output).report)
@@ -41,11 +50,22 @@ def model_leaderboard(spark: SparkSession, data: str, output: str | None = None)
     return _analysis(spark, data, output).leaderboard.table("leaderboard")
 
 
+def validation_tuning_curve(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """The validation error for each of 41 shrinkage values, with the chosen one marked."""
+    return _analysis(spark, data, output).leaderboard.table("tuning_curve")
+
+
 def final_holdout_rmse(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Tune, refit on the whole development set, store the model and report its holdout error."""
     return _analysis(spark, data, output).evaluation.table("error")
 
 
+def uniform_holdout_rmse(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """The final error with the holdout dated like all other rows, and the mean refitted too."""
+    settings = Settings(holdout_rounding="day", refit_mean=True)
+    return _analysis(spark, data, output, settings).evaluation.table("error")
+
+
 def full_analysis_run(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Run every stage, and return the final model's predictions for the holdout."""
     return _analysis(spark, data, output).run().table("predictions")

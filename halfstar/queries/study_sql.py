@@ -69,17 +69,23 @@ _PLAIN_AND_GRID = f"{LAMBDA_GRID} UNION ALL SELECT -1, 0, 'none'"
 
 _WITH_TUNING = f"""{_WITH_SPLITS},
 {fitted("tune", variants("train", _PLAIN_AND_GRID), f"FROM valid, ({_PLAIN_AND_GRID})")},
-best AS MATERIALIZED (
-    SELECT grid.lam, {RMSE} AS rmse, count(pred) AS n_scored
-    FROM ({LAMBDA_GRID}) grid LEFT JOIN tune_scored USING (variant)
-    GROUP BY ALL ORDER BY rmse, grid.lam LIMIT 1)"""
+curve AS MATERIALIZED (
+    SELECT variant AS position, grid.lam, count(pred) AS n_scored, {RMSE} AS rmse
+    FROM ({LAMBDA_GRID}) grid LEFT JOIN tune_scored USING (variant) GROUP BY ALL),
+best AS (FROM curve ORDER BY rmse, position LIMIT 1)"""
 
-_REFIT_ROWS = """
-    SELECT *, 0 AS variant, (SELECT lam FROM best) AS lam, 'none' AS left_out,
-           (SELECT avg(rating) FROM train) AS mu FROM dev"""
 
-_WITH_FINAL_MODEL = f"""{_WITH_TUNING},
-{fitted("final", _REFIT_ROWS, "SELECT *, 0 AS variant FROM splits WHERE side = 'holdout'")}"""
+def _with_final_model(mean_of: str, holdout_delay: str) -> str:
+    refit = f"""
+        SELECT *, 0 AS variant, (SELECT lam FROM best) AS lam, 'none' AS left_out,
+               (SELECT avg(rating) FROM {mean_of}) AS mu FROM dev"""
+    holdout = f"""
+        SELECT * REPLACE ({holdout_delay} AS review_delay), 0 AS variant
+        FROM splits WHERE side = 'holdout'"""
+    return f"{_WITH_TUNING}, {fitted('final', refit, holdout)}"
+
+
+_WITH_FINAL_MODEL = _with_final_model("train", "review_delay")
 
 INTERACTIONS = f"{_WITH_INTERACTIONS} FROM interactions"
 
@@ -87,6 +93,11 @@ HOLDOUT_SIDES = f"{_WITH_HOLDOUT} FROM two_sides"
 
 FEATURED_SPLITS = f"{_WITH_SPLITS} FROM splits"
 
+SPLIT_BALANCE = f"""{_WITH_SPLITS}
+SELECT side, count(*) AS n, count(*) / (SELECT count(*) FROM splits) AS share,
+       avg(rating) AS mean_rating, stddev_samp(rating) AS sd, sd / sqrt(n) AS se
+FROM splits GROUP BY side"""
+
 _DAYS = "review_date - DATE '1970-01-01'"
 _HISTOGRAM_AXES = "bin, NULL, center, n, NULL"
 _AXES = {
@@ -117,11 +128,19 @@ SELECT step, model, CAST(0 AS DOUBLE) AS lam, sqrt(avg(pow(rating - step_pred, 2
 FROM models LEFT JOIN {ladder("tune_scored WHERE variant = -1")} USING (step) GROUP BY step, model
 UNION ALL SELECT 7, '+ Regularized', lam, rmse, n_scored FROM best"""
 
-HOLDOUT_ERROR = f"""{_WITH_FINAL_MODEL}
-SELECT (SELECT lam FROM best) AS lam, (SELECT avg(rating) FROM train) AS mu,
+VALIDATION_CURVE = f"""{_WITH_TUNING}
+SELECT *, rmse IS NOT NULL AND position = (SELECT position FROM best) AS is_best FROM curve"""
+
+_FINAL_ERROR = f"""
+SELECT (SELECT lam FROM best) AS lam, (SELECT any_value(mu) FROM final_0) AS mu,
        (SELECT count(*) FROM dev) AS n_dev, count(*) AS n_holdout, count(pred) AS n_scored,
        {RMSE} AS rmse
 FROM final_scored"""
 
+HOLDOUT_ERROR = f"{_WITH_FINAL_MODEL} {_FINAL_ERROR}"
+
+UNIFORM_HOLDOUT_ERROR = f"""
+{_with_final_model("dev", f"year({REVIEW_DATE}) - release_year")} {_FINAL_ERROR}"""
+
 HOLDOUT_PREDICTIONS = f"""{_WITH_FINAL_MODEL}
 SELECT user_id, movie_id, rating, ts, pred FROM final_scored"""
