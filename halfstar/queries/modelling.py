@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from halfstar.models import evaluation, recommend, tuning
 from halfstar.models.converged import fit_converged
-from halfstar.models.effects import DEFAULT_LAM, EffectsModel
+from halfstar.models.effects import EffectsModel
 from halfstar.models.factors import FactorModel
 from halfstar.models.genre_tokens import fit_genre_effects
 from halfstar.models.grid import FACTORS, MOVIE_AND_USER
 from halfstar.models.taste_search import recommend_by_taste
 from halfstar.operators.moments import rated, summarize_by_genres
-from halfstar.queries.folders import output_folder
+from halfstar.queries.support import full_model, output_folder, stored_model
 from halfstar.sources.tables import read_table, read_tables
 from halfstar.sources.versioned import store_table
 
@@ -31,7 +31,7 @@ def user_effects(spark: SparkSession, data: str) -> DataFrame:
 
 def context_effects(spark: SparkSession, data: str) -> DataFrame:
     """What genres, release year and review delay add to movie and user, without shrinkage."""
-    return _fit(spark, data, lam=0).levels(FACTORS[len(MOVIE_AND_USER) :])
+    return full_model(spark, data, lam=0).levels(FACTORS[len(MOVIE_AND_USER) :])
 
 
 def model_regularized(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -50,17 +50,17 @@ def predict_ratings(spark: SparkSession, data: str, output: str | None = None) -
 def predict_with_fallback(spark: SparkSession, data: str) -> DataFrame:
     """A prediction on the star scale for every test row, and how many of its effects are guessed."""
     test, movies = read_tables(spark, data, "test_ratings", "movies")
-    return _fit(spark, data).predict_with_fallback(test.drop("rating"), movies)
+    return full_model(spark, data).predict_with_fallback(test.drop("rating"), movies)
 
 
 def explain_predictions(spark: SparkSession, data: str) -> DataFrame:
     """Each test rating's prediction, broken down into the five effects that make it up."""
-    return _fit(spark, data).explain(*read_tables(spark, data, "test_ratings", "movies"))
+    return full_model(spark, data).explain(*read_tables(spark, data, "test_ratings", "movies"))
 
 
 def residual_distribution(spark: SparkSession, data: str) -> DataFrame:
     """A histogram of the test errors by quarter stars, for the tails that one RMSE hides."""
-    scored = _fit(spark, data).predict(*read_tables(spark, data, "test_ratings", "movies"))
+    scored = full_model(spark, data).predict(*read_tables(spark, data, "test_ratings", "movies"))
     return evaluation.residual_histogram(scored)
 
 
@@ -103,7 +103,7 @@ def prediction_coverage(spark: SparkSession, data: str) -> DataFrame:
 def error_by_genre(spark: SparkSession, data: str) -> DataFrame:
     """The shrunken model's test error in each genre."""
     test, movies = read_tables(spark, data, "test_ratings", "movies")
-    return evaluation.error_by_genre(_fit(spark, data).predict(rated(test), movies), movies)
+    return evaluation.error_by_genre(full_model(spark, data).predict(rated(test), movies), movies)
 
 
 def error_by_user_activity(spark: SparkSession, data: str) -> DataFrame:
@@ -115,7 +115,7 @@ def error_by_user_activity(spark: SparkSession, data: str) -> DataFrame:
 def prediction_calibration(spark: SparkSession, data: str) -> DataFrame:
     """Predicted against actual ratings by half stars, to see where the model runs high or low."""
     test, movies = read_tables(spark, data, "test_ratings", "movies")
-    return evaluation.calibration(_fit(spark, data).predict(rated(test), movies))
+    return evaluation.calibration(full_model(spark, data).predict(rated(test), movies))
 
 
 def yearly_backtest(spark: SparkSession, data: str) -> DataFrame:
@@ -163,16 +163,5 @@ def latent_factor_recommendations(spark: SparkSession, data: str) -> DataFrame:
     return recommend_by_taste(FactorModel.fit(ratings), ratings, movies)
 
 
-def stored_model(spark: SparkSession, data: str, folder: str) -> EffectsModel:
-    """Fit the full shrunken model, store it in a folder, and give it back as loaded from there."""
-    _fit(spark, data).save(spark, folder)
-    return EffectsModel.load(spark, folder)
-
-
-def _fit(spark: SparkSession, data: str, lam: float = DEFAULT_LAM) -> EffectsModel:
-    ratings, movies = read_tables(spark, data, "ratings", "movies")
-    return EffectsModel.fit(ratings, lam=lam, movies=movies)
-
-
 def _train_test_movies(spark: SparkSession, data: str) -> list[DataFrame]:
     return read_tables(spark, data, "ratings", "test_ratings", "movies")

@@ -6,7 +6,7 @@ from halfstar.operators import features, split
 from halfstar.operators.joins import rows_without_twin
 from halfstar.operators.quality import audit_ratings
 from halfstar.plans import maintenance
-from halfstar.queries.folders import output_folder
+from halfstar.queries.support import output_folder
 from halfstar.runtime import materialize
 from halfstar.sources.tables import read_table, read_tables
 from halfstar.sources.versioned import VersionedFolder

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.queries.folders import delivered_files, output_folder
-from halfstar.queries.modelling import stored_model
+from halfstar.queries.support import delivered_files, output_folder, stored_model
 from halfstar.sources.delimited import stream_lines
 from halfstar.sources.tables import read_table, stream_ratings, table_path
 from halfstar.streaming import jobs

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators.moments import describe, summarize
 from halfstar.plans.analysis import SIDES, Analysis, Settings, stack_sides
 from halfstar.plans.report import chart_points
-from halfstar.queries.folders import output_folder
+from halfstar.queries.support import output_folder
 from halfstar.runtime import map_concurrently
 from halfstar.sources.delimited import write_lines
 from halfstar.sources.paths import SharedPath

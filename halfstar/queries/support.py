@@ -1,11 +1,12 @@
-"""Where the ready-made jobs find their files and leave their results."""
+"""What several ready-made jobs need: an output folder, the delivered files, the full model."""
 
 from pyspark.sql import SparkSession
 
+from halfstar.models.effects import DEFAULT_LAM, EffectsModel
 from halfstar.runtime import scratch_path, shared_folder
 from halfstar.sources.delimited import write_lines
 from halfstar.sources.paths import SharedPath
-from halfstar.sources.tables import read_table
+from halfstar.sources.tables import read_table, read_tables
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
@@ -20,3 +21,15 @@ def delivered_files(spark: SparkSession, data: str, table: str) -> str:
     folder = scratch_path(spark)
     write_lines(read_table(spark, data, table), folder)
     return folder
+
+
+def full_model(spark: SparkSession, data: str, lam: float = DEFAULT_LAM) -> EffectsModel:
+    """The five-effect model of the stored ratings."""
+    ratings, movies = read_tables(spark, data, "ratings", "movies")
+    return EffectsModel.fit(ratings, lam=lam, movies=movies)
+
+
+def stored_model(spark: SparkSession, data: str, folder: str) -> EffectsModel:
+    """Fit the full shrunken model, store it in a folder, and give it back as loaded from there."""
+    full_model(spark, data).save(spark, folder)
+    return EffectsModel.load(spark, folder)
