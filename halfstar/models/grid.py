@@ -18,7 +18,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -168,80 +167,65 @@ class EffectGrid:
 
     def _fit_rest(self, rows: DataFrame) -> None:
         first, second, *coarse = self.factors
-
-        def count(variant: Variant) -> str:
-            return f"count({_within(variant.folds, '1')})"
-
-        def residual(variant: Variant) -> str:
-            error = f"rating - {self.prediction(variant, len(self._tables))}"
-            return f"sum({_within(variant.folds, error)})"
-
-        def fit_second(with_first: DataFrame) -> DataFrame:
-            self._tables[second] = materialize(self._effects(with_first, second, count, residual))
-            return self._tables[second]
-
-        def fit_coarse(with_both: DataFrame) -> None:
-            self._fit_coarse(materialize(self._cells(with_both, coarse, count, residual)), coarse)
-
         if not coarse:
-            fit_second(self.with_effects(rows))
+            self._fit_second(self.with_effects(rows))
         elif fits_broadcast(self._tables[first]):
-            fit_second(self.with_effects(rows))
-            fit_coarse(self.with_effects(rows))
+            self._fit_second(self.with_effects(rows))
+            self._fit_coarse(self.with_effects(rows))
         else:
             # The first lookup is a shuffle, so keep its result, ready for the second lookup.
             carried = ["n", "excess"] if self._first_by_totals else ["effect"]
-            needed = ["rating", "fold", *self.factors[1:], *(f"{first}_{name}" for name in carried)]
+            needed = ["rating", "fold", second, *coarse, *(f"{first}_{name}" for name in carried)]
             joined = self.with_effects(rows)
             joined = joined.select(*(column for column in joined.columns if column in needed))
             probe = rows if second in rows.columns else None
             with keyed_by(joined, second, shuffle=True, probe=probe) as keyed:
-                fit_coarse(keyed.lookup(fit_second(keyed.rows)))
-
-    def _fit_coarse(self, cells: DataFrame, factors: Sequence[str]) -> None:
-        """Fit each factor from the cells, subtract its effect, and sum it out of them.
-
-        A window here spans one value's cells: at most one for each combination of the later
-        factors' values, such as release years and delays, however many ratings there are.
-        """
+                self._fit_second(keyed.rows)
+                self._fit_coarse(keyed.lookup(self._tables[second]))
+
+    def _fit_second(self, rows: DataFrame) -> None:
+        second = self.factors[1]
+        self._tables[second] = materialize(self._effects(rows, second, _row_count, self._row_residuals))
+
+    def _fit_coarse(self, rows: DataFrame) -> None:
+        """Sum the residuals per combination of the remaining factors, and fit those from there."""
+        cells = materialize(
+            rows.groupBy(*self.factors[2:]).agg(
+                F.expr(f"{self._per_set(_row_count)} AS n"),
+                F.expr(f"{self._per_variant(self._row_residuals)} AS residual"),
+            )
+        )
+        tables: dict[str, DataFrame] = {}
 
         def count(variant: Variant) -> str:
             return f"sum({self._of_set('n', variant)})"
 
-        def residual(variant: Variant) -> str:
-            return f"sum({self._of_variant('residual', variant)})"
-
-        def remainder(factor: str, variant: Variant) -> str:
-            value = f"OVER (PARTITION BY {factor})"
-            shrunk_count = f"{count(variant)} {value} + {double(variant.shrinkage(factor))}"
-            effect = f"{residual(variant)} {value} / ({shrunk_count})"
-            own_residual = self._of_variant("residual", variant)
-            return f"{own_residual} - {self._of_set('n', variant)} * ({effect})"
-
-        tables = []
-        for index, factor in enumerate(factors):
-            tables.append(self._effects(cells, factor, count, residual))
-            if later := factors[index + 1 :]:
-                remainders = self._per_variant(partial(remainder, factor))
-                cells = cells.selectExpr(*later, "n", f"{remainders} AS residual")
-                cells = self._cells(cells, later, count, residual) if later[1:] else cells
-        self._tables.update(zip(factors, map_concurrently(cells.sparkSession, measured, tables)))
-
-    def _effects(self, rows: DataFrame, factor: str, count: _Sql, residual: _Sql) -> DataFrame:
+        def residuals(variant: Variant) -> str:
+            explained = [f"{self._of_set('n', variant)} * {self.effect(f, variant)}" for f in tables]
+            return f"sum({' - '.join([self._of_variant('residual', variant), *explained])})"
+
+        # Few cells are cheaper to go over again than to wait for each table to be stored.
+        few, joined = fits_broadcast(cells), cells
+        for factor in self.factors[2:]:
+            table = self._effects(joined, factor, count, residuals)
+            tables[factor] = table if few else materialize(table)
+            if factor != self.factors[-1]:
+                joined = lookup(joined, factor, tables[factor], probe=cells, bounded_by=cells)
+        stored = map_concurrently(rows.sparkSession, materialize, tables.values()) if few else tables.values()
+        self._tables.update(zip(tables, stored))
+
+    def _effects(self, rows: DataFrame, factor: str, count: _Sql, residuals: _Sql) -> DataFrame:
         effects = self._per_variant(
-            lambda v: f"{residual(v)} / ({count(v)} + {double(v.shrinkage(factor))})"
+            lambda v: f"{residuals(v)} / ({count(v)} + {double(v.shrinkage(factor))})"
         )
         return rows.groupBy(factor).agg(
             F.expr(f"{self._per_set(count)} AS {factor}_n"), F.expr(f"{effects} AS {factor}_effect")
         )
 
-    def _cells(
-        self, rows: DataFrame, factors: Sequence[str], count: _Sql, residual: _Sql
-    ) -> DataFrame:
-        return rows.groupBy(*factors).agg(
-            F.expr(f"{self._per_set(count)} AS n"),
-            F.expr(f"{self._per_variant(residual)} AS residual"),
-        )
+    def _row_residuals(self, variant: Variant) -> str:
+        """SQL for what the factors fitted so far leave unexplained in a group's training rows."""
+        residual = f"rating - {self.prediction(variant, len(self._tables))}"
+        return f"sum({_within(variant.folds, residual)})"
 
     def _first_effect(self, variant: Variant) -> str:
         first = self.factors[0]
@@ -252,7 +236,8 @@ class EffectGrid:
         return self._training_sets.index(variant.folds)
 
     def _per_set(self, sql: _Sql) -> str:
-        return _pack([sql(Variant(folds=folds)) for folds in self._training_sets])
+        one_of_each = {variant.folds: variant for variant in self.variants}
+        return _pack([sql(variant) for variant in one_of_each.values()])
 
     def _per_variant(self, sql: _Sql) -> str:
         return _pack([sql(variant) for variant in self.variants])
@@ -267,6 +252,10 @@ class EffectGrid:
 _Sql = Callable[[Variant], str]
 
 
+def _row_count(variant: Variant) -> str:
+    return f"count({_within(variant.folds, '1')})"
+
+
 def _within(folds: Sequence[int] | None, value: str) -> str:
     if folds is None:
         return value

@@ -54,16 +54,18 @@ def lookup(
     *tables: DataFrame,
     how: str = "left",
     probe: DataFrame | None = None,
+    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join tables to rows on the same keys, without ever gathering a hot key in one task.
 
     Tables that fit are broadcast. The others share one salted shuffle of the rows. Hot keys are
     sought in ``probe``, if given: the same keys at a point where they are cheaper to compute.
+    ``bounded_by`` may vouch for tables whose size Spark cannot tell: a table that is no smaller.
     """
     key = _Key.of(rows, keys)
     salting = None
     for table in tables:
-        if fits_broadcast(table):
+        if fits_broadcast(table) or (bounded_by is not None and fits_broadcast(bounded_by)):
             slotted = table.withColumn(_TABLE_SLOT, F.expr(key.hash()))
             rows = key.join(rows, key.hash(), F.broadcast(slotted), how)
             continue

@@ -1,8 +1,8 @@
 """Repeatable stratified splits of exact size, and holdouts without unknown users or movies.
 
 Every row holds a pseudo-random ticket that depends only on its content, and the lowest tickets of
-each stratum are drawn. The table is never sorted: counting tickets per range locates the narrow
-range in which a stratum's quota runs out, and only the rows in that range are ranked.
+each stratum are drawn. The table is neither sorted nor shuffled: counting tickets per range, in
+ever narrower ranges, finds the last ticket of each stratum's quota, and the draw is a comparison.
 """
 
 import math
@@ -28,11 +28,10 @@ QUARTILES = [Fraction(quarter, 4) for quarter in range(5)]
 TICKET = "_ticket"
 TICKET_BITS = 60
 
-# Each counting pass cuts a ticket range into this many pieces.
+# A counting pass cuts a ticket range into this many pieces, or into single tickets once it holds
+# few rows. So these two bound what is collected per stratum.
 RANGES_PER_PASS = 1024
-
-# Counting goes on until the deciding range holds no more distinct rows than this.
-MAX_RANKED_ROWS = 500_000
+MAX_LISTED_TICKETS = 8192
 
 # Copies of a row share a ticket unless they could make up this much of a stratum's draw.
 MAX_COPY_SHARE = 0.001
@@ -75,8 +74,15 @@ class _Cutoff:
     quota: int
 
     @property
-    def rankable(self) -> bool:
-        return self.size <= MAX_RANKED_ROWS or self.low == self.high
+    def clean(self) -> bool:
+        """Whether the quota ends exactly with the range."""
+        return self.quota == self.size
+
+    @property
+    def piece_width(self) -> int:
+        if self.size <= MAX_LISTED_TICKETS:
+            return 1
+        return (self.high - self.low) // RANGES_PER_PASS + 1
 
 
 def with_stratum(rows: DataFrame, target: str = "rating") -> DataFrame:
@@ -183,34 +189,41 @@ def _draw(
     cutoffs = {
         stratum: _find_cutoff(counts, _quota(counts, share)) for stratum, counts in ranges.items()
     }
-    while wide := {stratum: cut for stratum, cut in cutoffs.items() if not cut.rankable}:
+    while wide := {key: cut for key, cut in cutoffs.items() if cut.low < cut.high and not cut.clean}:
         for stratum, counts in _count_ranges(ticketed, wide).items():
             cutoffs[stratum] = _find_cutoff(counts, wide[stratum].quota)
 
-    low, high, quota = (_per_stratum(cutoffs, name) for name in ("low", "high", "quota"))
-    deciding = f"{TICKET} BETWEEN {low} AND {high}"
-    settled = ticketed.where(f"NOT ({deciding})").withColumn("is_test", F.expr(f"{TICKET} < {low}"))
+    flagged = ticketed.withColumn("is_test", F.expr(f"{TICKET} <= {_per_stratum(cutoffs, 'high')}"))
+    if ties := {stratum: cut for stratum, cut in cutoffs.items() if not cut.clean}:
+        tied = f"{TICKET} <=> {_per_stratum(ties, 'high')}"
+        flagged = flagged.where(f"NOT ({tied})").unionByName(
+            _break_ties(ticketed.where(tied), ties, tie_break)
+        )
+    return flagged.drop(TICKET)
 
-    in_order = Window.partitionBy("stratum").orderBy(TICKET, *tie_break)
-    queue = fold_copies(ticketed.where(deciding)).withColumn(
-        "_ahead", F.sum(COPIES).over(in_order) - F.col(COPIES)
-    )
-    largest = max(cut.size for cut in cutoffs.values())
-    ranked = unfold_copies(materialize(queue), largest).withColumn(
-        "is_test", F.expr(f"_ahead + {COPY} < {quota}")
+
+def _break_ties(
+    tied: DataFrame, cutoffs: Mapping[int, _Cutoff], order: Sequence[Column | str]
+) -> DataFrame:
+    """Flag just enough of the rows that share a stratum's last ticket, nearly always as copies."""
+    up_to_here = F.sum(COPIES).over(Window.partitionBy("stratum").orderBy(*order))
+    queue = materialize(fold_copies(tied).withColumn("_ahead", up_to_here - F.col(COPIES)))
+    return (
+        unfold_copies(queue, max(cut.size for cut in cutoffs.values()))
+        .withColumn("is_test", F.expr(f"_ahead + {COPY} < {_per_stratum(cutoffs, 'quota')}"))
+        .drop("_ahead", COPY)
     )
-    return settled.unionByName(ranked.drop("_ahead", COPY)).drop(TICKET)
 
 
 def _count_ranges(
     ticketed: DataFrame, within: Mapping[int, _Cutoff] | None = None
 ) -> dict[int, list[Row]]:
     """Per stratum, the occupied pieces of its ticket range in ascending order, with their sizes."""
-    low, high = "0L", f"{2**TICKET_BITS - 1}L"
+    piece = f"{TICKET} DIV {2**TICKET_BITS // RANGES_PER_PASS}"
     if within:
-        low, high = _per_stratum(within, "low"), _per_stratum(within, "high")
+        low, high, width = (_per_stratum(within, name) for name in ("low", "high", "piece_width"))
         ticketed = ticketed.where(f"{TICKET} BETWEEN {low} AND {high}")
-    piece = f"({TICKET} - {low}) DIV (({high} - {low}) DIV {RANGES_PER_PASS} + 1) AS piece"
+        piece = f"({TICKET} - {low}) DIV {width}"
     measures = ["count(*) AS size", f"min({TICKET}) AS low", f"max({TICKET}) AS high"]
     counts = ticketed.groupBy("stratum", F.expr(piece)).agg(*map(F.expr, measures)).collect()
     return {stratum: list(rows) for stratum, rows in groupby(sorted(counts), lambda row: row[0])}

@@ -77,7 +77,7 @@ def test_nothing_rated_gives_no_rows(spark):
 
 def test_digest_split_equals_a_full_sort_when_ranges_must_be_narrowed(spark, monkeypatch):
     monkeypatch.setattr(split, "RANGES_PER_PASS", 4)
-    monkeypatch.setattr(split, "MAX_RANKED_ROWS", 3)
+    monkeypatch.setattr(split, "MAX_LISTED_TICKETS", 15)
     monkeypatch.setattr(copies, "CHUNK", 2)
     rows = some_ratings(150)
     # These differ from their originals only in what the digest leaves out.
