@@ -58,14 +58,20 @@ def check(options: argparse.Namespace) -> None:
 
 def merge_ratings(options: argparse.Namespace) -> None:
     """Merge delivered rating files into a stored table of current ratings."""
-    merged = maintenance.upsert_ratings(read_lines(get_session(), options.ratings), options.table)
+    spark = get_session()
+    if options.start_from:
+        maintenance.start_current_ratings(spark.read.parquet(options.start_from), options.table)
+    merged = maintenance.upsert_ratings(read_lines(spark, options.ratings), options.table)
     _show(merged.groupBy("action").count())
 
 
 def merge_movies(options: argparse.Namespace) -> None:
     """Merge delivered catalogue files into a stored catalogue."""
-    lines = read_numbered_lines(get_session(), options.movies)
-    _show(maintenance.upsert_movies(lines, options.table).groupBy("action").count())
+    spark = get_session()
+    if options.start_from:
+        maintenance.start_catalogue(spark.read.parquet(options.start_from), options.table)
+    merged = maintenance.upsert_movies(read_numbered_lines(spark, options.movies), options.table)
+    _show(merged.groupBy("action").count())
 
 
 def watch(options: argparse.Namespace) -> None:
@@ -135,8 +141,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     study.add_argument("--refit-mean", action="store_true", help="refit the mean with the effects")
     command(check, "ratings", "movies", "output")
-    command(merge_ratings, "ratings", "table")
-    command(merge_movies, "movies", "table")
+    for run, files in ((merge_ratings, "ratings"), (merge_movies, "movies")):
+        command(run, files, "table").add_argument(
+            "--start-from", help="a Parquet table to start the stored table afresh from"
+        )
     command(watch, "ratings", "output").add_argument(
         "--every", help="an interval such as '1 minute'; without it, stop once caught up"
     )

@@ -1,14 +1,17 @@
 """Movie and user effects fitted jointly, so that the order of fitting no longer matters."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import double
 from halfstar.models.effects import DEFAULT_LAM, EffectsModel
 from halfstar.models.solver import solve_ridge
-from halfstar.operators.joins import fits_broadcast, keyed_by, measured
+from halfstar.operators.joins import keyed_by, lookup
 from halfstar.operators.moments import rated
-from halfstar.runtime import materialize
+from halfstar.runtime import fits_broadcast, materialize
 
 TOLERANCE = 0.0005
 
@@ -27,35 +30,38 @@ def fit_converged(
     rows = rated(ratings).select("user_id", "movie_id", "rating")
     start = EffectsModel.fit(rows, ["user_id", "movie_id"], lam)
     # What the users' own generosity leaves of each movie's ratings is the system's right side.
-    movies = start.tables["movie_id"].selectExpr(
+    unknowns = start.tables["movie_id"].selectExpr(
         "movie_id", "n", f"effect * (n + {double(lam)}) AS target"
     )
 
     with (
-        keyed_by(rows, "movie_id", shuffle=not fits_broadcast(movies)) as by_movie,
-        keyed_by(rows, "user_id", shuffle=not fits_broadcast(start.tables["user_id"])) as by_user,
+        _repeated_lookup(rows, "movie_id", start.tables["movie_id"]) as with_movie_value,
+        _repeated_lookup(rows.drop("rating"), "user_id", start.tables["user_id"]) as with_user_value,
     ):
 
-        def per_user(movie_values: DataFrame, term: str) -> DataFrame:
-            return (
-                by_movie.lookup(movie_values)
-                .groupBy("user_id")
-                .agg(
-                    F.expr("count(*) AS n"),
-                    F.expr(f"sum({term}) / (count(*) + {double(lam)}) AS effect"),
-                )
-            )
+        def user_effects(movie_values: DataFrame, residual: str) -> DataFrame:
+            effect = f"sum({residual}) / (count(*) + {double(lam)}) AS effect"
+            by_user = with_movie_value(movie_values).groupBy("user_id")
+            return by_user.agg(F.expr("count(*) AS n"), F.expr(effect))
 
         def through_users(movie_values: DataFrame) -> DataFrame:
             """Raising a movie's effect lowers its raters', which shows in all that they rated."""
-            response = per_user(movie_values, "-value").selectExpr("user_id", "effect AS value")
-            return by_user.lookup(measured(response)).select("movie_id", "value")
-
-        movie_effects = solve_ridge(movies, "movie_id", through_users, lam, tolerance)
-        user_effects = materialize(
-            per_user(
-                movie_effects.selectExpr("movie_id", "effect AS value"),
-                f"rating - {double(start.mu)} - value",
-            )
-        )
-    return EffectsModel(start.mu, lam, start.n, {"movie_id": movie_effects, "user_id": user_effects})
+            response = user_effects(movie_values, "-value").selectExpr("user_id", "effect AS value")
+            return with_user_value(response).select("movie_id", "value")
+
+        movies = solve_ridge(unknowns, "movie_id", through_users, lam, tolerance)
+        settled = movies.selectExpr("movie_id", "effect AS value")
+        users = materialize(user_effects(settled, f"rating - {double(start.mu)} - value"))
+    return EffectsModel(start.mu, lam, start.n, {"movie_id": movies, "user_id": users})
+
+
+@contextmanager
+def _repeated_lookup(
+    rows: DataFrame, key: str, like: DataFrame
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Join tables no larger than ``like`` to the rows, which are shuffled once at the most."""
+    if fits_broadcast(like):
+        yield lambda table: lookup(rows, key, table, bounded_by=like)
+    else:
+        with keyed_by(rows, key) as keyed:
+            yield lambda table: keyed.lookup(materialize(table))

@@ -1,6 +1,7 @@
 """One effect per single genre, so that a combination nobody has rated can still be predicted."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +10,8 @@ from halfstar.functions.text import genre_tokens
 from halfstar.models.effects import DEFAULT_LAM
 from halfstar.models.solver import solve_ridge
 from halfstar.operators.genres import per_genre
-from halfstar.operators.joins import lookup, measured
-from halfstar.runtime import materialize
+from halfstar.operators.joins import lookup
+from halfstar.runtime import materialize, measured
 
 # Up to this many genres, the normal equations are collected and solved outright.
 MAX_DIRECT_GENRES = 500
@@ -32,24 +33,22 @@ def fit_genre_effects(by_genres: DataFrame, lam: float = DEFAULT_LAM) -> DataFra
     genres = listed.groupBy("genre").agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total"))
     genres = genres.select("genre", "n", (F.col("total") - F.col("n") * mu).alias("target"))
 
-    few = genres.take(MAX_DIRECT_GENRES + 1)
+    few = genres.limit(MAX_DIRECT_GENRES + 1).toArrow()
     if len(few) <= MAX_DIRECT_GENRES:
         return _solve_outright(few, listed, lam)
     return _solve_iteratively(materialize(genres), listed, lam)
 
 
-def _solve_outright(genres: list, listed: DataFrame, lam: float) -> DataFrame:
+def _solve_outright(genres: pa.Table, listed: DataFrame, lam: float) -> DataFrame:
     """Spark counts the ratings that each two genres share; that small matrix is solved here."""
-    index = {row.genre: number for number, row in enumerate(genres)}
-    shared = listed.withColumn("other", F.explode(genre_tokens())).groupBy("genre", "other").sum("n")
-    matrix = lam * np.eye(len(genres))
-    for genre, other, n in shared.collect():
+    index = {genre: number for number, genre in enumerate(genres["genre"].to_pylist())}
+    together = listed.withColumn("other", F.explode(genre_tokens()))
+    matrix = lam * np.eye(len(index))
+    for genre, other, n in together.groupBy("genre", "other").sum("n").collect():
         matrix[index[genre], index[other]] += n
-    effects = np.linalg.solve(matrix, [row.target for row in genres])
-    return listed.sparkSession.createDataFrame(
-        [(row.genre, row.n, float(effect)) for row, effect in zip(genres, effects)],
-        "genre STRING, n BIGINT, effect DOUBLE",
-    )
+    effects = pa.array(np.linalg.solve(matrix, genres["target"].to_numpy()))
+    solved = genres.drop_columns("target").append_column("effect", effects)
+    return listed.sparkSession.createDataFrame(solved)
 
 
 def _solve_iteratively(genres: DataFrame, listed: DataFrame, lam: float) -> DataFrame:

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.sql import double
 from halfstar.operators.features import movie_traits, with_review_delay
-from halfstar.operators.joins import fits_broadcast, keyed_by, lookup, lookup_each, measured
+from halfstar.operators.joins import keyed_by, lookup, lookup_each
 from halfstar.operators.moments import rated
-from halfstar.runtime import map_concurrently, materialize
+from halfstar.runtime import fits_broadcast, map_concurrently, materialize, measured
 
 # The factors of the full model, in the order of fitting. 'genres' is the whole string.
 FACTORS = ("movie_id", "user_id", "genres", "release_year", "review_delay")
@@ -179,7 +179,7 @@ class EffectGrid:
             joined = self.with_effects(rows)
             joined = joined.select(*(column for column in joined.columns if column in needed))
             probe = rows if second in rows.columns else None
-            with keyed_by(joined, second, shuffle=True, probe=probe) as keyed:
+            with keyed_by(joined, second, probe) as keyed:
                 self._fit_second(keyed.rows)
                 self._fit_coarse(keyed.lookup(self._tables[second]))
 

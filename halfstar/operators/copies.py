@@ -1,5 +1,7 @@
 """Fold exact copies of a row into a count, and unfold them again."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from halfstar.runtime import shuffle_partitions
 COPIES = "_copies"
 COPY = "_copy"
 
-# No task unfolds more copies of one row in one piece than this.
-CHUNK = 250_000
+# A row with more copies than this is unfolded in chunks, by many tasks.
+CHUNK = 10_000
 
 
 def fold_copies(rows: DataFrame) -> DataFrame:
@@ -21,11 +23,12 @@ def fold_copies(rows: DataFrame) -> DataFrame:
 def unfold_copies(folded: DataFrame, most_copies: int) -> DataFrame:
     """Repeat each row ``COPIES`` times, numbering the repeats from 0 in ``COPY``.
 
-    ``most_copies`` bounds the counts. If it is large, rows are first cut into chunks that are
-    dealt out over the cluster.
+    ``most_copies`` bounds the counts. Chunks grow with its square root, so that neither a chunk
+    nor a row's list of chunks is ever long.
     """
-    chunks = folded.selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {CHUNK}L)) AS _start")
-    if most_copies > CHUNK:
+    chunk = max(CHUNK, math.isqrt(most_copies))
+    chunks = folded.selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {chunk}L)) AS _start")
+    if most_copies > chunk:
         chunks = chunks.repartition(shuffle_partitions(folded.sparkSession))
-    numbers = f"sequence(_start, least(_start + {CHUNK}, {COPIES}) - 1)"
+    numbers = f"sequence(_start, least(_start + {chunk}, {COPIES}) - 1)"
     return chunks.selectExpr("*", f"explode({numbers}) AS {COPY}").drop(COPIES, "_start")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions import stars
 from halfstar.functions.sql import double, quoted
-from halfstar.operators.joins import measured
+from halfstar.runtime import measured
 
 BINS = 50
 

@@ -6,6 +6,8 @@ a key like any other throughout.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,38 +16,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import quoted
-from halfstar.runtime import map_concurrently, materialize, shuffle_partitions
-
-_SLOT = "_slot"
-_TABLE_SLOT = "_table_slot"
+from halfstar.runtime import (
+    estimated_bytes,
+    fits_broadcast,
+    map_concurrently,
+    measured,
+    shuffle_partitions,
+)
 
 # Hot keys are spotted in this share of the rows. The sample only steers where rows are sent.
 PROBE_FRACTION = 0.01
 
-# A key is hot if it would fill more than this share of an average partition.
-HOT_SHARE = 0.125
-
-# A hot key gets several slots per partition, so that chance evens out where they land.
-SLOTS_PER_PARTITION = 4
+# A key is split until each piece is at most one in this many of an average partition.
+PIECES_PER_PARTITION = 16
 
 # A shuffled table is hashed, sparing the rows a sort, up to this stored size per partition.
 MAX_HASHED_BYTES = 32 << 20
 
-
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's estimate of a table's size: the file size for a scan, and high when in doubt."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """A derived table as it is if it is surely small, else stored so that its size is known."""
-    return table if fits_broadcast(table) else materialize(table)
+_SLOT = "_slot"
+_TABLE_SLOT = "_table_slot"
 
 
 def lookup(
@@ -58,16 +47,21 @@ def lookup(
 ) -> DataFrame:
     """Join tables to rows on the same keys, without ever gathering a hot key in one task.
 
-    Tables that fit are broadcast. The others share one salted shuffle of the rows. Hot keys are
-    sought in ``probe``, if given: the same keys at a point where they are cheaper to compute.
-    ``bounded_by`` may vouch for tables whose size Spark cannot tell: a table that is no smaller.
+    Tables within the broadcast limit are broadcast; the others share one salted shuffle.
+
+    Args:
+        how: 'left', 'inner', 'left_semi' or 'left_anti'.
+        probe: where to seek hot keys, if the same keys are cheaper to compute there than in rows.
+        bounded_by: a table known to be no smaller than these, if Spark cannot tell their size.
     """
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup keeps or drops its rows, so it cannot be a {how!r} join")
     key = _Key.of(rows, keys)
     salting = None
     for table in tables:
         if fits_broadcast(table) or (bounded_by is not None and fits_broadcast(bounded_by)):
-            slotted = table.withColumn(_TABLE_SLOT, F.expr(key.hash()))
-            rows = key.join(rows, key.hash(), F.broadcast(slotted), how)
+            slotted = table.selectExpr("*", f"{key.hash} AS {_TABLE_SLOT}")
+            rows = key.join(rows, key.hash, F.broadcast(slotted), how)
             continue
         if salting is None:
             salting = _Salting.find(rows if probe is None else probe, key)
@@ -88,37 +82,29 @@ def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], probe: DataFra
 
 @dataclass(frozen=True)
 class KeyedRows:
-    """Rows that are aggregated and joined on one key several times; see ``keyed_by``."""
+    """Rows that lie partitioned by a salted key; see ``keyed_by``."""
 
     rows: DataFrame
-    key: str
-    probe: DataFrame | None = None
-    salting: _Salting | None = None
+    salting: _Salting
 
     def lookup(self, table: DataFrame) -> DataFrame:
-        if self.salting is None or fits_broadcast(table):
-            return lookup(self.rows, self.key, table, probe=self.probe)
+        """A left join on the key, in which only the table moves."""
         return self.salting.join(self.rows, table, "left")
 
 
 @contextmanager
-def keyed_by(
-    rows: DataFrame, key: str, *, shuffle: bool, probe: DataFrame | None = None
-) -> Iterator[KeyedRows]:
-    """With ``shuffle``, partition rows by a salted key once and cache them within the block.
+def keyed_by(rows: DataFrame, key: str, probe: DataFrame | None = None) -> Iterator[KeyedRows]:
+    """Shuffle rows by a salted key once, and cache them within the block for repeated use.
 
-    Lookups on the key then move only the table, and aggregations by it finish nearly all their
-    work before their shuffle. The cache keeps its lineage, so a lost executor only costs time.
+    Aggregations by the key then finish nearly all their work before their own shuffle. The cache
+    keeps its lineage, so a lost executor only costs time.
     """
-    if not shuffle:
-        yield KeyedRows(rows, key, probe)
-        return
     salting = _Salting.find(rows if probe is None else probe, _Key.of(rows, key))
-    cached = salting.spread(rows).repartition(shuffle_partitions(rows.sparkSession), _SLOT).persist()
+    spread = salting.spread(rows).repartition(shuffle_partitions(rows.sparkSession), _SLOT)
     try:
-        yield KeyedRows(cached, key, salting=salting)
+        yield KeyedRows(spread.persist(), salting)
     finally:
-        cached.unpersist()
+        spread.unpersist()
 
 
 def mark_known(
@@ -159,7 +145,7 @@ def _presence(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
 
 @dataclass(frozen=True)
 class _Key:
-    """Join columns, matched through their 64-bit hash and then compared exactly.
+    """Join columns, matched through a 64-bit *slot* and then compared exactly.
 
     One long is much the fastest key to hash or sort on, and ``<=>`` never reduces to one.
     """
@@ -171,6 +157,7 @@ class _Key:
         types = dict(rows.dtypes)
         return cls({name: types[name] for name in ([names] if isinstance(names, str) else names)})
 
+    @property
     def hash(self) -> str:
         """SQL for a hash that is the same on both sides even if their integer widths differ."""
         columns = (f"try_cast({quoted(name)} AS {kind})" for name, kind in self.types.items())
@@ -189,44 +176,49 @@ class _Key:
 
 @dataclass(frozen=True)
 class _Salting:
-    """Splits the rows of each hot key over many slots, and copies its table rows to all of them."""
+    """Splits the rows of each hot key over several slots, and copies its table rows to each.
+
+    ``hot`` lists the hashes of the hot keys by their number of slots, a power of two that follows
+    their share of the rows. The number of partitions bounds both the keys and the copies.
+    """
 
     key: _Key
-    hot_hashes: Sequence[int]
-    ways: int
+    hot: Mapping[int, Sequence[int]]
 
     @classmethod
     def find(cls, rows: DataFrame, key: _Key) -> _Salting:
-        """Spot the hot keys. The number of partitions bounds how many there can be."""
-        partitions = shuffle_partitions(rows.sparkSession)
-        most_hot_keys = int(partitions / HOT_SHARE)
+        pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         counts = dict(
             rows.sample(PROBE_FRACTION, seed=0)
-            .selectExpr(f"{key.hash()} AS hash")
+            .selectExpr(f"{key.hash} AS hash")
             .rollup("hash")
             .count()
             .orderBy(F.desc("count"))
-            .take(most_hot_keys + 1)
+            .take(pieces + 1)
         )
         total = counts.pop(None, 0)
-        hot = sorted(value for value, n in counts.items() if n * most_hot_keys > total)
-        return cls(key, hot, ways=SLOTS_PER_PARTITION * partitions)
+        hot = defaultdict(list)
+        for value, n in counts.items():
+            if n * pieces > total:
+                hot[2 ** math.ceil(math.log2(n * pieces / total))].append(value)
+        return cls(key, hot)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Salt hot rows by their partition, which splits even exact copies and survives retries."""
-        salt = f"IF({self._is_hot}, spark_partition_id() % {self.ways}, 0)"
-        return rows.withColumn(_SLOT, F.expr(f"{self.key.hash()} ^ {salt}"))
+        """Salt rows by their partition, which splits even exact copies and survives retries."""
+        slot = f"{self.key.hash} ^ (spark_partition_id() % {self._slots})"
+        return rows.selectExpr("*", f"{slot} AS {_SLOT}")
 
     def join(self, spread_rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        salts = f"sequence(0, IF({self._is_hot}, {self.ways - 1}, 0))"
-        copies = table.selectExpr("*", f"explode({salts}) AS _salt").selectExpr(
-            *map(quoted, table.columns), f"{self.key.hash()} ^ _salt AS {_TABLE_SLOT}"
-        )
+        copies = table.selectExpr("*", f"explode(sequence(0, {self._slots} - 1)) AS _salt")
+        copies = copies.selectExpr("*", f"{self.key.hash} ^ _salt AS {_TABLE_SLOT}").drop("_salt")
         per_partition = estimated_bytes(table) // shuffle_partitions(table.sparkSession)
         strategy = "shuffle_hash" if per_partition <= MAX_HASHED_BYTES else "merge"
         return self.key.join(spread_rows, _SLOT, copies.hint(strategy), how)
 
     @property
-    def _is_hot(self) -> str:
-        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
-        return f"{self.key.hash()} IN ({hashes})" if hashes else "false"
+    def _slots(self) -> str:
+        cases = [
+            f"WHEN {self.key.hash} IN ({', '.join(f'{value}L' for value in values)}) THEN {slots}"
+            for slots, values in self.hot.items()
+        ]
+        return f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1"

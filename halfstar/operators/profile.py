@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import nearest_day
 from halfstar.functions.sql import quoted
-from halfstar.operators.joins import lookup, measured
+from halfstar.operators.joins import lookup
 from halfstar.operators.moments import describe, rated, roll_up, summarize
+from halfstar.runtime import measured
 
 
 def column_profile(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import review_year
 from halfstar.functions.stars import off_scale
 from halfstar.functions.text import NO_GENRES, genre_tokens, release_year
-from halfstar.operators.joins import lookup, measured
+from halfstar.operators.joins import lookup
+from halfstar.runtime import measured
 from halfstar.sources.delimited import MOVIE_COLUMNS, parse_movies, parse_ratings
 from halfstar.sources.tables import RATING_COLUMNS
 

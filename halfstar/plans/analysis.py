@@ -81,7 +81,8 @@ class Analysis:
     ):
         self._spark = spark
         self._files = {"rating": rating_files, "movie": movie_files}
-        self._stamps = {kind: SharedPath(spark, path).stamp() for kind, path in self._files.items()}
+        paths = [SharedPath(spark, path) for path in self._files.values()]
+        self._stamps = dict(zip(self._files, map_concurrently(spark, SharedPath.stamp, paths)))
         for kind, stamp in self._stamps.items():
             if stamp is None:
                 raise FileNotFoundError(f"there are no {kind} files at {self._files[kind]}")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup, measured
+from halfstar.operators.joins import lookup
 from halfstar.operators.quality import OK, count_verdicts, judge_rating_lines
+from halfstar.runtime import measured
 from halfstar.sources.delimited import read_movie_files, read_rating_files
 from halfstar.sources.versioned import VersionedFolder, store_table
 

@@ -1,4 +1,4 @@
-"""What multi-step jobs need from the session: shared scratch space and concurrent actions."""
+"""What multi-step jobs need from the session: scratch space, sizes and concurrent actions."""
 
 import re
 import tempfile
@@ -59,6 +59,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size: the file size for a scan, and high when in doubt."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """A derived table as it is if it is surely small, else stored so that its size is known."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

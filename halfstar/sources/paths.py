@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from functools import cached_property
 from uuid import uuid4
 
@@ -45,16 +44,16 @@ class SharedPath:
         return self._fs.getContentSummary(self._path).getLength()
 
     def stamp(self) -> str | None:
-        """A digest that changes when the files at this path or pattern do; None without files."""
-        files = []
-        for match in self._fs.globStatus(self._path) or []:
-            entries = self._fs.listFiles(match.getPath(), True)
-            while entries.hasNext():
-                entry = entries.next()
-                path = entry.getPath().toString()
-                if not path.rpartition("/")[2].startswith(("_", ".")):
-                    files.append((path, entry.getLen(), entry.getModificationTime()))
-        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest() if files else None
+        """A checksum of the names, sizes and times of the files at this path or pattern.
+
+        Spark lists the files and reads none of them. Without any files, there is no stamp.
+        """
+        if not self._fs.globStatus(self._path):
+            return None
+        files = self.spark.read.format("binaryFile").load(self._text)
+        checksum = "bit_xor(xxhash64(path, length, modificationTime))"
+        n, checksum = files.selectExpr("count(*)", checksum).first()
+        return f"{n}:{checksum}" if n or files.inputFiles() else None
 
     def child_names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""

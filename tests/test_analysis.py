@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from halfstar.cli import main
-from halfstar.plans import analysis, maintenance
+from halfstar.plans import analysis
 from halfstar.plans.analysis import Analysis, Settings, checked_sizes
 from halfstar.plans.report import CHARTS
 from halfstar.queries.catalog import QUERIES
@@ -128,18 +128,20 @@ def test_predict_command_uses_the_model_of_a_study(spark, awkward_data, resumed,
 def test_delivery_commands(spark, tmp_path, capsys):
     ratings = write_text(tmp_path / "inbox" / "ratings.dat", ["1::2::3::4", "1::2"])
     movies = write_text(tmp_path / "movies.dat", ["2::Old (1999)::A", "2::New (1999)::A"])
-    checked, current, catalogue, table = (str(tmp_path / name) for name in "abcd")
-    maintenance.start_current_ratings(frame(spark, []), current)
-    maintenance.start_catalogue(frame(spark, [], MOVIE_SCHEMA), catalogue)
+    checked, current, catalogue, table, history, listed = (str(tmp_path / name) for name in "abcdef")
+    frame(spark, [(1, 2, 1.0, 0)]).write.parquet(history)
+    frame(spark, [], MOVIE_SCHEMA).write.parquet(listed)
 
     assert main(["check", "--ratings", ratings, "--movies", movies, "--output", checked]) == 0
-    assert main(["merge-ratings", "--ratings", ratings, "--table", current]) == 0
-    assert main(["merge-movies", "--movies", movies, "--table", catalogue]) == 0
+    merge = ["merge-ratings", "--ratings", ratings, "--table", current]
+    assert main(merge) == 1
+    assert main([*merge, "--start-from", history]) == 0
+    assert main(["merge-movies", "--movies", movies, "--table", catalogue, "--start-from", listed]) == 0
     assert main(["watch", "--ratings", str(tmp_path / "inbox"), "--output", table]) == 0
 
     printed = capsys.readouterr().out
     assert "field_count" in printed and "repeated_id" in printed
-    assert_same_rows(stored_table(spark, current, "ratings"), [(1, 2, 3.0, 4, "inserted")])
+    assert_same_rows(stored_table(spark, current, "ratings"), [(1, 2, 3.0, 4, "updated")])
     assert_same_rows(stored_table(spark, catalogue, "movies"), [(2, "New (1999)", "A", "inserted")])
     assert spark.read.parquet(f"{table}/lines").count() == 2
 

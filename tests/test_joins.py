@@ -44,9 +44,10 @@ def test_hot_keys_are_spread_over_tasks(spark):
 def test_keyed_rows_are_not_shuffled_again(spark):
     table = spark.range(500).selectExpr("id AS key", "id AS v")
     with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
-        with joins.keyed_by(skewed_rows(spark), "key", shuffle=True) as keyed:
+        with joins.keyed_by(skewed_rows(spark), "key") as keyed:
             joined = keyed.lookup(table)
-            assert executed_plan(joined).count("ENSURE_REQUIREMENTS") == 1
+            plan = executed_plan(joined)
+            assert "InMemoryTableScan" in plan and plan.count("ENSURE_REQUIREMENTS") == 1
             assert joined.where("key <=> v").count() == joined.count() == 30_000
         assert not keyed.rows.is_cached
 
