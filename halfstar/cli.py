@@ -20,6 +20,7 @@ from halfstar.sources.versioned import store_table
 from halfstar.streaming.jobs import RatingIngest
 
 SHOWN_ROWS = 50
+FORMATS = ("parquet", "orc", "csv", "json")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -154,8 +155,8 @@ def _parser() -> argparse.ArgumentParser:
     ready_made = command(query, "data")
     ready_made.add_argument("name", choices=QUERIES, metavar="name", help="see list-queries")
     ready_made.add_argument("--output", help=_PATH_HELP["output"])
-    ready_made.add_argument("--save", help="a new folder for the result; without it, show its start")
-    ready_made.add_argument("--format", choices=["parquet", "orc", "csv", "json"], default="parquet")
+    ready_made.add_argument("--save", help="a new folder for the result, instead of showing it")
+    ready_made.add_argument("--format", choices=FORMATS, default=FORMATS[0])
     command(list_queries)
     return parser
 

@@ -34,9 +34,10 @@ def fit_converged(
         "movie_id", "n", f"effect * (n + {double(lam)}) AS target"
     )
 
+    pairs = rows.drop("rating")
     with (
         _repeated_lookup(rows, "movie_id", start.tables["movie_id"]) as with_movie_value,
-        _repeated_lookup(rows.drop("rating"), "user_id", start.tables["user_id"]) as with_user_value,
+        _repeated_lookup(pairs, "user_id", start.tables["user_id"]) as with_user_value,
     ):
 
         def user_effects(movie_values: DataFrame, residual: str) -> DataFrame:

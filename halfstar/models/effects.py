@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.sql import double
 from halfstar.functions.stars import clamped
-from halfstar.models.grid import FACTORS, EffectGrid, Variant
-from halfstar.operators.features import movie_traits, with_review_delay
+from halfstar.models.grid import FACTORS, EffectGrid
+from halfstar.models.variants import Variant
+from halfstar.operators.features import movie_traits, with_review_delay, without_features
 from halfstar.operators.joins import lookup, lookup_each
 from halfstar.sources.versioned import Version, VersionedFolder
 
@@ -67,7 +68,8 @@ class EffectsModel:
         if movies is not None:
             # The catalogue shares its shuffle, if it needs one, with the movie effects.
             own = [tables.pop("movie_id")] if "movie_id" in tables else []
-            featured = with_review_delay(lookup(rows, "movie_id", movie_traits(movies), *own))
+            featured = lookup(without_features(rows), "movie_id", movie_traits(movies), *own)
+            featured = with_review_delay(featured)
         return lookup_each(featured, tables, probe=rows).select(
             *rows.columns, *self._effect_columns, F.expr(f"{self._sum('{}')} AS pred")
         )

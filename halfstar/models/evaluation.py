@@ -3,7 +3,6 @@
 The functions that fit take rows that hold the factors, or plain ratings and their ``movies``.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from halfstar.functions import stars
 from halfstar.functions.dates import review_year
 from halfstar.functions.sql import double
 from halfstar.models.effects import DEFAULT_LAM
-from halfstar.models.grid import FACTORS, MOVIE_AND_USER, EffectGrid, Variant
+from halfstar.models.grid import FACTORS, MOVIE_AND_USER, EffectGrid
 from halfstar.models.metrics import (
     by_position,
     compare_predictions,
@@ -21,6 +20,7 @@ from halfstar.models.metrics import (
     merge_error_totals,
     with_rmse,
 )
+from halfstar.models.variants import Variant, VariantSql
 from halfstar.operators.features import featured_ratings, movie_traits, with_review_delay
 from halfstar.operators.genres import per_genre
 from halfstar.operators.histogram import bin_of, histogram_by_width
@@ -176,11 +176,11 @@ def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     return reduce(DataFrame.union, results)
 
 
-def _backtest(rows: DataFrame, years: Sequence[int], tested: Sequence[int], lam: float) -> DataFrame:
+def _backtest(rows: DataFrame, years: list[int], tested: list[int], lam: float) -> DataFrame:
     variants = {year: Variant(lam, folds=tuple(years[: years.index(year)])) for year in tested}
     grid = EffectGrid.fit(rows.where(f"fold < {tested[-1]}"), [*variants.values()], MOVIE_AND_USER)
 
-    def of_year(sql) -> str:
+    def of_year(sql: VariantSql) -> str:
         cases = " ".join(f"WHEN {year} THEN {sql(variant)}" for year, variant in variants.items())
         return f"CASE fold {cases} END"
 
@@ -193,7 +193,7 @@ def _backtest(rows: DataFrame, years: Sequence[int], tested: Sequence[int], lam:
         )
         .groupBy("fold")
         .agg(
-            F.expr(f"bigint({of_year(grid.training_size)}) AS n_train"),
+            F.expr(f"bigint({of_year(lambda v: str(grid.training_size(v)))}) AS n_train"),
             F.expr("count(*) AS n_test"),
             F.expr("count(error) AS n_scored"),
             F.expr("sqrt(avg(error * error)) AS rmse"),

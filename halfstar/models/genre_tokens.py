@@ -5,7 +5,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.sql import double
 from halfstar.functions.text import genre_tokens
 from halfstar.models.effects import DEFAULT_LAM
 from halfstar.models.solver import solve_ridge

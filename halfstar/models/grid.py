@@ -7,77 +7,57 @@ on what the earlier ones leave, and are never revisited::
 
 1. The first factor needs only a count and a sum per value, whatever the shrinkage.
 2. The second sums the residuals of all variants side by side.
-3. The rest are coarse. Residuals are summed per combination of their values, and their effects
-   are peeled off that small table without another look at the ratings.
+3. The rest are coarse. Residuals are summed per *cell*, a combination of their values, and their
+   effects are fitted from the cells without another look at the ratings.
 
 So a tuning grid, an ablation or a cross-validation shuffles no more rows than a single fit.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import double
-from halfstar.operators.features import movie_traits, with_review_delay
+from halfstar.models.variants import Layout, Variant, VariantSql
+from halfstar.operators.features import movie_traits, with_review_delay, without_features
 from halfstar.operators.joins import keyed_by, lookup, lookup_each
 from halfstar.operators.moments import rated
-from halfstar.runtime import fits_broadcast, map_concurrently, materialize, measured
+from halfstar.runtime import fits_broadcast, map_concurrently, materialize
 
 # The factors of the full model, in the order of fitting. 'genres' is the whole string.
 FACTORS = ("movie_id", "user_id", "genres", "release_year", "review_delay")
 MOVIE_AND_USER = FACTORS[:2]
 
-
-@dataclass(frozen=True)
-class Variant:
-    """One way to fit: the shrinkage, a factor to leave out, and the rows to learn from.
-
-    ``folds`` lists values of the ratings' integer column ``fold``; by default all rows are used.
-    """
-
-    lam: float = 0.0
-    without: str | None = None
-    folds: tuple[int, ...] | None = None
-
-    def __post_init__(self):
-        if not self.lam >= 0:
-            raise ValueError(f"lam must not be negative, but is {self.lam}")
-
-    def shrinkage(self, factor: str) -> float:
-        """Infinite shrinkage zeroes an effect but still tells seen values from unseen ones."""
-        return math.inf if factor == self.without else self.lam
+# From this many ratings on, a task sees few of any one user's, so they are first brought together.
+MANY_RATINGS = 200_000_000
 
 
 class EffectGrid:
-    """The fitted effects of several variants.
+    """The fitted effects of several variants; make one with ``fit``.
 
-    Each factor's table has one row per value, with ``<factor>_n`` for each training set and
-    ``<factor>_effect`` for each variant: arrays if there are several, else plain numbers.
+    ``with_effects`` joins rows to all tables once. ``count``, ``effect`` and ``prediction`` then
+    give SQL over those rows for any of the variants.
     """
 
-    def __init__(self, variants: Sequence[Variant], factors: Sequence[str], holds_traits: bool):
-        if not variants or not factors:
-            raise ValueError("at least one variant and one factor are needed")
-        self.variants = tuple(variants)
+    def __init__(self, layout: Layout, factors: Sequence[str], holds_traits: bool):
+        self.variants = layout.variants
         self.factors = tuple(factors)
+        self._layout = layout
         self._holds_traits = holds_traits
         self._tables: dict[str, DataFrame] = {}
-        self._training_sets = list(dict.fromkeys(variant.folds for variant in variants))
         self._sizes: list[int] = []
         self._means: list[float | None] = []
         # Rows carry the first factor as a count and a sum where that is narrower than its effects.
-        self._first_by_totals = len(self.variants) > 2 * len(self._training_sets)
+        self._first_as_totals = len(layout.variants) > 2 * len(layout.training_sets)
 
     @classmethod
     def fit(
         cls,
         ratings: DataFrame,
-        variants: Sequence[Variant],
+        variants: Iterable[Variant],
         factors: Sequence[str] = FACTORS,
         *,
         movies: DataFrame | None = None,
@@ -88,9 +68,11 @@ class EffectGrid:
         The rows hold the factors themselves, or take those of their movie from ``movies``. The
         catalogue then travels inside the table of the movie factor, which must be the first.
         """
+        if not factors or not all(factor.isidentifier() for factor in factors):
+            raise ValueError(f"factors must be one or more plain column names, not {factors}")
         if movies is not None and factors[0] != "movie_id":
             raise ValueError("a fit that looks movies up must start with the factor 'movie_id'")
-        grid = cls(variants, factors, holds_traits=movies is not None)
+        grid = cls(Layout(variants), factors, holds_traits=movies is not None)
         rows = rated(ratings)
         grid._fit_first(rows, movies, mu)
         if len(factors) > 1:
@@ -98,19 +80,20 @@ class EffectGrid:
         return grid
 
     def mu(self, variant: Variant) -> float | None:
-        return self._means[self._set_of(variant)]
+        return self._means[self._layout.set_number(variant)]
 
     def training_size(self, variant: Variant) -> int:
-        return self._sizes[self._set_of(variant)]
+        return self._sizes[self._layout.set_number(variant)]
 
     def table(self, factor: str, variant: Variant) -> DataFrame:
         """``<factor>, n, effect`` of one variant."""
-        return self._tables[factor].selectExpr(
-            factor, f"{self.count(factor, variant)} AS n", f"{self.effect(factor, variant)} AS effect"
-        )
+        n, effect = self.count(factor, variant), self.effect(factor, variant)
+        return self._tables[factor].selectExpr(factor, f"{n} AS n", f"{effect} AS effect")
 
     def with_effects(self, rows: DataFrame) -> DataFrame:
-        """Give rows like those of the fit what ``count``, ``effect`` and ``prediction`` need."""
+        """Join rows like those of the fit to the tables of all factors."""
+        if self._holds_traits:
+            rows = without_features(rows)
         direct = {name: table for name, table in self._tables.items() if name in rows.columns}
         joined = lookup_each(rows, direct, probe=rows)
         if self._holds_traits:
@@ -120,13 +103,14 @@ class EffectGrid:
 
     def count(self, factor: str, variant: Variant) -> str:
         """SQL for the number of training rows with the row's value of a factor."""
-        return self._of_set(f"{factor}_n", variant)
+        return self._layout.of_set(f"{factor}_n", variant)
 
     def effect(self, factor: str, variant: Variant) -> str:
         """SQL for the effect of the row's value of a factor; null if training lacked the value."""
-        if factor == self.factors[0] and self._first_by_totals:
-            return self._first_effect(variant)
-        return self._of_variant(f"{factor}_effect", variant)
+        if factor == self.factors[0] and self._first_as_totals:
+            excess = self._layout.of_set(f"{factor}_excess", variant)
+            return variant.shrunken_mean(factor, excess, self.count(factor, variant))
+        return self._layout.of_variant(f"{factor}_effect", variant)
 
     def prediction(self, variant: Variant, n_factors: int | None = None) -> str:
         """SQL for the mean plus the effects of all factors, or of the first ``n_factors``."""
@@ -134,137 +118,106 @@ class EffectGrid:
         return f"({' + '.join([double(self.mu(variant)), *effects])})"
 
     def _fit_first(self, rows: DataFrame, movies: DataFrame | None, mu: float | None) -> None:
-        first = self.factors[0]
-        sets = range(len(self._training_sets))
-        ratings = [_within(folds, "rating") for folds in self._training_sets]
+        first, layout = self.factors[0], self._layout
         totals = rows.groupBy(first).agg(
-            *(F.expr(f"count({ratings[i]}) AS n{i}") for i in sets),
-            *(F.expr(f"sum({ratings[i]}) AS total{i}") for i in sets),
+            F.expr(f"{layout.per_set(_row_count)} AS {first}_n"),
+            F.expr(f"{layout.per_set(_rating_sum)} AS total"),
         )
-        labels = [first]
         if movies is not None:
-            traits = movie_traits(movies)
-            totals, labels = totals.join(traits, first, "left"), traits.columns
+            totals = totals.join(movie_traits(movies), first, "left")
         totals = materialize(totals)
 
-        self._sizes, self._means = totals.selectExpr(
-            f"array({', '.join(f'coalesce(sum(n{i}), 0)' for i in sets)})",
-            f"array({', '.join(f'sum(total{i}) / sum(n{i})' for i in sets)})",
-        ).first()
-        if mu is not None:
-            self._means = [mu for _ in sets]
-
-        excess = [f"total{i} - n{i} * {double(self._means[i])}" for i in sets]
-        table = totals.selectExpr(
-            *labels,
-            f"{_pack([f'n{i}' for i in sets])} AS {first}_n",
-            f"{_pack(excess)} AS {first}_excess",
-        )
-        if not self._first_by_totals:
-            effects = self._per_variant(self._first_effect)
-            table = table.selectExpr(*labels, f"{first}_n", f"{effects} AS {first}_effect")
-        self._tables[first] = table
+        sets = layout.training_sets
+        sizes = [f"coalesce(sum({self.count(first, variant)}), 0)" for variant in sets]
+        means = [f"sum({layout.of_set('total', variant)}) / {n}" for variant, n in zip(sets, sizes)]
+        overall = totals.selectExpr(*sizes, *means).first()
+        self._sizes = list(overall[: len(sets)])
+        self._means = list(overall[len(sets) :]) if mu is None else [mu] * len(sets)
+
+        def excess(variant: Variant) -> str:
+            expected = f"{self.count(first, variant)} * {double(self.mu(variant))}"
+            return f"{layout.of_set('total', variant)} - {expected}"
+
+        def effect(variant: Variant) -> str:
+            return variant.shrunken_mean(first, excess(variant), self.count(first, variant))
+
+        if self._first_as_totals:
+            fitted = f"{layout.per_set(excess)} AS {first}_excess"
+        else:
+            fitted = f"{layout.per_variant(effect)} AS {first}_effect"
+        self._tables[first] = totals.selectExpr("*", fitted).drop("total")
 
     def _fit_rest(self, rows: DataFrame) -> None:
         first, second, *coarse = self.factors
+        joined = self.with_effects(rows)
+        cheap_to_repeat = fits_broadcast(self._tables[first]) and max(self._sizes) < MANY_RATINGS
         if not coarse:
-            self._fit_second(self.with_effects(rows))
-        elif fits_broadcast(self._tables[first]):
-            self._fit_second(self.with_effects(rows))
+            self._fit_second(joined)
+        elif cheap_to_repeat:
+            self._fit_second(joined)
             self._fit_coarse(self.with_effects(rows))
         else:
-            # The first lookup is a shuffle, so keep its result, ready for the second lookup.
-            carried = ["n", "excess"] if self._first_by_totals else ["effect"]
+            carried = ["n", "excess"] if self._first_as_totals else ["effect"]
             needed = ["rating", "fold", second, *coarse, *(f"{first}_{name}" for name in carried)]
-            joined = self.with_effects(rows)
-            joined = joined.select(*(column for column in joined.columns if column in needed))
-            probe = rows if second in rows.columns else None
-            with keyed_by(joined, second, probe) as keyed:
+            narrow = joined.select(*(column for column in joined.columns if column in needed))
+            with keyed_by(narrow, second, probe=rows if second in rows.columns else None) as keyed:
                 self._fit_second(keyed.rows)
                 self._fit_coarse(keyed.lookup(self._tables[second]))
 
     def _fit_second(self, rows: DataFrame) -> None:
         second = self.factors[1]
-        self._tables[second] = materialize(self._effects(rows, second, _row_count, self._row_residuals))
+        effects = self._effects(rows, second, _row_count, self._residual_sum)
+        self._tables[second] = materialize(effects)
 
     def _fit_coarse(self, rows: DataFrame) -> None:
-        """Sum the residuals per combination of the remaining factors, and fit those from there."""
+        coarse, layout = self.factors[2:], self._layout
         cells = materialize(
-            rows.groupBy(*self.factors[2:]).agg(
-                F.expr(f"{self._per_set(_row_count)} AS n"),
-                F.expr(f"{self._per_variant(self._row_residuals)} AS residual"),
+            rows.groupBy(*coarse).agg(
+                F.expr(f"{layout.per_set(_row_count)} AS n"),
+                F.expr(f"{layout.per_variant(self._residual_sum)} AS residual"),
             )
         )
-        tables: dict[str, DataFrame] = {}
+        tables: list[DataFrame] = []
 
         def count(variant: Variant) -> str:
-            return f"sum({self._of_set('n', variant)})"
-
-        def residuals(variant: Variant) -> str:
-            explained = [f"{self._of_set('n', variant)} * {self.effect(f, variant)}" for f in tables]
-            return f"sum({' - '.join([self._of_variant('residual', variant), *explained])})"
-
-        # Few cells are cheaper to go over again than to wait for each table to be stored.
-        few, joined = fits_broadcast(cells), cells
-        for factor in self.factors[2:]:
-            table = self._effects(joined, factor, count, residuals)
-            tables[factor] = table if few else materialize(table)
-            if factor != self.factors[-1]:
-                joined = lookup(joined, factor, tables[factor], probe=cells, bounded_by=cells)
-        stored = map_concurrently(rows.sparkSession, materialize, tables.values()) if few else tables.values()
-        self._tables.update(zip(tables, stored))
-
-    def _effects(self, rows: DataFrame, factor: str, count: _Sql, residuals: _Sql) -> DataFrame:
-        effects = self._per_variant(
-            lambda v: f"{residuals(v)} / ({count(v)} + {double(v.shrinkage(factor))})"
-        )
+            return f"sum({layout.of_set('n', variant)})"
+
+        def residual_sum(variant: Variant) -> str:
+            n = layout.of_set("n", variant)
+            explained = [f"{n} * {self.effect(name, variant)}" for name in coarse[: len(tables)]]
+            return f"sum({' - '.join([layout.of_variant('residual', variant), *explained])})"
+
+        # Few cells are quicker to go over again than it is to wait for each table to be stored.
+        few_cells, joined = fits_broadcast(cells), cells
+        for factor in coarse:
+            table = self._effects(joined, factor, count, residual_sum)
+            tables.append(table if few_cells else materialize(table))
+            if factor != coarse[-1]:
+                joined = lookup(joined, factor, tables[-1], probe=cells, bounded_by=cells)
+        if few_cells:
+            tables = map_concurrently(rows.sparkSession, materialize, tables)
+        self._tables.update(zip(coarse, tables))
+
+    def _effects(
+        self, rows: DataFrame, factor: str, count: VariantSql, residual_sum: VariantSql
+    ) -> DataFrame:
+        def effect(variant: Variant) -> str:
+            return variant.shrunken_mean(factor, residual_sum(variant), count(variant))
+
         return rows.groupBy(factor).agg(
-            F.expr(f"{self._per_set(count)} AS {factor}_n"), F.expr(f"{effects} AS {factor}_effect")
+            F.expr(f"{self._layout.per_set(count)} AS {factor}_n"),
+            F.expr(f"{self._layout.per_variant(effect)} AS {factor}_effect"),
         )
 
-    def _row_residuals(self, variant: Variant) -> str:
+    def _residual_sum(self, variant: Variant) -> str:
         """SQL for what the factors fitted so far leave unexplained in a group's training rows."""
         residual = f"rating - {self.prediction(variant, len(self._tables))}"
-        return f"sum({_within(variant.folds, residual)})"
-
-    def _first_effect(self, variant: Variant) -> str:
-        first = self.factors[0]
-        shrunk_count = f"{self.count(first, variant)} + {double(variant.shrinkage(first))}"
-        return f"{self._of_set(f'{first}_excess', variant)} / ({shrunk_count})"
-
-    def _set_of(self, variant: Variant) -> int:
-        return self._training_sets.index(variant.folds)
-
-    def _per_set(self, sql: _Sql) -> str:
-        one_of_each = {variant.folds: variant for variant in self.variants}
-        return _pack([sql(variant) for variant in one_of_each.values()])
-
-    def _per_variant(self, sql: _Sql) -> str:
-        return _pack([sql(variant) for variant in self.variants])
-
-    def _of_set(self, column: str, variant: Variant) -> str:
-        return _unpack(column, self._set_of(variant), len(self._training_sets))
-
-    def _of_variant(self, column: str, variant: Variant) -> str:
-        return _unpack(column, self.variants.index(variant), len(self.variants))
-
-
-_Sql = Callable[[Variant], str]
+        return f"sum({variant.in_training(residual)})"
 
 
 def _row_count(variant: Variant) -> str:
-    return f"count({_within(variant.folds, '1')})"
-
-
-def _within(folds: Sequence[int] | None, value: str) -> str:
-    if folds is None:
-        return value
-    return f"IF(fold IN ({', '.join(map(str, folds))}), {value}, NULL)"
-
-
-def _pack(values: Sequence[str]) -> str:
-    return values[0] if len(values) == 1 else f"array({', '.join(values)})"
+    return f"count({variant.in_training('1')})"
 
 
-def _unpack(column: str, index: int, length: int) -> str:
-    return column if length == 1 else f"get({column}, {index})"
+def _rating_sum(variant: Variant) -> str:
+    return f"sum({variant.in_training('rating')})"

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import double
 from halfstar.models.evaluation import ladder_predictions
-from halfstar.models.grid import EffectGrid, Variant
+from halfstar.models.grid import EffectGrid
 from halfstar.models.metrics import compare_predictions
 from halfstar.models.tuning import LAMBDA_GRID, tuning_curve
+from halfstar.models.variants import Variant
 from halfstar.runtime import materialize
 
 # The labels of the leaderboard's rows, in order.

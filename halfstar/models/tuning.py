@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import double
-from halfstar.models.grid import EffectGrid, Variant
+from halfstar.models.grid import EffectGrid
 from halfstar.models.metrics import by_position, compare_predictions
+from halfstar.models.variants import Variant
 from halfstar.operators.moments import rated
 
 # Shrinkage is tried in steps of 0.05, which are counted in integers to keep them exact.
@@ -41,12 +42,13 @@ def lambda_sweep(
 
 def tuning_curve(errors: DataFrame, lambdas: Sequence[float]) -> DataFrame:
     """Label compared predictions with their shrinkage, and mark the first lowest error."""
+    place = "row_number() OVER (ORDER BY rmse NULLS LAST, position)"
     return errors.selectExpr(
         "position",
         f"{by_position([double(lam) for lam in lambdas])} AS lam",
         "n_scored",
         "rmse",
-        "rmse IS NOT NULL AND row_number() OVER (ORDER BY rmse NULLS LAST, position) = 1 AS is_best",
+        f"rmse IS NOT NULL AND {place} = 1 AS is_best",
     )
 
 

@@ -23,6 +23,11 @@ def movie_traits(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", "genres", release_year().alias("release_year"))
 
 
+def without_features(rows: DataFrame) -> DataFrame:
+    """Make room for features that are about to be derived afresh."""
+    return rows.drop("genres", "release_year", "review_delay")
+
+
 def with_review_delay(rows: DataFrame, rounding: Rounding = "day") -> DataFrame:
     """Add the rounded ``review_date``, and ``review_delay`` in calendar years since release."""
     dated = rows.withColumn("review_date", ROUNDINGS[rounding]())

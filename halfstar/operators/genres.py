@@ -12,7 +12,7 @@ from halfstar.functions.sql import double
 from halfstar.functions.text import NO_GENRES, genre_tokens
 from halfstar.operators.joins import lookup
 from halfstar.operators.moments import describe, roll_up
-from halfstar.runtime import materialize
+from halfstar.runtime import measured
 
 Match = Literal["substring", "token"]
 
@@ -45,8 +45,8 @@ def summarize_genres(by_genres: DataFrame, match: Match = "token") -> DataFrame:
         return roll_up(per_genre(by_genres), "genre")
     if match != "substring":
         raise ValueError(f"match must be 'substring' or 'token', not {match!r}")
-    listed = per_genre(materialize(by_genres)).withColumnRenamed("genre", "name")
-    inside = materialize(_names_inside(listed.select("name").distinct()))
+    listed = per_genre(measured(by_genres)).withColumnRenamed("genre", "name")
+    inside = measured(_names_inside(listed.select("name").distinct()))
     matches = lookup(listed, "name", inside, how="inner").drop("name").distinct()
     return roll_up(matches, "genre")
 

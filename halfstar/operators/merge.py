@@ -57,7 +57,7 @@ def merge_movies(catalogue: DataFrame, delivered: DataFrame) -> DataFrame:
 def _merge(
     old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str], winner: str
 ) -> DataFrame:
-    """Join two tables with unique keys; ``winner`` picks between the structs ``old`` and ``new``."""
+    """Join tables with unique keys; ``winner`` picks between the structs ``old`` and ``new``."""
     entry = f"struct({', '.join(values)})"
     action = "CASE WHEN old IS NULL THEN 'inserted' WHEN entry = old THEN 'kept' ELSE 'updated' END"
     return (

@@ -60,14 +60,13 @@ def movie_line_problems(lines: DataFrame) -> DataFrame:
 
 def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``check_name, n_failed, n_rows`` for ten checks; a row can fail several."""
-    has_pair = "user_id IS NOT NULL AND movie_id IS NOT NULL"
     of_rows = ratings.withColumn("off_scale", off_scale()).selectExpr(
         "count(*) AS n_rows",
         *(f"count_if({column} IS NULL) AS null_{column}" for column in RATING_COLUMNS),
         "count_if(off_scale) AS off_scale",
     )
     repeated_rows = _surplus(ratings.select(*RATING_COLUMNS), "repeated_row")
-    repeated_pairs = _surplus(ratings.where(has_pair).select("user_id", "movie_id"), "repeated_pair")
+    repeated_pairs = _surplus(ratings.select("user_id", "movie_id").dropna(), "repeated_pair")
 
     catalogue = movies.select("movie_id", release_year().alias("year"), F.lit(True).alias("listed"))
     of_movies = (

@@ -137,15 +137,13 @@ def _with_neighbourhood(places: DataFrame, ranked: DataFrame, neighbours: int) -
         f"lead(x, {neighbours - 1}) OVER (ORDER BY x) AS end",
         "lag(x, 1, double('-inf')) OVER (ORDER BY x) AS previous",
     )
-    changes = runs.selectExpr(
-        """inline(array(
-            named_struct('x', (previous + end) / 2, 'run', struct(first, start, end), 'anchor', NULL),
-            named_struct('x', (previous + start) / 2, 'run', NULL, 'anchor', start)))"""
-    ).where("x IS NOT NULL")
+    new_run = "(previous + end) / 2, struct(first, start, end), NULL"
+    new_anchor = "(previous + start) / 2, NULL, start"
+    changes = runs.selectExpr(f"stack(2, {new_run}, {new_anchor}) AS (x, run, anchor)")
     so_far = "OVER (ORDER BY x, is_place ROWS UNBOUNDED PRECEDING)"
     return (
         places.withColumn("is_place", F.lit(True))
-        .unionByName(changes, allowMissingColumns=True)
+        .unionByName(changes.where("x IS NOT NULL"), allowMissingColumns=True)
         .selectExpr(
             *places.columns,
             "is_place",

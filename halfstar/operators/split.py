@@ -78,6 +78,10 @@ class _Cutoff:
         """Whether the quota ends exactly with the range."""
         return self.quota == self.size
 
+    @property
+    def too_wide(self) -> bool:
+        return not self.clean and self.low < self.high
+
     @property
     def piece_width(self) -> int:
         if self.size <= MAX_LISTED_TICKETS:
@@ -189,7 +193,7 @@ def _draw(
     cutoffs = {
         stratum: _find_cutoff(counts, _quota(counts, share)) for stratum, counts in ranges.items()
     }
-    while wide := {key: cut for key, cut in cutoffs.items() if cut.low < cut.high and not cut.clean}:
+    while wide := {stratum: cut for stratum, cut in cutoffs.items() if cut.too_wide}:
         for stratum, counts in _count_ranges(ticketed, wide).items():
             cutoffs[stratum] = _find_cutoff(counts, wide[stratum].quota)
 
@@ -230,7 +234,7 @@ def _count_ranges(
 
 
 def _quota(counts: Sequence[Row], share: float) -> int:
-    # In floating point, 0.1 * 30 is above 3 and would be rounded up to 4.
+    # In floating point, 0.07 * 100 is above 7 and would be rounded up to 8.
     return math.ceil(sum(piece.size for piece in counts) * Fraction(str(share)))
 
 

@@ -11,8 +11,8 @@ again. So starting a stopped analysis resumes it, and a change redoes just what
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,7 +131,8 @@ class Analysis:
             train, valid = split.drawn_apart(sets["dev"], self._validation_draw)
             sides = zip(SIDES, [train, valid, sets["holdout"].drop(self._validation_draw.column)])
             out.write_all({side: featured(side, members) for side, members in sides})
-            out.facts["sizes"] = checked_sizes(rated(rows), {side: out.table(side) for side in SIDES})
+            written = {side: out.table(side) for side in SIDES}
+            out.facts["sizes"] = checked_sizes(rated(rows), written)
 
         return self._stage("splits", build)
 
@@ -160,8 +161,12 @@ class Analysis:
 
         def build(out: Version) -> None:
             tuned = self.leaderboard.facts
-            mu = None if self._settings.refit_mean else tuned["mu"]
-            EffectsModel.fit(self._dev(), lam=tuned["lam"], mu=mu).write_to(out)
+            fit = partial(EffectsModel.fit, self._dev(), lam=tuned["lam"])
+            if self._settings.refit_mean:
+                fit().write_to(out)
+            else:
+                # An empty training set has no mean, and then neither has the final model.
+                replace(fit(mu=tuned["mu"]), mu=tuned["mu"]).write_to(out)
 
         return self._stage("model", build)
 

@@ -31,50 +31,38 @@ CHARTS: Mapping[str, Mapping[str, str]] = {
 def write_report(dev: DataFrame, holdout: DataFrame, version: Version) -> None:
     """Write one table per chart and per part of the profile; the holdout is only counted.
 
-    ``dev`` holds featured ratings. They are reduced once per movie, user and delay, and the tables
-    are then built side by side from those summaries.
+    ``dev`` holds featured ratings. They are first reduced to a few summaries, and the tables are
+    then built from those side by side.
     """
     spark = dev.sparkSession
-    by_entry, by_user, by_delay = map_concurrently(
+    entry = ["movie_id", "title", "genres"]
+    by_entry, by_user, by_date, by_delay = map_concurrently(
         spark,
         lambda keys: materialize(summarize(dev, *keys)),
-        [("movie_id", "title", "genres", "release_year"), ("user_id",), ("review_delay",)],
+        [[*entry, "release_year"], ["user_id"], ["review_date"], ["review_delay"]],
     )
+    entries = by_entry.select(*entry, "n")
     by_year = roll_up(by_entry, "release_year")
-
-    def genre_tables() -> dict[str, DataFrame]:
-        by_genre = genres.summarize_genres(roll_up(by_entry, "genres"), "substring")
-        return {
-            "genre_stats": genres.genre_stats(by_genre),
-            "genre_intervals": genres.genre_intervals(by_genre),
-        }
-
-    def plain_tables() -> dict[str, DataFrame]:
-        entries = by_entry.select("movie_id", "title", "genres", "n")
-        return {
-            "row_counts": _count(dev, "dev").union(_count(holdout, "holdout")),
-            "column_profile": profile.column_profile(dev),
-            "duplicate_titles": profile.movies_sharing_a_title(entries),
-            "genre_vocabulary": genres.genre_vocabulary(entries),
-            "release_year_volume": trends.volume(by_year, "release_year"),
-            "review_delay_trend": trends.mean_trend(by_delay, "review_delay"),
-            "review_delay_volume": trends.volume(by_delay, "review_delay"),
-        }
-
-    def table(name: str, build: Callable[..., DataFrame], *arguments) -> Callable[[], dict]:
-        return lambda: {name: build(*arguments)}
-
-    parts = [
-        table("review_date_trend", trends.smoothed_trend, summarize(dev, "review_date"), "review_date"),
-        table("release_year_trend", trends.smoothed_trend, by_year, "release_year"),
-        genre_tables,
-        table("rating_distribution", histogram.rating_histogram, dev),
-        table("movie_mean_distribution", histogram.mean_histogram, roll_up(by_entry, "movie_id")),
-        table("user_mean_distribution", histogram.mean_histogram, by_user),
-        table("user_activity_distribution", histogram.activity_histogram, by_user),
-        plain_tables,
-    ]
-    map_concurrently(spark, lambda part: version.write_all(part()), parts)
+    by_genre = genres.summarize_genres(roll_up(by_entry, "genres"), "substring")
+
+    tables: dict[str, Callable[[], DataFrame]] = {
+        "row_counts": lambda: _count(dev, "dev").union(_count(holdout, "holdout")),
+        "column_profile": lambda: profile.column_profile(dev),
+        "duplicate_titles": lambda: profile.movies_sharing_a_title(entries),
+        "genre_vocabulary": lambda: genres.genre_vocabulary(entries),
+        "genre_stats": lambda: genres.genre_stats(by_genre),
+        "genre_intervals": lambda: genres.genre_intervals(by_genre),
+        "review_date_trend": lambda: trends.smoothed_trend(by_date, "review_date"),
+        "release_year_trend": lambda: trends.smoothed_trend(by_year, "release_year"),
+        "release_year_volume": lambda: trends.volume(by_year, "release_year"),
+        "review_delay_trend": lambda: trends.mean_trend(by_delay, "review_delay"),
+        "review_delay_volume": lambda: trends.volume(by_delay, "review_delay"),
+        "rating_distribution": lambda: histogram.rating_histogram(dev),
+        "movie_mean_distribution": lambda: histogram.mean_histogram(roll_up(by_entry, "movie_id")),
+        "user_mean_distribution": lambda: histogram.mean_histogram(by_user),
+        "user_activity_distribution": lambda: histogram.activity_histogram(by_user),
+    }
+    map_concurrently(spark, lambda name: version.write(name, tables[name]()), tables)
 
 
 def chart_points(report: Version) -> DataFrame:

@@ -8,7 +8,7 @@ from halfstar.sources.tables import read_table, read_tables
 
 
 def dataset_profile(spark: SparkSession, data: str) -> DataFrame:
-    """Type, rows, nulls and exact distinct values of each column of the ratings and their movies."""
+    """Type, rows, nulls and exact distinct values per column of the ratings and their movies."""
     return profile.ratings_profile(*_ratings_and_movies(spark, data))
 
 
@@ -80,7 +80,7 @@ def user_activity_distribution(spark: SparkSession, data: str) -> DataFrame:
 
 
 def movie_popularity_distribution(spark: SparkSession, data: str) -> DataFrame:
-    """A 50-bin histogram of the ratings per movie, on a logarithmic scale: what shrinkage is for."""
+    """A 50-bin histogram of the ratings per movie, on a logarithmic scale."""
     return histogram.activity_histogram(moments.summarize(_ratings(spark, data), "movie_id"))
 
 

@@ -124,7 +124,8 @@ GROUP BY genre"""
 
 GENRE_YEAR_TREND = f"""
 WITH {RATED},
-dated AS (SELECT *, count(*) OVER (PARTITION BY review_year) AS n_year FROM rated WHERE ts IS NOT NULL)
+dated AS (
+    SELECT *, count(*) OVER (PARTITION BY review_year) AS n_year FROM rated WHERE ts IS NOT NULL)
 SELECT genre, review_year, count(*) AS n, avg(rating) AS mean_rating, count(*) / n_year AS share
 FROM (SELECT *, unnest({GENRE_TOKENS}) AS genre FROM dated) GROUP BY genre, review_year, n_year"""
 

@@ -48,7 +48,7 @@ def predict_ratings(spark: SparkSession, data: str, output: str | None = None) -
 
 
 def predict_with_fallback(spark: SparkSession, data: str) -> DataFrame:
-    """A prediction on the star scale for every test row, and how many of its effects are guessed."""
+    """A prediction on the star scale for every test row, and how many effects are guessed."""
     test, movies = read_tables(spark, data, "test_ratings", "movies")
     return full_model(spark, data).predict_with_fallback(test.drop("rating"), movies)
 

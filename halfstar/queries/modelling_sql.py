@@ -76,7 +76,8 @@ TUNING_CURVE = f"""
 curve AS (
     SELECT variant AS position, grid.lam, count(pred) AS n_scored, {RMSE} AS rmse
     FROM ({LAMBDA_GRID}) grid LEFT JOIN fit_scored USING (variant) GROUP BY ALL)
-SELECT *, rmse IS NOT NULL AND row_number() OVER (ORDER BY rmse, position) = 1 AS is_best FROM curve"""
+SELECT *, rmse IS NOT NULL AND row_number() OVER (ORDER BY rmse, position) = 1 AS is_best
+FROM curve"""
 
 _FOLD_SETTINGS = """
     SELECT 5 * held_out + i AS variant, CAST(held_out AS INTEGER) AS held_out,

@@ -4,9 +4,10 @@ FACTORS = ("movie_id", "user_id", "genres", "release_year", "review_delay")
 
 TRIMMED_TITLE = r"regexp_replace(title, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g')"
 RELEASE_YEAR = rf"TRY_CAST(regexp_extract({TRIMMED_TITLE}, ' \( *(-?[0-9]+) *\)$', 1) AS INTEGER)"
-REVIEW_DATE = "CAST(make_timestamp(ts * 1000000) + INTERVAL 12 HOUR AS DATE)"
+_TIME = "make_timestamp(ts * 1000000)"
+REVIEW_DATE = f"CAST({_TIME} + INTERVAL 12 HOUR AS DATE)"
 # Weeks start on Monday here: go half a week and a day ahead, to the week's start, and a day back.
-REVIEW_WEEK = "CAST(date_trunc('week', make_timestamp(ts * 1000000) + INTERVAL 108 HOUR) AS DATE) - 1"
+REVIEW_WEEK = f"CAST(date_trunc('week', {_TIME} + INTERVAL 108 HOUR) AS DATE) - 1"
 GENRE_TOKENS = "list_distinct(regexp_extract_all(genres, '[^|]+'))"
 ON_SCALE = "rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)"
 
@@ -27,7 +28,8 @@ PARSED_RATINGS = f"""parsed_ratings AS (
           FROM rating_lines))"""
 
 PARSED_MOVIES = f"""parsed_movies AS (
-    SELECT *, {_whole("f[1]")} AS movie_id, coalesce(f[2], '') AS title, coalesce(f[3], '') AS genres
+    SELECT *, {_whole("f[1]")} AS movie_id,
+           coalesce(f[2], '') AS title, coalesce(f[3], '') AS genres
     FROM (SELECT *, string_split(line, '::') AS f FROM movie_lines))"""
 
 
@@ -41,7 +43,7 @@ def featured(table: str) -> str:
 
 
 RATED = f"rated AS MATERIALIZED (FROM {featured('ratings')} WHERE rating IS NOT NULL)"
-RATED_TEST = f"rated_test AS MATERIALIZED (FROM {featured('test_ratings')} WHERE rating IS NOT NULL)"
+RATED_TEST = f"rated_test AS (FROM {featured('test_ratings')} WHERE rating IS NOT NULL)"
 
 
 def histogram(points: str, width: str) -> str:

@@ -20,7 +20,7 @@ _COLUMNS = "user_id, movie_id, rating, ts, title, genres"
 
 def _draw(rows: str, purpose: str) -> str:
     """The rows with ``drawn``, true for the first tenth of each stratum in digest order."""
-    text = f"concat_ws(':', '1:{purpose}', user_id, movie_id, ts, CAST(trunc(rating * 2) AS BIGINT))"
+    text = f"concat_ws(':', '1:{purpose}', user_id, movie_id, ts, trunc(rating * 2)::BIGINT)"
     ties = ", ".join(f"{column} NULLS FIRST" for column in _COLUMNS.split(", "))
     return f"""
     WITH pool AS (SELECT {_COLUMNS} FROM {rows}),

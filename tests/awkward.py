@@ -62,10 +62,11 @@ def write_data_folder(folder: Path) -> str:
     rating_lines = [*map(_line, _ratings(chance, 1200)), *ODD_RATING_LINES]
     movie_lines = [*map(_line, movies[:40] + _movies(chance)[35:]), *ODD_MOVIE_LINES]
     ratings = _ratings(chance, 1500)
+    strangers = [(99, 1, 3.0, 0), (1, 99, 3.0, None)]
     tables = {
         "movies": movies,
         "ratings": ratings,
-        "test_ratings": [*_ratings(chance, 300), *ratings[:20], (99, 1, 3.0, 0), (1, 99, 3.0, None)],
+        "test_ratings": [*_ratings(chance, 300), *ratings[:20], *strangers],
         "rating_lines": [(n, f"file{n % 3}", line) for n, line in enumerate(rating_lines)],
         "movie_lines": list(enumerate(movie_lines)),
     }

@@ -33,7 +33,7 @@ def files(awkward_data, tmp_path_factory) -> tuple[str, str]:
 
 @pytest.fixture(scope="module")
 def resumed(spark, files, tmp_path_factory) -> tuple[str, set[Path]]:
-    """A study that was stopped halfway through its third stage and then run from the command line."""
+    """A study that was stopped in its third stage and then run from the command line."""
     output = str(tmp_path_factory.mktemp("study"))
 
     def stop(*_):
@@ -112,7 +112,8 @@ def test_a_lost_or_doubled_row_is_noticed(spark):
 
 def test_a_missing_input_stops_the_command_with_a_message(spark, files, tmp_path, capsys):
     missing = str(tmp_path / "missing.dat")
-    assert main(["analyze", "--ratings", files[0], "--movies", missing, "--output", str(tmp_path)]) == 1
+    inputs = ["--ratings", files[0], "--movies", missing]
+    assert main(["analyze", *inputs, "--output", str(tmp_path)]) == 1
     assert f"no movie files at {missing}" in capsys.readouterr().err
     assert not list(tmp_path.iterdir())
 
@@ -128,7 +129,8 @@ def test_predict_command_uses_the_model_of_a_study(spark, awkward_data, resumed,
 def test_delivery_commands(spark, tmp_path, capsys):
     ratings = write_text(tmp_path / "inbox" / "ratings.dat", ["1::2::3::4", "1::2"])
     movies = write_text(tmp_path / "movies.dat", ["2::Old (1999)::A", "2::New (1999)::A"])
-    checked, current, catalogue, table, history, listed = (str(tmp_path / name) for name in "abcdef")
+    checked, current, catalogue, table = (str(tmp_path / f"output{n}") for n in range(4))
+    history, listed = str(tmp_path / "history"), str(tmp_path / "listed")
     frame(spark, [(1, 2, 1.0, 0)]).write.parquet(history)
     frame(spark, [], MOVIE_SCHEMA).write.parquet(listed)
 
@@ -136,7 +138,8 @@ def test_delivery_commands(spark, tmp_path, capsys):
     merge = ["merge-ratings", "--ratings", ratings, "--table", current]
     assert main(merge) == 1
     assert main([*merge, "--start-from", history]) == 0
-    assert main(["merge-movies", "--movies", movies, "--table", catalogue, "--start-from", listed]) == 0
+    merge = ["merge-movies", "--movies", movies, "--table", catalogue]
+    assert main([*merge, "--start-from", listed]) == 0
     assert main(["watch", "--ratings", str(tmp_path / "inbox"), "--output", table]) == 0
 
     printed = capsys.readouterr().out

@@ -8,6 +8,8 @@ from halfstar.operators import genres, histogram, moments, smoothing
 from halfstar.queries import exploration
 from tests.helpers import assert_same_rows, executed_plan, frame
 
+DAYS = "unix_date(review_date)"
+
 
 def values(spark, *numbers):
     return frame(spark, [(number,) for number in numbers], "x DOUBLE")
@@ -41,7 +43,8 @@ def brute_force_band(xs: np.ndarray, ys: np.ndarray) -> list[tuple]:
 
 
 def test_bins_are_right_closed_and_gaps_are_filled(spark):
-    bins = histogram.histogram_by_width(values(spark, -0.25, 0.25, 0.5, 0.75, 0.76, 2, None), "x", 0.5)
+    rows = values(spark, -0.25, 0.25, 0.5, 0.75, 0.76, 2, None)
+    bins = histogram.histogram_by_width(rows, "x", 0.5)
     counts = {-1: 1, 0: 1, 1: 2, 2: 1, 3: 0, 4: 1}
     assert_same_rows(bins, [(k, k / 2 - 0.25, k / 2 + 0.25, k / 2, n) for k, n in counts.items()])
 
@@ -52,7 +55,8 @@ def test_a_bin_count_sets_the_width(spark):
 
 
 def test_equal_values_get_the_fallback_width(spark):
-    assert_same_rows(histogram.histogram_by_count(values(spark, 3, 3), "x"), [(30, 2.95, 3.05, 3.0, 2)])
+    bins = histogram.histogram_by_count(values(spark, 3, 3), "x")
+    assert_same_rows(bins, [(30, 2.95, 3.05, 3.0, 2)])
 
 
 def test_no_values_give_no_bins(spark):
@@ -79,7 +83,8 @@ def test_a_fit_needs_three_weighted_points(spark, size):
 @pytest.mark.parametrize("size", [0, 1, 30, 34])
 def test_too_few_points_give_a_grid_without_a_band(spark, size):
     band = smoothing.smooth_band(points(spark, range(size), np.sin(range(size))), span=0.13)
-    assert_same_rows(band.select("position", "se", "lower"), [(n + 1, None, None) for n in range(80)])
+    expected = [(position, None, None) for position in range(1, 81)]
+    assert_same_rows(band.select("position", "se", "lower"), expected)
 
 
 def test_the_band_stays_accurate_across_wide_gaps(spark):
@@ -92,7 +97,7 @@ def test_the_band_stays_accurate_across_wide_gaps(spark):
     "band, trend, x",
     [
         (exploration.release_year_smooth_band, exploration.release_year_trend, "release_year"),
-        (exploration.review_date_smooth_band, exploration.review_date_trend, "unix_date(review_date)"),
+        (exploration.review_date_smooth_band, exploration.review_date_trend, DAYS),
     ],
     ids=["release_year", "review_date"],
 )
@@ -109,7 +114,8 @@ def test_bands_equal_brute_force(spark, data, band, trend, x):
     ],
 )
 def test_a_rating_counts_once_per_matching_genre(spark, match, counts):
-    rows = [("Music|Musical|Music", 1), ("Musical", 2), ("M.sic|(x|c", 3), (None, 4), ("Gone", None)]
+    rows = [("Music|Musical|Music", 1), ("Musical", 2), ("M.sic|(x|c", 3)]
+    rows += [(None, 4), ("Unrated", None)]
     by_genres = moments.summarize(frame(spark, rows, "genres STRING, rating DOUBLE"), "genres")
     assert_same_rows(genres.summarize_genres(by_genres, match).select("genre", "n"), counts.items())
 

@@ -14,7 +14,9 @@ from halfstar.queries import modelling
 from halfstar.sources.tables import read_table, read_tables
 from tests.helpers import assert_same_rows, frame
 
-SCHEMA = "user_id INT, movie_id INT, genres STRING, release_year INT, review_delay INT, rating DOUBLE"
+SCHEMA = (
+    "user_id INT, movie_id INT, genres STRING, release_year INT, review_delay INT, rating DOUBLE"
+)
 TRAIN = [
     (1, 10, "A|B", 1990, 5, 5),
     (1, 20, "B", None, 0, 3),
@@ -97,10 +99,12 @@ def test_without_scored_rows_no_shrinkage_is_best(spark):
 
 
 def test_a_longer_grid_needs_no_more_jobs(spark):
+    train, test = frame(spark, TRAIN, SCHEMA), frame(spark, KNOWN, SCHEMA)
+
     def jobs(lambdas: list[int]) -> int:
         group = f"sweep of {len(lambdas)}"
         spark.sparkContext.setJobGroup(group, group)
-        tuning.lambda_sweep(frame(spark, TRAIN, SCHEMA), frame(spark, KNOWN, SCHEMA), lambdas).collect()
+        tuning.lambda_sweep(train, test, lambdas).collect()
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert jobs(list(range(30))) == jobs(list(range(3)))
@@ -130,7 +134,7 @@ def test_search_finds_a_local_minimum_that_beats_the_grid(spark, data):
     assert found <= min(map(error, rivals)) + 1e-10
 
 
-def test_backtest_is_the_same_in_several_fits_and_ignores_the_future(spark, awkward_data, monkeypatch):
+def test_backtest_in_several_fits_ignores_the_future(spark, awkward_data, monkeypatch):
     ratings = read_table(spark, awkward_data, "ratings")
     whole = evaluation.yearly_backtest(ratings).where("review_year <= 2010").collect()
     monkeypatch.setattr(evaluation, "YEARS_PER_FIT", 2)

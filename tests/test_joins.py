@@ -21,7 +21,8 @@ def largest_partition(rows) -> int:
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_null_safe_join(spark, either_join, how):
     rows = skewed_rows(spark)
-    table = frame(spark, [(7, "a"), (7, "b"), (None, "c"), (0, "d"), (-1, "e")], "key INT, v STRING")
+    entries = [(7, "a"), (7, "b"), (None, "c"), (0, "d"), (-1, "e")]
+    table = frame(spark, entries, "key INT, v STRING")
     expected = rows.join(table, rows.key.eqNullSafe(table.key), how).drop(table.key)
     assert_same_rows(joins.lookup(rows, "key", table, how=how), expected)
 

@@ -26,7 +26,8 @@ def tokens(genres) -> set[str]:
 
 def test_each_converged_effect_is_its_own_refit(spark, data):
     rows = read_table(spark, data, "ratings").where("rating IS NOT NULL").collect()
-    fitted = {(row.factor, row.id): row for row in modelling.converged_effects(spark, data).collect()}
+    effects = modelling.converged_effects(spark, data).collect()
+    fitted = {(row.factor, row.id): row for row in effects}
     mu, left = np.mean([row.rating for row in rows]), {}
     for row in rows:
         movie, user = ("movie_id", row.movie_id), ("user_id", row.user_id)
@@ -44,7 +45,11 @@ def test_converged_effects_reach_the_minimum_on_separate_communities(spark):
     rows = [(1, 1, 5.0, 0)] * 200 + [(2, 2, 1.0, 0)] * 90 + [(2, None, 2.0, 0), (None, 1, 4.5, 0)]
     model = converged.fit_converged(frame(spark, rows), tolerance=1e-10)
     labels = [{("user_id", user), ("movie_id", movie)} for user, movie, _, _ in rows]
-    fitted = [((name, key), *rest) for name in model.tables for key, *rest in model.tables[name].collect()]
+    fitted = [
+        ((factor, value), n, effect)
+        for factor, table in model.tables.items()
+        for value, n, effect in table.collect()
+    ]
     assert_same_rows(fitted, ridge(labels, [row[2] for row in rows]), 1e-7)
 
 

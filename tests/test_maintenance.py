@@ -13,7 +13,8 @@ IN_2001, IN_2011 = 1_000_000_000, 1_300_000_000
 
 def delivery(spark, *lines: str):
     """Numbered lines, made up for the test; some are corrupt on purpose."""
-    return frame(spark, [(n, "file", line) for n, line in enumerate(lines)], SCHEMAS["rating_lines"])
+    numbered = [(n, "file", line) for n, line in enumerate(lines)]
+    return frame(spark, numbered, SCHEMAS["rating_lines"])
 
 
 def stop_before_commit(*_):
@@ -30,12 +31,13 @@ def test_each_line_is_accepted_or_quarantined(spark, tmp_path):
     )
 
 
-def test_a_stopped_rating_merge_leaves_the_old_table_and_can_be_repeated(spark, tmp_path, monkeypatch):
+def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, tmp_path, monkeypatch):
     folder = str(tmp_path)
     history = [(1, 1, 3.0, 10), (1, 2, 3.0, 10), (1, 3, 3.0, None), (1, 4, 3.0, 10)]
     maintenance.start_current_ratings(frame(spark, [*history, (1, None, 3.0, 10)]), folder)
     assert_same_rows(stored_table(spark, folder, "quarantine"), [(1, None, 3.0, 10)])
-    lines = delivery(spark, "1::1::5::9", "1::2::4::10", "1::3::1::0", "1::4::5", "2::1::2", "x::1::2::3")
+    stale, higher, first_timed, untimed = "1::1::5::9", "1::2::4::10", "1::3::1::0", "1::4::5"
+    lines = delivery(spark, stale, higher, first_timed, untimed, "2::1::2", "x::1::2::3")
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(SharedPath, "create_text", stop_before_commit)
@@ -51,17 +53,20 @@ def test_a_stopped_rating_merge_leaves_the_old_table_and_can_be_repeated(spark,
     ]
     assert_same_rows(maintenance.upsert_ratings(lines, folder), merged)
     assert_same_rows(stored_table(spark, folder, "quarantine"), [(5, "file", "x::1::2::3")])
-    assert_same_rows(maintenance.upsert_ratings(lines, folder), [(*row[:4], "kept") for row in merged])
+    unchanged = [(*row[:-1], "kept") for row in merged]
+    assert_same_rows(maintenance.upsert_ratings(lines, folder), unchanged)
 
 
 def test_the_last_catalogue_line_wins_even_with_empty_text(spark, tmp_path):
     folder = str(tmp_path)
-    maintenance.start_catalogue(frame(spark, [(1, "A", None), (2, None, None)], MOVIE_SCHEMA), folder)
+    catalogue = frame(spark, [(1, "A", None), (2, None, None)], MOVIE_SCHEMA)
+    maintenance.start_catalogue(catalogue, folder)
     lines = delivery(spark, "1::B::Drama", " 1 ::A", "3::C::Drama", "x::D::Drama")
     merged = [(1, "A", "", "updated"), (2, None, None, "kept"), (3, "C", "Drama", "inserted")]
     assert_same_rows(maintenance.upsert_movies(lines, folder), merged)
     assert_same_rows(stored_table(spark, folder, "quarantine").select("line"), [("x::D::Drama",)])
-    assert_same_rows(maintenance.upsert_movies(lines, folder), [(*row[:3], "kept") for row in merged])
+    unchanged = [(*row[:-1], "kept") for row in merged]
+    assert_same_rows(maintenance.upsert_movies(lines, folder), unchanged)
 
 
 def test_a_delivery_moves_the_effects_once(spark, tmp_path):

@@ -21,7 +21,8 @@ def viewing_history(n_users: int, n_movies: int) -> list[tuple]:
     for user, n_rated in enumerate(np.linspace(1, n_movies, n_users).astype(int)):
         for movie in chance.permutation(n_movies)[:n_rated]:
             rows.append((HUGE + user, HUGE + int(movie), int(chance.integers(1, 11)) / 2, 0))
-    return rows + rows[::7] + [(None, HUGE, 5.0, 0), (HUGE, None, 5.0, 0), (HUGE, HUGE + 1, None, 0)]
+    incomplete = [(None, HUGE, 5.0, 0), (HUGE, None, 5.0, 0), (HUGE, HUGE + 1, None, 0)]
+    return rows + rows[::7] + incomplete
 
 
 def catalogue(spark, n_movies: int):
@@ -40,7 +41,8 @@ def best_unrated(scores: dict[tuple[int, int], float], history: list[tuple]) ->
 
 
 def error_ratio(scored) -> float:
-    return scored.selectExpr("sqrt(sum(pow(rating - pred, 2)) / sum(pow(rating - baseline, 2)))").first()[0]
+    ratio = "sqrt(sum(pow(rating - pred, 2)) / sum(pow(rating - baseline, 2)))"
+    return scored.selectExpr(ratio).first()[0]
 
 
 @pytest.mark.parametrize("shortlist", [1000, 14], ids=["long shortlist", "short shortlist"])
@@ -49,7 +51,7 @@ def test_lists_are_exact_however_much_a_user_has_rated(spark, monkeypatch, short
     history = viewing_history(20, 40)
     model = EffectsModel.fit(frame(spark, history), MOVIE_AND_USER)
     movies, users = (model.tables[factor].dropna().collect() for factor in MOVIE_AND_USER)
-    scores = {(u.user_id, m.movie_id): model.mu + u.effect + m.effect for u in users for m in movies}
+    scores = {(u[0], m[0]): model.mu + u.effect + m.effect for u in users for m in movies}
     lists = recommend.recommend(model, frame(spark, history), catalogue(spark, 40))
     assert_same_rows(lists, best_unrated(scores, history))
 
@@ -80,7 +82,8 @@ def test_factors_beat_the_baseline_on_held_out_ratings(spark, sample_data, tmp_p
     scored = modelling.latent_factor_model(spark, sample_data, str(tmp_path))
     assert error_ratio(scored) <= 0.97
 
-    train, test = (rows.where(USABLE) for rows in read_tables(spark, sample_data, "ratings", "test_ratings"))
+    tables = read_tables(spark, sample_data, "ratings", "test_ratings")
+    train, test = (rows.where(USABLE) for rows in tables)
     baseline = EffectsModel.fit(train, MOVIE_AND_USER).predict(test).where("pred IS NOT NULL")
     assert_same_rows(scored.drop("pred"), baseline)
     assert scored.where("pred IS NULL OR isnan(pred)").count() == 0

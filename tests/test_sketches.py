@@ -20,7 +20,7 @@ def joined(data: str):
 
 def test_distinct_estimates(spark, data):
     rows = joined(data)
-    exact = {column: rows[column].nunique() for column in ("user_id", "movie_id", "title", "genres")}
+    exact = dict(rows[["user_id", "movie_id", "title", "genres"]].nunique())
     exact["pair"] = len(rows[["user_id", "movie_id"]].dropna().drop_duplicates())
     profile = exploration.approx_dataset_profile(spark, data).collect()
     assert {row.measure: row.estimate for row in profile} == {k: close(n) for k, n in exact.items()}

@@ -33,7 +33,8 @@ def forget_last_commit(folder: Path) -> None:
 @pytest.fixture
 def run_with_restarts(spark, awkward_data, tmp_path):
     """Feed a job the ratings newest first, one file per batch, with one batch coming twice."""
-    newest_first = pq.read_table(table_path(awkward_data, "ratings")).sort_by([("ts", "descending")])
+    ratings = pq.read_table(table_path(awkward_data, "ratings"))
+    newest_first = ratings.sort_by([("ts", "descending")])
     inbox, folder = tmp_path / "inbox", tmp_path / "job"
     inbox.mkdir()
 
@@ -96,7 +97,8 @@ def test_genre_stats(spark, awkward_data, tables, run_with_restarts):
 
 def test_movie_effects(spark, tables, run_with_restarts):
     job = run_with_restarts(lambda folder: jobs.MovieEffects(spark, folder))
-    assert_same_rows(job.read().drop("mu"), EffectsModel.fit(tables[0], ["movie_id"]).tables["movie_id"])
+    at_once = EffectsModel.fit(tables[0], ["movie_id"])
+    assert_same_rows(job.read().drop("mu"), at_once.tables["movie_id"])
 
 
 def test_weekly_error(spark, tables, run_with_restarts):
