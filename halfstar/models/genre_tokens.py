@@ -12,7 +12,8 @@ from halfstar.operators.genres import per_genre
 from halfstar.operators.joins import lookup
 from halfstar.runtime import materialize, measured
 
-# Up to this many genres, the normal equations are collected and solved outright.
+# Up to this many genres, the normal equations are a small matrix that is solved outright.
+# Beyond it, that matrix is never formed.
 MAX_DIRECT_GENRES = 500
 
 TOLERANCE = 1e-10

@@ -188,19 +188,13 @@ class _Salting:
     @classmethod
     def find(cls, rows: DataFrame, key: _Key) -> _Salting:
         pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        counts = dict(
-            rows.sample(PROBE_FRACTION, seed=0)
-            .selectExpr(f"{key.hash} AS hash")
-            .rollup("hash")
-            .count()
-            .orderBy(F.desc("count"))
-            .take(pieces + 1)
-        )
-        total = counts.pop(None, 0)
+        sample = rows.select(*map(quoted, key.types)).sample(PROBE_FRACTION, seed=0)
+        counts = sample.groupBy(F.expr(f"{key.hash} AS hash")).count()
+        total = counts.selectExpr("sum(count)").scalar()
+        sized = counts.select("hash", (F.col("count") * pieces / total).alias("pieces"))
         hot = defaultdict(list)
-        for value, n in counts.items():
-            if n * pieces > total:
-                hot[2 ** math.ceil(math.log2(n * pieces / total))].append(value)
+        for value, n_pieces in sorted(sized.where("pieces > 1").collect()):
+            hot[2 ** math.ceil(math.log2(n_pieces))].append(value)
         return cls(key, hot)
 
     def spread(self, rows: DataFrame) -> DataFrame:

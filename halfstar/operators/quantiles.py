@@ -22,7 +22,7 @@ MAX_COUNTED_VALUES = 4096
 def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[Fraction]) -> list[float]:
     """Linearly interpolated quantiles of the non-null values; none if there are no values."""
     values = rows.selectExpr(f"double({quoted(column)}) AS value").where("value IS NOT NULL")
-    counts = values.groupBy("value").count().orderBy("value").take(MAX_COUNTED_VALUES + 1)
+    counts = sorted(values.groupBy("value").count().take(MAX_COUNTED_VALUES + 1))
     if not counts:
         return []
 

@@ -13,6 +13,9 @@ from halfstar.operators.moments import summarize
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# Every input partition yields a sketch. They are merged in two steps, this many at a time.
+SKETCHES_PER_MERGE = 1000
+
 PERCENTS = (1, 10, 25, 50, 75, 90, 99)
 
 # An estimated percentile is off by at most one part in this many of the list's length.
@@ -21,16 +24,11 @@ PERCENTILE_ACCURACY = 2000
 
 def approx_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``measure, n_rows, estimate`` of distinct users, movies, titles, genre lists and pairs."""
-    of_ratings = ratings.selectExpr(
-        "count(*) AS n_rows",
-        f"{_distinct('user_id')} AS user_id",
-        f"{_distinct('movie_id')} AS movie_id",
-        f"{_distinct('user_id', 'movie_id')} AS pair",
-    )
     rated_movies = movies.join(ratings.select("movie_id").distinct(), "movie_id")
-    of_movies = rated_movies.selectExpr(
-        f"{_distinct('title')} AS title", f"{_distinct('genres')} AS genres"
+    of_ratings = _count_distinct(
+        ratings, user_id=["user_id"], movie_id=["movie_id"], pair=["user_id", "movie_id"]
     )
+    of_movies = _count_distinct(rated_movies, title=["title"], genres=["genres"]).drop("n_rows")
     both = of_ratings.unionByName(of_movies, allowMissingColumns=True)
     one_row = both.selectExpr(*(f"max({column}) AS {column}" for column in both.columns))
     estimates = one_row.unpivot("n_rows", None, "measure", "estimate")
@@ -83,12 +81,22 @@ def approx_genre_audience(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def _distinct(*columns: str) -> str:
-    """The estimated number of distinct combinations without nulls."""
-    # Hashing first also lets the sketch see empty text, which it would skip.
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
-    value = f"IF({complete}, xxhash64({', '.join(columns)}), NULL)"
-    return _estimate(f"hll_sketch_agg({value}, {SKETCH_BITS})")
+def _count_distinct(rows: DataFrame, **measures: Sequence[str]) -> DataFrame:
+    """One row: ``n_rows``, and each measure's estimated number of combinations without nulls."""
+
+    def sketch(name: str) -> str:
+        # Hashing first also lets the sketch see empty text, which it would skip.
+        complete = " AND ".join(f"{column} IS NOT NULL" for column in measures[name])
+        value = f"IF({complete}, xxhash64({', '.join(measures[name])}), NULL)"
+        return f"hll_sketch_agg({value}, {SKETCH_BITS}) AS {name}"
+
+    partial_sketches = (
+        rows.withColumn("merger", F.expr(f"spark_partition_id() DIV {SKETCHES_PER_MERGE}"))
+        .groupBy("merger")
+        .agg(F.expr("count(*) AS n"), *(F.expr(sketch(name)) for name in measures))
+    )
+    estimates = (f"{_estimate(f'hll_union_agg({name})')} AS {name}" for name in measures)
+    return partial_sketches.selectExpr("coalesce(sum(n), 0) AS n_rows", *estimates)
 
 
 def _estimate(sketch: str) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import review_year
@@ -11,9 +11,10 @@ from halfstar.models.incremental import StoredMovieEffects
 from halfstar.operators.features import featured_ratings
 from halfstar.operators.merge import USABLE, current_ratings, merge_movies, merge_ratings
 from halfstar.runtime import materialize
-from halfstar.sources.delimited import content_id, parse_movies, parse_ratings
+from halfstar.sources.delimited import content_id, format_ratings, parse_movies, parse_ratings
+from halfstar.sources.running import RunningTable
 from halfstar.sources.tables import RATING_COLUMNS
-from halfstar.sources.versioned import VersionedFolder, store_table
+from halfstar.sources.versioned import store_table, stored_table
 
 FEATURED_COLUMNS = (
     *RATING_COLUMNS,
@@ -28,9 +29,8 @@ FEATURED_COLUMNS = (
 
 def start_current_ratings(history: DataFrame, folder: str) -> None:
     """Store each user's current rating of each movie, and quarantine the unusable rows."""
-    VersionedFolder(history.sparkSession, folder).publish(
-        {"ratings": current_ratings(history), "quarantine": history.where(f"NOT ({USABLE})")}
-    )
+    _quarantine(format_ratings(history.where(f"NOT ({USABLE})")), folder, "history")
+    store_table(current_ratings(history), folder, "ratings")
 
 
 def upsert_ratings(lines: DataFrame, folder: str) -> DataFrame:
@@ -38,16 +38,11 @@ def upsert_ratings(lines: DataFrame, folder: str) -> DataFrame:
 
     The old table stays current until the new one is complete, and repeating a merge is harmless.
     """
-    store = VersionedFolder(lines.sparkSession, folder)
-    current = store.current().table("ratings")
-    delivered = materialize(
-        parse_ratings(lines).withColumn("line", F.expr(f"IF({USABLE}, NULL, line)"))
-    )
-    tables = {
-        "ratings": merge_ratings(current, delivered),
-        "quarantine": delivered.where("line IS NOT NULL").select(*lines.columns),
-    }
-    return store.publish(tables).table("ratings")
+    current = stored_table(lines.sparkSession, folder, "ratings")
+    unusable_text = F.expr(f"IF({USABLE}, NULL, line)")
+    delivered = materialize(parse_ratings(lines).withColumn("line", unusable_text))
+    _quarantine(delivered.where("line IS NOT NULL"), folder, content_id(lines))
+    return store_table(merge_ratings(current, delivered), folder, "ratings")
 
 
 def start_catalogue(movies: DataFrame, folder: str) -> None:
@@ -60,13 +55,15 @@ def upsert_movies(lines: DataFrame, folder: str) -> DataFrame:
 
     The old table stays current until the new one is complete, and repeating a merge is harmless.
     """
-    store = VersionedFolder(lines.sparkSession, folder)
+    catalogue = stored_table(lines.sparkSession, folder, "movies")
     delivered = parse_movies(lines)
-    tables = {
-        "movies": merge_movies(store.current().table("movies"), delivered),
-        "quarantine": delivered.where("movie_id IS NULL").select(*lines.columns),
-    }
-    return store.publish(tables).table("movies")
+    _quarantine(delivered.where("movie_id IS NULL"), folder, content_id(lines))
+    return store_table(merge_movies(catalogue, delivered), folder, "movies")
+
+
+def quarantined(spark: SparkSession, folder: str) -> DataFrame:
+    """``delivery, file_name, line_id, line`` of all that merges into a folder could not use."""
+    return RunningTable(spark, f"{folder}/quarantine").read()
 
 
 def write_featured_ratings(
@@ -109,3 +106,13 @@ def refresh_movie_effects(lines: DataFrame, folder: str, lam: float = DEFAULT_LA
             F.expr("max(effect_after) AS effect_after"),
         )
     )
+
+
+def _quarantine(lines: DataFrame, folder: str, delivery: str) -> None:
+    """Add lines to a folder's quarantine, once per delivery, with their place if it is known."""
+    place = [
+        F.expr(f"CAST({name if name in lines.columns else 'NULL'} AS {kind}) AS {name}")
+        for name, kind in (("file_name", "STRING"), ("line_id", "BIGINT"))
+    ]
+    rows = lines.select(F.lit(delivery).alias("delivery"), *place, "line")
+    RunningTable(lines.sparkSession, f"{folder}/quarantine").add(rows, delivery)

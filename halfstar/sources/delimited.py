@@ -78,6 +78,12 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     )
 
 
+def format_ratings(ratings: DataFrame) -> DataFrame:
+    """Ratings as the column ``line``, which parses back to them; a null is an empty field."""
+    fields = ", ".join(f"coalesce(string({column}), '')" for column in RATING_COLUMNS)
+    return ratings.selectExpr(f"concat_ws('{SEPARATOR}', {fields}) AS line")
+
+
 def parse_movies(lines: DataFrame) -> DataFrame:
     """Add ``n_fields``, ``movie_id`` (null if unreadable), and title and genres as written."""
     return _with_fields(lines, MOVIE_COLUMNS).withColumn("movie_id", read_long("movie_id"))

@@ -6,7 +6,8 @@ Each run writes its Parquet tables into a new numbered folder and finishes by ad
       v000000001-3f9c.../   movie_id/  user_id/  _MANIFEST.json
       v000000002-a41e.../   movie_id/                             <- stopped; readers ignore it
 
-Readers take the newest folder that has a manifest. One job writes to a folder at a time.
+Readers take the newest folder that has a manifest. One job writes to a folder at a time; a job
+that finds another has finished a version in the meantime fails instead of hiding it.
 """
 
 from __future__ import annotations
@@ -67,11 +68,10 @@ class VersionedFolder:
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
-        for name in reversed(self._names()):
-            manifest = self.path / name / MANIFEST
-            if manifest.exists():
-                return Version(self.path / name, **json.loads(manifest.read_text()))
-        return None
+        name = self._newest_finished(self._names())
+        if name is None:
+            return None
+        return Version(self.path / name, **json.loads((self.path / name / MANIFEST).read_text()))
 
     def current(self) -> Version:
         """The newest finished version, which must exist."""
@@ -87,10 +87,13 @@ class VersionedFolder:
         ``builds_on`` names earlier versions whose tables the new one still needs.
         """
         names = self._names()
+        started_from = self._newest_finished(names)
         number = int(VERSION_NAME.fullmatch(names[-1]).group(1)) + 1 if names else 1
         folder = self.path.new_folder(f"v{number:09d}")
         version = Version(folder, builds_on=list(builds_on))
         yield version
+        if self._newest_finished(self._names()) != started_from:
+            raise RuntimeError(f"another job has written to {self.path} in the meantime")
         manifest = {name: value for name, value in vars(version).items() if name != "path"}
         (folder / MANIFEST).create_text(json.dumps(manifest, sort_keys=True))
         self._made.append(folder)
@@ -136,6 +139,10 @@ class VersionedFolder:
     def _names(self) -> list[str]:
         return [name for name in self.path.child_names() if VERSION_NAME.fullmatch(name)]
 
+    def _newest_finished(self, names: Sequence[str]) -> str | None:
+        finished = (name for name in reversed(names) if (self.path / name / MANIFEST).exists())
+        return next(finished, None)
+
     def _remove_own_old_versions(self) -> None:
         needed = {name for kept in self._kept for name in [kept.path.name, *kept.builds_on]}
         for folder in [folder for folder in self._made if folder.name not in needed]:

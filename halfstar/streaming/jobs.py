@@ -169,7 +169,7 @@ class WeeklyError(StreamJob):
         super().__init__(spark, folder)
         self._model = model
         self._movies = movies
-        self._predictions = RunningTable(spark, f"{folder}/predictions", lambda rows: rows)
+        self._predictions = RunningTable(spark, f"{folder}/predictions")
         self._weeks = RunningTable(
             spark, f"{folder}/weeks", lambda rows: merge_error_totals(rows, "review_week")
         )

@@ -35,7 +35,6 @@ def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, tmp_pat
     folder = str(tmp_path)
     history = [(1, 1, 3.0, 10), (1, 2, 3.0, 10), (1, 3, 3.0, None), (1, 4, 3.0, 10)]
     maintenance.start_current_ratings(frame(spark, [*history, (1, None, 3.0, 10)]), folder)
-    assert_same_rows(stored_table(spark, folder, "quarantine"), [(1, None, 3.0, 10)])
     stale, higher, first_timed, untimed = "1::1::5::9", "1::2::4::10", "1::3::1::0", "1::4::5"
     lines = delivery(spark, stale, higher, first_timed, untimed, "2::1::2", "x::1::2::3")
 
@@ -52,9 +51,10 @@ def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, tmp_pat
         (2, 1, 2.0, None, "inserted"),
     ]
     assert_same_rows(maintenance.upsert_ratings(lines, folder), merged)
-    assert_same_rows(stored_table(spark, folder, "quarantine"), [(5, "file", "x::1::2::3")])
     unchanged = [(*row[:-1], "kept") for row in merged]
     assert_same_rows(maintenance.upsert_ratings(lines, folder), unchanged)
+    rejected = [(None, None, "1::::3.0::10"), ("file", 5, "x::1::2::3")]
+    assert_same_rows(maintenance.quarantined(spark, folder).drop("delivery"), rejected)
 
 
 def test_the_last_catalogue_line_wins_even_with_empty_text(spark, tmp_path):
@@ -64,7 +64,7 @@ def test_the_last_catalogue_line_wins_even_with_empty_text(spark, tmp_path):
     lines = delivery(spark, "1::B::Drama", " 1 ::A", "3::C::Drama", "x::D::Drama")
     merged = [(1, "A", "", "updated"), (2, None, None, "kept"), (3, "C", "Drama", "inserted")]
     assert_same_rows(maintenance.upsert_movies(lines, folder), merged)
-    assert_same_rows(stored_table(spark, folder, "quarantine").select("line"), [("x::D::Drama",)])
+    assert_same_rows(maintenance.quarantined(spark, folder).select("line"), [("x::D::Drama",)])
     unchanged = [(*row[:-1], "kept") for row in merged]
     assert_same_rows(maintenance.upsert_movies(lines, folder), unchanged)
 

@@ -10,6 +10,7 @@ from halfstar import runtime
 from halfstar.sources import delimited
 from halfstar.sources.paths import SharedPath
 from halfstar.sources.running import RunningTable
+from halfstar.sources.tables import read_table
 from halfstar.sources.versioned import VersionedFolder, store_table, stored_table
 from tests.helpers import assert_same_rows, frame, settings, write_text
 
@@ -27,6 +28,12 @@ def test_every_rating_line_gives_one_row(spark, tmp_path):
     assert_same_rows(delimited.read_rating_files(spark, files), [*cases.values()] * 2)
 
 
+def test_ratings_survive_being_written_as_text(spark, awkward_data, tmp_path):
+    ratings = read_table(spark, awkward_data, "ratings")
+    delimited.write_lines(delimited.format_ratings(ratings), str(tmp_path / "files"))
+    assert_same_rows(delimited.read_rating_files(spark, str(tmp_path / "files")), ratings)
+
+
 def test_titles_stay_as_written(spark, tmp_path):
     cases = {
         '1::"Q" Tale: Two, The (1995)::A|B': (1, '"Q" Tale: Two, The (1995)', "A|B"),
@@ -86,6 +93,13 @@ def test_an_unfinished_version_is_never_read(spark, tmp_path):
     assert folder.current().table("numbers").count() == 1
 
 
+def test_the_slower_of_two_writers_fails(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="another job"):
+        with VersionedFolder(spark, str(tmp_path)).new_version():
+            store_table(spark.range(2), str(tmp_path), "numbers")
+    assert stored_table(spark, str(tmp_path), "numbers").count() == 2
+
+
 def test_running_table_takes_each_increment_once_and_stays_compact(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
@@ -103,7 +117,7 @@ def test_running_table_takes_each_increment_once_and_stays_compact(spark, tmp_pa
 
 
 def test_a_small_increment_does_not_rewrite_a_large_table(spark, tmp_path):
-    table = RunningTable(spark, str(tmp_path), lambda rows: rows)
+    table = RunningTable(spark, str(tmp_path))
     table.add(spark.range(100_000), "history")
     large = set(table.read().inputFiles())
     for batch in range(3):
