@@ -4,6 +4,7 @@ The functions that fit take rows that hold the factors, or plain ratings and the
 """
 
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -167,18 +168,15 @@ def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     """
     rows = rated(ratings).where("ts IS NOT NULL").withColumn("fold", review_year())
     years = sorted(year for (year,) in rows.select("fold").dropna().distinct().collect())
-    results = [
-        _backtest(rows, years, years[start : start + YEARS_PER_FIT], lam)
-        for start in range(1, len(years), YEARS_PER_FIT)
-    ]
+    results = [_backtest(rows, tested, lam) for tested in batched(years[1:], YEARS_PER_FIT)]
     if not results:
         return ratings.sparkSession.createDataFrame([], BACKTEST_SCHEMA)
     return reduce(DataFrame.union, results)
 
 
-def _backtest(rows: DataFrame, years: list[int], tested: list[int], lam: float) -> DataFrame:
-    variants = {year: Variant(lam, folds=tuple(years[: years.index(year)])) for year in tested}
-    grid = EffectGrid.fit(rows.where(f"fold < {tested[-1]}"), [*variants.values()], MOVIE_AND_USER)
+def _backtest(rows: DataFrame, tested: tuple[int, ...], lam: float) -> DataFrame:
+    variants = {year: Variant(lam, folds=f"fold < {year}") for year in tested}
+    grid = EffectGrid.fit(rows.where(f"fold < {tested[-1]}"), variants.values(), MOVIE_AND_USER)
 
     def of_year(sql: VariantSql) -> str:
         cases = " ".join(f"WHEN {year} THEN {sql(variant)}" for year, variant in variants.items())

@@ -89,7 +89,7 @@ def cross_validate(
         raise ValueError("cross-validation needs at least two folds")
     rows = rated(ratings).withColumn("fold", F.expr(f"int(coalesce(pmod(ts, {folds}), 0))"))
     cases = {
-        (fold, lam): Variant(lam, folds=tuple(other for other in range(folds) if other != fold))
+        (fold, lam): Variant(lam, folds=f"fold != {fold}")
         for fold in range(folds)
         for lam in lambdas
     }

@@ -11,12 +11,12 @@ from halfstar.functions.sql import double
 class Variant:
     """One way to fit: the shrinkage, a factor to leave out, and the rows to learn from.
 
-    ``folds`` lists values of the ratings' integer column ``fold``; by default all rows are used.
+    ``folds`` is a SQL condition on the ratings' column ``fold``; by default all rows are used.
     """
 
     lam: float = 0.0
     without: str | None = None
-    folds: tuple[int, ...] | None = None
+    folds: str | None = None
 
     def __post_init__(self):
         if not self.lam >= 0:
@@ -24,9 +24,7 @@ class Variant:
 
     def in_training(self, value: str) -> str:
         """SQL for a value on the rows that this variant learns from, and null on the others."""
-        if self.folds is None:
-            return value
-        return f"IF(fold IN ({', '.join(map(str, self.folds))}), {value}, NULL)"
+        return value if self.folds is None else f"IF({self.folds}, {value}, NULL)"
 
     def shrunken_mean(self, factor: str, total: str, n: str) -> str:
         """SQL for the effect of a value whose ``n`` residuals sum to ``total``.

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators.moments import describe, summarize
 from halfstar.plans.analysis import SIDES, Analysis, Settings, stack_sides
 from halfstar.plans.report import chart_points
-from halfstar.queries.support import output_folder
+from halfstar.queries.support import delivered_lines, output_folder
 from halfstar.runtime import map_concurrently
 from halfstar.sources.delimited import write_lines
 from halfstar.sources.paths import SharedPath
-from halfstar.sources.tables import RATING_COLUMNS, read_table, table_path
+from halfstar.sources.tables import RATING_COLUMNS, table_path
 from halfstar.sources.versioned import VersionedFolder
 
 
@@ -84,7 +84,7 @@ def _analysis(
             raise FileNotFoundError(f"there is no delivery at {archive}")
         unpacked = VersionedFolder(spark, f"{folder}/{table}").made_from(
             {"archive": stamp},
-            lambda out: write_lines(read_table(spark, data, table), f"{out.path}/files"),
+            lambda out: write_lines(delivered_lines(spark, data, table), f"{out.path}/files"),
         )
         return f"{unpacked.path}/files"
 

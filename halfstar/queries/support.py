@@ -1,9 +1,9 @@
 """What several ready-made jobs need: an output folder, the delivered files, the full model."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.effects import DEFAULT_LAM, EffectsModel
-from halfstar.runtime import scratch_path, shared_folder
+from halfstar.runtime import fits_broadcast, scratch_path, shared_folder
 from halfstar.sources.delimited import write_lines
 from halfstar.sources.paths import SharedPath
 from halfstar.sources.tables import read_table, read_tables
@@ -16,10 +16,16 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return str((SharedPath(spark, shared_folder(spark)) / "halfstar-output").new_folder(job))
 
 
+def delivered_lines(spark: SparkSession, data: str, table: str) -> DataFrame:
+    """An archived delivery. A small one is a single split, so it is dealt out for the parsing."""
+    lines = read_table(spark, data, table)
+    return lines.hint("rebalance") if fits_broadcast(lines) else lines
+
+
 def delivered_files(spark: SparkSession, data: str, table: str) -> str:
     """Unpack a delivery that is archived as a table of lines into a folder of text files."""
     folder = scratch_path(spark)
-    write_lines(read_table(spark, data, table), folder)
+    write_lines(delivered_lines(spark, data, table), folder)
     return folder
 
 

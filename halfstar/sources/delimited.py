@@ -102,8 +102,9 @@ def read_movie_files(spark: SparkSession, path: str) -> DataFrame:
 def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Name the leading fields of each line. Missing ones are empty; further ones are ignored."""
     named = [f"coalesce(get(_fields, {index}), '') AS {name}" for index, name in enumerate(names)]
+    # Filters cannot be pushed below a generator, where they would split the line again and again.
     return (
-        lines.selectExpr("*", f"split(line, '{SEPARATOR}') AS _fields")
+        lines.selectExpr("*", f"explode(array(split(line, '{SEPARATOR}'))) AS _fields")
         .selectExpr("*", "size(_fields) AS n_fields", *named)
         .drop("_fields")
     )
