@@ -27,12 +27,8 @@ def per_genre(rows: DataFrame) -> DataFrame:
 
 def genre_vocabulary(movies: DataFrame) -> DataFrame:
     """Each genre with the number of different ``genres`` strings and of movies that have it."""
-    combinations = movies.groupBy("genres").count()
-    return (
-        per_genre(combinations)
-        .groupBy("genre")
-        .agg(F.expr("count(*) AS n_combinations"), F.expr("sum(count) AS n_movies"))
-    )
+    counts = ["count(DISTINCT genres) AS n_combinations", "count(DISTINCT movie_id) AS n_movies"]
+    return per_genre(movies).groupBy("genre").agg(*map(F.expr, counts))
 
 
 def summarize_genres(by_genres: DataFrame, match: Match = "token") -> DataFrame:

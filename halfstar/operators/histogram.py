@@ -39,10 +39,12 @@ def histogram_by_count(rows: DataFrame, column: str, bins: int = BINS) -> DataFr
         raise ValueError("bins must be at least 2")
     values = measured(rows.selectExpr(f"double({quoted(column)}) AS x")).where("x IS NOT NULL")
     low, high = values.selectExpr("min(x)", "max(x)").first()
-    width = FALLBACK_WIDTH if low == high else (high - low) / (bins - 1)
-    first, last = (0, -1) if low is None else (_bin_number(low, width), _bin_number(high, width))
+    if low is None:
+        return histogram_by_width(values, "x", FALLBACK_WIDTH)
+    # Means of equal values can differ in their last digits, which is no range to divide.
+    width = FALLBACK_WIDTH if math.isclose(low, high, rel_tol=1e-12) else (high - low) / (bins - 1)
     counts = values.select(bin_of("x", width).alias("bin"), F.lit(1).alias("count"))
-    return _with_all_bins(counts, first, last, width)
+    return _with_all_bins(counts, _bin_number(low, width), _bin_number(high, width), width)
 
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:

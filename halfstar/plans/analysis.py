@@ -28,7 +28,7 @@ from halfstar.operators.features import Rounding, with_release_year, with_review
 from halfstar.operators.moments import rated
 from halfstar.plans.ingest import read_interactions
 from halfstar.plans.report import write_report
-from halfstar.runtime import map_concurrently
+from halfstar.runtime import map_concurrently, step
 from halfstar.sources.paths import SharedPath
 from halfstar.sources.tables import RATING_COLUMNS
 from halfstar.sources.versioned import Version, VersionedFolder
@@ -93,8 +93,12 @@ class Analysis:
 
     def run(self) -> Version:
         """Bring every stage up to date, and return the evaluation."""
-        for stages in (["interactions"], ["holdout"], ["splits"], ["evaluation", "report"]):
-            map_concurrently(self._spark, lambda stage: getattr(self, stage), stages)
+
+        def finish(stages: list[str]) -> list[Version]:
+            return [getattr(self, stage) for stage in stages]
+
+        finish(["interactions", "holdout", "splits"])
+        map_concurrently(self._spark, finish, [["leaderboard", "model", "evaluation"], ["report"]])
         return self.evaluation
 
     @cached_property
@@ -199,7 +203,8 @@ class Analysis:
         return self.splits.table("train").union(self.splits.table("valid"))
 
     def _stage(self, name: str, build: Callable[[Version], None]) -> Version:
-        return self._folder(name).made_from(self._recipe(name), build)
+        with step(self._spark):
+            return self._folder(name).made_from(self._recipe(name), build)
 
     def _finished(self, name: str) -> Version | None:
         return self._folder(name).matching(self._recipe(name))

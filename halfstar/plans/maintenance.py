@@ -10,7 +10,7 @@ from halfstar.models.effects import DEFAULT_LAM
 from halfstar.models.incremental import StoredMovieEffects
 from halfstar.operators.features import featured_ratings
 from halfstar.operators.merge import USABLE, current_ratings, merge_movies, merge_ratings
-from halfstar.runtime import materialize
+from halfstar.runtime import materialize, step
 from halfstar.sources.delimited import content_id, format_ratings, parse_movies, parse_ratings
 from halfstar.sources.running import RunningTable
 from halfstar.sources.tables import RATING_COLUMNS
@@ -40,9 +40,10 @@ def upsert_ratings(lines: DataFrame, folder: str) -> DataFrame:
     """
     current = stored_table(lines.sparkSession, folder, "ratings")
     unusable_text = F.expr(f"IF({USABLE}, NULL, line)")
-    delivered = materialize(parse_ratings(lines).withColumn("line", unusable_text))
-    _quarantine(delivered.where("line IS NOT NULL"), folder, content_id(lines))
-    return store_table(merge_ratings(current, delivered), folder, "ratings")
+    with step(lines.sparkSession):
+        delivered = materialize(parse_ratings(lines).withColumn("line", unusable_text))
+        _quarantine(delivered.where("line IS NOT NULL"), folder, content_id(lines))
+        return store_table(merge_ratings(current, delivered), folder, "ratings")
 
 
 def start_catalogue(movies: DataFrame, folder: str) -> None:

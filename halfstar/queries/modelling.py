@@ -12,6 +12,7 @@ from halfstar.models.grid import FACTORS, MOVIE_AND_USER
 from halfstar.models.taste_search import recommend_by_taste
 from halfstar.operators.moments import rated, summarize_by_genres
 from halfstar.queries.support import full_model, output_folder, stored_model
+from halfstar.runtime import step
 from halfstar.sources.tables import read_table, read_tables
 from halfstar.sources.versioned import store_table
 
@@ -153,7 +154,8 @@ def latent_factor_model(spark: SparkSession, data: str, output: str | None = Non
     """Learn and store tastes and traits, and predict the test ratings of known users and movies."""
     ratings, test = read_tables(spark, data, "ratings", "test_ratings")
     folder = output_folder(spark, output, "factor-model")
-    FactorModel.fit(ratings).save(spark, folder)
+    with step(spark):
+        FactorModel.fit(ratings).save(spark, folder)
     return FactorModel.load(spark, folder).predict(rated(test)).where("baseline IS NOT NULL")
 
 

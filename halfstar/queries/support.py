@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.effects import DEFAULT_LAM, EffectsModel
-from halfstar.runtime import fits_broadcast, scratch_path, shared_folder
+from halfstar.runtime import fits_broadcast, scratch_path, shared_folder, step
 from halfstar.sources.delimited import write_lines
 from halfstar.sources.paths import SharedPath
 from halfstar.sources.tables import read_table, read_tables
@@ -37,5 +37,6 @@ def full_model(spark: SparkSession, data: str, lam: float = DEFAULT_LAM) -> Effe
 
 def stored_model(spark: SparkSession, data: str, folder: str) -> EffectsModel:
     """Fit the full shrunken model, store it in a folder, and give it back as loaded from there."""
-    full_model(spark, data).save(spark, folder)
+    with step(spark):
+        full_model(spark, data).save(spark, folder)
     return EffectsModel.load(spark, folder)

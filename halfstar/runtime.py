@@ -2,8 +2,10 @@
 
 import re
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import lru_cache
 from typing import TypeVar
 from uuid import uuid4
@@ -18,6 +20,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_step_folder: ContextVar[SharedPath | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
@@ -36,15 +40,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for data that lasts as long as the application."""
-    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    """An unused path in the shared folder, which lasts until its step or the application ends."""
+    return f"{_step_folder.get() or _application_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+
+
+@contextmanager
+def step(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data of a block as soon as it ends; for work that stores its results."""
+    folder = _application_folder(spark, shared_folder(spark)).new_folder("step")
+    outer = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        folder.remove()
 
 
 @lru_cache(maxsize=8)
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
+def _application_folder(spark: SparkSession, parent: str) -> SharedPath:
     folder = SharedPath(spark, parent).new_folder("halfstar-scratch")
     folder.remove_at_exit()
-    return str(folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -83,7 +99,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run independent Spark actions side by side, in the caller's job group and scheduler pool."""
+    """Run independent Spark actions side by side, in the caller's job group and step."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

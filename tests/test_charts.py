@@ -55,7 +55,7 @@ def test_a_bin_count_sets_the_width(spark):
 
 
 def test_equal_values_get_the_fallback_width(spark):
-    bins = histogram.histogram_by_count(values(spark, 3, 3), "x")
+    bins = histogram.histogram_by_count(values(spark, 3, 3 + 4e-16), "x")
     assert_same_rows(bins, [(30, 2.95, 3.05, 3.0, 2)])
 
 

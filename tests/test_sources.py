@@ -133,6 +133,18 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in stored.inputFiles())
 
 
+def test_a_step_removes_its_own_scratch_data_only(spark):
+    def stored_file(_=None) -> SharedPath:
+        return SharedPath(spark, runtime.materialize(spark.range(3)).inputFiles()[0])
+
+    before = stored_file()
+    with runtime.step(spark):
+        within = [stored_file(), *runtime.map_concurrently(spark, stored_file, range(2))]
+        assert all(file.exists() for file in within)
+    assert before.exists()
+    assert not any(file.exists() for file in within)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
