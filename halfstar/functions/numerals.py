@@ -24,7 +24,7 @@ def read_long(column: str) -> Column:
     change ids above 2**53, and going through a decimal would round ``0.99...9`` up.
     """
     text = quoted(column)
-    sign = rf"IF(startswith(ltrim(' \t', {text}), '-'), '-0', '0')"
+    sign = rf"IF(startswith(btrim({text}, ' \t'), '-'), '-0', '0')"
     digits = f"regexp_replace({text}, '^[^1-9eE]+|[eE].*|[^0-9]', '')"
     decimals = rf"length(regexp_extract({text}, r'\.([0-9]*)'))"
     exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE](.*)') AS DOUBLE), 0)"

@@ -18,7 +18,7 @@ OK = "ok"
 
 def judge_rating_lines(lines: DataFrame) -> DataFrame:
     """Parse rating lines and add a ``verdict``: the first defect that each has, or 'ok'."""
-    verdict = F.when(F.expr(r"ltrim(' \t', line) = ''"), "blank").when(
+    verdict = F.when(F.expr(r"btrim(line, ' \t') = ''"), "blank").when(
         F.expr(f"n_fields != {len(RATING_COLUMNS)}"), "field_count"
     )
     for column in RATING_COLUMNS:

@@ -18,6 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar import __version__
 from halfstar.functions.sql import double
 from halfstar.models.effects import EffectsModel
 from halfstar.models.leaderboard import compare_models
@@ -214,7 +215,7 @@ class Analysis:
 
     def _recipe(self, name: str) -> dict[str, Any]:
         before, settings = _STAGES[name]
-        inherited = self._recipe(before) if before else self._stamps
+        inherited = self._recipe(before) if before else {**self._stamps, "version": __version__}
         return {**inherited, **{key: getattr(self._settings, key) for key in settings}}
 
 
