@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from halfstar.session import get_session
 from tests.awkward import write_data_folder
-from tests.helpers import NO_BROADCAST, settings
+from tests.helpers import DATA_SETTINGS, NO_BROADCAST, settings
 
 
 @pytest.fixture(scope="session")
@@ -39,11 +39,10 @@ def awkward_data(spark, tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(params=DATA_SETTINGS)
 def data(request, spark) -> Iterator[str]:
-    """Both data folders. The awkward one is read far from UTC and with broadcasts turned off."""
-    harsh = {**NO_BROADCAST, "spark.sql.session.timeZone": "Pacific/Kiritimati"}
-    with settings(spark, harsh if request.param == "awkward" else {}):
+    """Runs a test on both data folders."""
+    with settings(spark, DATA_SETTINGS[request.param]):
         yield request.getfixturevalue(f"{request.param}_data")
 
 

@@ -16,6 +16,12 @@ from halfstar.sources.tables import RATING_SCHEMA
 # Sends every join down the path that it takes when the looked-up table is large.
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# The two data folders. The awkward one is read far from UTC and with broadcasts turned off.
+DATA_SETTINGS = {
+    "sample": {},
+    "awkward": {**NO_BROADCAST, "spark.sql.session.timeZone": "Pacific/Kiritimati"},
+}
+
 
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
