@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import review_year
-from halfstar.operators.genres import per_genre
+from halfstar.functions.text import genre_tokens
 from halfstar.operators.joins import lookup
 from halfstar.operators.moments import summarize
 
@@ -65,9 +65,10 @@ def approx_genre_audience(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     usable = ratings.dropna(subset=["user_id", "rating", "ts"]).select(
         "user_id", "movie_id", review_year().alias("review_year")
     )
-    genres = per_genre(movies).select("movie_id", "genre")
+    genres = movies.select("movie_id", genre_tokens().alias("genres"))
     yearly = (
         lookup(usable, "movie_id", genres, how="inner")
+        .withColumn("genre", F.explode("genres"))
         .groupBy("genre", "review_year")
         .agg(F.expr("count(*) AS n"), F.expr(f"hll_sketch_agg(user_id, {SKETCH_BITS}) AS sketch"))
     )

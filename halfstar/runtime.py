@@ -87,7 +87,10 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def measured(table: DataFrame) -> DataFrame:
-    """A derived table as it is if it is surely small, else stored so that its size is known."""
+    """A derived table as it is if it is surely small, else stored so that its size is known.
+
+    Estimates do not see what ``explode`` adds, so a table that it enlarges should be materialized.
+    """
     return table if fits_broadcast(table) else materialize(table)
 
 
