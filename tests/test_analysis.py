@@ -127,6 +127,7 @@ def test_predict_command_uses_the_model_of_a_study(spark, awkward_data, resumed,
 
 
 def test_delivery_commands(spark, tmp_path, capsys):
+    # A made-up delivery with a deliberately cut-off line and a repeated id.
     ratings = write_text(tmp_path / "inbox" / "ratings.dat", ["1::2::3::4", "1::2"])
     movies = write_text(tmp_path / "movies.dat", ["2::Old (1999)::A", "2::New (1999)::A"])
     checked, current, catalogue, table = (str(tmp_path / f"output{n}") for n in range(4))

@@ -50,6 +50,7 @@ def test_whole_numbers_are_truncated_exactly(spark):
 
 @pytest.mark.parametrize("read", [numerals.read_long, numerals.read_double])
 def test_only_decimal_numerals_are_readable(spark, read):
+    # Deliberately corrupted numerals, made up for the test.
     unreadable = ["", " ", ".", "+", "e5", "1e", "NA", "NaN", "inf", "3,5", "1d", "0x10", "1 2"]
     unreadable += ["١٢", "\f1", "1\N{LINE SEPARATOR}", '"1"', "1e999", "1" * 5000 + "x", None]
     assert_maps(spark, read, dict.fromkeys(unreadable))
