@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import lookup
+from halfstar.runtime import fits_broadcast
+
 PAIR = ("user_id", "movie_id")
 
 # A rating can stand without a time, but not without these.
@@ -60,9 +63,17 @@ def _merge(
     """Join tables with unique keys; ``winner`` picks between the structs ``old`` and ``new``."""
     entry = f"struct({', '.join(values)})"
     action = "CASE WHEN old IS NULL THEN 'inserted' WHEN entry = old THEN 'kept' ELSE 'updated' END"
-    return (
-        old.selectExpr(*keys, f"{entry} AS old")
-        .join(new.selectExpr(*keys, f"{entry} AS new"), list(keys), "full")
-        .selectExpr(*keys, "old", f"{winner} AS entry")
-        .selectExpr(*keys, "entry.*", f"{action} AS action")
+    both = _full_join(
+        old.selectExpr(*keys, f"{entry} AS old"), new.selectExpr(*keys, f"{entry} AS new"), keys
     )
+    merged = both.selectExpr(*keys, "old", f"{winner} AS entry")
+    return merged.selectExpr(*keys, "entry.*", f"{action} AS action")
+
+
+def _full_join(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spark shuffles both sides of a full join, but a small delivery need not move the table."""
+    if not fits_broadcast(new):
+        return old.join(new, list(keys), "full")
+    matched = lookup(old.select(*keys), keys, new.select(*keys), how="left_semi")
+    inserted = lookup(new, keys, matched, how="left_anti", bounded_by=new)
+    return lookup(old, keys, new).unionByName(inserted, allowMissingColumns=True)

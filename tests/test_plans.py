@@ -8,10 +8,11 @@ from pyspark.sql import DataFrameWriter
 from halfstar.models import grid
 from halfstar.models.effects import EffectsModel
 from halfstar.operators.features import featured_ratings
+from halfstar.operators.merge import merge_ratings
 from halfstar.operators.split import stratified_split
 from halfstar.queries import exploration
 from halfstar.sources.tables import read_tables
-from tests.helpers import NO_BROADCAST, assert_same_rows, executed_plan, settings
+from tests.helpers import NO_BROADCAST, assert_same_rows, executed_plan, frame, settings
 
 
 @pytest.fixture
@@ -45,6 +46,14 @@ def test_a_split_neither_sorts_nor_shuffles_its_rows(spark):
     assert not re.search("Exchange|Sort|Window", executed_plan(stratified_split(rows)))
 
 
+def test_a_small_delivery_is_merged_without_shuffling_the_table(spark):
+    stored = frame(spark, [(user, 1, 3.0, 0) for user in range(1000)])
+    merged = merge_ratings(stored, frame(spark, [(1, 1, 4.0, 1), (1, 2, 4.0, 1)]))
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", executed_plan(merged))
+    actions = [("kept", 999), ("updated", 1), ("inserted", 1)]
+    assert_same_rows(merged.groupBy("action").count(), actions)
+
+
 def test_nothing_is_broadcast_or_paired_when_tables_are_large(spark, awkward_data, written_plans):
     ratings, movies = read_tables(spark, awkward_data, "ratings", "movies")
     with settings(spark, NO_BROADCAST):
