@@ -1,6 +1,6 @@
-"""Numbering and top-k for tables and groups that are too large for one task."""
+"""Numbering, running totals and top-k for tables and groups that are too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,13 +22,30 @@ def numbered(rows: DataFrame, name: str, order: Sequence[Column | str] = ()) ->
     )
     parts = stored.groupBy("_part").agg(F.expr("count(*)"), F.expr("min(_serial)")).collect()
 
-    shifts = [0] * (1 + max((part for part, _, _ in parts), default=0))
-    rows_before = 0
+    shifts, rows_before = {}, 0
     for part, size, first_serial in sorted(parts):
         shifts[part] = rows_before - first_serial
         rows_before += size
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_part]"
-    return stored.withColumn(name, F.expr(f"_serial + {shift}")).drop("_part", "_serial")
+    number = F.col("_serial") + by_partition(shifts, "_part")
+    return stored.withColumn(name, number).drop("_part", "_serial")
+
+
+def with_offsets(rows: DataFrame, name: str, size: str, order: Sequence[str]) -> DataFrame:
+    """Add the sum of ``size`` over all earlier rows, by a distributed sort as in ``numbered``."""
+    stored = materialize(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    shifts, before = {}, 0
+    for part, total in sorted(stored.groupBy("_part").sum(size).collect()):
+        shifts[part] = before
+        before += total
+    earlier = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.sum(size).over(earlier) - F.col(size) + by_partition(shifts, "_part")
+    return stored.withColumn(name, offset).drop("_part")
+
+
+def by_partition(values: Mapping[int, int], column: str) -> Column:
+    """The value for the partition number in a column."""
+    listed = (f"{values.get(part, 0)}L" for part in range(1 + max(values, default=0)))
+    return F.expr(f"array({', '.join(listed)})[{column}]")
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:

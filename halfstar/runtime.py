@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import lru_cache
+from functools import lru_cache, wraps
 from typing import TypeVar
 from uuid import uuid4
 
@@ -69,10 +69,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives any executor. Unlike a checkpoint, the Parquet
     copy can be read by column and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
+    return _stored_at(rows, scratch_path(rows.sparkSession))
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def keeping_step(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``step`` that provides ``keep``, which materializes a result so that it outlasts the step."""
+    folder = scratch_path(spark)
+    with step(spark):
+        yield lambda rows: _stored_at(rows, f"{folder}/{uuid4().hex}")
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a function of a DataFrame as a step of its own, of which only the result remains."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        with keeping_step(rows.sparkSession) as keep:
+            return keep(operator(rows, *args, **kwargs))
+
+    return run
 
 
 def estimated_bytes(table: DataFrame) -> int:
