@@ -33,9 +33,11 @@ STEMS = (None, 6, 4)
 # A term must be this many standard deviations more frequent in toxic than in unlabelled text.
 MIN_EVIDENCE = 4.5
 
-EPOCHS = 400
+EPOCHS = 300
 LEARNING_RATE = 0.05
-PENALTY = 1e-4
+
+# The penalty on squared weights, before it is divided by the number of toxic examples.
+PENALTY = 5e-4
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ class ToxicityModel:
         return cls(terms, fit_positive_unlabelled(features[is_toxic], features[~is_toxic], prior))
 
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
-        """Add the probability that each text is toxic; 0 for one that is null or has no words.
+        """Add a score from 0 (clean) to 1 (toxic); 0 for a text that is null or has no words.
 
         Each row is scored by its text alone, so repeated rows get the same score.
         """
@@ -87,7 +89,7 @@ class ToxicityModel:
 
 
 def fit_positive_unlabelled(positive: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
-    """The weights that minimise the non-negative logistic risk, found with Adam.
+    """The weights that minimise the non-negative sigmoid risk, found with Adam.
 
     The last feature must be the constant 1. While the estimated risk on negatives is below zero,
     a step only raises it again.
@@ -98,15 +100,12 @@ def fit_positive_unlabelled(positive: np.ndarray, mixed: np.ndarray, prior: floa
         return weights
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for epoch in range(1, EPOCHS + 1):
-        on_positive, on_mixed = positive @ weights, mixed @ weights
-        negative_risk = np.logaddexp(0, on_mixed).mean() - prior * np.logaddexp(0, on_positive).mean()
-        as_negative = prior * (_sigmoid(on_positive) @ positive) / len(positive)
-        slope = _sigmoid(on_mixed) @ mixed / len(mixed) - as_negative
-        if negative_risk >= 0:
-            slope -= prior * (_sigmoid(-on_positive) @ positive) / len(positive)
-        else:
-            slope = -slope
-        slope[:-1] += PENALTY * weights[:-1]
+        on_positive, positive_slope = _mean_score(positive, weights)
+        on_mixed, mixed_slope = _mean_score(mixed, weights)
+        negative_risk = on_mixed - prior * on_positive
+        negative_slope = mixed_slope - prior * positive_slope
+        slope = negative_slope - prior * positive_slope if negative_risk >= 0 else -negative_slope
+        slope[:-1] += PENALTY / len(positive) * weights[:-1]
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
         stride = mean / (1 - 0.9**epoch) / (np.sqrt(square / (1 - 0.99**epoch)) + 1e-8)
@@ -114,6 +113,12 @@ def fit_positive_unlabelled(positive: np.ndarray, mixed: np.ndarray, prior: floa
     return weights
 
 
+def _mean_score(features: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean score of some rows, which is their risk if they are negative, and its gradient."""
+    scores = _sigmoid(features @ weights)
+    return scores.mean(), (scores * (1 - scores)) @ features / len(features)
+
+
 def _telling_terms(sample: DataFrame) -> np.ndarray:
     """The terms that are most clearly commoner in toxic documents than in unlabelled ones."""
     n_toxic, n = sample.selectExpr("count_if(label = 1)", "count(*)").first()
