@@ -11,7 +11,8 @@ from halfstar.models.effects import DEFAULT_LAM, EffectsModel
 from halfstar.models.solver import solve_ridge
 from halfstar.operators.joins import keyed_by, lookup
 from halfstar.operators.moments import rated
-from halfstar.runtime import fits_broadcast, materialize
+from halfstar.runtime import materialize
+from halfstar.sizes import fits_broadcast
 
 TOLERANCE = 0.0005
 

@@ -25,7 +25,8 @@ from halfstar.models.variants import Layout, Variant, VariantSql
 from halfstar.operators.features import movie_traits, with_review_delay, without_features
 from halfstar.operators.joins import keyed_by, lookup, lookup_each
 from halfstar.operators.moments import rated
-from halfstar.runtime import fits_broadcast, map_concurrently, materialize
+from halfstar.runtime import map_concurrently, materialize
+from halfstar.sizes import fits_broadcast
 
 # The factors of the full model, in the order of fitting. 'genres' is the whole string.
 FACTORS = ("movie_id", "user_id", "genres", "release_year", "review_delay")

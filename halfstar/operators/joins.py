@@ -16,13 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import quoted
-from halfstar.runtime import (
-    estimated_bytes,
-    fits_broadcast,
-    map_concurrently,
-    measured,
-    shuffle_partitions,
-)
+from halfstar.runtime import map_concurrently, measured, shuffle_partitions
+from halfstar.sizes import estimated_bytes, fits_broadcast
 
 # Hot keys are spotted in this share of the rows. The sample only steers where rows are sent.
 PROBE_FRACTION = 0.01

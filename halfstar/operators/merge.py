@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
-from halfstar.runtime import fits_broadcast
+from halfstar.sizes import fits_broadcast
 
 PAIR = ("user_id", "movie_id")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import review_year
 from halfstar.functions.text import release_year
-from halfstar.runtime import fits_broadcast
+from halfstar.sizes import fits_broadcast
 
 _OF_RATINGS = (
     "count(*) AS n",

@@ -32,7 +32,8 @@ def numbered(rows: DataFrame, name: str, order: Sequence[Column | str] = ()) ->
 
 def with_offsets(rows: DataFrame, name: str, size: str, order: Sequence[str]) -> DataFrame:
     """Add the sum of ``size`` over all earlier rows, by a distributed sort as in ``numbered``."""
-    stored = materialize(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order)
+    stored = materialize(ranges.withColumn("_part", F.spark_partition_id()))
     shifts, before = {}, 0
     for part, total in sorted(stored.groupBy("_part").sum(size).collect()):
         shifts[part] = before

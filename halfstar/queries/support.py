@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.effects import DEFAULT_LAM, EffectsModel
-from halfstar.runtime import fits_broadcast, scratch_path, shared_folder, step
+from halfstar.runtime import scratch_path, shared_folder, step
+from halfstar.sizes import fits_broadcast
 from halfstar.sources.delimited import write_lines
 from halfstar.sources.paths import SharedPath
 from halfstar.sources.tables import read_table, read_tables

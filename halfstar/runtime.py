@@ -1,4 +1,4 @@
-"""What multi-step jobs need from the session: scratch space, sizes and concurrent actions."""
+"""What multi-step jobs need from the session: scratch space and concurrent actions."""
 
 import re
 import tempfile
@@ -13,6 +13,7 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.sizes import fits_broadcast
 from halfstar.sources.paths import SharedPath
 
 Item = TypeVar("Item")
@@ -79,7 +80,7 @@ def _stored_at(rows: DataFrame, path: str) -> DataFrame:
 
 @contextmanager
 def keeping_step(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A ``step`` that provides ``keep``, which materializes a result so that it outlasts the step."""
+    """A ``step`` that provides ``keep``, which materializes a result that is to outlast it."""
     folder = scratch_path(spark)
     with step(spark):
         yield lambda rows: _stored_at(rows, f"{folder}/{uuid4().hex}")
@@ -96,15 +97,18 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
     return run
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's estimate of a table's size: the file size for a scan, and high when in doubt."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def iteration_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for the state of a loop: each call removes the table of the call before."""
+    parent, folders = SharedPath(spark, scratch_path(spark)), []
 
+    def store(rows: DataFrame) -> DataFrame:
+        folders.append(parent.new_folder("state"))
+        state = _stored_at(rows, str(folders[-1] / "rows"))
+        if len(folders) > 1:
+            folders.pop(0).remove()
+        return state
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    return store
 
 
 def measured(table: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from halfstar.session import get_session
 from tests.awkward import write_data_folder
@@ -28,10 +28,21 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def sample_folder(name: str) -> str:
+    """A data folder under ``TEST_DATA_DIR``. Without that setting, its tests are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
-    """The smallest of the data folders under ``TEST_DATA_DIR``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_sample_data() -> str:
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +62,16 @@ def either_join(request, spark) -> Iterator[None]:
     """Runs a test on the path for small tables and on the path for large ones."""
     with settings(spark, NO_BROADCAST if request.param == "shuffle" else {}):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every table that is written, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return plans

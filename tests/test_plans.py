@@ -3,31 +3,19 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from halfstar.models import grid
 from halfstar.models.effects import EffectsModel
 from halfstar.operators.features import featured_ratings
+from halfstar.operators.joins import lookup, rows_without_twin
 from halfstar.operators.merge import merge_ratings
 from halfstar.operators.split import stratified_split
 from halfstar.queries import exploration
+from halfstar.sizes import estimated_bytes, fits_broadcast
 from halfstar.sources.tables import read_tables
 from tests.helpers import NO_BROADCAST, assert_same_rows, executed_plan, frame, settings
 
 
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The plan of every table that is written, scratch tables included."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording_write(writer, *arguments, **options):
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    return plans
-
-
 @pytest.mark.parametrize(
     "query, scans",
     [
@@ -69,3 +57,30 @@ def test_gathering_ratings_by_user_changes_no_effect(spark, awkward_data, monkey
     in_place = EffectsModel.fit(featured)
     monkeypatch.setattr(grid, "MANY_RATINGS", 1)
     assert_same_rows(EffectsModel.fit(featured, movies=movies).parameters(), in_place.parameters())
+
+
+def test_long_repeated_titles_are_not_broadcast_however_well_they_compress(spark, tmp_path):
+    ratings = frame(spark, [(1, 1, 3.0, 0)])
+
+    def plan(title_length: int, file_format: str) -> str:
+        folder = str(tmp_path / f"{file_format}{title_length}")
+        movies = spark.range(30_000, numPartitions=1).selectExpr(
+            "id AS movie_id", f"repeat('x', {title_length}) AS title", "'Drama' AS genres"
+        )
+        movies.write.save(folder, file_format)
+        stored = spark.read.load(folder, file_format)
+        assert estimated_bytes(stored) < 500_000
+        return executed_plan(lookup(ratings, "movie_id", stored))
+
+    for file_format in ("parquet", "orc"):
+        assert "Broadcast" in plan(20, file_format)
+        assert "Broadcast" not in plan(2000, file_format)
+
+
+def test_twins_are_found_among_tens_of_millions_of_copies(spark, tmp_path, written_plans):
+    copies = spark.range(20_000_000).selectExpr("1L AS user_id", "sign(id) AS rating")
+    copies.write.parquet(str(tmp_path / "copies"))
+    stored = spark.read.parquet(str(tmp_path / "copies"))
+    assert estimated_bytes(stored) < 1_000_000 and not fits_broadcast(stored)
+    assert_same_rows(rows_without_twin(stored, frame(spark, [(1, 1, 1.0, 0)])), [(1, 0.0)])
+    assert "Broadcast" not in "".join(written_plans)
