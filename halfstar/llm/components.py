@@ -31,7 +31,7 @@ def with_root(rows: DataFrame, column: str, roots: DataFrame, name: str) -> Data
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether each node that points to a smaller one has no other link."""
-    ends = edges.selectExpr("inline(array(struct(node, true AS points), struct(root AS node, false AS points)))")
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points)")
     tangled = ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1 AS tangled"))
     return tangled.where("tangled").count() == 0
 

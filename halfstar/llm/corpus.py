@@ -1,4 +1,4 @@
-"""What the corpus operators share: document keys, verdicts on groups, samples and scratch tables."""
+"""What the corpus operators share: document keys, verdicts, samples and scratch tables."""
 
 from collections.abc import Sequence
 

@@ -86,7 +86,8 @@ def drop_contaminated(
 @keeps_only_result
 def _matches(docs: DataFrame, benchmark: DataFrame, leak: Leak, index_bytes: int) -> DataFrame:
     items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS item").distinct()
-    passages = items.selectExpr("*", r"explode(array_union(array(item), split(item, '\n'))) AS text")
+    item_and_lines = r"array_union(array(item), split(item, '\n'))"
+    passages = items.selectExpr("*", f"explode({item_and_lines}) AS text")
     passages = passages.selectExpr(
         "item_id", "text", "text = item AS whole", "octet_length(text) + 32 AS size"
     )
@@ -153,7 +154,8 @@ def _search_batch(texts: pa.Array, index: dict, leak: Leak) -> pa.Array:
     for item_id, start, length, distance, similarity in _verified_windows(suspects, index, leak):
         matches = best[rows[owners[start]]]
         first = start - suspects.words.offsets[owners[start]]
-        rival = ((similarity, -first, length), (item_id, first, first + length, distance, similarity))
+        match = (item_id, first, first + length, distance, similarity)
+        rival = ((similarity, -first, length), match)
         matches[item_id] = max(matches.get(item_id, rival), rival)
     return pa.array([[match for _, match in each.values()] for each in best], pa.list_(_MATCH))
 

@@ -50,7 +50,10 @@ TEMPLATES = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files",
     ),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    (
+        "mpl-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
@@ -160,16 +163,18 @@ def _containment_join(blocks: DataFrame, notices: Sequence[tuple], order: list[s
     fewest = min((needed for _, _, needed in notices), default=1)
     ordered = F.lit(order).cast("ARRAY<STRING>")
     ranks = F.sort_array(F.transform("words", lambda word: F.array_position(ordered, word)))
+    block_prefix = f"slice(ranks, 1, size(ranks) - {fewest - 1})"
     return (
         blocks.where(F.size("words") >= fewest)
         .select("row", "block", ranks.alias("ranks"))
-        .selectExpr("*", f"posexplode(slice(ranks, 1, size(ranks) - {fewest - 1})) AS (place, rank)")
+        .selectExpr("*", f"posexplode({block_prefix}) AS (place, rank)")
         # The prefixes come from the caller's own list, so they do not grow with the corpus.
         .join(F.broadcast(prefixes), "rank")
         .where("size(ranks) - place >= needed")
         .withColumn("shared", F.array_intersect("ranks", "template"))
         .where("rank = array_min(shared) AND size(shared) >= needed")
-        .selectExpr("row", "struct(block, label, size(shared) / size(template) AS containment) AS hit")
+        .withColumn("containment", F.expr("size(shared) / size(template)"))
+        .selectExpr("row", "struct(block, label, containment) AS hit")
     )
 
 

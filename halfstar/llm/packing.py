@@ -100,7 +100,9 @@ def assemble_sequences(
     return sequences.selectExpr("sequence_id", "n_tokens", "pieces.offset AS piece_offsets", padded)
 
 
-def _encoded(texts: pa.Array, encoder: BatchEncoder, end_id: int, stored_type: np.dtype) -> pa.Array:
+def _encoded(
+    texts: pa.Array, encoder: BatchEncoder, end_id: int, stored_type: np.dtype
+) -> pa.Array:
     """Ids, their number, and the roots of the shares of the hashed ids, each as a byte."""
     ids, offsets = encoder.encode(texts)
     ids = np.insert(ids.astype(stored_type), offsets[1:], end_id)

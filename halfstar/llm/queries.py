@@ -117,12 +117,13 @@ def quality_scores(spark: SparkSession, data: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
-    return with_checksums(pack_documents(read(spark, data), tokenizer_file(tokenizers)))
+    return with_checksums(pack_documents(read(spark, data), tokenizer_file(tokenizers))).drop("ids")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with ``ids_crc32`` in place of their ids."""
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    """Packed pieces with ``ids_crc32`` in the place of their ids, which move to the end."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*(checksum if name == "ids" else name for name in pieces.columns), "ids")
 
 
 def _predictions(scored: DataFrame, held_out: str, threshold: float) -> DataFrame:

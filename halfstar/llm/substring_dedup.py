@@ -43,7 +43,7 @@ def remove_repeated_passages(
         ``removed_spans``: ``start, end`` in words from 0, end excluded. Spans may overlap.
     """
     spans = _repeated_spans(docs, window, shard_bytes)
-    marked = annotate(docs, spans).withColumn("removed_spans", F.expr("nvl(removed_spans, array())"))
+    marked = annotate(docs, spans).withColumn("removed_spans", F.nvl("removed_spans", F.array()))
     cut = text_function(_cut, "text STRING, n_words BIGINT, n_removed BIGINT")
     result = cut(F.expr("string(text)"), "removed_spans")
     return marked.withColumns({name: result[name] for name in ("text", "n_words", "n_removed")})

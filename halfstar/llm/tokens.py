@@ -52,7 +52,8 @@ class BatchEncoder:
         outer[indices[first_pieces[1:][filled] - 1]] = True
         inner = codes.dictionary.filter(~outer).to_pylist()
         calls = chain(
-            map("".join, batched(inner, PIECES_PER_CALL)), codes.dictionary.filter(outer).to_pylist()
+            map("".join, batched(inner, PIECES_PER_CALL)),
+            codes.dictionary.filter(outer).to_pylist(),
         )
         ids, _ = self._each(calls)
 
@@ -90,7 +91,7 @@ def _splits_before_spaces(definition: dict) -> bool:
 
 
 def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before each space that surely follows a visible character, and their first pieces."""
+    """Texts cut at each space that surely follows a visible character, and their first pieces."""
     encoded = texts.cast(pa.binary()).to_pylist()
     data = np.frombuffer(b"".join(encoded), np.uint8)
     text_starts = offsets_of(list(map(len, encoded)))

@@ -77,7 +77,9 @@ def with_corpus_totals(
     return shards.cogroup(answers.groupBy("shard")).applyInArrow(finish, schema)
 
 
-def _questions(windows: ShardWindows, merge: np.ufunc, shard: pa.Scalar, n_buckets: int) -> pa.Table:
+def _questions(
+    windows: ShardWindows, merge: np.ufunc, shard: pa.Scalar, n_buckets: int
+) -> pa.Table:
     order, runs, totals = _merged(windows.hashes, windows.values, merge)
     hashes = windows.hashes[order[runs[:-1]]]
     buckets = (hashes >> np.uint64(32)).view(np.int64) * n_buckets >> 32

@@ -142,7 +142,7 @@ def _term_hashes(words: Words) -> np.ndarray:
 def _distinct_terms(texts: pa.Array) -> pa.Array:
     words = Words.folded(texts)
     hashes = _term_hashes(words).view(np.int64)
-    distinct = [np.unique_counts(hashes[first:end]).values for first, end in pairwise(words.offsets)]
+    distinct = [np.unique_counts(hashes[a:b]).values for a, b in pairwise(words.offsets)]
     return pa.array(distinct, pa.list_(pa.int64()))
 
 

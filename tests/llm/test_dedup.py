@@ -182,7 +182,8 @@ def test_only_lines_on_enough_distinct_sites_go(spark, either_join):
         (6, "", "d"),
         (7, "footer\nx\n" * 20_000, "a"),
     ]
-    cleaned = remove_cross_site_lines(documents(spark, rows, f"{SCHEMA}, source STRING"), "source", 3)
+    docs = documents(spark, rows, f"{SCHEMA}, source STRING")
+    cleaned = remove_cross_site_lines(docs, min_sites=3)
     assert_same_rows(
         cleaned.select("doc_id", "text", "removed_lines", "row"),
         [

@@ -76,7 +76,7 @@ def test_an_audit_locates_each_kind_of_damage(spark, tmp_path, either_join):
     assert_same_rows(
         found.selectExpr("file", "offset", "int(record_id)", "concat_ws('', held_by)", "problem"),
         [
-            *((file, OFFSETS[n], n, side, "differs") for file, n in changed for side in ("ac", "b")),
+            *((file, OFFSETS[n], n, who, "differs") for file, n in changed for who in ("ac", "b")),
             *(("shortened.warc", OFFSETS[n], n, "ac", "shifted") for n in (38, 39)),
             *(("shortened.warc", OFFSETS[n] - 1, n, "b", "shifted") for n in (38, 39)),
             ("truncated.warc", OFFSETS[39], 39, "ac", "differs"),

@@ -36,7 +36,8 @@ def test_windows_have_equal_hashes_exactly_if_their_words_are_equal(texts, size)
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoder(request) -> BatchEncoder:
-    return BatchEncoder.from_json(Path(tokenizer_file()).with_name(request.param).read_text("utf-8"))
+    file = Path(tokenizer_file()).with_name(request.param)
+    return BatchEncoder.from_json(file.read_text("utf-8"))
 
 
 @given(texts=TEXTS)

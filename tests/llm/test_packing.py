@@ -42,13 +42,15 @@ def test_neighbours_share_a_topic_however_the_rows_are_partitioned(spark, as_if_
     firsts = sorted((row.sequence_id, row.offset, row.doc_id) for row in packed if row.start == 0)
     assert sum(a[2] % 5 != b[2] % 5 for a, b in pairwise(firsts)) < 20
     spark.conf.set("spark.sql.shuffle.partitions", "1")
-    assert_same_rows(pack_documents(frame(spark, rows[::-1], SCHEMA), tokenizer_file(), 512), packed)
+    reversed_rows = frame(spark, rows[::-1], SCHEMA)
+    assert_same_rows(pack_documents(reversed_rows, tokenizer_file(), 512), packed)
 
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     contents = {(0, 0): [5, 6, 1], (0, 3): [7, 8, 9, 9, 9], (1, 0): [9, 9, 1], (2, 0): [9, 1]}
     rows = [(*place, len(ids), np.array(ids, "<u4").tobytes()) for place, ids in contents.items()]
-    pieces = frame(spark, rows[::-1], "sequence_id BIGINT, offset BIGINT, length BIGINT, ids BINARY")
+    schema = "sequence_id BIGINT, offset BIGINT, length BIGINT, ids BINARY"
+    pieces = frame(spark, rows[::-1], schema)
     sequences = assemble_sequences(pieces, sequence_length=8, padding_id=70_000).collect()
     expected = defaultdict(list)
     for (sequence, _), ids in contents.items():

@@ -58,6 +58,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     texts |= {n: " | ".join(words(n, 50)) for n in range(30, 45)}
     texts |= {50: edited(texts[1], 70), 51: f"{prose(51, 99)} {prose(52, 20)}", 52: None, 53: ""}
     texts |= {54: prose(54, 20_000), None: prose(55, 150)}
+    texts |= dict.fromkeys(range(60, 72), prose(60, 150))
     rows = [(n, text, None, f"site{n % 12}" if n else None, None) for n, text in texts.items()]
     labels = [(n, int(n < 30)) for n in range(5, 42)]
     data = write_folder(tmp_path, [], labels, [(1, prose(52, 20))])
@@ -69,8 +70,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         docs = spark.read.parquet(str(tmp_path / name))
         assert docs.columns == columns
         left.append(sorted((row.doc_id for row in docs.select("doc_id").collect()), key=str))
-    clean = [*range(30), 54, None]
-    expected = [[*clean, 2, 50, 51], [*clean, 2, 50, 51], [*clean, 51], clean]
+    clean, copies = [*range(30), 54, 60, None], [2, 50, *range(61, 72)]
+    expected = [[*clean, 51, *copies], [*clean, 51, *copies], [*clean, 51], clean]
     assert left == [sorted(ids, key=str) for ids in expected]
     text, own = prose(0, 150), ["own"] * len(CLASHING)
     assert docs.where("doc_id = 0").first() == (0, text, None, None, len(text), *own)
