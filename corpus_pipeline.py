@@ -13,7 +13,7 @@ from halfstar.llm.decontaminate import drop_contaminated
 from halfstar.llm.line_dedup import remove_cross_site_lines
 from halfstar.llm.near_dedup import drop_near_duplicates
 from halfstar.llm.packing import pack_documents
-from halfstar.runtime import keeping_step
+from halfstar.runtime import iteration_store, keeping_step, step
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,12 +29,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and bring ``n_chars`` up to date.
 
-    Every row stays, even if nothing is left of its text. Null texts stay null.
+    Every row stays, and null texts stay null. A text that would lose all of its lines is a widely
+    copied document rather than boilerplate. It stays whole, and the next stage keeps one copy.
     """
     wrapped = docs.selectExpr("doc_id", "text", "source", "struct(*) AS original")
-    updated = F.col("original").withField("text", F.col("text"))
+    text = F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(F.col("original.text"))
+    updated = F.col("original").withField("text", text)
     if "n_chars" in docs.columns:
-        updated = updated.withField("n_chars", F.char_length("text").cast("long"))
+        updated = updated.withField("n_chars", F.char_length(text).cast("long"))
     return remove_cross_site_lines(wrapped).select(updated.alias("doc")).select("doc.*")
 
 
@@ -53,8 +55,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all rows, with their ids and a checksum; a null text is packed as empty."""
-    pieces = pack_documents(docs, queries.tokenizer_file())
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return queries.with_checksums(pack_documents(docs, queries.tokenizer_file()))
 
 
 STAGES = [
@@ -70,8 +71,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each reads the Parquet table that the one before wrote."""
     docs = queries.read(spark, sf_dir)
     *cleaning, packing = (stage for _, stage in STAGES)
-    with keeping_step(spark) as keep_result:
+    with keeping_step(spark) as keep:
+        replace_stored_docs = iteration_store(spark)
         for stage in cleaning:
-            with keeping_step(spark) as keep:
-                docs = keep(stage(spark, docs, sf_dir))
-        return keep_result(packing(spark, docs, sf_dir))
+            with step(spark):
+                docs = replace_stored_docs(stage(spark, docs, sf_dir))
+        return keep(packing(spark, docs, sf_dir))
