@@ -1,7 +1,6 @@
 """Movie and user effects fitted jointly, so that the order of fitting no longer matters."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql import double
 from halfstar.models.effects import DEFAULT_LAM, EffectsModel
 from halfstar.models.solver import solve_ridge
-from halfstar.operators.joins import keyed_by, lookup
+from halfstar.operators.joins import repeated_lookup
 from halfstar.operators.moments import rated
-from halfstar.runtime import materialize
-from halfstar.sizes import fits_broadcast
+from halfstar.runtime import keeping_step
 
 TOLERANCE = 0.0005
 
@@ -28,7 +26,13 @@ def fit_converged(
     """
     if not lam > 0:
         raise ValueError("lam must be positive for the minimum to be unique")
-    rows = rated(ratings).select("user_id", "movie_id", "rating")
+    with keeping_step(ratings.sparkSession) as keep:
+        return _fit(rated(ratings).select("user_id", "movie_id", "rating"), lam, tolerance, keep)
+
+
+def _fit(
+    rows: DataFrame, lam: float, tolerance: float, keep: Callable[[DataFrame], DataFrame]
+) -> EffectsModel:
     start = EffectsModel.fit(rows, ["user_id", "movie_id"], lam)
     # What the users' own generosity leaves of each movie's ratings is the system's right side.
     unknowns = start.tables["movie_id"].selectExpr(
@@ -37,8 +41,8 @@ def fit_converged(
 
     pairs = rows.drop("rating")
     with (
-        _repeated_lookup(rows, "movie_id", start.tables["movie_id"]) as with_movie_value,
-        _repeated_lookup(pairs, "user_id", start.tables["user_id"]) as with_user_value,
+        repeated_lookup(rows, "movie_id", start.tables["movie_id"]) as with_movie_value,
+        repeated_lookup(pairs, "user_id", start.tables["user_id"]) as with_user_value,
     ):
 
         def user_effects(movie_values: DataFrame, residual: str) -> DataFrame:
@@ -51,19 +55,7 @@ def fit_converged(
             response = user_effects(movie_values, "-value").selectExpr("user_id", "effect AS value")
             return with_user_value(response).select("movie_id", "value")
 
-        movies = solve_ridge(unknowns, "movie_id", through_users, lam, tolerance)
+        movies = keep(solve_ridge(unknowns, "movie_id", through_users, lam, tolerance))
         settled = movies.selectExpr("movie_id", "effect AS value")
-        users = materialize(user_effects(settled, f"rating - {double(start.mu)} - value"))
+        users = keep(user_effects(settled, f"rating - {double(start.mu)} - value"))
     return EffectsModel(start.mu, lam, start.n, {"movie_id": movies, "user_id": users})
-
-
-@contextmanager
-def _repeated_lookup(
-    rows: DataFrame, key: str, like: DataFrame
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Join tables no larger than ``like`` to the rows, which are shuffled once at the most."""
-    if fits_broadcast(like):
-        yield lambda table: lookup(rows, key, table, bounded_by=like)
-    else:
-        with keyed_by(rows, key) as keyed:
-            yield lambda table: keyed.lookup(materialize(table))

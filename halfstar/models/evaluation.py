@@ -27,7 +27,7 @@ from halfstar.operators.genres import per_genre
 from halfstar.operators.histogram import bin_of, histogram_by_width
 from halfstar.operators.joins import mark_known
 from halfstar.operators.moments import rated
-from halfstar.runtime import map_concurrently, materialize
+from halfstar.runtime import keeps_only_result, map_concurrently, materialize
 
 SEEN_FLAGS = {
     "movie_id": "movie_seen",
@@ -49,6 +49,7 @@ def ladder_predictions(grid: EffectGrid, variant: Variant) -> list[str]:
     return [grid.prediction(variant, n_factors) for n_factors in range(len(grid.factors) + 1)]
 
 
+@keeps_only_result
 def ladder_errors(
     train: DataFrame, test: DataFrame, *, movies: DataFrame | None = None
 ) -> DataFrame:
@@ -76,6 +77,7 @@ def ladder_errors(
     )
 
 
+@keeps_only_result
 def effect_ablation(
     train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM, *, movies: DataFrame | None = None
 ) -> DataFrame:
@@ -89,6 +91,7 @@ def effect_ablation(
     return errors.selectExpr(f"{labels} AS left_out", "n_scored", "rmse")
 
 
+@keeps_only_result
 def error_by_user_activity(
     train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM, *, movies: DataFrame | None = None
 ) -> DataFrame:
@@ -141,6 +144,7 @@ def residual_histogram(scored: DataFrame, width: float = stars.STEP / 2) -> Data
     return histogram_by_width(scored.selectExpr("rating - pred AS residual"), "residual", width)
 
 
+@keeps_only_result
 def coverage(train: DataFrame, test: DataFrame, *, movies: DataFrame | None = None) -> DataFrame:
     """The number and share of test ratings by which of their five values training has seen."""
     train, test = rated(train), rated(test)
@@ -174,6 +178,7 @@ def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     return reduce(DataFrame.union, results)
 
 
+@keeps_only_result
 def _backtest(rows: DataFrame, tested: tuple[int, ...], lam: float) -> DataFrame:
     variants = {year: Variant(lam, folds=f"fold < {year}") for year in tested}
     grid = EffectGrid.fit(rows.where(f"fold < {tested[-1]}"), variants.values(), MOVIE_AND_USER)

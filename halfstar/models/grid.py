@@ -15,7 +15,7 @@ So a tuning grid, an ablation or a cross-validation shuffles no more rows than a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from halfstar.models.variants import Layout, Variant, VariantSql
 from halfstar.operators.features import movie_traits, with_review_delay, without_features
 from halfstar.operators.joins import keyed_by, lookup, lookup_each
 from halfstar.operators.moments import rated
-from halfstar.runtime import map_concurrently, materialize
+from halfstar.runtime import keeping_step, materialize, materialize_with
 from halfstar.sizes import fits_broadcast
 
 # The factors of the full model, in the order of fitting. 'genres' is the whole string.
@@ -126,12 +126,11 @@ class EffectGrid:
         )
         if movies is not None:
             totals = totals.join(movie_traits(movies), first, "left")
-        totals = materialize(totals)
 
         sets = layout.training_sets
         sizes = [f"coalesce(sum({self.count(first, variant)}), 0)" for variant in sets]
         means = [f"sum({layout.of_set('total', variant)}) / {n}" for variant, n in zip(sets, sizes)]
-        overall = totals.selectExpr(*sizes, *means).first()
+        totals, overall = materialize_with(totals, *sizes, *means)
         self._sizes = list(overall[: len(sets)])
         self._means = list(overall[len(sets) :]) if mu is None else [mu] * len(sets)
 
@@ -171,33 +170,64 @@ class EffectGrid:
         self._tables[second] = materialize(effects)
 
     def _fit_coarse(self, rows: DataFrame) -> None:
+        layout = self._layout
+        with keeping_step(rows.sparkSession) as keep:
+            cells = materialize(
+                rows.groupBy(*self.factors[2:]).agg(
+                    F.expr(f"{layout.per_set(_row_count)} AS n"),
+                    F.expr(f"{layout.per_variant(self._residual_sum)} AS residual"),
+                )
+            )
+            fit = self._fit_few_cells if fits_broadcast(cells) else self._fit_many_cells
+            fit(cells, keep)
+
+    def _fit_many_cells(self, cells: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """An aggregation per factor, joined back to the cells for the next."""
+        joined = cells
+        for factor in self.factors[2:]:
+            table = keep(self._effects(joined, factor, *self._cell_sums(factor)))
+            self._tables[factor] = table
+            if factor != self.factors[-1]:
+                joined = lookup(joined, factor, table, probe=cells)
+
+    def _fit_few_cells(self, cells: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """The same sums as a chain of windows in one task: a single job, and a single table."""
         coarse, layout = self.factors[2:], self._layout
-        cells = materialize(
-            rows.groupBy(*coarse).agg(
-                F.expr(f"{layout.per_set(_row_count)} AS n"),
-                F.expr(f"{layout.per_variant(self._residual_sum)} AS residual"),
+        chain = cells.coalesce(1).withColumn("cell", F.monotonically_increasing_id())
+        for factor in coarse:
+            window = f" OVER (PARTITION BY {factor})"
+            count, residual_sum = self._cell_sums(factor, window)
+            effects = layout.per_variant(
+                lambda variant: variant.shrunken_mean(
+                    factor, layout.of_variant("left", variant), self.count(factor, variant)
+                )
             )
-        )
-        tables: list[DataFrame] = []
+            chain = chain.selectExpr(
+                "*",
+                f"{layout.per_set(count)} AS {factor}_n",
+                f"{layout.per_variant(residual_sum)} AS left",
+                f"cell = min(cell){window} AS {factor}_first",
+            )
+            chain = chain.selectExpr("*", f"{effects} AS {factor}_effect").drop("left")
+        chain = keep(chain.where(" OR ".join(f"{factor}_first" for factor in coarse)))
+        for factor in coarse:
+            firsts = chain.where(f"{factor}_first")
+            self._tables[factor] = firsts.select(factor, f"{factor}_n", f"{factor}_effect")
+
+    def _cell_sums(self, factor: str, window: str = "") -> tuple[VariantSql, VariantSql]:
+        """SQL over cells for their ratings, and for what the coarse factors before this leave."""
+        layout, earlier = self._layout, self.factors[2 : self.factors.index(factor)]
 
         def count(variant: Variant) -> str:
-            return f"sum({layout.of_set('n', variant)})"
+            return f"sum({layout.of_set('n', variant)}){window}"
 
         def residual_sum(variant: Variant) -> str:
             n = layout.of_set("n", variant)
-            explained = [f"{n} * {self.effect(name, variant)}" for name in coarse[: len(tables)]]
-            return f"sum({' - '.join([layout.of_variant('residual', variant), *explained])})"
+            explained = [f"{n} * {self.effect(name, variant)}" for name in earlier]
+            left = " - ".join([layout.of_variant("residual", variant), *explained])
+            return f"sum({left}){window}"
 
-        # Few cells are quicker to go over again than it is to wait for each table to be stored.
-        few_cells, joined = fits_broadcast(cells), cells
-        for factor in coarse:
-            table = self._effects(joined, factor, count, residual_sum)
-            tables.append(table if few_cells else materialize(table))
-            if factor != coarse[-1]:
-                joined = lookup(joined, factor, tables[-1], probe=cells, bounded_by=cells)
-        if few_cells:
-            tables = map_concurrently(rows.sparkSession, materialize, tables)
-        self._tables.update(zip(coarse, tables))
+        return count, residual_sum
 
     def _effects(
         self, rows: DataFrame, factor: str, count: VariantSql, residual_sum: VariantSql

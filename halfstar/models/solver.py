@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import double
-from halfstar.runtime import materialize
+from halfstar.runtime import iteration_store
 
 MAX_ITERATIONS = 1000
 
@@ -29,7 +29,7 @@ def solve_ridge(
     """
     step = f"residual / (n + {double(lam)})"
     state = unknowns.selectExpr(key, "n", "0D AS effect", "target AS residual", "0D AS direction")
-    previous_energy = None
+    store, previous_energy = iteration_store(unknowns.sparkSession), None
     for _ in range(MAX_ITERATIONS):
         energy, largest = state.selectExpr(f"sum(residual * {step})", f"max(abs({step}))").first()
         if largest is None or largest <= tolerance:
@@ -39,7 +39,7 @@ def solve_ridge(
         state = state.withColumn("direction", F.expr(f"{step} + {double(momentum)} * direction"))
         own = state.selectExpr("*", f"(n + {double(lam)}) * direction AS value")
         coupled = coupling(state.selectExpr(key, "direction AS value"))
-        state = materialize(
+        state = store(
             own.unionByName(coupled, allowMissingColumns=True)
             .groupBy(key)
             .agg(*(F.expr(f"sum({column}) AS {column}") for column in (*_STATE, "value")))

@@ -10,6 +10,7 @@ from halfstar.models.grid import EffectGrid
 from halfstar.models.metrics import by_position, compare_predictions
 from halfstar.models.variants import Variant
 from halfstar.operators.moments import rated
+from halfstar.runtime import keeps_only_result
 
 # Shrinkage is tried in steps of 0.05, which are counted in integers to keep them exact.
 STEPS_PER_UNIT = 20
@@ -24,6 +25,7 @@ FOLDS = 5
 FOLD_LAMBDAS = (4.0, 4.5, 5.0, 5.5, 6.0)
 
 
+@keeps_only_result
 def lambda_sweep(
     train: DataFrame,
     test: DataFrame,
@@ -74,6 +76,7 @@ def lambda_search(
     )
 
 
+@keeps_only_result
 def cross_validate(
     ratings: DataFrame,
     lambdas: Sequence[float] = FOLD_LAMBDAS,

@@ -12,15 +12,18 @@ class Variant:
     """One way to fit: the shrinkage, a factor to leave out, and the rows to learn from.
 
     ``folds`` is a SQL condition on the ratings' column ``fold``; by default all rows are used.
+    ``own_lams`` pairs factors with a shrinkage that they use instead of ``lam``.
     """
 
     lam: float = 0.0
     without: str | None = None
     folds: str | None = None
+    own_lams: tuple[tuple[str, float], ...] = ()
 
     def __post_init__(self):
-        if not self.lam >= 0:
-            raise ValueError(f"lam must not be negative, but is {self.lam}")
+        for lam in (self.lam, *dict(self.own_lams).values()):
+            if not lam >= 0:
+                raise ValueError(f"lam must not be negative, but is {lam}")
 
     def in_training(self, value: str) -> str:
         """SQL for a value on the rows that this variant learns from, and null on the others."""
@@ -31,7 +34,8 @@ class Variant:
 
         A factor that is left out shrinks all the way to zero, and stays null for unseen values.
         """
-        return f"({total}) / ({n} + {double(math.inf if factor == self.without else self.lam)})"
+        lam = math.inf if factor == self.without else dict(self.own_lams).get(factor, self.lam)
+        return f"({total}) / ({n} + {double(lam)})"
 
 
 # A SQL expression that depends on the variant.

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,14 +55,14 @@ def lookup(
     key = _Key.of(rows, keys)
     salting = None
     for table in tables:
-        if fits_broadcast(table) or (bounded_by is not None and fits_broadcast(bounded_by)):
+        if (bounded_by is not None and fits_broadcast(bounded_by)) or fits_broadcast(table):
             slotted = table.selectExpr("*", f"{key.hash} AS {_TABLE_SLOT}")
             rows = key.join(rows, key.hash, F.broadcast(slotted), how)
             continue
         if salting is None:
             salting = _Salting.find(rows if probe is None else probe, key)
             rows = salting.spread(rows)
-        rows = salting.join(rows, table, how)
+        rows = salting.join(rows, table, how, bounded_by)
     return rows.drop(_SLOT) if salting else rows
 
 
@@ -82,9 +83,9 @@ class KeyedRows:
     rows: DataFrame
     salting: _Salting
 
-    def lookup(self, table: DataFrame) -> DataFrame:
+    def lookup(self, table: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
         """A left join on the key, in which only the table moves."""
-        return self.salting.join(self.rows, table, "left")
+        return self.salting.join(self.rows, table, "left", bounded_by)
 
 
 @contextmanager
@@ -102,6 +103,18 @@ def keyed_by(rows: DataFrame, key: str, probe: DataFrame | None = None) -> Itera
         spread.unpersist()
 
 
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, key: str, like: DataFrame
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Join tables no larger than ``like`` to the rows, which are shuffled once at the most."""
+    if fits_broadcast(like):
+        yield lambda table: lookup(rows, key, table, bounded_by=like)
+    else:
+        with keyed_by(rows, key) as keyed:
+            yield lambda table: keyed.lookup(table, like)
+
+
 def mark_known(
     rows: DataFrame, known: Mapping[str, DataFrame], flags: Mapping[str, str]
 ) -> DataFrame:
@@ -182,8 +195,16 @@ class _Salting:
 
     @classmethod
     def find(cls, rows: DataFrame, key: _Key) -> _Salting:
+        """Probe each table and key once. Stale findings could cost speed, but never a row."""
         pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         sample = rows.select(*map(quoted, key.types)).sample(PROBE_FRACTION, seed=0)
+        found = _findings(sample.semanticHash(), key.hash, pieces)
+        if not found:
+            found.append(cls._probe(sample, key, pieces))
+        return found[0]
+
+    @classmethod
+    def _probe(cls, sample: DataFrame, key: _Key, pieces: int) -> _Salting:
         counts = sample.groupBy(F.expr(f"{key.hash} AS hash")).count()
         total = counts.selectExpr("sum(count)").scalar()
         sized = counts.select("hash", (F.col("count") * pieces / total).alias("pieces"))
@@ -197,10 +218,13 @@ class _Salting:
         slot = f"{self.key.hash} ^ (spark_partition_id() % {self._slots})"
         return rows.selectExpr("*", f"{slot} AS {_SLOT}")
 
-    def join(self, spread_rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    def join(
+        self, spread_rows: DataFrame, table: DataFrame, how: str, bounded_by: DataFrame | None
+    ) -> DataFrame:
         copies = table.selectExpr("*", f"explode(sequence(0, {self._slots} - 1)) AS _salt")
         copies = copies.selectExpr("*", f"{self.key.hash} ^ _salt AS {_TABLE_SLOT}").drop("_salt")
-        per_partition = estimated_bytes(table) // shuffle_partitions(table.sparkSession)
+        size = estimated_bytes(table if bounded_by is None else bounded_by)
+        per_partition = size // shuffle_partitions(table.sparkSession)
         strategy = "shuffle_hash" if per_partition <= MAX_HASHED_BYTES else "merge"
         return self.key.join(spread_rows, _SLOT, copies.hint(strategy), how)
 
@@ -211,3 +235,9 @@ class _Salting:
             for slots, values in self.hot.items()
         ]
         return f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1"
+
+
+@lru_cache(maxsize=64)
+def _findings(plan: int, key: str, pieces: int) -> list[_Salting]:
+    """Where the result of a recent probe is kept; empty until it has run."""
+    return []

@@ -49,7 +49,9 @@ def by_partition(values: Mapping[int, int], column: str) -> Column:
     return F.expr(f"array({', '.join(listed)})[{column}]")
 
 
-def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group: str | list[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
     Spark applies the limit in every input partition before the shuffle, so a huge group sends at

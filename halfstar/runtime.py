@@ -11,7 +11,8 @@ from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.sizes import fits_broadcast
 from halfstar.sources.paths import SharedPath
@@ -73,6 +74,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored_at(rows, scratch_path(rows.sparkSession))
 
 
+def materialize_with(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """``materialize`` rows, and take SQL aggregates of them during the write, at no extra pass."""
+    rows, values = observed(rows, *aggregates)
+    return materialize(rows), values()
+
+
+def observed(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, Callable[[], list]]:
+    """The rows, and a function that gives SQL aggregates of them once they have been written."""
+    observation = Observation()
+    named = {f"value{index}": F.expr(sql) for index, sql in enumerate(aggregates)}
+    rows = rows.observe(observation, *(value.alias(name) for name, value in named.items()))
+    return rows, lambda: [observation.get[name] for name in named]
+
+
 def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

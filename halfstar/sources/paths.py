@@ -56,7 +56,7 @@ class SharedPath:
             return None
         files = self.spark.read.format("binaryFile").load(self._text)
         checksum = "bit_xor(xxhash64(path, length, modificationTime))"
-        n, checksum = files.selectExpr("count(*)", checksum).first()
+        n, checksum = files.coalesce(1).selectExpr("count(*)", checksum).first()
         return f"{n}:{checksum}" if n or files.inputFiles() else None
 
     def child_names(self) -> list[str]:
@@ -86,10 +86,14 @@ class SharedPath:
     def new_folder(self, prefix: str) -> OwnFolder:
         """Make a uniquely named folder inside this one."""
         folder = OwnFolder(self.spark, f"{self._text}/{prefix}-{uuid4().hex[:12]}")
-        if not folder._fs.mkdirs(folder._path):
-            raise OSError(f"could not create {folder}")
+        folder.make_folder()
         return folder
 
+    def make_folder(self) -> None:
+        """Make this folder, unless it exists."""
+        if not self._fs.mkdirs(self._path):
+            raise OSError(f"could not create {self}")
+
 
 class OwnFolder(SharedPath):
     """A folder made by ``new_folder`` in this run: the only kind of path that can be removed."""
@@ -97,5 +101,11 @@ class OwnFolder(SharedPath):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
+    def move_to(self, target: SharedPath) -> None:
+        """Make this folder appear, whole, at a path that does not exist yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not create {target}")
+
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

@@ -44,15 +44,25 @@ class Version:
     schemas: dict[str, dict] = field(default_factory=dict)
     facts: dict[str, Any] = field(default_factory=dict)
     builds_on: list[str] = field(default_factory=list)
+    subfolders: dict[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         schema = StructType.fromJson(self.schemas[name])
-        return self.path.spark.read.schema(schema).parquet(str(self.path / name)).to(schema)
+        folder = self.path / self.subfolders.get(name, name)
+        return self.path.spark.read.schema(schema).parquet(str(folder)).to(schema)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         rows.write.partitionBy(*partition_by).parquet(str(self.path / name))
         self.schemas[name] = rows.schema.toNullable().jsonValue()
 
+    def write_apart(self, rows: DataFrame, column: str, names: Sequence[str]) -> None:
+        """Write, in one pass, a table for each of the names that a column holds."""
+        rows.write.partitionBy(column).parquet(str(self.path / "rows"))
+        for name in names:
+            self.subfolders[name] = f"rows/{column}={name}"
+            self.schemas[name] = rows.drop(column).schema.toNullable().jsonValue()
+            (self.path / self.subfolders[name]).make_folder()
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write independent tables side by side."""
         map_concurrently(self.path.spark, lambda name: self.write(name, tables[name]), tables)
