@@ -1,3 +1,3 @@
 """Analytics and rating prediction for large tables of movie ratings, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

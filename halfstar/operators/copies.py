@@ -29,6 +29,8 @@ def unfold_copies(folded: DataFrame, most_copies: int) -> DataFrame:
     chunk = max(CHUNK, math.isqrt(most_copies))
     chunks = folded.selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {chunk}L)) AS _start")
     if most_copies > chunk:
-        chunks = chunks.repartition(shuffle_partitions(folded.sparkSession))
+        dealt_out = chunks.where(f"{COPIES} > {chunk}")
+        dealt_out = dealt_out.repartition(shuffle_partitions(folded.sparkSession))
+        chunks = chunks.where(f"{COPIES} <= {chunk}").union(dealt_out)
     numbers = f"sequence(_start, least(_start + {chunk}, {COPIES}) - 1)"
     return chunks.selectExpr("*", f"explode({numbers}) AS {COPY}").drop(COPIES, "_start")

@@ -6,8 +6,9 @@ fatal for continuous scores.
 
 import math
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -22,19 +23,28 @@ MAX_COUNTED_VALUES = 4096
 def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[Fraction]) -> list[float]:
     """Linearly interpolated quantiles of the non-null values; none if there are no values."""
     values = rows.selectExpr(f"double({quoted(column)}) AS value").where("value IS NOT NULL")
-    counts = sorted(values.groupBy("value").count().take(MAX_COUNTED_VALUES + 1))
-    if not counts:
-        return []
+    counts = values.groupBy("value").count().take(MAX_COUNTED_VALUES + 1)
+    if len(counts) <= MAX_COUNTED_VALUES:
+        return counted_quantiles(dict(counts), shares)
+    return _interpolated(values.count(), shares, partial(_values_at, values))
 
-    few_values = len(counts) <= MAX_COUNTED_VALUES
-    ends = list(accumulate(n for _, n in counts))
-    size = ends[-1] if few_values else values.count()
+
+def counted_quantiles(counts: Mapping[float, int], shares: Sequence[Fraction]) -> list[float]:
+    """The same, from the number of times that each value occurs."""
+    values = sorted(counts)
+    ends = list(accumulate(counts[value] for value in values))
+
+    def values_at(positions: set[int]) -> dict[int, float]:
+        return {position: values[bisect_right(ends, position)] for position in positions}
+
+    return _interpolated(ends[-1], shares, values_at) if counts else []
+
+
+def _interpolated(
+    size: int, shares: Sequence[Fraction], values_at: Callable[[set[int]], dict[int, float]]
+) -> list[float]:
     places = [share * (size - 1) for share in shares]
-    positions = {edge(place) for place in places for edge in (math.floor, math.ceil)}
-    if few_values:
-        at = {position: counts[bisect_right(ends, position)].value for position in positions}
-    else:
-        at = _values_at(values, positions)
+    at = values_at({edge(place) for place in places for edge in (math.floor, math.ceil)})
 
     def interpolate(place: Fraction) -> float:
         below, above = at[math.floor(place)], at[math.ceil(place)]

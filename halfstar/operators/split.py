@@ -1,25 +1,29 @@
 """Repeatable stratified splits of exact size, and holdouts without unknown users or movies.
 
 Every row holds a pseudo-random ticket that depends only on its content, and the lowest tickets of
-each stratum are drawn. The table is neither sorted nor shuffled: counting tickets per range, in
-ever narrower ranges, finds the last ticket of each stratum's quota, and the draw is a comparison.
+each stratum are drawn. The table is never sorted: counting tickets per range, in ever narrower
+ranges, finds the last ticket of each stratum's quota, and the draw is a comparison. Tickets are
+spread evenly, so the first count already knows where to look closely, and is mostly the last.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import double, quoted
 from halfstar.operators.copies import COPIES, COPY, fold_copies, unfold_copies
-from halfstar.operators.joins import mark_known
+from halfstar.operators.joins import lookup, mark_known
+from halfstar.operators.merge import PAIR
 from halfstar.operators.moments import rated
-from halfstar.operators.quantiles import exact_quantiles
-from halfstar.runtime import materialize
+from halfstar.operators.quantiles import counted_quantiles, exact_quantiles
+from halfstar.runtime import materialize, materialize_with
+from halfstar.sizes import fits_broadcast
 
 TEST_SHARE = 0.1
 SEED = 1
@@ -33,8 +37,11 @@ TICKET_BITS = 60
 RANGES_PER_PASS = 1024
 MAX_LISTED_TICKETS = 8192
 
-# Copies of a row share a ticket unless they could make up this much of a stratum's draw.
-MAX_COPY_SHARE = 0.001
+# The first pass counts per value of the target, and so finds the strata too, unless that gives more
+# than this many counts.
+MAX_FIRST_COUNTS = 1 << 16
+
+_PIECE_MEASURES = ("count(*)", f"min({TICKET})", f"max({TICKET})")
 
 
 @dataclass(frozen=True)
@@ -63,6 +70,20 @@ class Draw:
     def column(self) -> str:
         return f"{TICKET}_{self.purpose}"
 
+    @property
+    def ticket(self) -> Column:
+        """The leading bits of the digest, which cost more to compute than to store."""
+        number = f"bigint(conv(left({self.digest}, {TICKET_BITS // 4}), 16, 10))"
+        return F.expr(number).alias(self.column)
+
+
+class _Piece(NamedTuple):
+    """The ``size`` rows of a stratum whose tickets run from ``low`` to ``high``."""
+
+    size: int
+    low: int
+    high: int
+
 
 @dataclass(frozen=True)
 class _Cutoff:
@@ -89,76 +110,61 @@ class _Cutoff:
         return (self.high - self.low) // RANGES_PER_PASS + 1
 
 
-def with_stratum(rows: DataFrame, target: str = "rating") -> DataFrame:
-    """Keep the rows with a target and add their ``stratum``, counted from 1.
-
-    Strata are the right-closed intervals between the distinct quartiles of the target, the lowest
-    one including the minimum. A constant target makes one stratum.
-    """
-    inner_breaks = sorted(set(exact_quantiles(rows, target, QUARTILES)))[1:-1]
-    passed = [f"int({quoted(target)} > {double(value)})" for value in inner_breaks]
-    return rows.where(f"{quoted(target)} IS NOT NULL").withColumn(
-        "stratum", F.expr(" + ".join(["1", *passed]))
-    )
-
-
 def stratified_split(
     rows: DataFrame, target: str = "rating", share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``stratum`` and ``is_test``, true for exactly ``share`` of each stratum, rounded up.
 
-    The same rows give the same draw in any order and on any cluster. Where one row has so many
-    copies that taking all or none of them would tilt the draw, each copy gets its own ticket.
+    Strata are the right-closed intervals between the distinct quartiles of the target, counted
+    from 1; rows without a target are left out. The same rows give the same draw in any order and
+    on any cluster. Each copy of a row has a ticket of its own, so no group of copies tilts it.
     """
+    with_target = rows.where(f"{quoted(target)} IS NOT NULL")
+    folded, (size, most_copies) = materialize_with(
+        fold_copies(with_target), f"sum({COPIES})", f"max({COPIES})"
+    )
     # Hashes skip nulls, so say where they are.
     content = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in rows.columns)
+    ticket = f"shiftrightunsigned(xxhash64({seed}L, {content}, {COPY}), {64 - TICKET_BITS})"
+    ticketed = unfold_copies(folded, most_copies or 0).withColumn(TICKET, F.expr(ticket)).drop(COPY)
+    return _draw(ticketed, quoted(target), share, size or 0, tie_break=rows.columns)
 
-    def with_ticket(table: DataFrame, copy: str) -> DataFrame:
-        ticket = f"shiftrightunsigned(xxhash64({seed}L, {content}, {copy}), {64 - TICKET_BITS})"
-        return table.withColumn(TICKET, F.expr(ticket))
 
-    strata = with_stratum(rows, target)
-    ticketed = with_ticket(strata, "0L")
-    ranges = _count_ranges(ticketed)
-    if any(_has_large_copy_group(counts, share) for counts in ranges.values()):
-        largest = max(piece.size for counts in ranges.values() for piece in counts)
-        copies = unfold_copies(fold_copies(strata), largest)
-        ticketed = materialize(with_ticket(copies, COPY).drop(COPY))
-        ranges = _count_ranges(ticketed)
-    return _draw(ticketed, ranges, share, tie_break=rows.columns)
+def digest_split(ratings: DataFrame, draw: Draw) -> DataFrame:
+    """Like ``stratified_split``, with a draw that any system can reproduce row for row."""
+    ticketed, (size,) = materialize_with(rated(ratings).select("*", draw.ticket), "count(*)")
+    return _digest_draw(ticketed, draw, size)
 
 
-def with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
-    """Store the rated rows with their tickets, which cost more to compute than to read back.
+def with_holdout(ticketed: DataFrame, draw: Draw, size: int) -> DataFrame:
+    """Add ``side``: 'holdout' for drawn rows whose user and movie the others have, else 'dev'.
 
-    A split does this for itself. Doing it beforehand lets nested splits share one copy.
+    ``ticketed`` holds about ``size`` rated rows with the draw's ``ticket``, and should be stored.
     """
-    tickets = {
-        draw.column: F.expr(f"bigint(conv(left({draw.digest}, {TICKET_BITS // 4}), 16, 10))")
-        for draw in draws
-    }
-    return materialize(rated(ratings).withColumns(tickets))
-
-
-def digest_split(ratings: DataFrame, draw: Draw) -> DataFrame:
-    """Like ``stratified_split``, with a draw that any system can reproduce row for row."""
-    if draw.column not in ratings.columns:
-        ratings = with_tickets(ratings, draw)
-    tie_break = [F.expr(draw.digest), *ratings.drop(draw.column).columns]
-    ticketed = with_stratum(ratings).withColumnRenamed(draw.column, TICKET)
-    return _draw(ticketed, _count_ranges(ticketed), draw.share, tie_break)
+    flagged = _digest_draw(ticketed, draw, size).drop("stratum")
+    ids = flagged.unpivot("is_test", list(PAIR), "_kind", "_id").groupBy("_kind", "_id")
+    unknown = materialize(ids.agg(F.expr("min(is_test) AS _unknown")).where("_unknown"))
 
+    def with_side(rows: DataFrame) -> DataFrame:
+        for key in PAIR:
+            rows = rows.withColumns({"_kind": F.lit(key), "_id": F.col(key)})
+            rows = lookup(rows, ["_kind", "_id"], unknown)
+            warm = F.expr("is_test AND _unknown IS NULL")
+            rows = rows.withColumn("is_test", warm).drop("_unknown")
+        side = F.expr("IF(is_test, 'holdout', 'dev')")
+        return rows.withColumn("side", side).drop("is_test", "_kind", "_id")
 
-def drawn_apart(ratings: DataFrame, draw: Draw) -> tuple[DataFrame, DataFrame]:
-    """The rated rows that a draw leaves, and those that it takes."""
-    flagged = digest_split(ratings, draw).drop("stratum")
-    return flagged.where("NOT is_test").drop("is_test"), flagged.where("is_test").drop("is_test")
+    if fits_broadcast(unknown):
+        return with_side(flagged)
+    rest = flagged.where("NOT is_test").drop("is_test").withColumn("side", F.lit("dev"))
+    return rest.unionByName(materialize(with_side(flagged.where("is_test"))))
 
 
-def holdout_split(ratings: DataFrame, draw: Draw) -> dict[str, DataFrame]:
-    """The rated rows as ``dev`` and a ``holdout`` that has no user or movie unknown to dev."""
-    rest, candidates = drawn_apart(ratings, draw)
-    return repaired_sets(rest, materialize(warm_holdout(rest, candidates)))
+def with_validation(sided: DataFrame, draw: Draw, size: int) -> DataFrame:
+    """Turn the ``side`` of the ``size`` or so 'dev' rows into 'train' or 'valid'."""
+    flagged = _digest_draw(sided, draw, size, target="IF(side = 'dev', rating, NULL)")
+    side = "CASE WHEN side != 'dev' THEN side WHEN is_test THEN 'valid' ELSE 'train' END"
+    return flagged.withColumn("side", F.expr(side)).drop("stratum", "is_test")
 
 
 def warm_holdout(dev: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -179,17 +185,24 @@ def repaired_sets(dev: DataFrame, assigned: DataFrame) -> dict[str, DataFrame]:
     return {"dev": dev.union(moved), "holdout": holdout}
 
 
+def _digest_draw(ticketed: DataFrame, draw: Draw, size: int, target: str = "rating") -> DataFrame:
+    tie_break = [F.expr(draw.digest), *ticketed.drop(draw.column).columns]
+    ticketed = ticketed.withColumnRenamed(draw.column, TICKET)
+    return _draw(ticketed, target, draw.share, size, tie_break)
+
+
 def _draw(
-    ticketed: DataFrame,
-    ranges: Mapping[int, Sequence[Row]],
-    share: float,
-    tie_break: Sequence[Column | str],
+    ticketed: DataFrame, target: str, share: float, size: int, tie_break: Sequence[Column | str]
 ) -> DataFrame:
-    """Flag the lowest tickets of each stratum, given the first count of tickets per range."""
+    """Flag the lowest tickets of each stratum of a SQL ``target``, which about ``size`` rows have.
+
+    Rows without a target get neither stratum nor flag.
+    """
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
+    ticketed, ranges = _first_count(ticketed, f"double({target})", _first_piece(share, size))
     if not ranges:
-        return ticketed.drop(TICKET).withColumn("is_test", F.lit(False))
+        return ticketed.drop(TICKET).withColumn("is_test", F.lit(None).cast("boolean"))
     cutoffs = {
         stratum: _find_cutoff(counts, _quota(counts, share)) for stratum, counts in ranges.items()
     }
@@ -219,26 +232,68 @@ def _break_ties(
     )
 
 
-def _count_ranges(
-    ticketed: DataFrame, within: Mapping[int, _Cutoff] | None = None
-) -> dict[int, list[Row]]:
-    """Per stratum, the occupied pieces of its ticket range in ascending order, with their sizes."""
-    piece = f"{TICKET} DIV {2**TICKET_BITS // RANGES_PER_PASS}"
-    if within:
-        low, high, width = (_per_stratum(within, name) for name in ("low", "high", "piece_width"))
-        ticketed = ticketed.where(f"{TICKET} BETWEEN {low} AND {high}")
-        piece = f"({TICKET} - {low}) DIV {width}"
-    measures = ["count(*) AS size", f"min({TICKET}) AS low", f"max({TICKET}) AS high"]
-    counts = ticketed.groupBy("stratum", F.expr(piece)).agg(*map(F.expr, measures)).collect()
-    return {stratum: list(rows) for stratum, rows in groupby(sorted(counts), lambda row: row[0])}
+def _first_piece(share: float, size: int) -> str:
+    """SQL that cuts tickets finely around the expected cutoff, and lumps those on either side."""
+    margin = 3 / math.sqrt(size + 1)
+    low, high = (int(2**TICKET_BITS * min(max(share + step, 0), 1)) for step in (-margin, margin))
+    width = _Cutoff(low, high, math.ceil(2 * margin * size), 0).piece_width
+    inside = f"({TICKET} - {low}L) DIV {width}L"
+    return f"CASE WHEN {TICKET} < {low}L THEN -1 WHEN {TICKET} > {high}L THEN -2 ELSE {inside} END"
+
+
+def _first_count(
+    ticketed: DataFrame, value: str, piece: str
+) -> tuple[DataFrame, dict[int, list[_Piece]]]:
+    """The rows with the ``stratum`` of their value, and each stratum's occupied pieces."""
+    valued = ticketed.selectExpr(f"{value} AS value", TICKET).where("value IS NOT NULL")
+    counts = _pieces_per(valued, "value", piece).take(MAX_FIRST_COUNTS + 1)
+    complete, sizes = len(counts) <= MAX_FIRST_COUNTS, Counter()
+    for counted, _, size, *_ in counts:
+        sizes[counted] += size
+    if complete:
+        breaks = sorted(set(counted_quantiles(sizes, QUARTILES)))[1:-1]
+    else:
+        breaks = sorted(set(exact_quantiles(valued, "value", QUARTILES)))[1:-1]
+
+    passed = [f"nvl2({value}, 1, NULL)", *(f"int({value} > {double(edge)})" for edge in breaks)]
+    ticketed = ticketed.withColumn("stratum", F.expr(" + ".join(passed)))
+    if complete:
+        counts = [(1 + sum(row[0] > edge for edge in breaks), *row[1:]) for row in counts]
+    else:
+        counts = _pieces_per(ticketed.where("stratum IS NOT NULL"), "stratum", piece).collect()
+    return ticketed, _in_order(counts)
+
+
+def _count_ranges(ticketed: DataFrame, within: Mapping[int, _Cutoff]) -> dict[int, list[_Piece]]:
+    """Per stratum, the occupied pieces of its given ticket range."""
+    low, high, width = (_per_stratum(within, name) for name in ("low", "high", "piece_width"))
+    inside = ticketed.where(f"{TICKET} BETWEEN {low} AND {high}")
+    return _in_order(_pieces_per(inside, "stratum", f"({TICKET} - {low}) DIV {width}").collect())
+
+
+def _pieces_per(ticketed: DataFrame, group: str, piece: str) -> DataFrame:
+    return ticketed.groupBy(group, F.expr(piece)).agg(*map(F.expr, _PIECE_MEASURES))
+
+
+def _in_order(counts: Iterable[tuple]) -> dict[int, list[_Piece]]:
+    """Merge rows of ``stratum, piece, size, low, high`` into each stratum's ascending pieces."""
+    strata = defaultdict(dict)
+    for stratum, piece, size, low, high in counts:
+        other = strata[stratum].get(piece, _Piece(0, low, high))
+        merged = _Piece(size + other.size, min(low, other.low), max(high, other.high))
+        strata[stratum][piece] = merged
+    return {
+        stratum: sorted(pieces.values(), key=lambda piece: piece.low)
+        for stratum, pieces in strata.items()
+    }
 
 
-def _quota(counts: Sequence[Row], share: float) -> int:
+def _quota(counts: Sequence[_Piece], share: float) -> int:
     # In floating point, 0.07 * 100 is above 7 and would be rounded up to 8.
     return math.ceil(sum(piece.size for piece in counts) * Fraction(str(share)))
 
 
-def _find_cutoff(counts: Sequence[Row], quota: int) -> _Cutoff:
+def _find_cutoff(counts: Sequence[_Piece], quota: int) -> _Cutoff:
     for piece in counts:
         if quota <= piece.size:
             break
@@ -246,13 +301,6 @@ def _find_cutoff(counts: Sequence[Row], quota: int) -> _Cutoff:
     return _Cutoff(piece.low, piece.high, piece.size, quota)
 
 
-def _has_large_copy_group(counts: Sequence[Row], share: float) -> bool:
-    """Whether a range is fuller than chance explains, by enough to matter for the draw."""
-    expected = sum(piece.size for piece in counts) / RANGES_PER_PASS
-    surplus = max(piece.size for piece in counts) - expected
-    return surplus > max(8 * math.sqrt(expected + 1), MAX_COPY_SHARE * _quota(counts, share))
-
-
 def _per_stratum(cutoffs: Mapping[int, _Cutoff], name: str) -> str:
     """SQL for a field of the cutoff of the row's stratum; null for a stratum without one."""
     values = (

@@ -1,7 +1,9 @@
 """The whole study, from delivered files to a tuned model and its error on untouched ratings::
 
-    interactions -> holdout -> splits -> report
-                                      -> leaderboard -> model -> evaluation
+    interactions
+    holdout
+    splits -> report
+           -> leaderboard -> model -> evaluation
 
 Each stage stores its tables in a versioned folder of its name, and notes the files and settings
 that they were made from. A stage whose stored output is finished and still matches is not run
@@ -10,33 +12,36 @@ again. So starting a stopped analysis resumes it, and a change redoes just what
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
-from typing import Any
+from itertools import batched
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar import __version__
+from halfstar.functions.dates import nearest_day, years_since
 from halfstar.functions.sql import double
+from halfstar.functions.text import release_year, trimmed
 from halfstar.models.effects import EffectsModel
 from halfstar.models.leaderboard import compare_models
 from halfstar.models.metrics import rmse
 from halfstar.models.tuning import LAMBDA_GRID
 from halfstar.operators import split
-from halfstar.operators.features import Rounding, with_release_year, with_review_delay
+from halfstar.operators.features import ROUNDINGS, Rounding
 from halfstar.operators.moments import rated
 from halfstar.plans.ingest import read_interactions
 from halfstar.plans.report import write_report
-from halfstar.runtime import map_concurrently, step
+from halfstar.runtime import map_concurrently, materialize_with, observed, step
 from halfstar.sources.paths import SharedPath
 from halfstar.sources.tables import RATING_COLUMNS
 from halfstar.sources.versioned import Version, VersionedFolder
 
 SIDES = ("train", "valid", "holdout")
 
-# For each stage, the stage before it and the settings that it adds.
+# For each stage, the stage whose inputs and settings it shares, and the settings that it adds.
 _STAGES = {
     "interactions": (None, ()),
     "holdout": ("interactions", ("seed", "holdout_share")),
@@ -65,11 +70,24 @@ class Settings:
     refit_mean: bool = False
 
 
+class Tally(NamedTuple):
+    """The number of some ratings and their checksum. Both add up over any division of them."""
+
+    size: int
+    checksum: int
+
+    @staticmethod
+    def sql(condition: str = "true") -> tuple[str, str]:
+        """The aggregates that give the tally of the rows that meet a condition."""
+        checksum = f"pmod(hash({', '.join(RATING_COLUMNS)}), 65536)"
+        return f"count_if({condition})", f"nvl(sum(IF({condition}, {checksum}, 0)), 0)"
+
+
 class Analysis:
     """Each stage is a property that runs what it needs and gives its stored output.
 
     ``interactions`` and ``holdout`` each hold a copy of all the data, so they are stored only when
-    they are asked for. Later stages use them if they are there, and else start from the files.
+    they are asked for. ``splits`` needs neither: it draws all three sets straight from the files.
     """
 
     def __init__(
@@ -105,39 +123,46 @@ class Analysis:
     @cached_property
     def interactions(self) -> Version:
         """Table ``interactions``: every rating line with its title and genres."""
-        return self._stage("interactions", lambda out: out.write("interactions", self._rows()))
+
+        def build(out: Version) -> None:
+            out.write("interactions", read_interactions(self._spark, *self._files.values()))
+
+        return self._stage("interactions", build)
 
     @cached_property
     def holdout(self) -> Version:
         """Tables ``dev`` and ``holdout``; the holdout has no user or movie that dev lacks."""
 
         def build(out: Version) -> None:
-            out.write_all(split.holdout_split(self._rows(), self._holdout_draw))
+            rows, tally = self._ticketed_rows(self._holdout_draw)
+            sided = split.with_holdout(rows, self._holdout_draw, tally.size)
+            write_checked_sides(sided, ("dev", "holdout"), tally, out)
 
         return self._stage("holdout", build)
 
     @cached_property
     def splits(self) -> Version:
         """Tables ``train``, ``valid`` and ``holdout``: all rated rows, with their features."""
-
-        def featured(side: str, rows: DataFrame) -> DataFrame:
-            rounding = self._settings.holdout_rounding if side == "holdout" else "day"
-            return with_review_delay(with_release_year(rows), rounding).select(
-                *rows.columns, "review_date", "release_year", "review_delay"
-            )
+        holdout, validation = self._holdout_draw, self._validation_draw
+        holdout_date = ROUNDINGS[self._settings.holdout_rounding]()
+        date = F.when(F.col("side") == "holdout", holdout_date).otherwise(nearest_day())
 
         def build(out: Version) -> None:
-            rows = self._rows()
-            if stored := self._finished("holdout"):
-                sets = {side: stored.table(side) for side in ("dev", "holdout")}
-            else:
-                rows = split.with_tickets(rows, self._holdout_draw, self._validation_draw)
-                sets = split.holdout_split(rows, self._holdout_draw)
-            train, valid = split.drawn_apart(sets["dev"], self._validation_draw)
-            sides = zip(SIDES, [train, valid, sets["holdout"].drop(self._validation_draw.column)])
-            out.write_all({side: featured(side, members) for side, members in sides})
-            written = {side: out.table(side) for side in SIDES}
-            out.facts["sizes"] = checked_sizes(rated(rows), written)
+            # Ties in a draw go by the title as delivered, so the trimmed one travels beside it.
+            parsed = trimmed("title").alias("trimmed_title"), release_year().alias("release_year")
+            rows, tally = self._ticketed_rows(holdout, validation, derived=parsed)
+            sided = split.with_holdout(rows, holdout, tally.size)
+            sided = split.with_validation(sided, validation, int(tally.size * (1 - holdout.share)))
+            featured = sided.withColumn("review_date", date).select(
+                *RATING_COLUMNS,
+                F.col("trimmed_title").alias("title"),
+                "genres",
+                "review_date",
+                "release_year",
+                years_since("release_year", "review_date").alias("review_delay"),
+                "side",
+            )
+            write_checked_sides(featured, SIDES, tally, out)
 
         return self._stage("splits", build)
 
@@ -195,10 +220,14 @@ class Analysis:
 
         return self._stage("evaluation", build)
 
-    def _rows(self) -> DataFrame:
-        if stored := self._finished("interactions"):
-            return stored.table("interactions")
-        return read_interactions(self._spark, *self._files.values())
+    def _ticketed_rows(
+        self, *draws: split.Draw, derived: Sequence[Column] = ()
+    ) -> tuple[DataFrame, Tally]:
+        """The rated interactions with their tickets, stored because draws read them repeatedly."""
+        rows = rated(read_interactions(self._spark, *self._files.values(), *derived))
+        rows = rows.select("*", *(draw.ticket for draw in draws))
+        stored, measures = materialize_with(rows, *Tally.sql())
+        return stored, Tally(*measures)
 
     def _dev(self) -> DataFrame:
         return self.splits.table("train").union(self.splits.table("valid"))
@@ -207,9 +236,6 @@ class Analysis:
         with step(self._spark):
             return self._folder(name).made_from(self._recipe(name), build)
 
-    def _finished(self, name: str) -> Version | None:
-        return self._folder(name).matching(self._recipe(name))
-
     def _folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self._spark, f"{self._output}/{name}")
 
@@ -225,13 +251,12 @@ def stack_sides(sides: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def checked_sizes(whole: DataFrame, sides: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The size of each side, once counts and checksums show that they hold each row once."""
-    tables = {name: rows.select(*RATING_COLUMNS) for name, rows in {**sides, "": whole}.items()}
-    checksum = f"sum(pmod(hash({', '.join(RATING_COLUMNS)}), 65536)) AS checksum"
-    totals = stack_sides(tables).groupBy("side").agg(F.expr("count(*) AS n"), F.expr(checksum))
-    rows = totals.collect()
-    for measure in ("n", "checksum"):
-        if sum(row[measure] if row.side else -row[measure] for row in rows):
-            raise RuntimeError(f"the sets do not hold every rated row exactly once: {rows}")
-    return dict.fromkeys(sides, 0) | {row.side: row.n for row in rows if row.side}
+def write_checked_sides(rows: DataFrame, sides: Sequence[str], whole: Tally, out: Version) -> None:
+    """Write a table per ``side``, and check on the way that they hold each row of a whole once."""
+    aggregates = [sql for side in sides for sql in Tally.sql(f"side = '{side}'")]
+    rows, measures = observed(rows, *aggregates)
+    out.write_apart(rows, "side", sides)
+    tallies = [Tally(*pair) for pair in batched(measures(), 2)]
+    if Tally(*map(sum, zip(*tallies))) != whole:
+        raise RuntimeError(f"the sets do not hold every rated row exactly once: {tallies}, {whole}")
+    out.facts["sizes"] = {side: tally.size for side, tally in zip(sides, tallies)}

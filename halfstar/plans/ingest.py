@@ -1,11 +1,11 @@
 """From delivered text to stored, typed tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
 from halfstar.operators.quality import OK, count_verdicts, judge_rating_lines
-from halfstar.runtime import measured
+from halfstar.runtime import materialize
 from halfstar.sources.delimited import read_movie_files, read_rating_files
 from halfstar.sources.versioned import VersionedFolder, store_table
 
@@ -20,12 +20,16 @@ def load_movies(spark: SparkSession, movie_files: str, output: str) -> DataFrame
     return store_table(read_movie_files(spark, movie_files), output, "movies")
 
 
-def read_interactions(spark: SparkSession, rating_files: str, movie_files: str) -> DataFrame:
+def read_interactions(
+    spark: SparkSession, rating_files: str, movie_files: str, *derived: Column
+) -> DataFrame:
     """Each rating line with the title and genres of each catalogue line of its movie.
 
-    Ratings without a catalogue line stay, with null title and genres.
+    Ratings without a catalogue line stay, with nulls. ``derived`` columns are computed from the
+    catalogue, once for each of its lines.
     """
-    movies = measured(read_movie_files(spark, movie_files).where("movie_id IS NOT NULL"))
+    movies = read_movie_files(spark, movie_files).where("movie_id IS NOT NULL")
+    movies = materialize(movies.select("*", *derived))
     return lookup(read_rating_files(spark, rating_files), "movie_id", movies)
 
 

@@ -65,6 +65,21 @@ def test_split_favours_nobody_even_with_a_huge_group_of_copies(spark):
         assert all(0.075 < drawn[group] / size < 0.125 for group, size in sizes.items())
 
 
+@pytest.mark.parametrize("n_copies", [0, 2000], ids=["alone", "beside a large group"])
+def test_each_copy_is_drawn_on_its_own(spark, n_copies):
+    rows = some_ratings(5000) * 2 + [(77, 1, 3.0, -1)] * n_copies
+    drawn = Counter(row[:4] for row in tuples(split.stratified_split(frame(spark, rows))) if row[5])
+    assert list(drawn.values()).count(1) == pytest.approx(5000 * 2 * 0.1 * 0.9, rel=0.1)
+
+
+def test_a_target_with_many_values_is_drawn_by_the_same_rule(spark, monkeypatch):
+    rows = frame(spark, [(1, 1, n * n / 7, n) for n in range(500)])
+    drawn = tuples(split.stratified_split(rows))
+    assert_a_tenth_of_each_stratum(drawn)
+    monkeypatch.setattr(split, "MAX_FIRST_COUNTS", 20)
+    assert tuples(split.stratified_split(rows)) == drawn
+
+
 @pytest.mark.parametrize("stars", [[3.0], [3.0] * 30, [1.0, 5.0]], ids=["one", "constant", "apart"])
 def test_tiny_and_constant_tables(spark, stars):
     rows = frame(spark, [(1, 1, value, 1) for value in [*stars, None]])
