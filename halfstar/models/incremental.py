@@ -19,19 +19,26 @@ class StoredMovieEffects:
     def __init__(self, spark: SparkSession, folder: str):
         self._totals = RunningTable(spark, folder, _add_up)
 
-    def add(self, ratings: DataFrame, source: str, sequence: int = 0) -> bool:
-        """Count these ratings in, unless they have been; see ``RunningTable.add``."""
-        rows = rated(ratings).selectExpr("movie_id", "1L AS n", "rating AS total")
-        return self._totals.add(rows, source, sequence)
+    def add(self, totals: DataFrame, source: str, sequence: int = 0) -> bool:
+        """Count these ``movie_totals`` in, unless they have been; see ``RunningTable.add``."""
+        return self._totals.add(totals, source, sequence)
 
-    def read(self, lam: float = DEFAULT_LAM) -> DataFrame:
-        """``movie_id, n, mu, effect`` as of now."""
+    def read(self, lam: float = DEFAULT_LAM, without: DataFrame | None = None) -> DataFrame:
+        """``movie_id, n, mu, effect`` as of now, or as if some added totals had never come."""
         totals = self._totals.read()
+        if without is not None:
+            taken_back = without.selectExpr("movie_id", "-n", "-total")
+            totals = _add_up(totals.union(taken_back)).where("n > 0")
         mu = totals.selectExpr("sum(total) / sum(n)").scalar()
         return totals.withColumn("mu", mu).selectExpr(
             "movie_id", "n", "mu", f"(total - n * mu) / (n + {double(lam)}) AS effect"
         )
 
 
+def movie_totals(ratings: DataFrame) -> DataFrame:
+    """``movie_id, n, total`` of the non-null ratings."""
+    return _add_up(rated(ratings).selectExpr("movie_id", "1L AS n", "rating AS total"))
+
+
 def _add_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy("movie_id").agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total"))

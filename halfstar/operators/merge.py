@@ -1,6 +1,8 @@
 """Merge deliveries into the current state of ratings and of the catalogue."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,45 +37,74 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def current_ratings(ratings: DataFrame) -> DataFrame:
-    """Each user's current rating of each movie."""
-    return latest_versions(rating_versions(ratings)).drop("n_versions")
+@dataclass(frozen=True)
+class MergeRule:
+    """How numbered deliveries add up to a table with one entry per key.
 
+    ``fold`` shrinks rows to those that still matter, and gives the same result however its input
+    was folded before. ``entries`` turns folded rows into the table, with the ``action`` that the
+    delivery of a given number has had on each entry: 'inserted', 'updated' or 'kept'.
+    """
 
-def merge_ratings(current: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The current ratings after a delivery, with an ``action``; a stale rating replaces nothing."""
-    merged = _merge(current, current_ratings(delivered), PAIR, _PRECEDENCE, "greatest(old, new)")
-    return merged.select(*PAIR, "rating", "ts", "action")
+    keys: Sequence[str]
+    fold: Callable[[DataFrame], DataFrame]
+    entries: Callable[[DataFrame, int], DataFrame]
+
+    def merge(self, parts: Sequence[DataFrame], delivery: int) -> DataFrame:
+        """The table of folded parts. If only the first is large, it is not shuffled."""
+        base, *later = parts
+        if not later:
+            return self.entries(base, delivery)
+        news = reduce(DataFrame.unionByName, later)
+        touched = news.select(*self.keys)
+        if not fits_broadcast(touched):
+            return self.entries(self.fold(base.unionByName(news)), delivery)
+        rivals = lookup(base, self.keys, touched, how="left_semi").unionByName(news)
+        untouched = lookup(base, self.keys, touched, how="left_anti")
+        return self.entries(untouched.unionByName(self.fold(rivals)), delivery)
+
+
+def delivered_ratings(ratings: DataFrame, delivery: int) -> DataFrame:
+    """The usable ratings of a numbered delivery, as rows for ``RATINGS_RULE``."""
+    numbers = f"{delivery} AS won_in", f"{delivery} AS first_in"
+    return ratings.where(USABLE).selectExpr(*PAIR, "rating", "ts", *numbers)
+
+
+def _fold_ratings(rows: DataFrame) -> DataFrame:
+    """Each pair's winner. A stale rating replaces nothing, and neither does an equal one."""
+    winner = f"max(struct({', '.join(_PRECEDENCE)}, -won_in AS earliness)) AS winner"
+    return (
+        rows.groupBy(*PAIR)
+        .agg(F.expr(winner), F.expr("min(first_in) AS first_in"))
+        .selectExpr(*PAIR, "winner.rating", "winner.ts", "-winner.earliness AS won_in", "first_in")
+    )
 
 
-def merge_movies(catalogue: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The catalogue after a delivery, with an ``action``; an id's last line replaces its entry."""
-    last_lines = (
-        delivered.where("movie_id IS NOT NULL")
-        .groupBy("movie_id")
-        .agg(F.expr("max_by(struct(title, genres), line_id) AS entry"))
-        .select("movie_id", "entry.*")
-    )
-    return _merge(catalogue, last_lines, ["movie_id"], ["title", "genres"], "coalesce(new, old)")
+def _rating_entries(rows: DataFrame, delivery: int) -> DataFrame:
+    action = f"decode({delivery}, first_in, 'inserted', won_in, 'updated', 'kept')"
+    return rows.selectExpr(*PAIR, "rating", "ts", f"{action} AS action")
 
 
-def _merge(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str], winner: str
-) -> DataFrame:
-    """Join tables with unique keys; ``winner`` picks between the structs ``old`` and ``new``."""
-    entry = f"struct({', '.join(values)})"
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN entry = old THEN 'kept' ELSE 'updated' END"
-    both = _full_join(
-        old.selectExpr(*keys, f"{entry} AS old"), new.selectExpr(*keys, f"{entry} AS new"), keys
-    )
-    merged = both.selectExpr(*keys, "old", f"{winner} AS entry")
-    return merged.selectExpr(*keys, "entry.*", f"{action} AS action")
+def delivered_movies(movies: DataFrame, delivery: int) -> DataFrame:
+    """The movies of a numbered delivery, each with a ``line_id``, as rows for ``MOVIES_RULE``."""
+    entry = f"struct({delivery} AS delivery, struct(title, genres) AS text)"
+    last_lines = movies.where("movie_id IS NOT NULL").groupBy("movie_id")
+    return last_lines.agg(F.expr(f"array(max_by({entry}, line_id)) AS newest"))
+
+
+def _fold_movies(rows: DataFrame) -> DataFrame:
+    """Each movie's newest entry, and the one before, which shows whether it changed anything."""
+    newest = "slice(sort_array(flatten(collect_list(newest)), false), 1, 2) AS newest"
+    return rows.groupBy("movie_id").agg(F.expr(newest))
+
+
+def _movie_entries(rows: DataFrame, delivery: int) -> DataFrame:
+    action = f"""CASE WHEN newest[0].delivery != {delivery} THEN 'kept'
+                      WHEN size(newest) = 1 THEN 'inserted'
+                      WHEN newest[0].text = newest[1].text THEN 'kept' ELSE 'updated' END"""
+    text = ("newest[0].text.title AS title", "newest[0].text.genres AS genres")
+    return rows.selectExpr("movie_id", *text, f"{action} AS action")
 
 
-def _full_join(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spark shuffles both sides of a full join, but a small delivery need not move the table."""
-    if not fits_broadcast(new):
-        return old.join(new, list(keys), "full")
-    matched = lookup(old.select(*keys), keys, new.select(*keys), how="left_semi")
-    inserted = lookup(new, keys, matched, how="left_anti", bounded_by=new)
-    return lookup(old, keys, new).unionByName(inserted, allowMissingColumns=True)
+RATINGS_RULE = MergeRule(PAIR, _fold_ratings, _rating_entries)
+MOVIES_RULE = MergeRule(["movie_id"], _fold_movies, _movie_entries)

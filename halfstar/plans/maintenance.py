@@ -1,20 +1,35 @@
-"""Keep stored tables in step with new deliveries."""
+"""Keep stored tables in step with new deliveries.
 
-from collections.abc import Collection
+A delivery is known by its content, so it counts once under whatever name it comes again. Every
+job here can therefore be repeated, also after a stop, and then returns the same rows.
+"""
+
+from collections.abc import Callable, Collection
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import review_year
 from halfstar.models.effects import DEFAULT_LAM
-from halfstar.models.incremental import StoredMovieEffects
+from halfstar.models.incremental import StoredMovieEffects, movie_totals
 from halfstar.operators.features import featured_ratings
-from halfstar.operators.merge import USABLE, current_ratings, merge_movies, merge_ratings
+from halfstar.operators.merge import (
+    MOVIES_RULE,
+    RATINGS_RULE,
+    USABLE,
+    MergeRule,
+    delivered_movies,
+    delivered_ratings,
+)
 from halfstar.runtime import materialize, step
 from halfstar.sources.delimited import content_id, format_ratings, parse_movies, parse_ratings
 from halfstar.sources.running import RunningTable
 from halfstar.sources.tables import RATING_COLUMNS
-from halfstar.sources.versioned import store_table, stored_table
+from halfstar.sources.versioned import Version, VersionedFolder
+
+# The name of the delivery that a table is started from.
+HISTORY = "history"
 
 FEATURED_COLUMNS = (
     *RATING_COLUMNS,
@@ -27,39 +42,83 @@ FEATURED_COLUMNS = (
 )
 
 
+class _MergedTable:
+    """A table that stores each delivery's winners beside it, so a merge costs what it brings."""
+
+    def __init__(self, spark: SparkSession, folder: str, rule: MergeRule):
+        self._rule = rule
+        self._table = RunningTable(spark, f"{folder}/table", rule.fold)
+
+    def start(self, rows: Callable[[int], DataFrame]) -> None:
+        self._table.add(rows(0), HISTORY)
+
+    def merge(self, rows: Callable[[int], DataFrame], delivery: str) -> DataFrame:
+        """Add the rows of a new delivery, which ``rows`` gives for its number."""
+        applied = self._table.applied()
+        number = applied.get(delivery, len(applied))
+        if delivery not in applied:
+            self._table.add(rows(number), delivery, number)
+        return self._rule.merge(self._table.parts(), number)
+
+    def read(self) -> DataFrame:
+        return self._rule.merge(self._table.parts(), 0).drop("action")
+
+
 def start_current_ratings(history: DataFrame, folder: str) -> None:
-    """Store each user's current rating of each movie, and quarantine the unusable rows."""
-    _quarantine(format_ratings(history.where(f"NOT ({USABLE})")), folder, "history")
-    store_table(current_ratings(history), folder, "ratings")
+    """Store each user's current rating of each movie, unless the folder has been started."""
+    _quarantine(format_ratings(history.where(f"NOT ({USABLE})")), folder, HISTORY)
+    table = _MergedTable(history.sparkSession, folder, RATINGS_RULE)
+    table.start(partial(delivered_ratings, history))
 
 
 def upsert_ratings(lines: DataFrame, folder: str) -> DataFrame:
     """Merge delivered lines into the stored current ratings, and return those with an ``action``.
 
-    The old table stays current until the new one is complete, and repeating a merge is harmless.
+    Unusable lines are quarantined. Readers see the old table until the merge is complete.
     """
-    current = stored_table(lines.sparkSession, folder, "ratings")
-    unusable_text = F.expr(f"IF({USABLE}, NULL, line)")
-    with step(lines.sparkSession):
+    table, delivery = _MergedTable(lines.sparkSession, folder, RATINGS_RULE), content_id(lines)
+
+    def usable_rows(number: int) -> DataFrame:
+        unusable_text = F.expr(f"IF({USABLE}, NULL, line)")
         delivered = materialize(parse_ratings(lines).withColumn("line", unusable_text))
-        _quarantine(delivered.where("line IS NOT NULL"), folder, content_id(lines))
-        return store_table(merge_ratings(current, delivered), folder, "ratings")
+        _quarantine(delivered.where("line IS NOT NULL"), folder, delivery)
+        return delivered_ratings(delivered, number)
+
+    with step(lines.sparkSession):
+        return table.merge(usable_rows, delivery)
+
+
+def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table of each user's current rating of each movie."""
+    return _MergedTable(spark, folder, RATINGS_RULE).read()
 
 
 def start_catalogue(movies: DataFrame, folder: str) -> None:
-    """Store a copy of the catalogue that deliveries can be merged into."""
-    store_table(movies, folder, "movies")
+    """Store a copy of the catalogue for merging into, unless the folder has been started."""
+    table = _MergedTable(movies.sparkSession, folder, MOVIES_RULE)
+    table.start(partial(delivered_movies, movies.withColumn("line_id", F.lit(0))))
 
 
 def upsert_movies(lines: DataFrame, folder: str) -> DataFrame:
     """Merge numbered catalogue lines into the stored catalogue, and return it with an ``action``.
 
-    The old table stays current until the new one is complete, and repeating a merge is harmless.
+    An id's last line replaces its entry, and lines without a readable id are quarantined. Readers
+    see the old table until the merge is complete.
     """
-    catalogue = stored_table(lines.sparkSession, folder, "movies")
-    delivered = parse_movies(lines)
-    _quarantine(delivered.where("movie_id IS NULL"), folder, content_id(lines))
-    return store_table(merge_movies(catalogue, delivered), folder, "movies")
+    # The order of these lines matters, so it is part of their content.
+    delivery = content_id(lines.selectExpr("concat_ws(' ', string(line_id), line) AS line"))
+
+    def usable_rows(number: int) -> DataFrame:
+        delivered = parse_movies(lines)
+        _quarantine(delivered.where("movie_id IS NULL"), folder, delivery)
+        return delivered_movies(delivered, number)
+
+    return _MergedTable(lines.sparkSession, folder, MOVIES_RULE).merge(usable_rows, delivery)
+
+
+def current_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored catalogue, with all its deliveries."""
+    return _MergedTable(spark, folder, MOVIES_RULE).read()
 
 
 def quarantined(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,34 +127,54 @@ def quarantined(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_featured_ratings(
-    ratings: DataFrame, movies: DataFrame, path: str, years: Collection[int] | None = None
+    ratings: DataFrame, movies: DataFrame, folder: str, years: Collection[int] | None = None
 ) -> DataFrame:
     """Write the ratings with their features, one folder per review year, and return the table.
 
-    Only the folders of the years that have rows in this write are replaced; ``years`` narrows the
-    write to some. The table is plain partitioned Parquet, so any reader can prune it by year.
+    The write replaces the whole table, or else just the given ``years``, even by no rows. The
+    files of the other years stay where they are, in the versions that wrote them.
     """
+    versions, layers = VersionedFolder(ratings.sparkSession, folder), {}
     if years is not None:
-        ratings = ratings.where(review_year().isin(*years))
-    featured = featured_ratings(ratings, movies)
-    writer = featured.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="review_year")
-    return ratings.sparkSession.read.schema(featured.schema).parquet(path).select(*FEATURED_COLUMNS)
+        years = sorted(set(years))
+        ratings = ratings.where(review_year().isin(years))
+        if last := versions.latest():
+            layers = {
+                name: written
+                for name, written in last.facts["layers"].items()
+                if written is None or not set(written) <= set(years)
+            }
+    featured = featured_ratings(ratings, movies).select(*FEATURED_COLUMNS)
+    with versions.new_version(builds_on=list(layers)) as version:
+        version.write("ratings", featured.hint("rebalance", "review_year"), ["review_year"])
+        version.facts["layers"] = {**layers, version.path.name: years}
+    return read_featured_ratings(ratings.sparkSession, folder)
+
+
+def read_featured_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The featured ratings, each year from its last write. A filter on the year prunes folders."""
+    versions = VersionedFolder(spark, folder)
+    current, scans, rewritten = versions.current(), [], []
+    for name, years in sorted(current.facts["layers"].items(), reverse=True):
+        rows = Version(versions.path / name, current.schemas).table("ratings")
+        scans.append(rows.where(rows.review_year.isNull() | ~rows.review_year.isin(rewritten)))
+        rewritten += years or []
+    return reduce(DataFrame.union, scans)
 
 
 def start_movie_effects(history: DataFrame, folder: str) -> None:
     """Store the movie effects of the history, in a form that deliveries can be added to."""
-    StoredMovieEffects(history.sparkSession, folder).add(history, source="history")
+    StoredMovieEffects(history.sparkSession, folder).add(movie_totals(history), source=HISTORY)
 
 
 def refresh_movie_effects(lines: DataFrame, folder: str, lam: float = DEFAULT_LAM) -> DataFrame:
-    """Add delivered lines to the stored movie effects, and show each movie before and after.
-
-    A delivery is known by its content, so it counts once under whatever name it comes again.
-    """
+    """Add delivered lines to the stored movie effects; show each movie without and with them."""
     effects = StoredMovieEffects(lines.sparkSession, folder)
-    before = effects.read(lam).selectExpr("movie_id", "n AS n_before", "effect AS effect_before")
-    effects.add(parse_ratings(lines), source=content_id(lines))
+    delivered = materialize(movie_totals(parse_ratings(lines)))
+    effects.add(delivered, source=content_id(lines))
+    before = effects.read(lam, without=delivered).selectExpr(
+        "movie_id", "n AS n_before", "effect AS effect_before"
+    )
     after = effects.read(lam).selectExpr("movie_id", "n AS n_after", "effect AS effect_after")
     return (
         before.unionByName(after, allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.queries.support import delivered_files, output_folder, stored_model
+from halfstar.queries.support import deliver_once, delivered_lines, output_folder, stored_model
 from halfstar.sources.delimited import stream_lines
 from halfstar.sources.tables import read_table, stream_ratings, table_path
 from halfstar.streaming import jobs
@@ -13,9 +13,9 @@ FILES_PER_BATCH = 4096
 
 def stream_ingest_ratings(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Append the complete lines of arriving rating files to a table, and quarantine the rest."""
-    job = jobs.RatingIngest(spark, output_folder(spark, output, "ingested-ratings"))
-    files = delivered_files(spark, data, "rating_lines")
-    return job.catch_up(stream_lines(spark, files, FILES_PER_BATCH))
+    folder = output_folder(spark, output, "ingested-ratings")
+    files = deliver_once(delivered_lines(spark, data, "rating_lines"), folder)
+    return jobs.RatingIngest(spark, folder).catch_up(stream_lines(spark, files, FILES_PER_BATCH))
 
 
 def stream_latest_ratings(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.effects import DEFAULT_LAM, EffectsModel
 from halfstar.runtime import scratch_path, shared_folder, step
-from halfstar.sizes import fits_broadcast
-from halfstar.sources.delimited import write_lines
+from halfstar.sizes import broadcast_limit, estimated_bytes
+from halfstar.sources.delimited import content_id, write_lines
 from halfstar.sources.paths import SharedPath
 from halfstar.sources.tables import read_table, read_tables
 
@@ -20,7 +20,7 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 def delivered_lines(spark: SparkSession, data: str, table: str) -> DataFrame:
     """An archived delivery. A small one is a single split, so it is dealt out for the parsing."""
     lines = read_table(spark, data, table)
-    return lines.hint("rebalance") if fits_broadcast(lines) else lines
+    return lines.hint("rebalance") if estimated_bytes(lines) <= broadcast_limit(spark) else lines
 
 
 def delivered_files(spark: SparkSession, data: str, table: str) -> str:
@@ -30,6 +30,20 @@ def delivered_files(spark: SparkSession, data: str, table: str) -> str:
     return folder
 
 
+def deliver_once(lines: DataFrame, folder: str) -> str:
+    """Unpack lines into a stream's inbox unless they are there, and return the inbox's pattern.
+
+    A stream remembers its files by path, so the same lines must always come under the same one.
+    """
+    root = SharedPath(lines.sparkSession, folder)
+    delivery = root / "inbox" / content_id(lines).replace(":", "_")
+    if not delivery.exists():
+        unpacked = root.new_folder("unpacking")
+        write_lines(lines, f"{unpacked}/files")
+        unpacked.move_to(delivery)
+    return f"{root}/inbox/*/files"
+
+
 def full_model(spark: SparkSession, data: str, lam: float = DEFAULT_LAM) -> EffectsModel:
     """The five-effect model of the stored ratings."""
     ratings, movies = read_tables(spark, data, "ratings", "movies")

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.functions.dates import nearest_day, nearest_week
 from halfstar.models.effects import DEFAULT_LAM, EffectsModel
-from halfstar.models.incremental import StoredMovieEffects
+from halfstar.models.incremental import StoredMovieEffects, movie_totals
 from halfstar.models.metrics import error_totals, merge_error_totals, with_rmse
 from halfstar.operators.genres import summarize_genres
 from halfstar.operators.merge import latest_versions, rating_versions
@@ -157,7 +157,7 @@ class MovieEffects(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         def merge(batch: DataFrame, batch_id: int) -> None:
-            self._effects.add(batch, SOURCE, batch_id)
+            self._effects.add(movie_totals(batch), SOURCE, batch_id)
 
         return stream.select("movie_id", "rating").writeStream.foreachBatch(merge)
 

@@ -10,11 +10,12 @@ from halfstar.models.effects import EffectsModel
 from halfstar.models.grid import MOVIE_AND_USER
 from halfstar.models.metrics import rmse
 from halfstar.operators import merge, moments
+from halfstar.queries.catalog import QUERIES
 from halfstar.queries.exploration import whole_genre_stats
 from halfstar.sources.delimited import stream_lines
 from halfstar.sources.tables import read_tables, stream_ratings, table_path
 from halfstar.streaming import jobs
-from tests.helpers import assert_same_rows, write_text
+from tests.helpers import assert_same_rows, tuples, write_text
 
 
 @pytest.fixture
@@ -108,3 +109,19 @@ def test_weekly_error(spark, tables, run_with_restarts):
     scored = model.predict(moments.rated(ratings))
     assert_same_rows(job.predictions(), scored)
     assert_same_rows(job.read(), rmse(scored, nearest_week()))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_a_ready_made_stream_resumes_in_its_folder(spark, awkward_data, tmp_path, name):
+    def tables() -> list[list[tuple]]:
+        results = [QUERIES[name](spark, awkward_data, str(tmp_path))]
+        if name == "stream_ingest_ratings":
+            results.append(jobs.RatingIngest(spark, str(tmp_path)).quarantine())
+        return [tuples(rows) for rows in results]
+
+    first, again = tables(), tables()
+    forget_last_commit(tmp_path)
+    for expected, repeated, resumed in zip(first, again, tables()):
+        assert expected
+        assert_same_rows(repeated, expected)
+        assert_same_rows(resumed, expected)
