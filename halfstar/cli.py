@@ -13,10 +13,11 @@ from halfstar.operators.features import ROUNDINGS
 from halfstar.operators.quality import movie_line_problems
 from halfstar.plans import ingest, maintenance
 from halfstar.plans.analysis import Analysis, Settings
+from halfstar.plans.promotion import CATALOGUE
 from halfstar.queries.catalog import QUERIES
 from halfstar.session import get_session
 from halfstar.sources.delimited import read_lines, read_numbered_lines, stream_lines
-from halfstar.sources.versioned import store_table
+from halfstar.sources.versioned import VersionedFolder, store_table
 from halfstar.streaming.jobs import RatingIngest
 
 SHOWN_ROWS = 50
@@ -85,9 +86,13 @@ def watch(options: argparse.Namespace) -> None:
 def predict(options: argparse.Namespace) -> None:
     """Score a Parquet table of user_id, movie_id and ts with a stored model."""
     spark = get_session()
-    model = EffectsModel.load(spark, options.model)
+    stored = VersionedFolder(spark, options.model).current()
+    if not options.catalogue and CATALOGUE not in stored.schemas:
+        raise FileNotFoundError(f"{options.model} has no catalogue of its own; give --catalogue")
+    movies = spark.read.parquet(options.catalogue) if options.catalogue else stored.table(CATALOGUE)
+    model = EffectsModel.read_from(stored)
     score = model.predict_with_fallback if options.fallback else model.predict
-    scored = score(spark.read.parquet(options.pairs), spark.read.parquet(options.catalogue))
+    scored = score(spark.read.parquet(options.pairs), movies)
     _show(store_table(scored, options.output, "predictions"))
 
 
@@ -115,7 +120,6 @@ _PATH_HELP = {
     "table": "the folder of the stored table",
     "model": "the folder of a stored model",
     "pairs": "the Parquet table to score",
-    "catalogue": "the Parquet table of movies",
     "data": "the folder with ratings.parquet, movies.parquet and the other tables",
 }
 
@@ -144,12 +148,14 @@ def _parser() -> argparse.ArgumentParser:
     command(check, "ratings", "movies", "output")
     for run, files in ((merge_ratings, "ratings"), (merge_movies, "movies")):
         command(run, files, "table").add_argument(
-            "--start-from", help="a Parquet table to start the stored table afresh from"
+            "--start-from", help="a Parquet table to start the stored table from, if it is new"
         )
     command(watch, "ratings", "output").add_argument(
         "--every", help="an interval such as '1 minute'; without it, stop once caught up"
     )
-    command(predict, "model", "pairs", "catalogue", "output").add_argument(
+    scoring = command(predict, "model", "pairs", "output")
+    scoring.add_argument("--catalogue", help="a Parquet table of movies; a live model has its own")
+    scoring.add_argument(
         "--fallback", action="store_true", help="also predict for unseen users and movies"
     )
     ready_made = command(query, "data")

@@ -27,6 +27,9 @@ CHARTS: Mapping[str, Mapping[str, str]] = {
     "review_delay_volume": {"point": "review_delay", "y": "n"},
 }
 
+# The two smoothed charts also have their curve on an even grid, with its confidence band.
+BANDS = ("release_year_smooth_band", "review_date_smooth_band")
+
 
 def write_report(dev: DataFrame, holdout: DataFrame, version: Version) -> None:
     """Write one table per chart and per part of the profile; the holdout is only counted.
@@ -54,6 +57,8 @@ def write_report(dev: DataFrame, holdout: DataFrame, version: Version) -> None:
         "genre_intervals": lambda: genres.genre_intervals(by_genre),
         "review_date_trend": lambda: trends.smoothed_trend(by_date, "review_date"),
         "release_year_trend": lambda: trends.smoothed_trend(by_year, "release_year"),
+        "review_date_smooth_band": lambda: _band(by_date, "review_date"),
+        "release_year_smooth_band": lambda: _band(by_year, "release_year"),
         "release_year_volume": lambda: trends.volume(by_year, "release_year"),
         "review_delay_trend": lambda: trends.mean_trend(by_delay, "review_delay"),
         "review_delay_volume": lambda: trends.volume(by_delay, "review_delay"),
@@ -82,5 +87,16 @@ def chart_points(report: Version) -> DataFrame:
     return reduce(DataFrame.union, map(points, CHARTS))
 
 
+def band_points(report: Version) -> DataFrame:
+    """Both bands of a stored report in one table ``chart, position, x, fit, se, lower, upper``."""
+    bands = (report.table(chart).selectExpr(f"'{chart}' AS chart", "*") for chart in BANDS)
+    return reduce(DataFrame.union, bands)
+
+
+def _band(summary: DataFrame, key: str) -> DataFrame:
+    """A chart without points has no grid, and so no rows."""
+    return trends.trend_band(summary, key).where("x IS NOT NULL")
+
+
 def _count(rows: DataFrame, side: str) -> DataFrame:
     return rows.select(F.lit(side).alias("side"), F.expr("count(*) AS n_rows"))

@@ -1,6 +1,14 @@
 """What the jobs of ``deliveries`` return, in DuckDB SQL."""
 
-from halfstar.queries.shared_sql import ON_SCALE, PARSED_MOVIES, PARSED_RATINGS, RELEASE_YEAR
+from halfstar.queries.shared_sql import (
+    ON_SCALE,
+    PARSED_MOVIES,
+    PARSED_RATINGS,
+    RELEASE_YEAR,
+    USABLE,
+    featured,
+    fitted,
+)
 
 TYPED_RATINGS = f"WITH {PARSED_RATINGS} SELECT user_id, movie_id, rating, ts FROM parsed_ratings"
 
@@ -69,3 +77,33 @@ SELECT movie_id, count(old) AS n_before, count(*) AS n_after,
        sum(old - (SELECT avg(old) FROM everything)) / (count(old) + 5) AS effect_before,
        sum(rating - (SELECT avg(rating) FROM everything)) / (count(*) + 5) AS effect_after
 FROM everything WHERE rating IS NOT NULL GROUP BY movie_id"""
+
+
+def _for_both_models(current: str, retrained: str) -> str:
+    return f"""
+    SELECT *, 'current' AS variant FROM {featured(current)} UNION ALL BY NAME
+    SELECT *, 'retrained' AS variant FROM {featured(retrained, "merged_movies")}"""
+
+
+_BOTH_TRAINING_SETS = f"""
+    SELECT *, 5 AS lam, 'none' AS left_out, avg(rating) OVER (PARTITION BY variant) AS mu
+    FROM ({_for_both_models("ratings", "merged_ratings")}) WHERE rating IS NOT NULL"""
+
+MODEL_COMPARISON = f"""
+WITH merged_ratings AS MATERIALIZED (SELECT * EXCLUDE (action) FROM ({MERGED_RATINGS})),
+merged_movies AS MATERIALIZED (SELECT * EXCLUDE (action) FROM ({MERGED_MOVIES})),
+unseen AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS test_row
+    FROM test_ratings ANTI JOIN merged_ratings USING (user_id, movie_id) WHERE {USABLE}),
+{fitted("fit", _BOTH_TRAINING_SETS, _for_both_models("unseen", "unseen"))},
+errors AS (
+    SELECT variant AS model, (SELECT count(*) FROM fit_0 t WHERE t.variant = m.variant) AS n_train,
+           count(pred) AS n_scored, count(*) FILTER (common) AS n_common,
+           sqrt(avg(pow(rating - pred, 2)) FILTER (common)) AS rmse
+    FROM unnest(['current', 'retrained']) m(variant) LEFT JOIN (
+        SELECT *, count(pred) OVER (PARTITION BY test_row) = 2 AS common FROM fit_scored
+    ) USING (variant)
+    GROUP BY variant)
+SELECT *, (model = 'retrained') = coalesce(
+           sum(if(model = 'current', rmse, -rmse)) OVER () > 1e-9, false) AS is_live
+FROM errors"""

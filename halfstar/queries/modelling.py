@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.models import evaluation, recommend, tuning
+from halfstar.models import evaluation, neighbours, recommend, tuning
 from halfstar.models.converged import fit_converged
 from halfstar.models.effects import EffectsModel
 from halfstar.models.factors import FactorModel
 from halfstar.models.genre_tokens import fit_genre_effects
 from halfstar.models.grid import FACTORS, MOVIE_AND_USER
+from halfstar.models.list_quality import liked_candidates, list_quality
+from halfstar.models.own_shrinkage import tune_each_factor
 from halfstar.models.taste_search import recommend_by_taste
 from halfstar.operators.moments import rated, summarize_by_genres
 from halfstar.queries.support import full_model, output_folder, stored_model
-from halfstar.runtime import step
+from halfstar.runtime import keeping_step, map_concurrently, step
 from halfstar.sources.tables import read_table, read_tables
 from halfstar.sources.versioned import store_table
 
@@ -83,6 +85,11 @@ def lambda_search(spark: SparkSession, data: str) -> DataFrame:
     return tuning.lambda_search(train, test, movies=movies)
 
 
+def per_factor_shrinkage(spark: SparkSession, data: str) -> DataFrame:
+    """A shrinkage for each effect, tuned on a validation split, and its gain on the test set."""
+    return tune_each_factor(*_train_test_movies(spark, data))
+
+
 def cross_validate_lambda(spark: SparkSession, data: str) -> DataFrame:
     """The error of five shrinkage values on five folds, so that no single split decides."""
     ratings, movies = read_tables(spark, data, "ratings", "movies")
@@ -162,7 +169,31 @@ def latent_factor_model(spark: SparkSession, data: str, output: str | None = Non
 def latent_factor_recommendations(spark: SparkSession, data: str) -> DataFrame:
     """For every user, the ten unrated movies that best suit their own learned taste."""
     ratings, movies = read_tables(spark, data, "ratings", "movies")
-    return recommend_by_taste(FactorModel.fit(ratings), ratings, movies)
+    with keeping_step(spark) as keep:
+        return keep(recommend_by_taste(FactorModel.fit(ratings), ratings, movies))
+
+
+def recommendation_quality(spark: SparkSession, data: str) -> DataFrame:
+    """How well both recommenders find what users liked in the test set, against popular movies."""
+    ratings, test, movies = _train_test_movies(spark, data)
+    recommenders = {
+        "popular": lambda: recommend.most_popular(ratings, movies),
+        "additive": lambda: recommend_top_movies(spark, data),
+        "latent": lambda: latent_factor_recommendations(spark, data),
+    }
+    with keeping_step(spark) as keep:
+        lists = map_concurrently(spark, lambda name: (name, recommenders[name]()), recommenders)
+        return keep(list_quality(dict(lists), liked_candidates(ratings, test, movies)))
+
+
+def similar_movies(spark: SparkSession, data: str) -> DataFrame:
+    """For every movie, the ten that the same users liked and disliked most alike."""
+    return neighbours.most_similar(read_table(spark, data, "ratings"))
+
+
+def neighbour_predictions(spark: SparkSession, data: str) -> DataFrame:
+    """Predict each test rating from how its user rated the most similar movies."""
+    return neighbours.predict_from_neighbours(*read_tables(spark, data, "ratings", "test_ratings"))
 
 
 def _train_test_movies(spark: SparkSession, data: str) -> list[DataFrame]:

@@ -6,6 +6,7 @@ from halfstar.queries.shared_sql import (
     LAMBDA_GRID,
     RATED,
     RATED_TEST,
+    USABLE,
     featured,
     fitted,
     histogram,
@@ -165,3 +166,40 @@ SELECT user_id, CAST(row_number() OVER best_first AS INTEGER) AS rank, movie_id,
 FROM offers ANTI JOIN rated USING (user_id, movie_id)
 WINDOW best_first AS (PARTITION BY user_id ORDER BY round(effect, 9) DESC, movie_id)
 QUALIFY rank <= 10"""
+
+_USABLE_TEST = f"SELECT *, 1 AS variant FROM test_ratings WHERE {USABLE}"
+_WITH_SIMILAR_PAIRS = f"""
+WITH usable AS (FROM ratings WHERE {USABLE}),
+{fitted("fit", variants("usable", _SHRUNK), _USABLE_TEST, FACTORS[:2])},
+residuals AS MATERIALIZED (SELECT user_id, movie_id, avg(residual) AS r FROM fit_2 GROUP BY ALL),
+sums AS (
+    SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS n_common,
+           sum(a.r * b.r) AS ab, sum(a.r * a.r) AS aa, sum(b.r * b.r) AS bb
+    FROM residuals a JOIN residuals b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+    GROUP BY ALL),
+pairs AS MATERIALIZED (
+    SELECT *, ab / sqrt(aa * bb) * n_common / (n_common + 100) AS similarity
+    FROM sums WHERE n_common >= 5 AND least(aa, bb, similarity) > 1e-9)"""
+_NEAREST_FIRST = "ORDER BY round(similarity, 9) DESC, similar_id"
+
+SIMILAR_MOVIES = f"""
+{_WITH_SIMILAR_PAIRS}
+SELECT movie_id,
+       CAST(row_number() OVER (PARTITION BY movie_id {_NEAREST_FIRST}) AS INTEGER) AS rank,
+       similar_id, n_common, similarity
+FROM pairs QUALIFY rank <= 10"""
+
+NEIGHBOUR_PREDICTIONS = f"""
+{_WITH_SIMILAR_PAIRS},
+nearest AS (
+    SELECT t.user_id, t.movie_id, similarity, r
+    FROM (SELECT DISTINCT user_id, movie_id FROM fit_scored) t
+    JOIN pairs USING (movie_id)
+    JOIN residuals own ON own.user_id = t.user_id AND own.movie_id = similar_id
+    QUALIFY row_number() OVER (PARTITION BY t.user_id, t.movie_id {_NEAREST_FIRST}) <= 20),
+shifts AS (
+    SELECT user_id, movie_id, count(*) AS n, sum(similarity * r) / (sum(similarity) + 0.25) AS shift
+    FROM nearest GROUP BY ALL)
+SELECT user_id, movie_id, rating, ts, s.pred AS baseline,
+       CAST(coalesce(n, 0) AS INTEGER) AS n_neighbours, s.pred + coalesce(shift, 0) AS pred
+FROM fit_scored s LEFT JOIN shifts USING (user_id, movie_id) WHERE s.pred IS NOT NULL"""

@@ -9,6 +9,7 @@ REVIEW_DATE = f"CAST({_TIME} + INTERVAL 12 HOUR AS DATE)"
 # Weeks start on Monday here: go half a week and a day ahead, to the week's start, and a day back.
 REVIEW_WEEK = f"CAST(date_trunc('week', {_TIME} + INTERVAL 108 HOUR) AS DATE) - 1"
 GENRE_TOKENS = "list_distinct(regexp_extract_all(genres, '[^|]+'))"
+USABLE = "user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL"
 ON_SCALE = "rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)"
 
 
@@ -33,12 +34,12 @@ PARSED_MOVIES = f"""parsed_movies AS (
     FROM (SELECT *, string_split(line, '::') AS f FROM movie_lines))"""
 
 
-def featured(table: str) -> str:
+def featured(table: str, movies: str = "movies") -> str:
     """A subquery for all rows of a rating table with their movie and date features."""
     return f"""(
         SELECT *, {REVIEW_DATE} AS review_date, CAST(year(review_date) AS INTEGER) AS review_year,
                review_year - release_year AS review_delay
-        FROM {table} LEFT JOIN (SELECT *, {RELEASE_YEAR} AS release_year FROM movies)
+        FROM {table} LEFT JOIN (SELECT *, {RELEASE_YEAR} AS release_year FROM {movies})
              USING (movie_id))"""
 
 

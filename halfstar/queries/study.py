@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.moments import describe, summarize
 from halfstar.plans.analysis import SIDES, Analysis, Settings, stack_sides
-from halfstar.plans.report import chart_points
+from halfstar.plans.report import band_points, chart_points
 from halfstar.queries.support import delivered_lines, output_folder
 from halfstar.runtime import map_concurrently
 from halfstar.sources.delimited import write_lines
@@ -45,6 +45,11 @@ def exploration_report(spark: SparkSession, data: str, output: str | None = None
     return chart_points(_analysis(spark, data, output).report)
 
 
+def report_smooth_bands(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Store the report, and return its two smoothed curves with their 95% confidence bands."""
+    return band_points(_analysis(spark, data, output).report)
+
+
 def model_leaderboard(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Store the validation errors of six nested models and of the tuned, shrunken seventh."""
     return _analysis(spark, data, output).leaderboard.table("leaderboard")
