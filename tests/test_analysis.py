@@ -2,16 +2,19 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.cli import main
-from halfstar.plans import analysis
-from halfstar.plans.analysis import Analysis, Settings, checked_sizes
-from halfstar.plans.report import CHARTS
+from halfstar.plans import analysis, maintenance
+from halfstar.plans.analysis import Analysis, Settings, Tally, write_checked_sides
+from halfstar.plans.report import BANDS, CHARTS, band_points
 from halfstar.queries.catalog import QUERIES
-from halfstar.sources.tables import MOVIE_SCHEMA, table_path
-from halfstar.sources.versioned import MANIFEST, stored_table
+from halfstar.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA, table_path
+from halfstar.sources.versioned import MANIFEST, VersionedFolder, stored_table
 from tests.helpers import assert_same_rows, frame, local_table, write_text
+from tests.test_charts import DAYS, brute_force_band
 
 
 def finished_versions(output: str) -> set[Path]:
@@ -40,7 +43,7 @@ def resumed(spark, files, tmp_path_factory) -> tuple[str, set[Path]]:
         raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(analysis, "checked_sizes", stop)
+        patched.setattr(analysis.split, "with_validation", stop)
         Analysis(spark, *files, output).run()
     before = finished_versions(output)
     assert main(["analyze", "--ratings", files[0], "--movies", files[1], "--output", output]) == 0
@@ -85,6 +88,15 @@ def test_the_report_describes_the_development_set_only(spark, files, resumed):
     assert report.table("genre_stats").count() == len(set(names))
 
 
+def test_the_report_holds_both_bands_of_the_development_set(spark, files, resumed):
+    study = Analysis(spark, *files, resumed[0])
+    dev, expected = study.splits.table("train").union(study.splits.table("valid")), []
+    for chart, x in zip(BANDS, ["release_year", DAYS]):
+        xs, ys = np.array(dev.groupBy(F.expr(x)).avg("rating").dropna().collect()).T
+        expected += [(chart, *point) for point in brute_force_band(xs, ys)]
+    assert_same_rows(band_points(study.report), expected, 1e-7)
+
+
 def test_a_changed_setting_redoes_only_what_depends_on_it(spark, files, resumed):
     output, _ = resumed
     before = finished_versions(output)
@@ -101,13 +113,20 @@ def test_changed_files_replace_the_stored_table(spark, files, tmp_path):
         assert stored.table("interactions").count() == len(lines)
 
 
-def test_a_lost_or_doubled_row_is_noticed(spark):
+def test_a_lost_or_doubled_row_is_noticed(spark, tmp_path):
     one, two = (1, 1, 3.0, 0), (2, 1, 3.0, 0)
-    whole = frame(spark, [one, two])
-    sides = {"a": frame(spark, [one]), "b": frame(spark, [two]), "c": frame(spark, [])}
-    assert checked_sizes(whole, sides) == {"a": 1, "b": 1, "c": 0}
+    whole = Tally(*frame(spark, [one, two]).selectExpr(*Tally.sql()).first())
+
+    def write(*rows: tuple) -> dict[str, int]:
+        with VersionedFolder(spark, str(tmp_path)).new_version() as out:
+            sided = frame(spark, rows, f"{RATING_SCHEMA}, side STRING")
+            write_checked_sides(sided, "abc", whole, out)
+        assert out.facts["sizes"] == {side: out.table(side).count() for side in "abc"}
+        return out.facts["sizes"]
+
+    assert write((*one, "a"), (*two, "b")) == {"a": 1, "b": 1, "c": 0}
     with pytest.raises(RuntimeError, match="exactly once"):
-        checked_sizes(whole, {**sides, "b": sides["a"]})
+        write((*one, "a"), (*one, "b"))
 
 
 def test_a_missing_input_stops_the_command_with_a_message(spark, files, tmp_path, capsys):
@@ -144,9 +163,9 @@ def test_delivery_commands(spark, tmp_path, capsys):
     assert main(["watch", "--ratings", str(tmp_path / "inbox"), "--output", table]) == 0
 
     printed = capsys.readouterr().out
-    assert "field_count" in printed and "repeated_id" in printed
-    assert_same_rows(stored_table(spark, current, "ratings"), [(1, 2, 3.0, 4, "updated")])
-    assert_same_rows(stored_table(spark, catalogue, "movies"), [(2, "New (1999)", "A", "inserted")])
+    assert all(word in printed for word in ("field_count", "repeated_id", "updated", "inserted"))
+    assert_same_rows(maintenance.current_ratings(spark, current), [(1, 2, 3.0, 4)])
+    assert_same_rows(maintenance.current_catalogue(spark, catalogue), [(2, "New (1999)", "A")])
     assert spark.read.parquet(f"{table}/lines").count() == 2
 
 

@@ -2,11 +2,13 @@
 
 import pytest
 
-from halfstar.plans import ingest, maintenance
+from halfstar.cli import main
+from halfstar.plans import ingest, maintenance, promotion
+from halfstar.queries import deliveries
 from halfstar.sources.paths import SharedPath
 from halfstar.sources.tables import MOVIE_SCHEMA, RATING_COLUMNS, SCHEMAS
 from halfstar.sources.versioned import stored_table
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, executed_plan, frame, tuples
 
 IN_2001, IN_2011 = 1_000_000_000, 1_300_000_000
 
@@ -41,7 +43,7 @@ def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, tmp_pat
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(SharedPath, "create_text", stop_before_commit)
         maintenance.upsert_ratings(lines, folder)
-    assert_same_rows(stored_table(spark, folder, "ratings"), history)
+    assert_same_rows(maintenance.current_ratings(spark, folder), history)
 
     merged = [
         (1, 1, 3.0, 10, "kept"),
@@ -51,8 +53,9 @@ def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, tmp_pat
         (2, 1, 2.0, None, "inserted"),
     ]
     assert_same_rows(maintenance.upsert_ratings(lines, folder), merged)
-    unchanged = [(*row[:-1], "kept") for row in merged]
-    assert_same_rows(maintenance.upsert_ratings(lines, folder), unchanged)
+    assert_same_rows(maintenance.upsert_ratings(lines, folder), merged)
+    resent = maintenance.upsert_ratings(delivery(spark, higher, first_timed), folder)
+    assert_same_rows(resent, [(*row[:-1], "kept") for row in merged])
     rejected = [(None, None, "1::::3.0::10"), ("file", 5, "x::1::2::3")]
     assert_same_rows(maintenance.quarantined(spark, folder).drop("delivery"), rejected)
 
@@ -65,8 +68,9 @@ def test_the_last_catalogue_line_wins_even_with_empty_text(spark, tmp_path):
     merged = [(1, "A", "", "updated"), (2, None, None, "kept"), (3, "C", "Drama", "inserted")]
     assert_same_rows(maintenance.upsert_movies(lines, folder), merged)
     assert_same_rows(maintenance.quarantined(spark, folder).select("line"), [("x::D::Drama",)])
-    unchanged = [(*row[:-1], "kept") for row in merged]
-    assert_same_rows(maintenance.upsert_movies(lines, folder), unchanged)
+    assert_same_rows(maintenance.upsert_movies(lines, folder), merged)
+    resent = maintenance.upsert_movies(delivery(spark, "3::C::Drama", "1::A"), folder)
+    assert_same_rows(resent, [(*row[:-1], "kept") for row in merged])
 
 
 def test_a_delivery_moves_the_effects_once(spark, tmp_path):
@@ -75,19 +79,96 @@ def test_a_delivery_moves_the_effects_once(spark, tmp_path):
     first = maintenance.refresh_movie_effects(delivery(spark, *lines), str(tmp_path), lam=1)
     again = maintenance.refresh_movie_effects(delivery(spark, *lines[::-1]), str(tmp_path), lam=1)
     assert_same_rows(first, [(1, 1, 1, 0.0, 1.0), (2, 0, 1, None, -0.5), (None, 0, 1, None, -0.5)])
-    assert_same_rows(again, [(1, 1, 1, 1.0, 1.0), (2, 1, 1, -0.5, -0.5), (None, 1, 1, -0.5, -0.5)])
+    assert_same_rows(again, first)
+
+
+@pytest.mark.parametrize(
+    "query", [deliveries.upsert_ratings, deliveries.upsert_movies, deliveries.refresh_movie_effects]
+)
+def test_a_repeated_query_returns_the_same_rows(spark, awkward_data, tmp_path, query):
+    first = tuples(query(spark, awkward_data, str(tmp_path)))
+    assert_same_rows(query(spark, awkward_data, str(tmp_path)), first)
+
+
+@pytest.mark.parametrize(
+    "query, upsert, read",
+    [
+        (deliveries.upsert_ratings, maintenance.upsert_ratings, maintenance.current_ratings),
+        (deliveries.upsert_movies, maintenance.upsert_movies, maintenance.current_catalogue),
+    ],
+    ids=["ratings", "movies"],
+)
+def test_a_repeated_or_stopped_upsert_keeps_all_that_was_merged(
+    spark, awkward_data, tmp_path, monkeypatch, query, upsert, read
+):
+    folder = str(tmp_path)
+    query(spark, awkward_data, folder)
+    merged = tuples(upsert(delivery(spark, "424242::1::3::4"), folder).drop("action"))
+    assert any(row[0] == 424242 for row in merged)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(SharedPath, "create_text", stop_before_commit)
+        upsert(delivery(spark, "434343::1::3::4"), folder)
+    assert_same_rows(read(spark, folder), merged)
+    assert_same_rows(query(spark, awkward_data, folder).drop("action"), merged)
+
+
+def test_a_small_delivery_neither_copies_nor_shuffles_the_table(spark, tmp_path):
+    def stored_bytes() -> int:
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    columns = ["xxhash64(id) AS user_id", "1L AS movie_id", "3D AS rating", "id AS ts"]
+    maintenance.start_current_ratings(spark.range(50_000).selectExpr(*columns), str(tmp_path))
+    before = stored_bytes()
+    merged = maintenance.upsert_ratings(delivery(spark, "1::2::4::1"), str(tmp_path))
+    assert stored_bytes() < 1.02 * before
+    assert "LeftAnti, BuildRight" in executed_plan(merged)
+    assert_same_rows(merged.groupBy("action").count(), [("kept", 50_000), ("inserted", 1)])
 
 
-def test_rewriting_one_year_leaves_the_others_untouched(spark, tmp_path):
+def test_a_write_replaces_the_whole_table_or_exactly_its_years(spark, tmp_path):
     movies = frame(spark, [(1, "A (2000)", "Drama")], MOVIE_SCHEMA)
 
-    def write(stars: float, years=None):
-        ratings = frame(spark, [(1, 1, stars, ts) for ts in (IN_2001, IN_2011, None)])
+    def write(stars: float, times=(IN_2001, IN_2011, None), years=None):
+        ratings = frame(spark, [(1, 1, stars, ts) for ts in times])
         table = maintenance.write_featured_ratings(ratings, movies, str(tmp_path), years)
         return table.select("review_year", "rating")
 
     write(1.0)
     assert_same_rows(write(2.0), [(2001, 2.0), (2011, 2.0), (None, 2.0)])
-    untouched = set(tmp_path.glob("review_year=2001/*.parquet"))
+    untouched = set(tmp_path.rglob("review_year=2001/*.parquet"))
     assert_same_rows(write(3.0, years=[2011]), [(2001, 2.0), (2011, 3.0), (None, 2.0)])
-    assert untouched and untouched == set(tmp_path.glob("review_year=2001/*.parquet"))
+    assert_same_rows(write(4.0, [IN_2001], years=[2011]), [(2001, 2.0), (None, 2.0)])
+    assert untouched and untouched == set(tmp_path.rglob("review_year=2001/*.parquet"))
+    assert_same_rows(write(5.0, [IN_2011]), [(2011, 5.0)])
+
+
+def test_only_a_better_and_complete_model_goes_live(spark, tmp_path, monkeypatch):
+    def data(stars: float, title: str) -> promotion.TrainingData:
+        ratings = frame(spark, [(1, 1, stars, 0), (2, 2, stars, 0)])
+        return promotion.TrainingData(ratings, frame(spark, [(1, title, None)], MOVIE_SCHEMA))
+
+    def promote(stars: float):
+        return promotion.promote_better(data(3, "old"), data(stars, "new"), test, str(tmp_path))
+
+    def live() -> tuple:
+        model, movies = promotion.live_model(spark, str(tmp_path))
+        return model.mu, movies.first().title
+
+    def stop_before_going_live(path: SharedPath, text: str, create=SharedPath.create_text):
+        return stop_before_commit() if "/live/" in str(path) else create(path, text)
+
+    test = frame(spark, [(1, 2, 5.0, 0), (1, 1, 1.0, 0), (3, 1, 1.0, 0)])
+    tied = [("current", 2, 1, 1, 2.0, True), ("retrained", 2, 1, 1, 2.0, False)]
+    assert_same_rows(promote(3), tied)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(SharedPath, "create_text", stop_before_going_live)
+        promote(4)
+    assert live() == (3, "old")
+    promote(4)
+    assert live() == (4, "new")
+
+    pairs, scores = str(tmp_path / "pairs"), str(tmp_path / "scores")
+    test.write.parquet(pairs)
+    paths = ["--model", f"{tmp_path}/live", "--pairs", pairs, "--output", scores]
+    assert main(["predict", *paths]) == 0
+    assert stored_table(spark, scores, "predictions").where("pred = 4").count() == 2

@@ -1,6 +1,7 @@
 """What the plans must look like for the results to come back at scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -8,9 +9,9 @@ from halfstar.models import grid
 from halfstar.models.effects import EffectsModel
 from halfstar.operators.features import featured_ratings
 from halfstar.operators.joins import lookup, rows_without_twin
-from halfstar.operators.merge import merge_ratings
-from halfstar.operators.split import stratified_split
-from halfstar.queries import exploration
+from halfstar.operators.split import Draw, digest_split, stratified_split
+from halfstar.queries import exploration, modelling
+from halfstar.runtime import shared_folder
 from halfstar.sizes import estimated_bytes, fits_broadcast
 from halfstar.sources.tables import read_tables
 from tests.helpers import NO_BROADCAST, assert_same_rows, executed_plan, frame, settings
@@ -29,17 +30,25 @@ def test_scans_read_only_the_columns_that_they_need(spark, sample_data, query, s
     assert {re.sub(r":\w+", "", schema) for schema in schemas} == scans
 
 
-def test_a_split_neither_sorts_nor_shuffles_its_rows(spark):
-    rows = spark.range(50_000).selectExpr("id AS user_id", "id % 10 / 2 AS rating")
-    assert not re.search("Exchange|Sort|Window", executed_plan(stratified_split(rows)))
+def test_a_split_sorts_nothing_and_shuffles_only_to_count_copies(spark, written_plans):
+    columns = ["id DIV 10 AS user_id", "1L AS movie_id", "id % 10 / 2 AS rating", "0L AS ts"]
+    rows = spark.range(50_000).selectExpr(*columns)
+    drawn = [executed_plan(digest_split(rows, Draw("tune"))), executed_plan(stratified_split(rows))]
+    steps = [re.findall("Exchange|Sort|Window", plan) for plan in (*written_plans, *drawn)]
+    assert steps == [[], ["Exchange"], [], []]
 
 
-def test_a_small_delivery_is_merged_without_shuffling_the_table(spark):
-    stored = frame(spark, [(user, 1, 3.0, 0) for user in range(1000)])
-    merged = merge_ratings(stored, frame(spark, [(1, 1, 4.0, 1), (1, 2, 4.0, 1)]))
-    assert not re.search("SortMergeJoin|ShuffledHashJoin", executed_plan(merged))
-    actions = [("kept", 999), ("updated", 1), ("inserted", 1)]
-    assert_same_rows(merged.groupBy("action").count(), actions)
+@pytest.mark.parametrize(
+    "query, n_tables",
+    [(modelling.ladder_rmse, 1), (modelling.converged_effects, 2), (modelling.similar_movies, 1)],
+)
+def test_a_fit_leaves_only_its_result_behind(spark, awkward_data, query, n_tables):
+    def scratch_tables() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("_SUCCESS"))
+
+    before = scratch_tables()
+    assert query(spark, awkward_data).count() > 0
+    assert len(scratch_tables() - before) == n_tables
 
 
 def test_nothing_is_broadcast_or_paired_when_tables_are_large(spark, awkward_data, written_plans):

@@ -1,16 +1,20 @@
 """Top lists against scoring every pair, and the factor model against held-out ratings."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from halfstar.models import factors, recommend, shelf_scan, taste_search
+from halfstar.models import neighbours, recommend, shelf_scan, taste_search
 from halfstar.models.effects import EffectsModel
-from halfstar.models.factors import FactorModel
+from halfstar.models.factors import REGULARIZATION, FactorModel
 from halfstar.models.grid import MOVIE_AND_USER
+from halfstar.models.list_quality import liked_candidates, list_quality
 from halfstar.operators.merge import USABLE
 from halfstar.queries import modelling
-from halfstar.sources.tables import read_tables
-from tests.helpers import assert_same_rows, frame
+from halfstar.sources.tables import read_table, read_tables
+from tests.helpers import NO_BROADCAST, assert_same_rows, frame, settings, tuples
 
 HUGE = 2**60
 
@@ -89,12 +93,63 @@ def test_factors_beat_the_baseline_on_held_out_ratings(spark, sample_data, tmp_p
     assert scored.where("pred IS NULL OR isnan(pred)").count() == 0
 
 
-def test_splitting_hot_ids_keeps_the_accuracy(spark, sample_data, monkeypatch):
-    monkeypatch.setattr(factors, "PAIRS_PER_ID", 60)
-    train, test = read_tables(spark, sample_data, "ratings", "test_ratings")
-    model = FactorModel.fit(train)
-    assert model.movies.count() == train.where(USABLE).select("movie_id").distinct().count()
-    assert error_ratio(model.predict(test)) <= 0.97
+def test_the_factor_model_does_not_depend_on_the_layout(spark, awkward_data):
+    ratings = read_table(spark, awkward_data, "ratings")
+    expected = tuples(FactorModel.fit(ratings, iterations=3).predict(ratings))
+    with settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "3"}):
+        model = FactorModel.fit(ratings.repartition(7), iterations=3)
+    assert_same_rows(model.predict(ratings), expected, 1e-9)
+
+
+def test_the_busiest_users_vector_equals_a_direct_solve(spark, awkward_data):
+    ratings = read_table(spark, awkward_data, "ratings").where(USABLE).repartition(5)
+    model = FactorModel.fit(ratings, iterations=1, lam=0)
+    own = model.predict(ratings.where("user_id = 0")).selectExpr("*", "rating - baseline AS left")
+    pairs = own.groupBy("movie_id").avg("left").join(model.movies, "movie_id").collect()
+    traits, residuals = np.array([row.vector for row in pairs]), [row[1] for row in pairs]
+    penalty = REGULARIZATION * len(pairs) * np.eye(model.rank)
+    expected = np.linalg.solve(traits.T @ traits + penalty, traits.T @ residuals)
+    assert model.users.where("user_id = 0").first().vector == pytest.approx(expected, abs=1e-12)
+
+
+def test_popular_lists_count_each_rater_once(spark):
+    history = viewing_history(20, 40)
+    pairs = {row[:2] for row in history if None not in row}
+    raters = Counter(movie for _, movie in pairs)
+    scores = {(user, movie): n for user, _ in pairs for movie, n in raters.items()}
+    lists = recommend.most_popular(frame(spark, history), catalogue(spark, 40))
+    assert_same_rows(lists, [row[:3] for row in best_unrated(scores, history)])
+
+
+def test_list_quality_worked_by_hand(spark):
+    train = [(user, 9, 3.0, 0) for user in (1, 2, 3)] + [(4, movie, 3.0, 0) for movie in range(5)]
+    likes = [(1, 1, 4.0, 0), (1, 1, 5.0, 0), (1, 2, 4.5, 0), (1, 3, 4.0, 0), (2, 1, 4.0, 0)]
+    no_candidates = [(3, 9, 5.0, 0), (3, 0, 5.0, 0), (3, 7, 5.0, 0), (8, 1, 5.0, 0), (3, 1, 3.5, 0)]
+    movies = spark.range(1, 10).toDF("movie_id")
+    liked = liked_candidates(frame(spark, train), frame(spark, likes + no_candidates), movies)
+    assert_same_rows(liked, [(1, 1), (1, 2), (1, 3), (2, 1)])
+
+    entries = [(1, 1, 2), (1, 2, 4), (1, 3, 1), (3, 1, 1)]
+    lists = {"ours": frame(spark, entries, "user_id BIGINT, rank INT, movie_id BIGINT")}
+    ndcg = (1 + 1 / 2) / (1 + 1 / math.log2(3) + 1 / 2)
+    of_first_user = {"hit_rate": 1, "precision": 2 / 10, "recall": 2 / 3, "ndcg": ndcg}
+    expected = [(measure, 2, value / 2) for measure, value in of_first_user.items()]
+    assert_same_rows(list_quality(lists, liked), expected)
+    assert_same_rows(list_quality(lists, liked.limit(0)), [(row[0], 0, None) for row in expected])
+
+
+def test_all_three_kinds_of_list_are_judged(spark, awkward_data):
+    quality = modelling.recommendation_quality(spark, awkward_data)
+    assert quality.columns == ["measure", "n_users", "popular", "additive", "latent"]
+    assert [all(0 < value < 1 for value in row[2:]) for row in quality.collect()] == [True] * 4
+
+
+def test_tiles_and_busy_users_change_no_similarity(spark, awkward_data, monkeypatch):
+    expected = tuples(modelling.similar_movies(spark, awkward_data))
+    monkeypatch.setattr(neighbours, "MOVIES_PER_BLOCK", 7)
+    monkeypatch.setattr(neighbours, "BUSIEST_USERS", 0)
+    assert len(expected) > 100
+    assert_same_rows(modelling.similar_movies(spark, awkward_data), expected)
 
 
 def test_everyone_gets_their_own_unrated_catalogue_movies(spark, awkward_data):
