@@ -5,6 +5,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the d
 given. A table without rows passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from halfstar.llm.line_dedup import remove_cross_site_lines
 from halfstar.llm.near_dedup import drop_near_duplicates
 from halfstar.llm.packing import pack_documents
 from halfstar.runtime import iteration_store, keeping_step, step
+from halfstar.session import get_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +80,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with step(spark):
                 docs = replace_stored_docs(stage(spark, docs, sf_dir))
         return keep(packing(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(get_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
