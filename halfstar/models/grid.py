@@ -35,6 +35,9 @@ MOVIE_AND_USER = FACTORS[:2]
 # From this many ratings on, a task sees few of any one user's, so they are first brought together.
 MANY_RATINGS = 200_000_000
 
+# Up to this many cells are quicker to fit in one task than to shuffle once per factor.
+FEW_CELLS = 50_000
+
 
 class EffectGrid:
     """The fitted effects of several variants; make one with ``fit``.
@@ -172,13 +175,12 @@ class EffectGrid:
     def _fit_coarse(self, rows: DataFrame) -> None:
         layout = self._layout
         with keeping_step(rows.sparkSession) as keep:
-            cells = materialize(
-                rows.groupBy(*self.factors[2:]).agg(
-                    F.expr(f"{layout.per_set(_row_count)} AS n"),
-                    F.expr(f"{layout.per_variant(self._residual_sum)} AS residual"),
-                )
+            cells = rows.groupBy(*self.factors[2:]).agg(
+                F.expr(f"{layout.per_set(_row_count)} AS n"),
+                F.expr(f"{layout.per_variant(self._residual_sum)} AS residual"),
             )
-            fit = self._fit_few_cells if fits_broadcast(cells) else self._fit_many_cells
+            cells, (n_cells,) = materialize_with(cells, "count(*)")
+            fit = self._fit_few_cells if n_cells <= FEW_CELLS else self._fit_many_cells
             fit(cells, keep)
 
     def _fit_many_cells(self, cells: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:

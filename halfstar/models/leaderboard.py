@@ -11,7 +11,7 @@ from halfstar.models.grid import EffectGrid
 from halfstar.models.metrics import compare_predictions
 from halfstar.models.tuning import LAMBDA_GRID, tuning_curve
 from halfstar.models.variants import Variant
-from halfstar.runtime import materialize
+from halfstar.runtime import materialize_with
 
 # The labels of the leaderboard's rows, in order.
 MODEL_NAMES = (
@@ -46,14 +46,15 @@ def compare_models(
     grid = EffectGrid.fit(train, [*shrunk, plain])
     sweep = [grid.prediction(variant) for variant in shrunk]
     ladder = ladder_predictions(grid, plain)
-    errors = materialize(
-        compare_predictions(
-            grid.with_effects(valid), sweep + ladder, ladder[-1:] * len(sweep) + ladder
-        )
+    errors = compare_predictions(
+        grid.with_effects(valid), sweep + ladder, ladder[-1:] * len(sweep) + ladder
+    )
+    is_swept = f"position < {len(sweep)}"
+    errors, (best,) = materialize_with(
+        errors, f"min(IF({is_swept}, struct(rmse, position), NULL)).position"
     )
 
-    swept = errors.where(f"position < {len(sweep)}")
-    best = swept.orderBy("rmse", "position").first().position
+    swept = errors.where(is_swept).coalesce(1)
     names = ", ".join(f"'{name}'" for name in MODEL_NAMES)
     step = f"IF(position = {best}, {len(MODEL_NAMES)}, position - {len(sweep)} + 1)"
     leaderboard = errors.where(f"position = {best} OR position >= {len(sweep)}").selectExpr(

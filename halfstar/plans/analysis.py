@@ -27,7 +27,6 @@ from halfstar.functions.sql import double
 from halfstar.functions.text import release_year, trimmed
 from halfstar.models.effects import EffectsModel
 from halfstar.models.leaderboard import compare_models
-from halfstar.models.metrics import rmse
 from halfstar.models.tuning import LAMBDA_GRID
 from halfstar.operators import split
 from halfstar.operators.features import ROUNDINGS, Rounding
@@ -207,14 +206,21 @@ class Analysis:
         def build(out: Version) -> None:
             model = EffectsModel.read_from(self.model)
             scored = model.predict(self.splits.table("holdout"))
-            out.write("predictions", scored.select(*RATING_COLUMNS, "pred"))
-            error = rmse(out.table("predictions")).selectExpr(
+            scored, measures = observed(
+                scored.select(*RATING_COLUMNS, "pred"),
+                "count(*)",
+                "count(pred)",
+                "sqrt(avg(pow(rating - pred, 2)))",
+            )
+            out.write("predictions", scored)
+            n_holdout, n_scored, rmse = measures()
+            error = self._spark.range(1, numPartitions=1).selectExpr(
                 f"{double(model.lam)} AS lam",
                 f"{double(model.mu)} AS mu",
                 f"{model.n}L AS n_dev",
-                "n_total AS n_holdout",
-                "n_scored",
-                "rmse",
+                f"{n_holdout}L AS n_holdout",
+                f"{n_scored}L AS n_scored",
+                f"{double(rmse)} AS rmse",
             )
             out.write("error", error)
 

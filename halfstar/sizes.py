@@ -9,12 +9,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.sources.paths import FEW_FILES
+
 # A broadcast table may be this many times ``spark.sql.autoBroadcastJoinThreshold`` once decoded.
 DECODED_ALLOWANCE = 4
 
-# A table of more files than this is measured by a job instead of by their footers.
-MAX_FOOTERS = 64
-
 FIELD_BYTES = 8
 
 
@@ -35,12 +34,15 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _decoded_bytes(table: DataFrame, estimate: int) -> float:
-    """The estimate, scaled by how much the table's files grow when they are decoded."""
+    """The estimate, scaled by how much the table's files grow when they are decoded.
+
+    Where the footers of a few Parquet files cannot tell that, a job measures the rows.
+    """
     files = table.inputFiles()
     if not files:
         return estimate
-    sizes = [_file_sizes(table.sparkSession, file) for file in files[:MAX_FOOTERS]]
-    if len(files) > MAX_FOOTERS or None in sizes:
+    sizes = [_file_sizes(table.sparkSession, file) for file in files[:FEW_FILES]]
+    if len(files) > FEW_FILES or None in sizes:
         return table.selectExpr("sum(octet_length(string(struct(*))))").first()[0] or 0
     stored, decoded = map(sum, zip(*sizes))
     return estimate * decoded / stored

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from functools import cached_property
+from hashlib import sha256
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Up to this many files are quicker to look at one by one than with a job.
+FEW_FILES = 64
+
 
 class SharedPath:
     """A file or folder, addressed through the session's Hadoop configuration."""
@@ -55,9 +60,14 @@ class SharedPath:
         if not self._fs.globStatus(self._path):
             return None
         files = self.spark.read.format("binaryFile").load(self._text)
-        checksum = "bit_xor(xxhash64(path, length, modificationTime))"
-        n, checksum = files.coalesce(1).selectExpr("count(*)", checksum).first()
-        return f"{n}:{checksum}" if n or files.inputFiles() else None
+        names = sorted(files.inputFiles())
+        if len(names) > FEW_FILES:
+            checksum = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))")
+            return f"{len(names)}:{checksum.first()[0]}"
+        paths = (SharedPath(self.spark, unquote(uri))._path for uri in names)
+        found = map(self._fs.getFileStatus, paths)
+        listing = repr([names, [(file.getLen(), file.getModificationTime()) for file in found]])
+        return sha256(listing.encode()).hexdigest() if names else None
 
     def child_names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
