@@ -9,6 +9,7 @@ from halfstar.functions.dates import review_year
 from halfstar.functions.text import genre_tokens
 from halfstar.operators.joins import lookup
 from halfstar.operators.moments import summarize
+from halfstar.runtime import materialize, session_setting
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -16,6 +17,10 @@ SKETCH_BITS = 14
 # Every input partition yields a sketch. They are merged in two steps, this many at a time.
 SKETCHES_PER_MERGE = 1000
 
+# Beyond this setting's number of groups, by default 128, a task sorts its rows to sketch them.
+GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+SKETCHES_PER_TASK = 4096
+
 PERCENTS = (1, 10, 25, 50, 75, 90, 99)
 
 # An estimated percentile is off by at most one part in this many of the list's length.
@@ -72,6 +77,8 @@ def approx_genre_audience(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .groupBy("genre", "review_year")
         .agg(F.expr("count(*) AS n"), F.expr(f"hll_sketch_agg(user_id, {SKETCH_BITS}) AS sketch"))
     )
+    with session_setting(ratings.sparkSession, GROUPS_IN_MEMORY, str(SKETCHES_PER_TASK)):
+        yearly = materialize(yearly)
     to_date = "hll_union_agg(sketch) OVER (PARTITION BY genre ORDER BY review_year) AS to_date"
     return yearly.selectExpr("*", to_date).selectExpr(
         "genre",
