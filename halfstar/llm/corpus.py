@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.sql import quoted
 from halfstar.operators.joins import lookup
-from halfstar.runtime import materialize
+from halfstar.runtime import materialize, session_setting
 
 TEXT = "coalesce(string(text), '')"
 
@@ -83,10 +83,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """``materialize`` rows and free the shuffle files behind them, which can be corpus-sized."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)

@@ -61,7 +61,8 @@ def mark_contamination(
 
     Case and ASCII punctuation are ignored. Null and empty texts are clean. Items shorter than a
     shingle, null ones among them, match nothing, since they occur by chance. Repeated items count
-    once, and repeated documents each get the result.
+    once, and repeated documents each get the result. Texts of any length are searched whole, rows
+    with null ids like any others, other columns stay as they are, and no rows give no rows.
 
     Returns:
         ``docs`` with ``contaminated`` and ``matches``. A match is an item's most similar window,

@@ -76,7 +76,8 @@ def scan_licenses(
 
     A to Z are lower-cased, and words end at any ASCII character that is no letter or digit. A
     phrase may run across blocks; a template must lie in one. Null and empty texts have no words
-    and no labels. Repeated rows each get a result.
+    and no labels, and long ones are read whole. Repeated rows and null ids each get a result. Other
+    columns are ignored, and no rows give no rows.
 
     Args:
         block_end: a pattern for the white space that ends a block. Hard-wrapped text needs one for

@@ -32,7 +32,8 @@ def remove_cross_site_lines(
     Lines end at line feeds, and are compared by a 64-bit hash without their outer white space.
     Blank lines always stay. A null site counts as no site, but its documents are cleaned too.
     Every row comes back, repeated ones too: a null text as null, and a text that was nothing but
-    boilerplate as empty.
+    boilerplate as empty. Texts of any length are read whole, rows with null ids like any others,
+    other columns stay as they are, and no rows give no rows.
 
     Returns:
         ``docs`` with ``text`` cleaned and ``removed_lines``, the line numbers from 0.

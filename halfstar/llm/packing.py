@@ -55,7 +55,9 @@ def pack_documents(
     """Cut the documents into the pieces that fill sequences of ``sequence_length`` ids.
 
     A document is its ids and then ``end_id``; a null or empty text is that id alone. Documents at
-    the same point of the curve follow their ``doc_id``, and repeated rows are each packed.
+    the same point of the curve follow their ``doc_id``, nulls last, and repeated rows are each
+    packed. A long text fills as many sequences as it needs. Other columns are ignored, and no rows
+    give no rows.
 
     Args:
         tokenizer_file: a file of the ``tokenizers`` library, which executors need not have.

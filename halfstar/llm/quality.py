@@ -83,7 +83,8 @@ class QualityModel:
 
         All examples that tie with the last neighbour vote too. Null and blank texts score 0. A
         text without any similar example, as when there are no labels, scores 0.5. Each row is
-        scored by its text alone, so repeated rows get the same score.
+        scored by its whole text and nothing else, so repeated rows get the same score. Other
+        columns stay as they are, nulls included, and no rows give no rows.
         """
         model = docs.sparkSession.sparkContext.broadcast(vars(self))
 

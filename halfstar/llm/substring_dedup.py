@@ -36,7 +36,8 @@ def remove_repeated_passages(
 
     Words are separated by ASCII white space and compared as written. All windows are judged on
     the input. Repeats within a document stay, and so do those between rows of the same id, which
-    all get a result. Null, empty and short texts come back unchanged.
+    all get a result. Null, empty and short texts come back unchanged, and long ones are read whole.
+    A null id counts as the largest. Other columns stay as they are, and no rows give no rows.
 
     Returns:
         ``docs`` with ``text`` cut, ``n_words`` before the cut, ``n_removed``, and

@@ -82,7 +82,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
         """Add a score from 0 (clean) to 1 (toxic); 0 for a text that is null or has no words.
 
-        Each row is scored by its text alone, so repeated rows get the same score.
+        Each row is scored by its whole text and nothing else, so repeated rows get the same score.
+        Other columns stay as they are, nulls included, and no rows give no rows.
         """
         scores = partial(_scores, terms=self.terms, weights=self.weights)
         return docs.withColumn(column, text_function(scores, "DOUBLE")(F.expr(TEXT)))
