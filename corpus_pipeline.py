@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
-given. A table without rows passes through every stage.
+given, whatever their names. Every stage reads texts whole and takes nulls in any column, a null
+``doc_id`` counting as the largest. A table without rows passes through every stage.
 """
 
 import argparse
