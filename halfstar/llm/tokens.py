@@ -2,7 +2,6 @@
 
 import json
 import re
-from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +12,23 @@ from halfstar.llm.arrays import binary_rows, offsets_of
 
 PIECES_PER_CALL = 256
 
+# The most recently seen pieces keep their ids, at about 40 bytes each.
+REMEMBERED_PIECES = 1_500_000
+_MEMORY = pa.schema({"piece": pa.string(), "ids": pa.list_(pa.uint32())})
+
 
 class BatchEncoder:
     """Gives each text the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A byte-level tokenizer never merges a visible character with a space after it. For such a
-    tokenizer the texts are cut there, and each distinct piece of a batch is encoded only once,
+    tokenizer the texts are cut there, and only pieces that it has not seen lately are encoded,
     which is several times faster. Any other tokenizer gets the whole texts.
+
+    Encoders that are made from the same ``memory`` share it. It never changes a result.
     """
 
-    def __init__(self, tokenizer: Tokenizer, token_sizes: np.ndarray | None):
-        self.tokenizer, self.token_sizes = tokenizer, token_sizes
+    def __init__(self, tokenizer: Tokenizer, token_sizes: np.ndarray | None, memory: list):
+        self.tokenizer, self.token_sizes, self.memory = tokenizer, token_sizes, memory
 
     @classmethod
     def from_json(cls, definition: str) -> "BatchEncoder":
@@ -31,11 +36,11 @@ class BatchEncoder:
         tokenizer.no_padding()
         tokenizer.no_truncation()
         if not _splits_before_spaces(json.loads(definition)):
-            return cls(tokenizer, None)
+            return cls(tokenizer, None, [])
         vocabulary = tokenizer.get_vocab()
         sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        return cls(tokenizer, sizes)
+        return cls(tokenizer, sizes, [pa.RecordBatch.from_pylist([], _MEMORY)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, none of them null, and where each text's ids begin."""
@@ -43,27 +48,38 @@ class BatchEncoder:
             return self._each(texts.to_pylist())
         pieces, first_pieces = _pieces(texts)
         codes = pc.dictionary_encode(pieces)
-        indices = codes.indices.to_numpy()
-
-        # Inner pieces begin and end at cuts, so they can be joined to be encoded in one call.
-        outer = np.zeros(len(codes.dictionary), bool)
-        filled = np.diff(first_pieces) > 0
+        distinct, indices = codes.dictionary, codes.indices.to_numpy()
+        outer, filled = np.zeros(len(distinct), bool), np.diff(first_pieces) > 0
         outer[indices[first_pieces[:-1][filled]]] = True
         outer[indices[first_pieces[1:][filled] - 1]] = True
-        inner = codes.dictionary.filter(~outer).to_pylist()
-        calls = chain(
-            map("".join, batched(inner, PIECES_PER_CALL)),
-            codes.dictionary.filter(outer).to_pylist(),
-        )
-        ids, _ = self._each(calls)
-
-        order = np.argsort(outer, kind="stable")
-        piece_starts = offsets_of(pc.binary_length(codes.dictionary).to_numpy()[order])
-        bounds = np.searchsorted(offsets_of(self.token_sizes[ids]), piece_starts)
-        encoded = pa.ListArray.from_arrays(bounds, ids).take(np.argsort(order)).take(indices)
+        encoded = self._recall_or_encode(distinct, outer).take(indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_pieces]
 
-    def _each(self, texts) -> tuple[np.ndarray, np.ndarray]:
+    def _recall_or_encode(self, pieces: pa.Array, outer: np.ndarray) -> pa.ListArray:
+        """The ids of distinct pieces, of which the ``outer`` ones begin or end a text."""
+        (recent,) = self.memory
+        places = pc.index_in(recent["piece"], value_set=pieces)
+        recalled, new = places.drop_null().to_numpy(), np.ones(len(pieces), bool)
+        new[recalled] = False
+        new_inner, new_outer = np.flatnonzero(new & ~outer), np.flatnonzero(new & outer)
+        new_ids = self._encode_pieces(pieces.take(new_inner), pieces.take(new_outer))
+        ids = pa.concat_arrays([recent["ids"].filter(places.is_valid()), new_ids])
+        ids = ids.take(np.argsort(np.concatenate([recalled, new_inner, new_outer])))
+
+        newest_first = [pa.record_batch([pieces, ids], _MEMORY), recent.filter(places.is_null())]
+        self.memory[0] = pa.concat_batches(newest_first)[:REMEMBERED_PIECES]
+        return ids
+
+    def _encode_pieces(self, inner: pa.Array, outer: pa.Array) -> pa.ListArray:
+        """Inner pieces begin and end at cuts, so many can be joined and encoded in one call."""
+        bounds = np.append(np.arange(0, len(inner), PIECES_PER_CALL), len(inner))
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, inner), "")
+        ids, _ = self._each(joined.to_pylist() + outer.to_pylist())
+        piece_starts = offsets_of(pc.binary_length(pa.concat_arrays([inner, outer])).to_numpy())
+        token_starts = offsets_of(self.token_sizes[ids])
+        return pa.ListArray.from_arrays(np.searchsorted(token_starts, piece_starts), ids)
+
+    def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = (
             self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts
         )
