@@ -37,8 +37,8 @@ HASHED_DIMENSIONS = 64
 CURVE_DIMENSIONS = 4
 CURVE_BITS = 15
 
-# The more text is encoded at once, the more of its words are repeats that cost nothing.
-ENCODING_BYTES = 12 << 20
+# Each call of the encoder goes through its whole memory, and needs 25 times its text in space.
+ENCODING_BYTES = 4 << 20
 
 _PIECES = (
     "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT, "

@@ -13,7 +13,7 @@ from halfstar.llm.arrays import binary_rows, offsets_of
 PIECES_PER_CALL = 256
 
 # The most recently seen pieces keep their ids, at about 40 bytes each.
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 600_000
 _MEMORY = pa.schema({"piece": pa.string(), "ids": pa.list_(pa.uint32())})
 
 
