@@ -102,12 +102,13 @@ def keeping_step(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFram
 
 
 def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Run a function of a DataFrame as a step of its own, of which only the result remains."""
+    """Run a function of DataFrames as a step of its own, of which only the result remains."""
 
     @wraps(operator)
-    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+    def run(*args, **kwargs) -> DataFrame:
+        rows = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame))
         with keeping_step(rows.sparkSession) as keep:
-            return keep(operator(rows, *args, **kwargs))
+            return keep(operator(*args, **kwargs))
 
     return run
 

@@ -60,11 +60,12 @@ def test_nothing_is_broadcast_or_paired_when_tables_are_large(spark, awkward_dat
     assert not re.search("Broadcast|Cartesian|EvalPython", "\n".join(plans))
 
 
-def test_gathering_ratings_by_user_changes_no_effect(spark, awkward_data, monkeypatch):
+def test_the_plans_for_many_ratings_and_cells_change_no_effect(spark, awkward_data, monkeypatch):
     ratings, movies = read_tables(spark, awkward_data, "ratings", "movies")
     featured = featured_ratings(ratings, movies)
     in_place = EffectsModel.fit(featured)
     monkeypatch.setattr(grid, "MANY_RATINGS", 1)
+    monkeypatch.setattr(grid, "FEW_CELLS", 1)
     assert_same_rows(EffectsModel.fit(featured, movies=movies).parameters(), in_place.parameters())
 
 

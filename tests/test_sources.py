@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar import runtime
-from halfstar.sources import delimited
+from halfstar.sources import delimited, paths
 from halfstar.sources.paths import SharedPath
 from halfstar.sources.running import RunningTable
 from halfstar.sources.tables import read_table
@@ -61,7 +61,9 @@ def test_content_id_ignores_order_but_not_repeats(spark):
     assert content_id("a", "b", "b") != content_id("a", "c", "c")
 
 
-def test_stamp_follows_the_files(spark, tmp_path):
+@pytest.mark.parametrize("few_files", [64, 0], ids=["one by one", "by a job"])
+def test_stamp_follows_the_files(spark, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr(paths, "FEW_FILES", few_files)
     assert SharedPath(spark, str(tmp_path / "missing")).stamp() is None
     write_text(tmp_path / "_SUCCESS", [])
     assert SharedPath(spark, str(tmp_path)).stamp() is None
