@@ -25,7 +25,7 @@ from halfstar.models.variants import Layout, Variant, VariantSql
 from halfstar.operators.features import movie_traits, with_review_delay, without_features
 from halfstar.operators.joins import keyed_by, lookup, lookup_each
 from halfstar.operators.moments import rated
-from halfstar.runtime import keeping_step, materialize, materialize_with
+from halfstar.runtime import keeping_step, materialize, materialize_with, session_setting
 from halfstar.sizes import fits_broadcast
 
 # The factors of the full model, in the order of fitting. 'genres' is the whole string.
@@ -211,7 +211,9 @@ class EffectGrid:
                 f"cell = min(cell){window} AS {factor}_first",
             )
             chain = chain.selectExpr("*", f"{effects} AS {factor}_effect").drop("left")
-        chain = keep(chain.where(" OR ".join(f"{factor}_first" for factor in coarse)))
+        # With many variants, one fused method would be longer than the JVM is willing to compile.
+        with session_setting(cells.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000"):
+            chain = keep(chain.where(" OR ".join(f"{factor}_first" for factor in coarse)))
         for factor in coarse:
             firsts = chain.where(f"{factor}_first")
             self._tables[factor] = firsts.select(factor, f"{factor}_n", f"{factor}_effect")

@@ -143,7 +143,9 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        # Of blocks that overlap, only the one that changed the setting knows the original.
+        if before != value:
+            spark.conf.set(key, before)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
