@@ -27,8 +27,9 @@ from halfstar.llm.weighted_minhash import SKETCH_SCHEMA, ShardShingles, Similari
 from halfstar.operators.joins import lookup
 from halfstar.runtime import keeps_only_result
 
-# Each side of a tile holds about this many shingles.
+# Each side of a tile holds at most about this many shingles, and this many documents.
 TILE_SHINGLES = 200_000
+TILE_DOCUMENTS = 64
 
 
 def near_duplicate_classes(
@@ -113,9 +114,10 @@ def _stray_links(
     members = stored(with_root(members, "hub", roots, "hub_class"))
     members = with_root(members, "node", roots, "class")
     members = stored(members.withColumn("stray", F.expr("class != hub_class")))
+    room = f"greatest(size / {TILE_SHINGLES}, 1 / {TILE_DOCUMENTS})"
     grids = members.groupBy("bucket").agg(
-        F.expr(f"ceil(sum(IF(stray, size, 0)) / {TILE_SHINGLES}) AS height"),
-        F.expr(f"ceil(sum(size) / {TILE_SHINGLES}) AS width"),
+        F.expr(f"ceil(sum(IF(stray, {room}, 0))) AS height"),
+        F.expr(f"ceil(sum({room})) AS width"),
         F.expr("count(*) AS n"),
     )
     tiles = """array_union(
