@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.llm.arrays import binary_rows, mix, offsets_of
+from halfstar.llm.arrays import binary_rows, bounded_slices, mix, offsets_of, run_offsets
 from halfstar.llm.corpus import KEY, KEY_SCHEMA
 from halfstar.llm.words import Words, window_hashes
 
@@ -17,6 +17,9 @@ SKETCH_SCHEMA = (
     "shingles BINARY, weights BINARY, buckets ARRAY<BIGINT>"
 )
 
+# Vectors are sampled in blocks of about this many shingles, whose arrays stay in the CPU's cache.
+SHINGLES_PER_BLOCK = 16_384
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -41,18 +44,9 @@ class ShardShingles:
 
     def __init__(self, docs: pa.Table, similarity: Similarity, n_docs: int):
         self.docs, self.similarity, self.n_docs = docs, similarity, n_docs
-        words, size = Words.split(pc.utf8_lower(docs["text"])), similarity.shingle_words
-        hashes = words.hashes()
-        windows = window_hashes(hashes, size)
-
-        def shingles(first: int, end: int) -> np.ndarray:
-            if end - first >= size:
-                return windows[first : end - size + 1]
-            return window_hashes(np.pad(hashes[first:end], (0, first + size - end)), size)
-
-        bags = [np.unique_counts(shingles(*bounds)) for bounds in pairwise(words.offsets)]
-        self.hashes, self.frequencies = map(np.concatenate, zip(*bags))
-        self.sizes = np.array([len(bag.values) for bag in bags])
+        texts = docs["text"]
+        bags = (_bags(texts[rows], similarity.shingle_words) for rows in bounded_slices(texts))
+        self.hashes, self.frequencies, self.sizes = map(np.concatenate, zip(*bags))
         self.values = np.ones(len(self.hashes), np.int8)
 
     def result(self, n_containing: np.ndarray) -> pa.Table:
@@ -88,12 +82,33 @@ class ShardShingles:
         return pa.table(columns)
 
 
+def _bags(texts: pa.ChunkedArray, size: int) -> tuple[np.ndarray, ...]:
+    """Each text's distinct shingles in ascending order, their counts, and their number."""
+    words = Words.split(pc.utf8_lower(texts))
+    hashes = words.hashes()
+    windows = window_hashes(hashes, size)
+
+    def shingles(first: int, end: int) -> np.ndarray:
+        if end - first >= size:
+            return windows[first : end - size + 1]
+        return window_hashes(np.pad(hashes[first:end], (0, first + size - end)), size)
+
+    distinct, counts = zip(*(np.unique_counts(shingles(*ends)) for ends in pairwise(words.offsets)))
+    sizes = np.array([len(bag) for bag in distinct])
+    return np.concatenate(distinct), np.concatenate(counts, dtype=np.int32), sizes
+
+
 def band_buckets(
     shingles: np.ndarray, weights: np.ndarray, sizes: np.ndarray, similarity: Similarity
 ) -> np.ndarray:
     """For each vector in turn, a hash of each band of its samples."""
-    n_samples = similarity.bands * similarity.band_size
-    samples = consistent_samples(shingles, weights, sizes, n_samples)
+    n_samples, offsets = similarity.bands * similarity.band_size, offsets_of(sizes)
+    samples = np.empty((len(sizes), n_samples), np.uint64)
+    for first, end in pairwise(run_offsets(offsets[:-1] // SHINGLES_PER_BLOCK)):
+        block = slice(offsets[first], offsets[end])
+        samples[first:end] = consistent_samples(
+            shingles[block], weights[block], sizes[first:end], n_samples
+        )
     placed = mix(samples + np.arange(n_samples, dtype=np.uint64))
     return placed.reshape(-1, similarity.band_size).sum(axis=1).view(np.int64)
 
