@@ -39,7 +39,9 @@ def near_duplicate_classes(
 
     Words are separated by ASCII white space and lower-cased. A shingle weighs its count in the
     text times ``1 + ln((1 + rows) / (1 + rows that have it))``. A text shorter than a shingle is
-    one shingle, so null and blank texts form one class. Of repeated rows only one is kept.
+    one shingle, so null and blank texts form one class. Long texts are read whole. Of repeated rows
+    only one is kept, and a null id counts as the largest. Other columns are ignored, and no rows
+    give no rows.
 
     Returns:
         ``doc_id``, ``class_id`` (the smallest ``doc_id`` in the class), ``class_size``, and
