@@ -1,4 +1,4 @@
-"""Exact duplicates by deterministic block naming, which needs no hash and so has no collisions.
+"""Exact duplicates by deterministic block naming, which compares texts and so has no collisions.
 
 Texts are cut into blocks of a fixed size. Sorting all blocks gives each distinct one an integer
 name: its rank. Adjacent names are then paired and the pairs named in the same way, level by
@@ -8,12 +8,13 @@ equal, and the names do not depend on how the data is partitioned.
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import KEY, KEY_SCHEMA, elect, keyed, only_kept, stored
@@ -22,6 +23,11 @@ from halfstar.runtime import keeps_only_result
 
 BLOCK_CHARACTERS = 1024
 
+# Values are sorted behind a short, evenly spread lead, so that the sample from which Spark picks
+# the sort's ranges holds no whole blocks. The lead decides their order, never their equality.
+_LEAD_LENGTH = 16
+_LEAD = f"lpad(hex(xxhash64(value)), {_LEAD_LENGTH}, '0')"
+
 
 def exact_duplicate_groups(docs: DataFrame, block_size: int = BLOCK_CHARACTERS) -> DataFrame:
     """Group the texts that are equal once all ASCII white space is deleted.
@@ -84,11 +90,11 @@ def _named(nodes: DataFrame, next_name: int) -> tuple[DataFrame, int, int]:
     The sort's ranges include the document, so a value that fills a third of the corpus is spread
     over many partitions. Their first and last values tell which names continue across them.
     """
-    ordered = nodes.repartitionByRange("value", *KEY, "index").sortWithinPartitions("value")
-    schema = f"{KEY_SCHEMA}, width INT, index INT, value STRING, part INT, rank BIGINT"
-    ranked = stored(ordered.mapInArrow(_rank, schema))
-    summary = map(F.expr, ["min(value)", "max(value)", "max(rank)", "max(width) AS widest"])
-    parts = sorted(ranked.groupBy("part").agg(*summary).collect())
+    led = nodes.withColumn("value", F.expr(f"concat({_LEAD}, value)"))
+    ranked, parts = _ranked_in_ranges(led, f"left(value, {_LEAD_LENGTH})")
+    if any(before.last > after.first for before, after in pairwise(parts)):
+        # Different values have the same lead, and a range ends among them.
+        ranked, parts = _ranked_in_ranges(led, "value")
 
     shifts, previous = {}, None
     for part, first, last, top_rank, _ in parts:
@@ -98,6 +104,15 @@ def _named(nodes: DataFrame, next_name: int) -> tuple[DataFrame, int, int]:
     return named, next_name, max((part.widest for part in parts), default=0)
 
 
+def _ranked_in_ranges(nodes: DataFrame, range_key: str) -> tuple[DataFrame, list[Row]]:
+    """The nodes with their ``part`` and their ``rank`` in it, and a summary of each part."""
+    ordered = nodes.repartitionByRange(F.expr(range_key), *KEY, "index")
+    schema = f"{KEY_SCHEMA}, width INT, index INT, value STRING, part INT, rank BIGINT"
+    ranked = stored(ordered.sortWithinPartitions("value").mapInArrow(_rank, schema))
+    summary = ["min(value) AS first", "max(value) AS last", "max(rank)", "max(width) AS widest"]
+    return ranked, sorted(ranked.groupBy("part").agg(*map(F.expr, summary)).collect())
+
+
 def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rank a sorted partition's distinct values from 0, and blank all but the outermost values."""
     part = pa.scalar(TaskContext.get().partitionId(), pa.int32())

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from halfstar.llm import line_dedup, near_dedup, substring_dedup
+from halfstar.llm import exact_dedup, line_dedup, near_dedup, substring_dedup
 from halfstar.llm.components import component_roots
 from halfstar.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups
 from halfstar.llm.line_dedup import remove_cross_site_lines, widespread_lines
@@ -54,6 +54,13 @@ def test_names_continue_across_partitions_and_do_not_depend_on_them(spark, as_if
     assert_same_rows(exact_duplicate_groups(frame(spark, rows[::-1], SCHEMA), 2), groups)
 
 
+def test_names_stay_exact_if_all_leads_collide(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_LEAD", "repeat('0', 16)")
+    rows = [(n, "abc"[n % 3]) for n in range(100)]
+    groups = exact_duplicate_groups(frame(spark, rows, SCHEMA))
+    assert_same_rows(groups.drop("identity"), exact_groups(rows))
+
+
 def test_dropping_exact_duplicates_keeps_one_whole_row(spark):
     docs = documents(spark, [(2, "a b"), (2, "a b"), (1, "ab"), (2, "c")])
     own = ["own"] * len(CLASHING)
