@@ -34,6 +34,8 @@ def exact_duplicate_groups(docs: DataFrame, block_size: int = BLOCK_CHARACTERS)
 
     Null, empty and blank texts form one group. Each group keeps the row with the longest original
     text, and of those the smallest ``doc_id``. Repeated rows all count, and only one is kept.
+    A null id counts as the largest. Long texts are read whole, other columns are ignored, and no
+    rows give no rows.
 
     Returns:
         For every row ``doc_id, keep_id, group_size, kept``, the ``text_sha256`` of the text
