@@ -27,6 +27,30 @@ def keyed(docs: DataFrame, *others: str) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", *_KEY_COLUMNS, f"{TEXT} AS text", *others)
 
 
+def fold_repeats(texts: DataFrame) -> DataFrame:
+    """One of each set of identical ``keyed`` rows, with their number as ``copies``.
+
+    Repeats are counted by their keys, so a table that has none is not shuffled.
+    """
+    keys = texts.drop("text").columns
+    repeats = stored(texts.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1"))
+    singles = texts.selectExpr("*", "1L AS copies")
+    if repeats.isEmpty():
+        return singles
+    folded = stored(lookup(texts, keys, repeats, how="inner").dropDuplicates(keys))
+    return lookup(singles, keys, repeats.select(*keys), how="left_anti").unionByName(folded)
+
+
+def unfold_repeats(results: DataFrame, texts: DataFrame) -> DataFrame:
+    """From stored results for ``fold_repeats(texts)``, a result for every row of ``texts``."""
+    repeated = results.where("copies > 1")
+    if repeated.count() == 0:
+        return results.drop("copies")
+    rows = texts.drop("text")
+    unfolded = lookup(rows, rows.columns, stored(repeated), how="inner")
+    return results.where("copies = 1").unionByName(unfolded).drop("copies")
+
+
 def annotate(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``KEY``; else nulls."""
     added = [column for column in findings.columns if column not in KEY]

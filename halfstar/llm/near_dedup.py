@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import text_function
 from halfstar.llm.components import component_roots, with_root
-from halfstar.llm.corpus import KEY, elect, keyed, only_kept, stored
+from halfstar.llm.corpus import KEY, elect, fold_repeats, keyed, only_kept, stored, unfold_repeats
 from halfstar.llm.totals import SHARD_BYTES, with_corpus_totals
 from halfstar.llm.weighted_minhash import SKETCH_SCHEMA, ShardShingles, Similarity, overlap
 from halfstar.operators.joins import lookup
@@ -61,7 +61,8 @@ def drop_near_duplicates(
 @keeps_only_result
 def _verdicts(docs: DataFrame, similarity: Similarity, shard_bytes: int) -> DataFrame:
     read = partial(ShardShingles, similarity=similarity, n_docs=docs.count())
-    sketches = with_corpus_totals(keyed(docs), read, np.add, SKETCH_SCHEMA, shard_bytes)
+    texts = keyed(docs)
+    sketches = with_corpus_totals(fold_repeats(texts), read, np.add, SKETCH_SCHEMA, shard_bytes)
     sketches = stored(sketches.withColumn("row", F.monotonically_increasing_id()))
 
     # The first row with a digest is also the first in its shard, and so has the sketch.
@@ -74,8 +75,9 @@ def _verdicts(docs: DataFrame, similarity: Similarity, shard_bytes: int) -> Data
     roots = component_roots(roots.union(_stray_links(members, roots, vectors, similarity)))
 
     classes = stored(with_root(originals, "node", roots, "class").drop("node"))
-    rows = lookup(sketches.select("doc_id", *KEY, "row", "digest"), "digest", classes)
-    return elect(stored(rows.drop("digest")), "class")
+    rows = unfold_repeats(sketches.select("doc_id", *KEY, "copies", "digest"), texts)
+    rows = lookup(rows, "digest", classes).drop("digest")
+    return elect(stored(rows.withColumn("row", F.monotonically_increasing_id())), "class")
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:

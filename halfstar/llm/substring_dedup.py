@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import covered, run_offsets, text_function
-from halfstar.llm.corpus import KEY, KEY_SCHEMA, annotate, keyed, stored
+from halfstar.llm.corpus import KEY, KEY_SCHEMA, annotate, fold_repeats, keyed, stored
 from halfstar.llm.totals import SHARD_BYTES, with_corpus_totals
 from halfstar.llm.words import Words, window_hashes
 from halfstar.runtime import keeps_only_result
@@ -53,7 +53,7 @@ def remove_repeated_passages(
 @keeps_only_result
 def _repeated_spans(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     search = partial(with_corpus_totals, schema=_PASSAGES, shard_bytes=shard_bytes)
-    passages = keyed(docs, "0L AS start").drop("doc_id")
+    passages = fold_repeats(keyed(docs, "0L AS start").drop("doc_id")).drop("copies")
     size = FIRST_WINDOW
     while size < window and not passages.isEmpty():
         passages = stored(search(passages, partial(_AnyRepeats, size=size, wanted=window), np.add))

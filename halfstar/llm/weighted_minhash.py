@@ -13,8 +13,8 @@ from halfstar.llm.corpus import KEY, KEY_SCHEMA
 from halfstar.llm.words import Words, window_hashes
 
 SKETCH_SCHEMA = (
-    f"doc_id BIGINT, {KEY_SCHEMA}, digest BINARY, size BIGINT, weight DOUBLE, shared DOUBLE, "
-    "shingles BINARY, weights BINARY, buckets ARRAY<BIGINT>"
+    f"doc_id BIGINT, {KEY_SCHEMA}, copies BIGINT, digest BINARY, size BIGINT, weight DOUBLE, "
+    "shared DOUBLE, shingles BINARY, weights BINARY, buckets ARRAY<BIGINT>"
 )
 
 # Vectors are sampled in blocks of about this many shingles, whose arrays stay in the CPU's cache.
@@ -40,14 +40,15 @@ class Similarity:
 
 
 class ShardShingles:
-    """The distinct shingles of each document in a shard, to be counted over the corpus."""
+    """The distinct shingles of each document in a shard, counted once for each of its copies."""
 
     def __init__(self, docs: pa.Table, similarity: Similarity, n_docs: int):
         self.docs, self.similarity, self.n_docs = docs, similarity, n_docs
         texts = docs["text"]
         bags = (_bags(texts[rows], similarity.shingle_words) for rows in bounded_slices(texts))
         self.hashes, self.frequencies, self.sizes = map(np.concatenate, zip(*bags))
-        self.values = np.ones(len(self.hashes), np.int8)
+        copies = docs["copies"].to_numpy()
+        self.values = np.repeat(copies.astype(np.min_scalar_type(copies.max())), self.sizes)
 
     def result(self, n_containing: np.ndarray) -> pa.Table:
         """A row per document. Equal vectors have equal digests.
@@ -72,7 +73,7 @@ class ShardShingles:
         shingles, weights = self.hashes[chosen], weights[chosen]
         buckets = band_buckets(shingles, weights, self.sizes[sketched], self.similarity)
         offsets = offsets_of(self.sizes * sketched)
-        columns = {name: self.docs[name] for name in ("doc_id", *KEY)}
+        columns = {name: self.docs[name] for name in ("doc_id", *KEY, "copies")}
         columns.update(digest=digests, size=self.sizes, weight=weight, shared=shared)
         columns.update(
             shingles=binary_rows(shingles, offsets),

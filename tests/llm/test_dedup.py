@@ -177,6 +177,31 @@ def test_doubling_extends_only_survivors_and_stops_without_any(spark, monkeypatc
     assert levels == [70 + 66 * 6, 70, 0]
 
 
+def sharded_rows(monkeypatch, operator) -> list[int]:
+    """Collects the number of rows that an operator's module deals into shards, call by call."""
+    counts, search = [], operator.with_corpus_totals
+
+    def counting_search(texts, *arguments, **options):
+        counts.append(texts.count())
+        return search(texts, *arguments, **options)
+
+    monkeypatch.setattr(operator, "with_corpus_totals", counting_search)
+    return counts
+
+
+def test_a_flood_of_identical_rows_reaches_a_shard_once(spark, monkeypatch):
+    text = prose(4, 90)
+    # The edited text is a near duplicate only if the flood does not count towards the weights.
+    rows = [(1, edited(text, 40))] + [(2, text)] * 300 + [(None, None)] * 20
+    assert (2, 1, 2, False) in near_classes(list(set(rows)))
+    assert (1, 1, 1, True) in (expected := near_classes(rows))
+    docs = frame(spark, rows, SCHEMA)
+    near, substring = (sharded_rows(monkeypatch, each) for each in (near_dedup, substring_dedup))
+    assert_same_rows(near_duplicate_classes(docs), expected)
+    assert_same_rows(cut_words(remove_repeated_passages(docs)), without_repeats(rows, 13))
+    assert near[0] == substring[0] == 3
+
+
 def test_only_lines_on_enough_distinct_sites_go(spark, either_join):
     rows = [
         (1, "footer\nown 1\n\n local", "a"),
