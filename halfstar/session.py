@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Four narrow columns pack a million ratings into a few megabytes, so split files finely.
     "spark.sql.files.openCostInBytes": "256k",
+    # Batch jobs have no need to serve a web page.
+    "spark.ui.enabled": "false",
 }
 
 
