@@ -19,6 +19,11 @@ _KEY_COLUMNS = (
     f"xxhash64({TEXT}) AS text_hash",
 )
 
+# A batch for Python is held several times over, all outside the heap. Spark's own bound suits
+# narrow rows; texts and their vectors reach it with every batch.
+BATCH_BYTES = 4 << 20
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -106,6 +111,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``materialize`` rows and free the shuffle files behind them, which can be corpus-sized."""
-    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    """``materialize`` rows in small batches, and free the corpus-sized shuffles behind them."""
+    with (
+        session_setting(rows.sparkSession, _BATCH_LIMIT, str(BATCH_BYTES)),
+        session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"),
+    ):
         return materialize(rows)
