@@ -12,6 +12,7 @@ from halfstar.functions.sql import double
 from halfstar.functions.text import NO_GENRES, genre_tokens
 from halfstar.operators.joins import lookup
 from halfstar.operators.moments import describe, roll_up
+from halfstar.operators.ordering import ranked
 from halfstar.runtime import materialize, measured
 
 Match = Literal["substring", "token"]
@@ -49,17 +50,17 @@ def summarize_genres(by_genres: DataFrame, match: Match = "token") -> DataFrame:
 
 def genre_stats(by_genre: DataFrame) -> DataFrame:
     """Count, mean, standard deviation and standard error per genre, ranked by count."""
-    rank = "row_number() OVER (ORDER BY n DESC, genre) AS rank"
-    return describe(by_genre).selectExpr("genre", rank, "n", "mean_rating", "sd", "se")
+    stats = ranked(describe(by_genre), [F.desc("n"), "genre"])
+    return stats.select("genre", "rank", "n", "mean_rating", "sd", "se")
 
 
 def genre_intervals(by_genre: DataFrame, width: float = ERROR_BAR_WIDTH) -> DataFrame:
     """The real genres ranked by ascending mean rating, each with an error bar."""
     # Rounding keeps the order of summation from deciding between equal means.
-    rank = "row_number() OVER (ORDER BY round(mean_rating, 9), genre) AS rank"
-    return describe(by_genre.where(by_genre.genre != NO_GENRES)).selectExpr(
+    order = [F.round("mean_rating", 9), "genre"]
+    return ranked(describe(by_genre.where(by_genre.genre != NO_GENRES)), order).selectExpr(
         "genre",
-        rank,
+        "rank",
         "mean_rating",
         f"mean_rating - {double(width)} * se AS lower",
         f"mean_rating + {double(width)} * se AS upper",

@@ -6,6 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.runtime import materialize
+from halfstar.sizes import fits_broadcast
+
+
+def ranked(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``rank`` from 1, in an order without ties.
+
+    The rows are stored and measured. One task ranks them only if they would fit a broadcast.
+    """
+    stored = materialize(rows)
+    if fits_broadcast(stored):
+        return stored.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return numbered(stored, "rank", order).withColumn("rank", F.expr("int(rank + 1)"))
 
 
 def numbered(rows: DataFrame, name: str, order: Sequence[Column | str] = ()) -> DataFrame:
