@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models import evaluation, neighbours, recommend, tuning
+from halfstar.models.blend import recommend_blended, tune_weight
 from halfstar.models.converged import fit_converged
 from halfstar.models.effects import EffectsModel
 from halfstar.models.factors import FactorModel
@@ -173,6 +174,13 @@ def latent_factor_recommendations(spark: SparkSession, data: str) -> DataFrame:
         return keep(recommend_by_taste(FactorModel.fit(ratings), ratings, movies))
 
 
+def popularity_aware_recommendations(spark: SparkSession, data: str) -> DataFrame:
+    """For every user, ten unrated movies that are both widely and well rated, in a tuned blend."""
+    ratings, movies = read_tables(spark, data, "ratings", "movies")
+    weight = tune_weight(ratings, movies)
+    return recommend_blended(ratings, movies, weight).withColumn("weight", F.lit(weight))
+
+
 def recommendation_quality(spark: SparkSession, data: str) -> DataFrame:
     """How well both recommenders find what users liked in the test set, against popular movies."""
     ratings, test, movies = _train_test_movies(spark, data)
