@@ -109,8 +109,9 @@ def query(options: argparse.Namespace) -> None:
 
 def list_queries(options: argparse.Namespace) -> None:
     """List the ready-made queries."""
+    width = max(map(len, QUERIES))
     for name, function in QUERIES.items():
-        print(f"{name:31}{function.__doc__}")
+        print(f"{name:{width}}  {function.__doc__}")
 
 
 _PATH_HELP = {
