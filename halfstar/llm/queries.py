@@ -9,6 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.copies import copy_groups
 from halfstar.llm.corpus import TEXT
 from halfstar.llm.decontaminate import mark_contamination
 from halfstar.llm.exact_dedup import exact_duplicate_groups
@@ -18,7 +19,7 @@ from halfstar.llm.near_dedup import near_duplicate_classes
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.quality import QualityModel
 from halfstar.llm.substring_dedup import remove_repeated_passages
-from halfstar.llm.toxicity import ToxicityModel
+from halfstar.llm.toxicity import ToxicityModel, toxic_share
 from halfstar.sources.tables import table_path
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -77,8 +78,9 @@ def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
     """Each document's toxicity. The labels that are not held out give examples and the prior."""
     docs = read(spark, data)
     training = read(spark, data, "labels").where(f"NOT ({TOXICITY_HELD_OUT})")
-    prior = training.selectExpr("avg(int(toxic = 1))").first()[0] or 0.0
-    model = ToxicityModel.fit(docs, training.where("toxic = 1"), prior)
+    groups = copy_groups(docs)
+    prior = toxic_share(groups, training)
+    model = ToxicityModel.fit(docs, training.where("toxic = 1"), prior, groups=groups)
     return _predictions(model.score(docs), TOXICITY_HELD_OUT, MIN_TOXICITY)
 
 

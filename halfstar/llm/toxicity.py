@@ -4,6 +4,8 @@ Moderators confirm what is toxic; hardly anyone certifies what is clean. Unlabel
 of both, in a known proportion, the *prior*. The risk on clean text is therefore the risk on
 unlabelled text minus the prior times that on toxic text. A flexible model drives this estimate
 below zero by memorising, so it is kept non-negative (Kiryo et al., 2017).
+
+A copy of a text is no new evidence, so each group of exact and near copies counts once.
 """
 
 from __future__ import annotations
@@ -14,18 +16,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import binary_rows, find, joined_rows, text_function
-from halfstar.llm.corpus import TEXT, labelled_sample, stored
+from halfstar.llm.arrays import binary_rows, find, joined_rows, offsets_of, text_function
+from halfstar.llm.copies import copy_groups
+from halfstar.llm.corpus import TEXT, keyed, labelled_sample, stored
 from halfstar.llm.words import Words
 from halfstar.runtime import step
 
-# The two training samples and the vocabulary. Together they bound the matrix that is fitted.
+# The two training samples. The matrix that is fitted holds only the terms that their texts have.
 MAX_TOXIC = 4000
 MAX_UNLABELLED = 12_000
-MAX_TERMS = 256
 
 # Terms are whole words (None) and their first bytes, which stand for a word's other forms.
 STEMS = (None, 6, 4)
@@ -39,6 +42,8 @@ LEARNING_RATE = 0.05
 # The penalty on squared weights, before it is divided by the number of toxic examples.
 PENALTY = 5e-4
 
+_ENTRY = np.dtype([("column", np.int32), ("value", np.float32)])
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -55,29 +60,36 @@ class ToxicityModel:
         prior: float,
         max_toxic: int = MAX_TOXIC,
         max_unlabelled: int = MAX_UNLABELLED,
+        groups: DataFrame | None = None,
     ) -> ToxicityModel:
         """Learn from samples of the ``toxic`` ids (``doc_id``) and of all the documents.
 
-        ``prior`` is the share of all documents that is toxic. Ids that are null or unknown are
-        ignored, and repeated ones count once. Without any toxic example, all scores are near 0.
+        Each sample has at most one text from each of the ``copy_groups`` of ``docs``; pass them as
+        ``groups`` if they are at hand. ``prior`` is the share of these groups that is toxic (see
+        ``toxic_share``). Toxic ids that are null or unknown are ignored, and repeated ones count
+        once. Without any toxic example, all scores are near 0.
         """
         if not 0 <= prior <= 1:
             raise ValueError("the prior is a share, from 0 to 1")
         with step(docs.sparkSession):
-            confirmed = labelled_sample(docs, toxic.selectExpr("doc_id", "1 AS label"), max_toxic)
-            mixed = labelled_sample(docs, docs.selectExpr("doc_id", "0 AS label"), max_unlabelled)
+            groups = copy_groups(docs) if groups is None else groups
+            toxic_members = groups.join(toxic.select("doc_id"), "doc_id", "left_semi")
+            confirmed = _one_per_group(docs, toxic_members, 1, max_toxic)
+            mixed = _one_per_group(docs, groups, 0, max_unlabelled)
             sample = stored(confirmed.union(mixed))
             terms = _telling_terms(sample)
 
             def rows(texts: pa.Array) -> pa.Array:
                 features = _features(texts, terms)
-                return binary_rows(features.ravel(), features.shape[1] * np.arange(len(texts) + 1))
+                return binary_rows(features.entries, features.offsets)
 
             table = sample.select(text_function(rows, "BINARY")("text").alias("row"), "label")
             table = table.toArrow().sort_by("row")
-        features = joined_rows(table["row"], np.float32).reshape(-1, len(terms) + 2)
-        is_toxic = table["label"].to_numpy() == 1
-        return cls(terms, fit_positive_unlabelled(features[is_toxic], features[~is_toxic], prior))
+        positive, unlabelled = (
+            _SparseRows.unpack(table.filter(pc.field("label") == label)["row"], len(terms) + 2)
+            for label in (1, 0)
+        )
+        return cls(terms, fit_positive_unlabelled(positive, unlabelled, prior))
 
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
         """Add a score from 0 (clean) to 1 (toxic); 0 for a text that is null or has no words.
@@ -89,7 +101,46 @@ class ToxicityModel:
         return docs.withColumn(column, text_function(scores, "DOUBLE")(F.expr(TEXT)))
 
 
-def fit_positive_unlabelled(positive: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
+class _SparseRows:
+    """A matrix whose row ``r`` is ``entries[offsets[r]:offsets[r + 1]]``, which is never empty."""
+
+    # Makes NumPy leave ``vector @ matrix`` to this class.
+    __array_ufunc__ = None
+
+    def __init__(self, entries: np.ndarray, offsets: np.ndarray, width: int):
+        self.entries, self.offsets, self.shape = entries, offsets, (len(offsets) - 1, width)
+
+    @classmethod
+    def unpack(cls, rows: pa.ChunkedArray, width: int) -> _SparseRows:
+        sizes = pc.binary_length(rows).to_numpy() // _ENTRY.itemsize
+        return cls(joined_rows(rows, _ENTRY), offsets_of(sizes), width)
+
+    def __len__(self) -> int:
+        return self.shape[0]
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        products = self.entries["value"] * weights[self.entries["column"]]
+        return np.add.reduceat(products, self.offsets[:-1])
+
+    def __rmatmul__(self, factors: np.ndarray) -> np.ndarray:
+        products = self.entries["value"] * np.repeat(factors, np.diff(self.offsets))
+        return np.bincount(self.entries["column"], products, self.shape[1])
+
+
+def toxic_share(groups: DataFrame, labels: DataFrame) -> float:
+    """The share of toxic texts among those with ``labels`` (``doc_id, toxic``); 0 without any.
+
+    Each of the ``copy_groups`` counts once, with the mean of its labels. Null labels are ignored.
+    """
+    labelled = groups.join(labels.select("doc_id", "toxic"), "doc_id")
+    shares = labelled.groupBy("group").agg(F.expr("avg(int(toxic = 1)) AS share"))
+    # Decimals add up to the same in any order.
+    return float(shares.selectExpr("avg(CAST(share AS DECIMAL(19, 18)))").first()[0] or 0)
+
+
+def fit_positive_unlabelled(
+    positive: np.ndarray | _SparseRows, mixed: np.ndarray | _SparseRows, prior: float
+) -> np.ndarray:
     """The weights that minimise the non-negative sigmoid risk, found with Adam.
 
     The last feature must be the constant 1. While the estimated risk on negatives is below zero,
@@ -114,14 +165,23 @@ def fit_positive_unlabelled(positive: np.ndarray, mixed: np.ndarray, prior: floa
     return weights
 
 
-def _mean_score(features: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+def _mean_score(
+    features: np.ndarray | _SparseRows, weights: np.ndarray
+) -> tuple[float, np.ndarray]:
     """The mean score of some rows, which is their risk if they are negative, and its gradient."""
     scores = _sigmoid(features @ weights)
     return scores.mean(), (scores * (1 - scores)) @ features / len(features)
 
 
+def _one_per_group(docs: DataFrame, members: DataFrame, label: int, size: int) -> DataFrame:
+    """``text, label`` of one member each of at most ``size`` groups, drawn by their texts."""
+    chosen = members.groupBy("group").agg(F.expr("min(text_hash) AS doc_id"))
+    texts = keyed(docs).selectExpr("text_hash AS doc_id", "text")
+    return labelled_sample(texts, chosen.withColumn("label", F.lit(label)), size)
+
+
 def _telling_terms(sample: DataFrame) -> np.ndarray:
-    """The terms that are most clearly commoner in toxic documents than in unlabelled ones."""
+    """All the terms that are clearly commoner in toxic documents than in unlabelled ones."""
     n_toxic, n = sample.selectExpr("count_if(label = 1)", "count(*)").first()
     if not 0 < n_toxic < n:
         return np.empty(0, np.uint64)
@@ -131,8 +191,7 @@ def _telling_terms(sample: DataFrame) -> np.ndarray:
     surplus = F.sum("label") - share * F.count("*")
     evidence = (surplus / F.sqrt(F.count("*") * share * (1 - share))).alias("evidence")
     telling = counts.agg(evidence).where(F.col("evidence") >= MIN_EVIDENCE)
-    best = telling.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).collect()
-    return np.sort(np.array([row.term for row in best], np.int64).view(np.uint64))
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def _term_hashes(words: Words) -> np.ndarray:
@@ -147,19 +206,25 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
     return pa.array(distinct, pa.list_(pa.int64()))
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
+def _features(texts: pa.Array, terms: np.ndarray) -> _SparseRows:
     """A row per text: the logarithms of its term counts and of its length, and a 1."""
     words = Words.folded(texts)
     places, term = find(_term_hashes(words).ravel(), terms)
-    counts = np.zeros((len(texts), len(terms)), np.float32)
-    np.add.at(counts, (words.owners[places // len(STEMS)], term), 1)
-    columns = [np.log1p(counts), np.log1p(words.counts), np.ones(len(texts))]
-    return np.column_stack(columns).astype(np.float32)
+    width = len(terms) + 2
+    starts = width * np.arange(len(texts) + 1)
+    found = starts[words.owners[places // len(STEMS)]] + term
+    cells = np.concatenate([found, starts[1:] - 2, starts[1:] - 1])
+    cells, counts = np.unique(cells, return_counts=True)
+    entries, offsets = np.empty(len(cells), _ENTRY), np.searchsorted(cells, starts)
+    entries["column"], entries["value"] = cells % width, np.log1p(counts)
+    entries["value"][offsets[1:] - 2] = np.log1p(words.counts)
+    entries["value"][offsets[1:] - 1] = 1
+    return _SparseRows(entries, offsets, width)
 
 
 def _scores(texts: pa.Array, terms: np.ndarray, weights: np.ndarray) -> pa.Array:
     features = _features(texts, terms)
-    has_words = features[:, -2] > 0
+    has_words = features.entries["value"][features.offsets[1:] - 2] > 0
     return pa.array(_sigmoid(features @ weights.astype(float)) * has_words)
 
 

@@ -11,7 +11,7 @@ from halfstar.llm.corpus import labelled_sample
 from halfstar.llm.quality import QualityModel
 from halfstar.llm.toxicity import ToxicityModel
 from tests.helpers import assert_same_rows, frame
-from tests.llm.texts import SCHEMA, awkward_rows, documents, prose, words
+from tests.llm.texts import SCHEMA, awkward_rows, documents, edited, prose, words
 
 LABELS = "doc_id BIGINT, label INT"
 
@@ -75,6 +75,32 @@ def test_toxicity_is_learned_from_a_few_confirmed_examples(spark):
     assert scores[1000] == scores[1001] == scores[1002] == 0
 
 
+def test_every_telling_term_counts_in_the_score(spark):
+    # 400 stand-ins for insults, made up for the test.
+    rude = [f"{n:03}x" for n in range(400)]
+    rows = [(n, " ".join(random.Random(n).sample(rude, 80))) for n in range(100)]
+    rows += [(n, prose(n, 80)) for n in range(100, 1000)]
+    docs = frame(spark, rows, SCHEMA)
+    model = ToxicityModel.fit(docs, docs.where("doc_id < 100"), prior=0.1)
+    scores = scores_of(model.score(frame(spark, [(-1, "plain"), *enumerate(rude)], SCHEMA)))
+    assert all(scores[n] > scores[-1] for n in range(400))
+
+
+def test_a_toxic_text_in_a_third_of_the_rows_hides_no_other(spark, tmp_path):
+    # A much copied insult, made up for the test. Every other copy has two words of its own.
+    copied = f"{prose(5000, 120)} {insult(5001)}"
+    rows = [(n, insult(n) if n % 10 == 0 else prose(n, 42)) for n in range(800)]
+    rows += [(n, copied) for n in range(800, 1200, 2)]
+    rows += [(n, edited(copied, n % 157, n % 151, word=f"w{n}")) for n in range(801, 1200, 2)]
+    labels = [(n, int(n % 10 == 0 or n >= 800)) for n in range(1200)]
+    frame(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, labels, "doc_id BIGINT, toxic INT").write.parquet(str(tmp_path / "labels.parquet"))
+    judged = queries.toxicity_scores(spark, str(tmp_path)).where("held_out").collect()
+    toxic = {row.doc_id for row in judged if labels[row.doc_id][1]}
+    assert sum(doc_id < 800 for doc_id in toxic) > 15
+    assert {row.doc_id for row in judged if row.predicted} == toxic
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some words"), (2, None)]], ids=["no rows", "no labels"])
 def test_nothing_to_learn_from(spark, rows):
     docs, labels = documents(spark, rows), frame(spark, [], LABELS)
