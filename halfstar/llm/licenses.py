@@ -7,6 +7,9 @@ corpus to the commonest, and three filters that lose no match decide which pairs
 - *prefix*: a match shares one of the template's first words, more of them than it may lack;
 - *length*: the block has at least as many template words as the match needs;
 - *position*: enough words are left in the block from the first shared one on.
+
+A hard-wrapped notice is sought in stretches of about its own length, wherever the lines end. Whole
+paragraphs would not do: a long one has the words of a short template by chance.
 """
 
 import json
@@ -71,17 +74,20 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_containment: float = MIN_CONTAINMENT,
     block_end: str = "\n",
+    wrapped: bool = False,
 ) -> DataFrame:
     """Label every row by the phrases and templates in its text.
 
     A to Z are lower-cased, and words end at any ASCII character that is no letter or digit. A
-    phrase may run across blocks; a template must lie in one. Null and empty texts have no words
+    phrase may run across blocks, a template only if ``wrapped``. Null and empty texts have no words
     and no labels, and long ones are read whole. Repeated rows and null ids each get a result. Other
     columns are ignored, and no rows give no rows.
 
     Args:
-        block_end: a pattern for the white space that ends a block. Hard-wrapped text needs one for
-            blank lines.
+        block_end: a pattern for the white space that ends a block.
+        wrapped: whether a template also matches a stretch of words over any number of blocks, as
+            long as the template divided by ``min_containment``. Of stretches that overlap, the best
+            counts, for the block in which it begins.
 
     Returns:
         ``doc_id``, ``n_words``, ``phrase_hits`` (``word`` from 0, ``label``) and ``template_hits``
@@ -90,17 +96,21 @@ def scan_licenses(
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
     notices = _literal_table(docs.sparkSession, templates, label="STRING", text="STRING")
-    notices = notices.select("label", F.array_distinct(_words(F.col("text"))).alias("words"))
+    notices = notices.select("label", _words(F.col("text")).alias("words"))
     notices = [
-        (label, words, math.ceil(min_containment * len(words) - 1e-9))
+        (label, words, math.ceil(min_containment * len(set(words)) - 1e-9))
         for label, words in notices.collect()
         if words
     ]
     vocabulary = sorted({word for _, words, _ in notices for word in words})
-    scanned = stored(_scan(docs, phrases, vocabulary, block_end))
+    scanned = _scan(docs, phrases, vocabulary, block_end)
+    scanned = stored(scanned if wrapped else scanned.drop("marks"))
     blocks = scanned.selectExpr("row", "posexplode(blocks) AS (block, words)")
 
-    hits = _containment_join(blocks, notices, _rarest_first(blocks, vocabulary))
+    order = _rarest_first(blocks, vocabulary)
+    hits = _containment_join(blocks, notices, order)
+    if wrapped:
+        hits = hits.union(_wrapped_hits(scanned, notices, order, min_containment))
     hits = hits.groupBy("row").agg(F.expr("sort_array(collect_set(hit)) AS hits"))
     return scanned.join(hits, "row", "left").selectExpr(
         "doc_id", "n_words", "phrase_hits", "nvl(hits, array()) AS template_hits"
@@ -114,7 +124,7 @@ def _words(text: Column) -> Column:
 def _scan(
     docs: DataFrame, phrases: Mapping[str, str], vocabulary: Sequence[str], block_end: str
 ) -> DataFrame:
-    """The only pass over the text: phrases, and each block reduced to its template words."""
+    """The only pass over the text: phrases, and the template words by block and by place."""
     blocks = F.transform(F.split(F.expr(TEXT), block_end), _words)
     split = docs.select("doc_id", blocks.alias("blocks")).withColumn("words", F.flatten("blocks"))
     none = F.expr("CAST(array() AS ARRAY<STRUCT<word BIGINT, label STRING>>)")
@@ -123,11 +133,17 @@ def _scan(
     def template_words(block: Column) -> Column:
         return F.array_distinct(F.filter(block, lambda word: word.isin(*vocabulary)))
 
+    def mark(word: Column, place: Column) -> Column:
+        return F.when(word.isin(*vocabulary), F.struct(place.alias("place"), word.alias("word")))
+
+    owners = F.flatten(F.transform("blocks", lambda block, n: F.array_repeat(n, F.size(block))))
+    marks = F.zip_with(F.transform("words", mark), owners, lambda m, n: m.withField("block", n))
     return split.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.sort_array(hits).alias("phrase_hits"),
+        F.array_compact(marks).alias("marks"),
         F.transform("blocks", template_words).alias("blocks"),
     )
 
@@ -155,7 +171,7 @@ def _containment_join(blocks: DataFrame, notices: Sequence[tuple], order: list[s
     rank_of = {word: rank for rank, word in enumerate(order, start=1)}
     entries = []
     for label, words, needed in notices:
-        template = sorted(rank_of[word] for word in words)
+        template = sorted({rank_of[word] for word in words})
         prefix = template[: len(template) - needed + 1]
         entries += [(rank, label, needed, template) for rank in prefix]
     columns = {"rank": "BIGINT", "label": "STRING", "needed": "INT", "template": "ARRAY<BIGINT>"}
@@ -179,6 +195,48 @@ def _containment_join(blocks: DataFrame, notices: Sequence[tuple], order: list[s
     )
 
 
+def _wrapped_hits(
+    scanned: DataFrame, notices: Sequence[tuple], order: list[str], min_containment: float
+) -> DataFrame:
+    """``row, hit`` for the stretches that match a template and run across blocks.
+
+    No stretch matches unless its whole text does, so the join on whole texts gives the candidates.
+    """
+    numbered = [(str(n), words, needed) for n, (_, words, needed) in enumerate(notices)]
+    texts = scanned.selectExpr("row", "0 AS block", "array_distinct(flatten(blocks)) AS words")
+    candidates = _containment_join(texts, numbered, order).selectExpr("row", "int(hit.label) AS n")
+    sought = [
+        (n, label, words, needed, math.floor(len(words) / min_containment + 1e-9))
+        for n, (label, words, needed) in enumerate(notices)
+    ]
+    columns = {"n": "INT", "label": "STRING", "words": "ARRAY<STRING>", "needed": "INT"}
+    sought = _literal_table(scanned.sparkSession, sought, **columns, span="INT")
+
+    stretches = """transform(own, (a, i) ->
+        filter(slice(own, i + 1, span), b -> b.place - a.place < span)
+    )"""
+    # Of two such structs, the smaller is the better match.
+    measured = f"""transform({stretches}, s -> named_struct(
+        'lacking', size(array_except(words, s.word)),
+        'breaks', element_at(s, -1).block - s[0].block,
+        'start', s[0].place, 'stop', element_at(s, -1).place, 'block', s[0].block
+    ))"""
+    unbeaten = """filter(matches, (a, i) -> a.breaks > 0 AND NOT exists(
+        slice(matches, greatest(i + 1 - span, 1), 2 * span),
+        b -> b < a AND b.start <= a.stop AND a.start <= b.stop
+    ))"""
+    return (
+        scanned.select("row", "marks")
+        .join(stored(candidates), "row")
+        .join(F.broadcast(sought), "n")
+        .withColumn("own", F.expr("filter(marks, mark -> array_contains(words, mark.word))"))
+        .withColumn("size", F.expr("size(array_distinct(words))"))
+        .withColumn("matches", F.expr(f"filter({measured}, s -> size - s.lacking >= needed)"))
+        .selectExpr("row", "label", "size", f"inline({unbeaten})")
+        .selectExpr("row", "struct(block, label, (size - lacking) / size AS containment) AS hit")
+    )
+
+
 def _literal_table(spark: SparkSession, rows: Sequence[tuple], **types: str) -> DataFrame:
     """A small table as one literal in the plan, which needs no Python on the executors."""
     listed = json.dumps([dict(zip(types, row)) for row in rows])

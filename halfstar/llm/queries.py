@@ -98,7 +98,7 @@ def license_labels(spark: SparkSession, data: str) -> DataFrame:
     def listed(labels: str) -> str:
         return f"array_join(array_sort(array_distinct({labels})), ',')"
 
-    return scan_licenses(read(spark, data)).selectExpr(
+    return scan_licenses(read(spark, data), wrapped=True).selectExpr(
         "doc_id",
         "n_words",
         "bigint(size(phrase_hits)) AS n_base",

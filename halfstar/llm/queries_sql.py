@@ -84,12 +84,24 @@ places AS (
 ),
 lines AS (SELECT doc_id, unnest(string_split(text, chr(10))) AS line FROM documents),
 blocks AS (SELECT doc_id, {_words("line")} AS block FROM lines),
-notices AS (SELECT label, list_distinct({_words("notice")}) AS wanted FROM templates),
+notices AS (
+    SELECT label, list_distinct({_words("notice")}) AS wanted,
+        floor(len({_words("notice")}) / {MIN_CONTAINMENT} + 1e-9)::BIGINT AS span
+    FROM templates
+),
+stretches AS (
+    SELECT doc_id, label, wanted,
+        unnest(list_transform(range(len(words)), lambda i: words[i + 1:i + span])) AS stretch
+    FROM texts, notices WHERE len(list_intersect(wanted, words)) / len(wanted) >= {MIN_CONTAINMENT}
+),
 hits AS (
     SELECT doc_id, label, word, 1 AS score FROM places
     UNION ALL
     SELECT doc_id, label, NULL, len(list_intersect(wanted, block)) / len(wanted) AS containment
     FROM blocks, notices WHERE containment >= {MIN_CONTAINMENT}
+    UNION ALL
+    SELECT doc_id, label, NULL, len(list_intersect(wanted, stretch)) / len(wanted) AS containment
+    FROM stretches WHERE containment >= {MIN_CONTAINMENT}
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(word) AS n_base,
     min(word) AS first_word, max(word) AS last_word,

@@ -1,6 +1,7 @@
 """The ready-made corpus queries against plain SQL, and the pipeline from end to end."""
 
 import re
+import textwrap
 import zlib
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from halfstar.llm import queries, queries_sql
+from halfstar.llm.licenses import TEMPLATES
 from halfstar.sources.tables import table_path
 from tests.helpers import arrow_table, assert_same_rows, executed_plan
 from tests.llm.texts import CLASHING, documents, edited, prose, words
@@ -46,6 +48,24 @@ def test_query_equals_its_sql(spark, sample_data, query):
     assert_same_rows(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()))
 
 
+def test_wrapped_notices_get_their_labels_and_scattered_words_get_none(spark, tmp_path):
+    headers = [
+        (label, "/*\n * " + "\r\n * ".join(textwrap.wrap(notice, width, break_long_words=False)))
+        for label, notice in TEMPLATES
+        for width in (1, 30, 72)
+    ]
+    scattered = "Ein Text mit\nLicensed under the Apache License, Version 2.0.\nmit Anhang"
+    texts = [*(text for _, text in headers), scattered, None, ""]
+    data = write_folder(tmp_path, [(n, text, "", "", 0) for n, text in enumerate(texts)], [], [])
+    found = queries.license_labels(spark, data)
+    labels = [row.labels for row in found.orderBy("doc_id").collect()]
+    assert all(label in given.split(",") for (label, _), given in zip(headers, labels))
+    assert labels[len(headers) :] == ["apache-2.0", "", ""]
+    with duckdb.connect() as database:
+        database.read_parquet(table_path(data, "documents")).create_view("documents")
+        assert_same_rows(found, database.sql(queries_sql.LICENSE_LABELS).fetchall())
+
+
 @pytest.mark.parametrize("query", [queries.cross_site_lines, queries.license_labels])
 def test_no_python_runs_on_the_executors(spark, sample_data, written_plans, query):
     plans = [executed_plan(query(spark, sample_data)), *written_plans]
