@@ -1,9 +1,18 @@
-"""Find benchmark items, verbatim or lightly edited, anywhere in the documents.
+"""Find whole benchmark items, verbatim or very nearly so, anywhere in the documents.
 
 Windows of every item length slide over each text. Their SimHash fingerprints are looked up among
 those of the items, and each candidate is verified by its exact weighted-shingle similarity. A
 window is only fingerprinted if enough of it consists of benchmark shingles, which loses no match.
 
+With the default ``Leak`` and words of similar size, these leaks stay below the threshold and are
+missed, unless they leave a line of 13 or more words intact, which is sought on its own:
+
+- an item of under about 49 words with one inner word changed, which spoils five shingles. Each
+  further change elsewhere takes about 45 more words;
+- a quotation of less than about nine tenths of an item.
+
+Paraphrases are missed too, and an item or line is never found in a text that has fewer words.
+
 The index goes to the documents, so the search shuffles no text. A large benchmark is indexed in
 parts of bounded size, one pass each.
 """
