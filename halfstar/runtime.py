@@ -65,13 +65,13 @@ def _application_folder(spark: SparkSession, parent: str) -> SharedPath:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute rows once, into shared scratch space, and return a scan of them.
 
     This cuts the lineage in a way that outlives any executor. Unlike a checkpoint, the Parquet
-    copy can be read by column and tells the optimizer its true size.
+    copy can be read by column and tells the optimizer its true size. Options go to its writer.
     """
-    return _stored_at(rows, scratch_path(rows.sparkSession))
+    return _stored_at(rows, scratch_path(rows.sparkSession), **options)
 
 
 def materialize_with(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
@@ -88,8 +88,8 @@ def observed(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, Callable[[],
     return rows, lambda: [observation.get[name] for name in named]
 
 
-def _stored_at(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _stored_at(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

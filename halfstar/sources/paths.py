@@ -44,9 +44,9 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def depth(self) -> int:
-        """The number of names between the file system's root and this path, its own included."""
-        return self._fs.makeQualified(self._path).depth()
+    def uri(self) -> str:
+        """This path in full, with its file system, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
