@@ -1,7 +1,8 @@
 """NumPy and Arrow helpers for the functions that run on batches of texts."""
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 # Word-level arrays take some twenty times the memory of their text, so batches are cut this small.
 SLICE_BYTES = 1 << 20
 
+# What a row takes besides its text, so that blocks of empty texts are bounded too.
+ROW_BYTES = 64
+
 # The three constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -75,13 +79,40 @@ def joined_rows(column: pa.Array | pa.ChunkedArray, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
-def bounded_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive slices of a column, each within ``limit`` bytes but for its last value."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices, in each of which the sizes stay within ``limit`` but for the last."""
     for start, end in pairwise(run_offsets(offsets_of(sizes)[:-1] // limit)):
         yield slice(start, end)
 
 
+def bounded_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive slices of a column, each within ``limit`` bytes but for its last value."""
+    return bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+
+
+def text_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """A partition's rows in order, in tables within ``limit`` bytes but for their last ``text``."""
+
+    def numbered_pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        passed = 0
+        for batch in batches:
+            offsets = passed + offsets_of(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)
+            blocks, passed = offsets[:-1] // limit, offsets[-1]
+            for start, end in pairwise(run_offsets(blocks)):
+                yield blocks[start], batch[start:end]
+
+    for _, pieces in groupby(numbered_pieces(), itemgetter(0)):
+        yield pa.Table.from_batches(piece for _, piece in pieces)
+
+
+def coded(values: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values in order of appearance, and each value's place among them."""
+    encoded = values.dictionary_encode()
+    if isinstance(encoded, pa.ChunkedArray):
+        encoded = encoded.combine_chunks()
+    return encoded.dictionary, encoded.indices.to_numpy()
+
+
 def text_function(
     function: Callable[..., pa.Array], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[..., Column]:

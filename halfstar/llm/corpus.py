@@ -23,6 +23,14 @@ _KEY_COLUMNS = (
 # narrow rows; texts and their vectors reach it with every batch.
 BATCH_BYTES = 4 << 20
 
+# Options of ``stored`` for rows of megabytes, of which Parquet would buffer a hundred unmeasured.
+LARGE_ROWS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -32,41 +40,22 @@ def keyed(docs: DataFrame, *others: str) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", *_KEY_COLUMNS, f"{TEXT} AS text", *others)
 
 
-def fold_repeats(texts: DataFrame) -> DataFrame:
-    """One of each set of identical ``keyed`` rows, with their number as ``copies``.
-
-    Repeats are counted by their keys, so a table that has none is not shuffled.
-    """
-    keys = texts.drop("text").columns
-    repeats = stored(texts.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1"))
-    singles = texts.selectExpr("*", "1L AS copies")
-    if repeats.isEmpty():
-        return singles
-    folded = stored(lookup(texts, keys, repeats, how="inner").dropDuplicates(keys))
-    return lookup(singles, keys, repeats.select(*keys), how="left_anti").unionByName(folded)
-
-
-def unfold_repeats(results: DataFrame, texts: DataFrame) -> DataFrame:
-    """From stored results for ``fold_repeats(texts)``, a result for every row of ``texts``."""
-    repeated = results.where("copies > 1")
-    if repeated.count() == 0:
-        return results.drop("copies")
-    rows = texts.drop("text")
-    unfolded = lookup(rows, rows.columns, stored(repeated), how="inner")
-    return results.where("copies = 1").unionByName(unfolded).drop("copies")
-
-
 def annotate(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``KEY``; else nulls."""
     added = [column for column in findings.columns if column not in KEY]
     own = _unwrapped(docs.drop(*added))
-    return _wrapped(docs).join(findings, KEY, "left").select(*own, *added)
+    return lookup(_wrapped(docs), KEY, findings).select(*own, *added)
 
 
 def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows that ``elect`` has kept; of repeated rows, one."""
-    kept = _wrapped(docs).join(verdicts.where("kept"), KEY, "left_semi")
-    return kept.dropDuplicates(KEY).select(*_unwrapped(docs))
+    keys = verdicts.groupBy(KEY).agg(F.expr("any(kept) AS kept"), F.expr("count(*) AS n"))
+    thinned = stored(keys.where("n > 1 OR NOT kept").drop("n"))
+    kept = lookup(_wrapped(docs), KEY, thinned, how="left_anti")
+    if not (repeated := thinned.where("kept")).isEmpty():
+        repeats = lookup(_wrapped(docs), KEY, repeated, how="left_semi")
+        kept = kept.unionByName(repeats.dropDuplicates(KEY))
+    return kept.select(*_unwrapped(docs))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -110,10 +99,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     return one_per_id.select("text", "label")
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, **options: str) -> DataFrame:
     """``materialize`` rows in small batches, and free the corpus-sized shuffles behind them."""
     with (
         session_setting(rows.sparkSession, _BATCH_LIMIT, str(BATCH_BYTES)),
         session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"),
     ):
-        return materialize(rows)
+        return materialize(rows, **options)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import KEY, KEY_SCHEMA, elect, keyed, only_kept, stored
+from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import by_partition
 from halfstar.runtime import keeps_only_result
 
@@ -56,7 +57,7 @@ def _verdicts(docs: DataFrame, block_size: int) -> DataFrame:
     rows = texts.selectExpr(
         "doc_id", *KEY, "char_length(text) AS length", "sha2(bare, 256) AS text_sha256"
     )
-    members = rows.join(_identities(texts, block_size), KEY)
+    members = lookup(stored(rows), KEY, stored(_identities(texts, block_size)), how="inner")
     members = stored(members.withColumn("row", F.monotonically_increasing_id()))
     return elect(members, "identity", [-F.col("length")])
 

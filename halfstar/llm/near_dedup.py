@@ -6,10 +6,14 @@ exact weighted Jaccard similarity reaches the threshold. A bucket is never expan
 1. Copies are folded into one node beforehand.
 2. Each member is compared with the bucket's *hub*, its most typical member. However large, a
    bucket of true near copies is settled by this linear step.
-3. *Strays*, which that has not connected to the hub, are compared with all other members, in tiles
-   of bounded size that spread over the cluster. Only links that join two classes leave a task.
-
-The classes are thus those that comparing all pairs of every bucket would give.
+3. *Strays*, which that has not connected to the hub, must meet the other members. Similar vectors
+   share a token of their *prefixes*, their rarest ones, so the lists of the members that have each
+   such token serve as well as the buckets. A stray takes whichever are shorter. Variants of one
+   template fill its buckets, but their prefixes are their own edits.
+4. Buckets and lists are compared by sparse products, in tiles of bounded size that spread over the
+   cluster. Only links that join two classes leave a task.
+
+No link is lost that comparing all pairs of every bucket would give.
 """
 
 from functools import partial
@@ -21,15 +25,18 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import text_function
 from halfstar.llm.components import component_roots, with_root
-from halfstar.llm.corpus import KEY, elect, fold_repeats, keyed, only_kept, stored, unfold_repeats
-from halfstar.llm.totals import SHARD_BYTES, with_corpus_totals
-from halfstar.llm.weighted_minhash import SKETCH_SCHEMA, ShardShingles, Similarity, overlap
+from halfstar.llm.corpus import KEY, elect, keyed, only_kept, stored
+from halfstar.llm.overlaps import TokenSets
+from halfstar.llm.totals import SHARD_BYTES, Shards, Total
+from halfstar.llm.weighted_minhash import SKETCH_SCHEMA, ShardShingles, Similarity
 from halfstar.operators.joins import lookup
 from halfstar.runtime import keeps_only_result
 
 # Each side of a tile holds at most about this many shingles, and this many documents.
 TILE_SHINGLES = 200_000
-TILE_DOCUMENTS = 64
+TILE_DOCUMENTS = 512
+
+_MEMBER = ["node", "class", "size", "stray"]
 
 
 def near_duplicate_classes(
@@ -60,24 +67,32 @@ def drop_near_duplicates(
 
 @keeps_only_result
 def _verdicts(docs: DataFrame, similarity: Similarity, shard_bytes: int) -> DataFrame:
-    read = partial(ShardShingles, similarity=similarity, n_docs=docs.count())
-    texts = keyed(docs)
-    sketches = with_corpus_totals(fold_repeats(texts), read, np.add, SKETCH_SCHEMA, shard_bytes)
-    sketches = stored(sketches.withColumn("row", F.monotonically_increasing_id()))
+    sketches = _sketches(docs, similarity, shard_bytes)
 
     # The first row with a digest is also the first in its shard, and so has the sketch.
     originals = stored(sketches.groupBy("digest").agg(F.min("row").alias("node")))
     nodes = sketches.where("size(buckets) > 0").withColumnRenamed("row", "node")
     members = stored(_bucket_members(nodes.join(originals, "node", "left_semi")))
-    vectors = nodes.select("node", "weight", "shared", "shingles", "weights")
+    vectors = nodes.select("node", "weight", "tokens", "weights")
 
     roots = component_roots(_hub_links(members, vectors, similarity))
-    roots = component_roots(roots.union(_stray_links(members, roots, vectors, similarity)))
+    unsettled = _unsettled_buckets(members, roots)
+    if not unsettled.isEmpty():
+        groups = _shorter_groups(unsettled, _prefix_lists(unsettled, vectors, similarity))
+        roots = component_roots(roots.union(_stray_links(groups, vectors, similarity)))
 
     classes = stored(with_root(originals, "node", roots, "class").drop("node"))
-    rows = unfold_repeats(sketches.select("doc_id", *KEY, "copies", "digest"), texts)
-    rows = lookup(rows, "digest", classes).drop("digest")
-    return elect(stored(rows.withColumn("row", F.monotonically_increasing_id())), "class")
+    rows = lookup(sketches.select("doc_id", *KEY, "row", "digest"), "digest", classes)
+    return elect(stored(rows.drop("digest")), "class")
+
+
+@keeps_only_result
+def _sketches(docs: DataFrame, similarity: Similarity, shard_bytes: int) -> DataFrame:
+    n_docs = docs.count()
+    read = partial(ShardShingles, similarity=similarity, n_docs=n_docs)
+    shards = Shards.lay_out(keyed(docs), shard_bytes)
+    sketches = shards.with_totals(read, Total(np.add, n_docs), SKETCH_SCHEMA)
+    return sketches.withColumn("row", F.monotonically_increasing_id())
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -103,62 +118,100 @@ def _hub_links(members: DataFrame, vectors: DataFrame, similarity: Similarity) -
     pairs = lookup(pairs, "hub", hubs, how="inner", probe=members)
 
     def overlaps(*columns: pa.Array) -> pa.Array:
-        return pa.array(map(overlap, *(column.to_pylist() for column in columns)), pa.float64())
+        return pa.array(TokenSets(*columns[:2]).paired_overlaps(TokenSets(*columns[2:])))
 
-    common = text_function(overlaps, "DOUBLE")("shingles", "weights", "hub_shingles", "hub_weights")
+    common = text_function(overlaps, "DOUBLE")("tokens", "weights", "hub_tokens", "hub_weights")
     measured = pairs.select("node", "hub", common.alias("overlap"), "weight", "hub_weight")
     alike = similarity.reached(F.col("overlap"), F.col("weight") + F.col("hub_weight"))
     return stored(measured).where(alike).select("node", "hub")
 
 
-def _stray_links(
-    members: DataFrame, roots: DataFrame, vectors: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Links between classes, from a grid per bucket: strays down the side, all members across."""
+def _unsettled_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each ``group`` that is a bucket with a stray and another member besides its hub."""
     members = stored(with_root(members, "hub", roots, "hub_class"))
-    members = with_root(members, "node", roots, "class")
+    members = with_root(members, "node", roots, "class").withColumnRenamed("bucket", "group")
     members = stored(members.withColumn("stray", F.expr("class != hub_class")))
-    room = f"greatest(size / {TILE_SHINGLES}, 1 / {TILE_DOCUMENTS})"
-    grids = members.groupBy("bucket").agg(
-        F.expr(f"ceil(sum(IF(stray, {room}, 0))) AS height"),
-        F.expr(f"ceil(sum({room})) AS width"),
-        F.expr("count(*) AS n"),
+    buckets = members.groupBy("group").agg(F.expr("any(stray) AND count(*) > 1 AS open"))
+    buckets = stored(buckets.where("open"))
+    return stored(lookup(members.select("group", *_MEMBER), "group", buckets, how="left_semi"))
+
+
+def _prefix_lists(buckets: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each token as a ``group``, the members in whose links it can be the first common one.
+
+    The overlap of such a link is at most what either has from that token on, which bounds the
+    weight of the other. Lists of the same nodes count once.
+    """
+
+    def prefixes(tokens: pa.Array, weights: pa.Array, weight: pa.Array) -> pa.Array:
+        return TokenSets(tokens, weights).prefixes(weight.to_numpy(), similarity)
+
+    prefix = text_function(prefixes, "ARRAY<STRUCT<token BIGINT, heaviest DOUBLE>>")
+    prefix = F.inline(prefix("tokens", "weights", "weight")).alias("group", "heaviest")
+    nodes = buckets.groupBy("node", "class", "size").agg(F.expr("any(stray) AS stray"))
+    entries = stored(nodes.join(vectors, "node").select(*_MEMBER, "weight", prefix))
+
+    is_open = F.expr("any(stray) AND min(class) < max(class) AS open")
+    limits = entries.groupBy("group").agg(
+        is_open, F.expr("min(weight) AS lightest"), F.expr("max(heaviest) AS limit")
+    )
+    entries = lookup(entries, "group", stored(limits.where("open")), how="inner")
+    entries = entries.where("heaviest >= lightest AND weight <= limit")
+    entries = stored(entries.select("group", *_MEMBER))
+
+    lists = entries.groupBy("group").agg(
+        is_open, F.expr("count(*) AS n"), F.expr("bit_xor(xxhash64(node)) AS nodes")
     )
+    lists = lists.where("open").groupBy("n", "nodes").agg(F.expr("min(group) AS group"))
+    return lookup(entries, "group", stored(lists.select("group")), how="left_semi")
+
+
+def _shorter_groups(buckets: DataFrame, lists: DataFrame) -> DataFrame:
+    """Both kinds of groups with their ``width`` in tiles. A stray ``asks`` in only one kind."""
+    room = F.expr(f"greatest(size / {TILE_SHINGLES}, 1 / {TILE_DOCUMENTS})")
+    both = buckets.selectExpr("*", "false AS listed").union(lists.selectExpr("*", "true"))
+    both = stored(both.withColumn("room", room))
+    widths = stored(both.groupBy("group").agg(F.expr("ceil(sum(room)) AS width")))
+    saving = "sum(IF(listed, -width, width) * int(stray)) OVER (PARTITION BY node)"
+    asks = F.expr(f"stray AND listed = ({saving} >= 0)")
+    return stored(lookup(both, "group", widths).withColumn("asks", asks))
+
+
+def _stray_links(groups: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between classes, from a grid per group: those who ask down the side, and all across."""
+    heights = groups.where("asks").groupBy("group").agg(F.expr("ceil(sum(room)) AS height"))
     tiles = """array_union(
         transform(sequence(0, height - 1), y -> y * width + own_x),
-        IF(stray, sequence(own_y * width, own_y * width + width - 1), array())
+        IF(asks, sequence(own_y * width, own_y * width + width - 1), array())
     )"""
     placed = (
-        lookup(members, "bucket", stored(grids.where("height > 0 AND n > 1")), how="inner")
+        lookup(groups, "group", stored(heights), how="inner")
         .withColumn("own_x", F.expr("pmod(xxhash64(node), width)"))
         .withColumn("own_y", F.expr("pmod(xxhash64(node), height)"))
         .join(vectors, "node")
         .withColumn("tile", F.expr(f"explode({tiles})"))
-        .withColumn("down", F.expr("stray AND tile DIV width = own_y"))
+        .withColumn("down", F.expr("asks AND tile DIV width = own_y"))
         .withColumn("across", F.expr("tile % width = own_x"))
-        .select("bucket", "tile", "class", "stray", "down", "across", *vectors.columns)
+        .select("group", "tile", "class", "down", "across", "weight", "tokens", "weights")
     )
-    return placed.groupBy("bucket", "tile").applyInArrow(
+    return placed.groupBy("group", "tile").applyInArrow(
         lambda tile: _tile_links(tile, similarity), "a BIGINT, b BIGINT"
     )
 
 
 def _tile_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Enough links to join all classes that have a similar pair in this tile."""
-    node, classes, stray, down, across, weight, shared = (
-        tile[name].to_numpy().copy()
-        for name in ("node", "class", "stray", "down", "across", "weight", "shared")
-    )
-    vectors = list(zip(tile["shingles"].to_pylist(), tile["weights"].to_pylist()))
-    links = []
-    for one in np.flatnonzero(down):
-        # Two strays meet in two tiles, and no overlap exceeds what either shares with anyone.
-        worth_trying = across & (classes != classes[one]) & (~stray | (node < node[one]))
-        worth_trying &= similarity.reached(np.minimum(shared, shared[one]), weight + weight[one])
-        for other in np.flatnonzero(worth_trying):
-            if classes[other] != classes[one] and similarity.reached(
-                overlap(*vectors[one], *vectors[other]), weight[one] + weight[other]
-            ):
-                links.append((classes[one], classes[other]))
-                classes[classes == classes[other]] = classes[one]
-    return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))
+    sides = [np.flatnonzero(tile[side].to_numpy()) for side in ("down", "across")]
+    down, across = (TokenSets(*tile.select(["tokens", "weights"]).take(side)) for side in sides)
+    total = np.add.outer(*(tile["weight"].to_numpy()[side] for side in sides))
+    alike = np.nonzero(similarity.reached(down.all_overlaps(across), total))
+
+    classes, class_of = np.unique(tile["class"].to_numpy(), return_inverse=True)
+    ones, others = (class_of[side[places]] for side, places in zip(sides, alike))
+    roots = np.arange(len(classes))
+    while (roots[ones] != roots[others]).any():
+        ends = np.stack([roots[ones], roots[others]])
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        roots = roots[roots]
+    moved = classes[roots] != classes
+    return pa.table({"a": classes[moved], "b": classes[roots[moved]]})

@@ -5,9 +5,15 @@ windows, keeps just the passages in which every window repeats, and tries twice
 those. Each level sees a fraction of the text of the one before. It ends when no passage survives,
 or at the wanted length, to which the last step is cut.
 
-Windows are compared by 64-bit hashes.
+Hashes only ever select what to compare, so a collision costs time and never a word. The last level
+lays the passages out in the order of their documents, and compares windows word for word:
+
+1. within their shard;
+2. with the *witness*, the first shard that has their hash;
+3. if that has other words under the hash, with all the windows that it has failed in the same way.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -15,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import covered, run_offsets, text_function
-from halfstar.llm.corpus import KEY, KEY_SCHEMA, annotate, fold_repeats, keyed, stored
-from halfstar.llm.totals import SHARD_BYTES, with_corpus_totals
+from halfstar.llm.arrays import ROW_BYTES, coded, covered, run_offsets, text_function
+from halfstar.llm.corpus import KEY, KEY_SCHEMA, annotate, keyed, stored
+from halfstar.llm.totals import SHARD_BYTES, Shards, Total, shard_rows
 from halfstar.llm.words import Words, window_hashes
+from halfstar.operators.joins import lookup
 from halfstar.runtime import keeps_only_result
 
 WINDOW = 13
@@ -26,7 +33,12 @@ WINDOW = 13
 # Nearly all shorter windows repeat by chance, so they would rule out nothing.
 FIRST_WINDOW = 4
 
-_PASSAGES = f"{KEY_SCHEMA}, start BIGINT, end BIGINT, text STRING"
+# The last level's hashes are this much longer than the others', to spare it false witnesses.
+LAST_EXTRA_BYTES = 2
+
+# A passage with a text is yet to be judged. One without is proven to be a repeat.
+_PASSAGES = f"{KEY_SCHEMA}, start BIGINT, end BIGINT, text STRING, shard BIGINT, witness BIGINT"
+_UNJUDGED = [*KEY, "start", "text"]
 
 
 def remove_repeated_passages(
@@ -52,31 +64,83 @@ def remove_repeated_passages(
 
 @keeps_only_result
 def _repeated_spans(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    search = partial(with_corpus_totals, schema=_PASSAGES, shard_bytes=shard_bytes)
-    passages = fold_repeats(keyed(docs, "0L AS start").drop("doc_id")).drop("copies")
-    size = FIRST_WINDOW
+    passages, size = keyed(docs, "0L AS start").select(_UNJUDGED), FIRST_WINDOW
     while size < window and not passages.isEmpty():
-        passages = stored(search(passages, partial(_AnyRepeats, size=size, wanted=window), np.add))
-        size *= 2
-    later = search(passages, partial(_LaterRepeats, size=window, wanted=window), np.minimum)
-    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
-    return later.groupBy(*KEY).agg(spans.alias("removed_spans"))
+        passages, size = _survivors(passages, size, window, shard_bytes), 2 * size
+    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans")
+    return _later_repeats(passages, window, shard_bytes).groupBy(*KEY).agg(spans)
+
+
+@keeps_only_result
+def _survivors(passages: DataFrame, size: int, wanted: int, shard_bytes: int) -> DataFrame:
+    """The stretches of the wanted length or more in which every window of a size may repeat."""
+    shards = Shards.lay_out(passages, shard_bytes)
+    read = partial(_AnyRepeats, size=size, wanted=wanted)
+    twice = Total(np.add, 2, _hash_bytes(shards))
+    return shards.with_totals(read, twice, _PASSAGES).select(_UNJUDGED)
+
+
+def _hash_bytes(shards: Shards, extra: int = 0) -> int:
+    """Enough for more hashes than the text has bytes, so that few windows share one by chance."""
+    return min(max(math.ceil(math.log(shards.n_bytes, 256)) + extra, 3), 8)
+
+
+def _later_repeats(passages: DataFrame, size: int, shard_bytes: int) -> DataFrame:
+    """The stretches in which every window has the same words as one of an earlier document."""
+    ordered = passages.repartitionByRange(*KEY, F.spark_partition_id()).sortWithinPartitions(KEY)
+    shards = Shards.lay_out(ordered, shard_bytes)
+    first_shard = Total(np.minimum, shards.last, _hash_bytes(shards, LAST_EXTRA_BYTES))
+    judged = stored(shards.with_totals(partial(_LaterRepeats, size=size), first_shard, _PASSAGES))
+    proven = judged.where("text IS NULL")
+    for settle in (partial(_shown_to_witnesses, shards=shards, size=size), _compared_by_text):
+        if (undecided := judged.where("text IS NOT NULL")).isEmpty():
+            break
+        judged = stored(settle(undecided))
+        proven = proven.unionByName(judged.where("text IS NULL"))
+    return proven
+
+
+def _shown_to_witnesses(claims: DataFrame, shards: Shards, size: int) -> DataFrame:
+    """Compare passages with their witnesses, each copied for every shardful that it is shown."""
+    n_sittings = F.expr(f"ceil(sum(octet_length(text) + {ROW_BYTES}) / {shards.shard_bytes}) AS n")
+    called = stored(claims.groupBy("witness").agg(n_sittings))
+    sitting = F.pmod(F.xxhash64(*KEY, "start", "shard"), "n")
+    claims = lookup(claims, "witness", called).withColumn("sitting", sitting)
+    sittings = called.selectExpr("witness AS shard", "explode(sequence(0, n - 1)) AS turn")
+    witnesses = shards.table.join(sittings.hint("merge"), "shard").groupBy("shard", "turn")
+
+    def compare(shown: pa.Table, witness: pa.Table) -> pa.Table:
+        own = shard_rows(witness["rows"][0])
+        both = pa.concat_tables([own, shown.select(own.column_names).cast(own.schema)])
+        return _LaterRepeats(both, size).verdicts_after(len(own))
+
+    return claims.groupBy("witness", "sitting").cogroup(witnesses).applyInArrow(compare, _PASSAGES)
+
+
+def _compared_by_text(windows: DataFrame) -> DataFrame:
+    """Of single windows, those that have the words of an earlier one among them."""
+    spelled = windows.withColumn("text", F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    earliest = stored(spelled.groupBy("text").agg(F.expr("min(doc_order) AS earliest")))
+    later = lookup(spelled, "text", earliest).where("earliest < doc_order").drop("earliest")
+    return later.withColumn("text", F.expr("string(NULL)"))
 
 
 class _Windows:
     """All windows of ``size`` words in a shard of passages."""
 
-    def __init__(self, passages: pa.Table, size: int, wanted: int):
+    def __init__(self, passages: pa.Table, size: int, wanted: int = 0):
         self.passages, self.size, self.wanted = passages, size, wanted
         self.words = Words.split(passages["text"])
         self.starts = self.words.window_starts(size)
+        self.owners = self.words.owners[self.starts]
         self.hashes = window_hashes(self.words.hashes(), size)[self.starts]
 
-    def unbroken_runs(self, chosen: np.ndarray) -> pa.Table:
-        """The passages of at least the wanted length in which every window is chosen."""
-        words, starts = self.words, self.starts[chosen]
-        owners = words.owners[starts]
-        runs = run_offsets(starts + owners - np.arange(len(starts)))
+    def unbroken_runs(self, chosen: np.ndarray, witnesses=0, proven: bool = False) -> pa.Table:
+        """The passages of at least the wanted length whose windows are chosen, with one witness."""
+        words, starts, owners = self.words, self.starts[chosen], self.owners[chosen]
+        witnesses = np.broadcast_to(witnesses, chosen.shape)[chosen]
+        gaps = run_offsets(starts + owners - np.arange(len(starts)))
+        runs = np.union1d(gaps, run_offsets(witnesses))
         lengths = np.diff(runs) + self.size - 1
         long_enough = lengths >= self.wanted
         heads, lengths = runs[:-1][long_enough], lengths[long_enough]
@@ -84,13 +148,14 @@ class _Windows:
 
         start = self.passages["start"].to_numpy()[rows] + first - words.offsets[rows]
         bounds = zip(words.starts[first], words.ends[first + lengths - 1])
-        texts = pa.array([words.data[left:right] for left, right in bounds], pa.string())
-        keys = {name: self.passages[name].take(rows) for name in KEY}
-        return pa.table({**keys, "start": start, "end": start + lengths, "text": texts})
+        texts = [None if proven else words.data[left:right] for left, right in bounds]
+        columns = {name: self.passages[name].take(rows) for name in (*KEY, "shard")}
+        columns.update(start=start, end=start + lengths, text=pa.array(texts, pa.string()))
+        return pa.table({**columns, "witness": witnesses[heads]})
 
 
 class _AnyRepeats(_Windows):
-    """Keeps the windows that occur more than once."""
+    """Keeps the windows whose hashes occur more than once."""
 
     @property
     def values(self) -> np.ndarray:
@@ -101,14 +166,43 @@ class _AnyRepeats(_Windows):
 
 
 class _LaterRepeats(_Windows):
-    """Keeps the windows that first occur in an earlier document."""
+    """Proves which windows an earlier document here has, and passes on those that remain open."""
 
     @property
     def values(self) -> np.ndarray:
-        return self.passages["doc_order"].to_numpy()[self.words.owners[self.starts]]
-
-    def result(self, earliest: np.ndarray) -> pa.Table:
-        return self.unbroken_runs(earliest < self.values)
+        return self.passages["shard"].to_numpy()[self.owners]
+
+    def result(self, witnesses: np.ndarray) -> pa.Table:
+        return self._verdicts(self._names(), True, witnesses < self.values, witnesses)
+
+    def verdicts_after(self, n_own: int) -> pa.Table:
+        """Judge all but a witness's own passages. Windows that it lacks are passed on singly."""
+        names, shown = self._names(), self.owners >= n_own
+        unknown = ~np.isin(names, names[~shown], kind="table")
+        return self._verdicts(names, shown, unknown, np.arange(len(names)))
+
+    def _verdicts(self, names: np.ndarray, judged, elsewhere, witnesses) -> pa.Table:
+        order = self.passages["doc_order"].to_numpy()[self.owners]
+        earliest = np.full(len(names), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, names, order)
+        later = earliest[names] < order
+        proven = self.unbroken_runs(later & judged, proven=True)
+        return pa.concat_tables([proven, self.unbroken_runs(elsewhere & ~later, witnesses)])
+
+    def _names(self) -> np.ndarray:
+        """Numbers from 0 that are equal exactly for windows of the same words."""
+        distinct, names = np.unique(self.hashes, return_inverse=True)
+        models = np.empty(len(distinct), np.int64)
+        models[names] = self.starts
+        copies = np.flatnonzero(models[names] != self.starts)
+        ours, theirs = self.starts[copies], models[names[copies]]
+        _, words = coded(self.words.spellings())
+        differs = np.zeros(len(copies), bool)
+        for shift in range(self.size):
+            differs |= words[shift:][ours] != words[shift:][theirs]
+        spelled = words[ours[differs, None] + np.arange(self.size)]
+        names[copies[differs]] = len(distinct) + np.unique(spelled, axis=0, return_inverse=True)[1]
+        return names
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

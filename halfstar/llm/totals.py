@@ -3,32 +3,39 @@
 This is an aggregation joined back to its input. With a row per window it would shuffle several
 times the corpus, so the windows travel as packed arrays instead:
 
-1. Texts are dealt into *shards*. Each totals its own windows, and sends every distinct hash once
-   to the *bucket* that owns that range of hashes. A window in a third of all documents thus costs
-   its bucket one entry per shard.
+1. Each *shard* of the texts totals its own windows, and sends every distinct hash once to the
+   *bucket* that owns that range of hashes. A window in a third of all documents thus costs its
+   bucket one entry per shard.
 2. Each bucket merges what it received, and answers in the order in which it was asked.
 3. Each shard meets its answers. No position or document id ever travels with a hash.
+
+A shard is a stretch of consecutive rows, stored once as one compressed value. Asking moves no text,
+and meeting the answers moves it once. No key decides where a row goes, so none can crowd a shard.
 """
 
+from __future__ import annotations
+
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import binary_rows, joined_rows, offsets_of, run_offsets
-from halfstar.llm.corpus import stored
+from halfstar.llm.arrays import binary_rows, joined_rows, offsets_of, run_offsets, text_blocks
+from halfstar.llm.corpus import LARGE_ROWS, stored
+from halfstar.runtime import shuffle_partitions
 
 # A task needs about twenty times this much memory. Larger shards send fewer, fuller messages.
 SHARD_BYTES = 8 << 20
 
-# The top bytes of sorted hashes hardly change, so in a column of their own they compress away.
-_HASH_PARTS = np.dtype([("low", "V6"), ("high", "V2")])
+# The shard numbers that are set aside for each partition of the texts.
+_SHARDS_PER_PARTITION = 1 << 22
 
 
 class ShardWindows(Protocol):
@@ -41,70 +48,129 @@ class ShardWindows(Protocol):
         """The shard's output, given each window's total over the corpus."""
 
 
-def with_corpus_totals(
-    texts: DataFrame,
-    read: Callable[[pa.Table], ShardWindows],
-    merge: np.ufunc,
-    schema: str,
-    shard_bytes: int = SHARD_BYTES,
-) -> DataFrame:
-    """The results of all shards, each computed with the corpus-wide totals of its windows.
+@dataclass(frozen=True)
+class Total:
+    """How values from 0 up are combined: by ``merge``, such as ``np.add``, but to ``most`` at most.
 
-    Args:
-        texts: a ``text`` column, and others that tell its rows apart. It is read three times.
-        read: finds the windows in the rows of a shard.
-        merge: combines values, such as ``np.add`` or ``np.minimum``.
+    Windows count as equal if the top ``hash_bytes`` of their hashes are, from 3 to 8.
     """
-    size = texts.selectExpr("sum(octet_length(text) + 64)").first()[0] or 1
-    n_shards = math.ceil(size / shard_bytes)
-    shard = F.pmod(F.xxhash64(*texts.drop("text").columns), F.lit(n_shards))
-    shards = texts.withColumn("shard", shard).groupBy("shard")
 
-    def ask(rows: pa.Table) -> pa.Table:
-        return _questions(read(rows), merge, rows["shard"][0], n_buckets=n_shards)
+    merge: np.ufunc
+    most: int
+    hash_bytes: int = 8
+
+    @property
+    def value_type(self) -> np.dtype:
+        return np.min_scalar_type(self.most)
+
+    @property
+    def hash_parts(self) -> np.dtype:
+        """The top bytes of sorted hashes hardly change, so on their own they compress away."""
+        low = (f"V{self.hash_bytes - 2}", 8 - self.hash_bytes)
+        return np.dtype({"low": low, "high": ("V2", 6)})
+
+    def shortened(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes & np.uint64(2**64 - 256 ** (8 - self.hash_bytes))
+
+    def merged(self, hashes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The order that sorts the hashes, the runs of equal ones in it, and each run's total."""
+        order = np.argsort(hashes)
+        runs = run_offsets(hashes[order])
+        totals = self.merge.reduceat(values[order], runs[:-1], dtype=np.int64)
+        return order, runs, np.minimum(totals, self.most).astype(self.value_type)
+
+
+@dataclass(frozen=True)
+class Shards:
+    """A ``table`` of ``shard, rows``, whose numbers rise with the order of the rows, with gaps."""
+
+    table: DataFrame
+    last: int
+    n_bytes: int
+    shard_bytes: int
+
+    @classmethod
+    def lay_out(cls, texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
+        """Store rows that have a ``text``, which is never null, without shuffling them."""
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first = TaskContext.get().partitionId() * _SHARDS_PER_PARTITION
+            for shard, rows in enumerate(text_blocks(batches, shard_bytes), first):
+                content = _packed(rows.append_column("shard", pa.repeat(shard, len(rows))))
+                yield pa.record_batch({"shard": [shard], "size": [rows.nbytes], "rows": [content]})
 
-    def answer(questions: pa.Table) -> pa.Table:
-        return _answers(questions, merge)
+        schema = "shard BIGINT, size BIGINT, rows BINARY"
+        table = stored(texts.mapInArrow(cut, schema), **LARGE_ROWS)
+        last, n_bytes = table.selectExpr("nvl(max(shard), 0)", "nvl(sum(size), 1)").first()
+        return cls(table.drop("size"), last, n_bytes, shard_bytes)
 
-    def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        windows = read(rows)
-        totals = joined_rows(answers.sort_by("bucket")["values"], np.int64)
-        return windows.result(totals[np.unique(windows.hashes, return_inverse=True)[1]])
+    def with_totals(
+        self, read: Callable[[pa.Table], ShardWindows], total: Total, schema: str
+    ) -> DataFrame:
+        """The results of all shards, each computed with the corpus-wide totals of its windows.
 
-    message = "shard BIGINT, bucket BIGINT, values BINARY"
-    questions = shards.applyInArrow(ask, f"{message}, low BINARY, high BINARY")
-    answers = stored(questions.groupBy("bucket").applyInArrow(answer, message))
-    return shards.cogroup(answers.groupBy("shard")).applyInArrow(finish, schema)
+        ``read`` finds the windows in the rows of a shard, which come with its number as ``shard``.
+        """
+        n_tasks = shuffle_partitions(self.table.sparkSession)
+        n_buckets = n_tasks * math.ceil(self.n_bytes / self.shard_bytes / n_tasks)
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for shard, rows in zip(batch["shard"], batch["rows"]):
+                    yield _questions(read(shard_rows(rows)), total, shard, n_buckets)
+
+        def answer(questions: pa.Table) -> pa.Table:
+            return _answers(questions, total)
+
+        def finish(shard: pa.Table, answers: pa.Table) -> pa.Table:
+            windows = read(shard_rows(shard["rows"][0]))
+            totals = joined_rows(answers.sort_by("bucket")["values"], total.value_type)
+            _, asked_as = np.unique(total.shortened(windows.hashes), return_inverse=True)
+            return windows.result(totals.astype(np.int64)[asked_as])
+
+        message = "shard BIGINT, bucket INT, values BINARY"
+        questions = self.table.mapInArrow(ask, f"{message}, low BINARY, high BINARY")
+        buckets = questions.repartitionById(n_tasks, "bucket").groupBy("bucket")
+        answers = stored(buckets.applyInArrow(answer, message)).groupBy("shard")
+        return self.table.groupBy("shard").cogroup(answers).applyInArrow(finish, schema)
+
+
+def shard_rows(content: pa.BinaryScalar) -> pa.Table:
+    """The rows in a value of the column ``rows``."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(content.as_buffer(), options=options).read_all()
+
+
+def _packed(rows: pa.Table) -> bytes:
+    content = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(content, rows.schema, options=options) as stream:
+        stream.write_table(rows)
+    return content.getvalue().to_pybytes()
 
 
 def _questions(
-    windows: ShardWindows, merge: np.ufunc, shard: pa.Scalar, n_buckets: int
-) -> pa.Table:
-    order, runs, totals = _merged(windows.hashes, windows.values, merge)
-    hashes = windows.hashes[order[runs[:-1]]]
-    buckets = (hashes >> np.uint64(32)).view(np.int64) * n_buckets >> 32
+    windows: ShardWindows, total: Total, shard: pa.Scalar, n_buckets: int
+) -> pa.RecordBatch:
+    hashes = total.shortened(windows.hashes)
+    order, runs, totals = total.merged(hashes, windows.values)
+    hashes = hashes[order[runs[:-1]]]
+    buckets = ((hashes >> np.uint64(32)).view(np.int64) * n_buckets >> 32).astype(np.int32)
     offsets = run_offsets(buckets)
     cut = partial(binary_rows, offsets=offsets)
     address = {"shard": pa.repeat(shard, len(offsets) - 1), "bucket": buckets[offsets[:-1]]}
-    parts = {part: cut(hashes.view(_HASH_PARTS)[part]) for part in _HASH_PARTS.names}
-    return pa.table({**address, "values": cut(totals), **parts})
+    parts = {part: cut(hashes.view(total.hash_parts)[part]) for part in total.hash_parts.names}
+    return pa.record_batch({**address, "values": cut(totals), **parts})
 
 
-def _answers(questions: pa.Table, merge: np.ufunc) -> pa.Table:
-    values = joined_rows(questions["values"], np.int64)
-    hashes = np.empty(len(values), _HASH_PARTS)
-    for part in _HASH_PARTS.names:
-        hashes[part] = joined_rows(questions[part], _HASH_PARTS[part])
-    order, runs, totals = _merged(hashes.view(np.uint64), values, merge)
+def _answers(questions: pa.Table, total: Total) -> pa.Table:
+    values = joined_rows(questions["values"], total.value_type)
+    hashes = np.zeros(len(values), np.uint64)
+    for part in total.hash_parts.names:
+        hashes.view(total.hash_parts)[part] = joined_rows(questions[part], total.hash_parts[part])
+    order, runs, totals = total.merged(hashes, values)
     as_asked = np.empty_like(values)
     as_asked[order] = np.repeat(totals, np.diff(runs))
     offsets = offsets_of(pc.binary_length(questions["values"]).to_numpy()) // values.itemsize
     address = questions.select(["shard", "bucket"])
     return address.append_column("values", binary_rows(as_asked, offsets))
-
-
-def _merged(hashes: np.ndarray, values: np.ndarray, merge: np.ufunc) -> tuple[np.ndarray, ...]:
-    """The order that sorts the hashes, the runs of equal ones in it, and each run's total."""
-    order = np.argsort(hashes)
-    runs = run_offsets(hashes[order])
-    return order, runs, merge.reduceat(values[order], runs[:-1], dtype=np.int64)

@@ -8,13 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.llm.arrays import binary_rows, bounded_slices, mix, offsets_of, run_offsets
+from halfstar.llm.arrays import binary_rows, bounded_slices, mix, offsets_of, run_offsets, unfold
 from halfstar.llm.corpus import KEY, KEY_SCHEMA
 from halfstar.llm.words import Words, window_hashes
 
 SKETCH_SCHEMA = (
-    f"doc_id BIGINT, {KEY_SCHEMA}, copies BIGINT, digest BINARY, size BIGINT, weight DOUBLE, "
-    "shared DOUBLE, shingles BINARY, weights BINARY, buckets ARRAY<BIGINT>"
+    f"doc_id BIGINT, {KEY_SCHEMA}, digest BINARY, size BIGINT, weight DOUBLE, shared DOUBLE, "
+    "tokens BINARY, weights BINARY, buckets ARRAY<BIGINT>"
 )
 
 # Vectors are sampled in blocks of about this many shingles, whose arrays stay in the CPU's cache.
@@ -38,31 +38,34 @@ class Similarity:
         """Whether vectors that weigh ``total`` together and have this overlap are alike enough."""
         return overlap >= (self.threshold - 1e-9) * (total - overlap)
 
+    def heaviest_partner(self, overlap, weight):
+        """The most that a vector can weigh to be alike enough to this one at such an overlap."""
+        return overlap * (1 + 1 / (self.threshold - 1e-6)) - weight
+
 
 class ShardShingles:
-    """The distinct shingles of each document in a shard, counted once for each of its copies."""
+    """The distinct shingles of each document in a shard."""
 
     def __init__(self, docs: pa.Table, similarity: Similarity, n_docs: int):
         self.docs, self.similarity, self.n_docs = docs, similarity, n_docs
         texts = docs["text"]
         bags = (_bags(texts[rows], similarity.shingle_words) for rows in bounded_slices(texts))
         self.hashes, self.frequencies, self.sizes = map(np.concatenate, zip(*bags))
-        copies = docs["copies"].to_numpy()
-        self.values = np.repeat(copies.astype(np.min_scalar_type(copies.max())), self.sizes)
+        self.values = np.ones(len(self.hashes), np.int8)
 
     def result(self, n_containing: np.ndarray) -> pa.Table:
         """A row per document. Equal vectors have equal digests.
 
-        Vector and buckets are left empty for further copies, and for a document whose ``shared``
-        shingles, those that any other has too, weigh too little to reach the threshold.
+        Its ``tokens`` (see ``overlaps``) stand for its ``shared`` shingles, those that any other
+        has too. Tokens and buckets are left empty for further copies, and for a document whose
+        shared shingles weigh too little to reach the threshold.
         """
-        idf = 1 + np.log((1 + self.n_docs) / (1 + n_containing))
-        weights = (self.frequencies * idf).astype(np.float32)
-        offsets = offsets_of(self.sizes)
-        weight = np.add.reduceat(weights, offsets[:-1], dtype=float)
-        shared = np.add.reduceat(weights * (n_containing > 1), offsets[:-1], dtype=float)
+        idf = (1 + np.log((1 + self.n_docs) / (1 + n_containing))).astype(np.float32)
+        weights, offsets = self.frequencies * idf, offsets_of(self.sizes)
+        weight = np.add.reduceat(weights, offsets[:-1])
+        shared = np.add.reduceat(weights * (n_containing > 1), offsets[:-1])
         digests = [
-            blake2b(self.hashes[a:b].tobytes() + weights[a:b].tobytes(), digest_size=16).digest()
+            blake2b(self.hashes[a:b].tobytes() + self.frequencies[a:b].tobytes()).digest()[:16]
             for a, b in pairwise(offsets)
         ]
         sketched = np.zeros(len(digests), bool)
@@ -70,17 +73,25 @@ class ShardShingles:
         sketched &= self.similarity.reached(shared, weight + shared)
 
         chosen = np.repeat(sketched, self.sizes)
-        shingles, weights = self.hashes[chosen], weights[chosen]
-        buckets = band_buckets(shingles, weights, self.sizes[sketched], self.similarity)
-        offsets = offsets_of(self.sizes * sketched)
-        columns = {name: self.docs[name] for name in ("doc_id", *KEY, "copies")}
-        columns.update(digest=digests, size=self.sizes, weight=weight, shared=shared)
-        columns.update(
-            shingles=binary_rows(shingles, offsets),
-            weights=binary_rows(weights, offsets),
-            buckets=pa.ListArray.from_arrays(offsets_of(sketched * self.similarity.bands), buckets),
-        )
-        return pa.table(columns)
+        vectors = self.hashes[chosen], weights[chosen], self.sizes[sketched]
+        buckets = band_buckets(*vectors, self.similarity)
+        buckets = pa.ListArray.from_arrays(offsets_of(sketched * self.similarity.bands), buckets)
+        columns = {name: self.docs[name] for name in ("doc_id", *KEY)}
+        columns.update(digest=digests, weight=weight, shared=shared, buckets=buckets)
+        return pa.table(columns | self._tokens(np.flatnonzero(chosen & (n_containing > 1)), idf))
+
+    def _tokens(self, shingles: np.ndarray, idf: np.ndarray) -> dict:
+        """A token for each occurrence of these shingles, in each document from the heaviest on."""
+        which, occurrence = unfold(self.frequencies[shingles])
+        shingles = shingles[which]
+        tokens, weights = mix(self.hashes[shingles] + occurrence.view(np.uint64)), idf[shingles]
+        offsets = np.searchsorted(shingles, offsets_of(self.sizes))
+        order = np.lexsort((tokens, -weights, unfold(np.diff(offsets))[0]))
+        return {
+            "size": np.diff(offsets),
+            "tokens": binary_rows(tokens[order], offsets),
+            "weights": binary_rows(weights[order], offsets),
+        }
 
 
 def _bags(texts: pa.ChunkedArray, size: int) -> tuple[np.ndarray, ...]:
@@ -138,13 +149,3 @@ def consistent_samples(
         winners = lowest & 0xFFFFFFFF
         samples[:, sample] = shingles[winners] ^ mix(t[winners].astype(np.int64))
     return samples
-
-
-def overlap(shingles: bytes, weights: bytes, other_shingles: bytes, other_weights: bytes) -> float:
-    """The sum of the smaller weights of the shingles that two stored vectors share."""
-    ours, theirs = np.frombuffer(shingles, np.uint64), np.frombuffer(other_shingles, np.uint64)
-    nearest = np.searchsorted(theirs[:-1], ours)
-    smaller = np.minimum(
-        np.frombuffer(weights, np.float32), np.frombuffer(other_weights, np.float32)[nearest]
-    )
-    return smaller[theirs[nearest] == ours].sum(dtype=float)

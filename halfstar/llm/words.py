@@ -66,6 +66,13 @@ class Words:
         np.add.at(hashes, word, mix(tails ^ mix(skipped)))
         return hashes
 
+    def spellings(self) -> pa.Array:
+        """The bytes of each word."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        return words_and_gaps.take(np.arange(0, len(edges) - 1, 2)).cast(pa.binary())
+
     def window_starts(self, size: int) -> np.ndarray:
         """The words at which ``size`` consecutive words of one text begin."""
         last = self.owners[size - 1 :]
