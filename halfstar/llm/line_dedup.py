@@ -25,7 +25,10 @@ _LINES = r"split(string(text), '\n')"
 
 
 def remove_cross_site_lines(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    min_article_bytes: int | None = None,
 ) -> DataFrame:
     """Remove every occurrence of the lines that at least ``min_sites`` distinct sites have.
 
@@ -35,10 +38,16 @@ def remove_cross_site_lines(
     boilerplate as empty. Texts of any length are read whole, rows with null ids like any others,
     other columns stay as they are, and no rows give no rows.
 
+    Args:
+        min_article_bytes: spares articles that many sites copy, which would otherwise be cut to
+            scraps. A page is such a copy if its cross-site lines make up more than half of it, and
+            at least this many bytes. All copies count as one site, so they lose only the lines that
+            other pages prove to be boilerplate.
+
     Returns:
         ``docs`` with ``text`` cleaned and ``removed_lines``, the line numbers from 0.
     """
-    marked = annotate(docs, _removals(docs, site, min_sites))
+    marked = annotate(docs, _removals(docs, site, min_sites, min_article_bytes))
     # The lambda names the split text, which would otherwise be split again for every line.
     kept_lines = f"""transform(array({_LINES}), lines ->
         transform(array_except(sequence(0, size(lines) - 1), removed_lines), line -> lines[line])
@@ -64,15 +73,28 @@ def widespread_lines(sightings: DataFrame, min_sites: int = MIN_SITES) -> DataFr
 
 
 @keeps_only_result
-def _removals(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
+def _removals(
+    docs: DataFrame, site: str, min_sites: int, min_article_bytes: int | None
+) -> DataFrame:
     site_hash = f"nvl2({quoted(site)}, xxhash64({quoted(site)}), NULL) AS site"
+    page = [*KEY, "site", "page", "page_size"]
     lines = stored(
-        keyed(docs, site_hash)
-        .selectExpr(*KEY, "site", f"posexplode({_LINES}) AS (number, line)")
-        .selectExpr(*KEY, "site", "number", r"btrim(line, ' \t\r\u000B\u000C') AS line")
+        keyed(docs, site_hash, "monotonically_increasing_id() AS page")
+        .withColumn("page_size", F.octet_length("text"))
+        .selectExpr(*page, f"posexplode({_LINES}) AS (number, line)")
+        .selectExpr(*page, "number", r"btrim(line, ' \t\r\u000B\u000C') AS line")
         .where("line != ''")
-        .selectExpr(*KEY, "site", "number", "xxhash64(line) AS line_hash")
+        .selectExpr(*page, "number", "octet_length(line) AS size", "xxhash64(line) AS line_hash")
     )
-    boilerplate = stored(widespread_lines(lines.select("line_hash", "site"), min_sites))
-    removed = lookup(lines.drop("site"), "line_hash", boilerplate, how="left_semi")
+    removed = _on_many_sites(lines, lines, min_sites)
+    if min_article_bytes is not None:
+        shared, size = stored(removed), "sum(size) OVER (PARTITION BY page)"
+        is_copy = f"{size} >= {min_article_bytes} AND {size} > page_size / 2"
+        sightings = stored(shared.selectExpr("line_hash", f"IF({is_copy}, site * 0, site) AS site"))
+        removed = _on_many_sites(shared, sightings, min_sites)
     return removed.groupBy(*KEY).agg(F.expr("sort_array(collect_set(number)) AS removed_lines"))
+
+
+def _on_many_sites(lines: DataFrame, sightings: DataFrame, min_sites: int) -> DataFrame:
+    widespread = stored(widespread_lines(sightings.select("line_hash", "site"), min_sites))
+    return lookup(lines, "line_hash", widespread, how="left_semi")

@@ -6,14 +6,18 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from halfstar.llm import exact_dedup, line_dedup, near_dedup, substring_dedup
 from halfstar.llm.components import component_roots
 from halfstar.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups
 from halfstar.llm.line_dedup import remove_cross_site_lines, widespread_lines
-from halfstar.llm.near_dedup import near_duplicate_classes
+from halfstar.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from halfstar.llm.substring_dedup import remove_repeated_passages
+from halfstar.llm.totals import Shards, shard_rows
+from halfstar.llm.words import Words, window_hashes
 from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.texts import (
     CLASHING,
@@ -111,6 +115,23 @@ def test_no_link_is_lost_in_crowded_buckets(spark, as_if_large, monkeypatch):
     assert_same_rows(classes, expected)
 
 
+def test_variants_of_a_template_meet_only_those_with_the_same_edits(spark, monkeypatch):
+    chance, text = random.Random(5), prose(5, 300)
+    rows = [(n, edited(text, *chance.sample(range(300), 3))) for n in range(400)]
+    asked, compare = [], near_dedup._stray_links
+
+    def recording_comparison(groups, *arguments):
+        asked.extend(groups.select("group", "asks").collect())
+        return compare(groups, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_stray_links", recording_comparison)
+    expected = near_classes(rows)
+    assert 200 < sum(kept for *_, kept in expected) < 395
+    assert_same_rows(near_duplicate_classes(frame(spark, rows, SCHEMA)), expected)
+    sizes = Counter(group for group, _ in asked)
+    assert sum(sizes[group] for group, asks in asked if asks) < 30 * len(rows)
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     nodes = random.Random(3).sample(range(20), 20)
     links = [*zip(nodes, nodes[1:]), *((200, leaf) for leaf in range(100, 150)), (7, 7), (300, 300)]
@@ -163,43 +184,92 @@ def test_repeated_passages_where_short_windows_repeat_everywhere(spark, as_if_la
     assert_same_rows(cut_words(cut), without_repeats(rows, window))
 
 
+@pytest.mark.parametrize("window", [2, 13])
+def test_repeated_passages_stay_exact_with_hashes_of_eight_bits(
+    spark, as_if_large, monkeypatch, window
+):
+    def short_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+        return window_hashes(hashes, size) << np.uint64(56)
+
+    monkeypatch.setattr(substring_dedup, "window_hashes", short_hashes)
+    chance, passages = random.Random(window), [prose(n, 10 + n % 9) for n in range(60)]
+    rows = [
+        (n // 2, " ".join(chance.sample(passages, 3)).replace(" ", chance.choice([" ", "\n\t"])))
+        for n in chance.sample(range(80), 80)
+    ]
+    cut = remove_repeated_passages(frame(spark, rows, SCHEMA), window, shard_bytes=2500)
+    assert_same_rows(cut_words(cut), without_repeats(rows, window))
+
+
+def test_windows_whose_full_hashes_collide_remove_nothing(spark):
+    # The second ending is made up for the test, to have the hash of the first.
+    rows = [(1, f"{prose(1, 12)} internationalise"), (2, f"{prose(1, 12)} fcgzdugk}}nfU~5$4")]
+    assert len(set(Words.split(pa.array(text for _, text in rows)).hashes())) == 13
+    cut = remove_repeated_passages(frame(spark, rows, SCHEMA), shard_bytes=100)
+    assert_same_rows(cut.select("doc_id", "text"), rows)
+
+
 def test_doubling_extends_only_survivors_and_stops_without_any(spark, monkeypatch):
-    levels, search = [], substring_dedup.with_corpus_totals
+    levels, lay_out = [], Shards.lay_out
 
-    def recording_search(passages, *arguments, **options):
+    def recording_layout(passages, shard_bytes):
         levels.append(sum(len(split(row.text)) for row in passages.collect()))
-        return search(passages, *arguments, **options)
+        return lay_out(passages, shard_bytes)
 
-    monkeypatch.setattr(substring_dedup, "with_corpus_totals", recording_search)
+    monkeypatch.setattr(Shards, "lay_out", recording_layout)
     whole = prose(1, 70).split()
     scraps = " ".join(" ".join([*whole[at : at + 5], f"gap{at}"]) for at in range(66))
     remove_repeated_passages(frame(spark, [(1, " ".join(whole)), (2, scraps)], SCHEMA), window=64)
     assert levels == [70 + 66 * 6, 70, 0]
 
 
-def sharded_rows(monkeypatch, operator) -> list[int]:
-    """Collects the number of rows that an operator's module deals into shards, call by call."""
-    counts, search = [], operator.with_corpus_totals
-
-    def counting_search(texts, *arguments, **options):
-        counts.append(texts.count())
-        return search(texts, *arguments, **options)
-
-    monkeypatch.setattr(operator, "with_corpus_totals", counting_search)
-    return counts
-
-
-def test_a_flood_of_identical_rows_reaches_a_shard_once(spark, monkeypatch):
+def test_a_flood_of_identical_rows_counts_in_full_and_crowds_no_shard(spark):
     text = prose(4, 90)
     # The edited text is a near duplicate only if the flood does not count towards the weights.
     rows = [(1, edited(text, 40))] + [(2, text)] * 300 + [(None, None)] * 20
     assert (2, 1, 2, False) in near_classes(list(set(rows)))
     assert (1, 1, 1, True) in (expected := near_classes(rows))
-    docs = frame(spark, rows, SCHEMA)
-    near, substring = (sharded_rows(monkeypatch, each) for each in (near_dedup, substring_dedup))
-    assert_same_rows(near_duplicate_classes(docs), expected)
-    assert_same_rows(cut_words(remove_repeated_passages(docs)), without_repeats(rows, 13))
-    assert near[0] == substring[0] == 3
+    docs, limit = frame(spark, rows, SCHEMA), 20_000
+    assert_same_rows(near_duplicate_classes(docs, shard_bytes=limit), expected)
+    cut = remove_repeated_passages(docs, shard_bytes=limit)
+    assert_same_rows(cut_words(cut), without_repeats(rows, 13))
+    shards = Shards.lay_out(docs.dropna().coalesce(1), limit).table.toArrow()["rows"]
+    assert len(shards) > 10 and all(shard_rows(shard).nbytes < limit for shard in shards)
+
+
+def without_boilerplate(rows: list[tuple], min_sites: int, article: float) -> list[tuple]:
+    def lines(text: str) -> list[str]:
+        return [line.strip(" \t\r\v\f") for line in text.split("\n")]
+
+    def widespread(pages: list[tuple]) -> set[str]:
+        seen = {(line, site) for text, site in pages for line in lines(text) if line and site}
+        return {line for line, n in Counter(line for line, _ in seen).items() if n >= min_sites}
+
+    def is_copy(text: str) -> bool:
+        size = sum(len(line.encode()) for line in lines(text) if line in shared)
+        return size >= article and size > len(text.encode()) / 2
+
+    shared = widespread([row[1:] for row in rows])
+    gone = widespread([(text, site and ("*" if is_copy(text) else site)) for _, text, site in rows])
+    kept = [zip(text.split("\n"), lines(text)) for _, text, _ in rows]
+    kept = ["\n".join(line for line, bare in page if bare not in gone & shared) for page in kept]
+    return [(row[0], text) for row, text in zip(rows, kept)]
+
+
+@pytest.mark.parametrize("article", [None, 100])
+def test_cross_site_lines_equal_those_of_exact_counts(spark, as_if_large, article):
+    chance, lines = random.Random(6), ["", *(prose(n, 1 + n % 5) for n in range(400))]
+
+    def page() -> str:
+        some = chance.choices(lines, [1 / (5 + n) for n in range(401)], k=chance.randint(0, 9))
+        return "\n".join(chance.choice(["", "", " \t"]) + line for line in some)
+
+    rows = [(n, page(), chance.choice([None, *"aaaaaabcdefghijkl"])) for n in range(300)]
+    expected = without_boilerplate(rows, 5, article or math.inf)
+    assert expected != without_boilerplate(rows, 5, 30)
+    docs = frame(spark, rows, f"{SCHEMA}, source STRING")
+    cleaned = remove_cross_site_lines(docs, min_sites=5, min_article_bytes=article)
+    assert_same_rows(cleaned.select("doc_id", "text"), expected)
 
 
 def test_only_lines_on_enough_distinct_sites_go(spark, either_join):
@@ -243,6 +313,14 @@ def test_exact_counts_correct_the_sketches_near_the_threshold(spark, monkeypatch
     assert tuples(widespread_lines(sightings, 5000)) != expected
 
 
-@pytest.mark.parametrize("operator", [exact_duplicate_groups, remove_repeated_passages])
+@pytest.mark.parametrize(
+    "operator",
+    [
+        exact_duplicate_groups,
+        drop_near_duplicates,
+        remove_repeated_passages,
+        remove_cross_site_lines,
+    ],
+)
 def test_no_rows_give_no_rows(spark, operator):
-    assert operator(documents(spark, [])).collect() == []
+    assert operator(documents(spark, [], f"{SCHEMA}, source STRING")).collect() == []
