@@ -1,77 +1,48 @@
 """Find whole benchmark items, verbatim or very nearly so, anywhere in the documents.
 
 Windows of every item length slide over each text. Their SimHash fingerprints are looked up among
-those of the items, and each candidate is verified by its exact weighted-shingle similarity. A
-window is only fingerprinted if enough of it consists of benchmark shingles, which loses no match.
+those of the items, and each candidate is verified by its exact weighted-shingle similarity. A text
+that is shorter than an item slides over that item instead. ``leaks`` has the search of one task.
 
 With the default ``Leak`` and words of similar size, these leaks stay below the threshold and are
 missed, unless they leave a line of 13 or more words intact, which is sought on its own:
 
 - an item of under about 49 words with one inner word changed, which spoils five shingles. Each
   further change elsewhere takes about 45 more words;
-- a quotation of less than about nine tenths of an item.
+- a quotation of less than about nine tenths of an item, or eight tenths if it stands alone.
 
-Paraphrases are missed too, and an item or line is never found in a text that has fewer words.
+Paraphrases are missed too.
 
 The index goes to the documents, so the search shuffles no text. A large benchmark is indexed in
 parts of bounded size, one pass each.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import find, offsets_of, text_function
+from halfstar.llm.arrays import text_function
 from halfstar.llm.corpus import KEY, TEXT, annotate, keyed, stored
-from halfstar.llm.simhash import hamming_index, window_fingerprints, within_radius
-from halfstar.llm.words import Words, window_hashes
+from halfstar.llm.leaks import MATCHES, Leak, PassageIndex
 from halfstar.operators.ordering import with_offsets
 from halfstar.runtime import keeps_only_result
 
 # One broadcast index covers this much benchmark text, and is about eight times as large.
 INDEX_BYTES = 8 << 20
 
-WINDOWS_PER_LOOKUP = 2048
-
-_MATCH = pa.struct(
-    [(name, pa.int64()) for name in ("item_id", "start", "end", "distance")]
-    + [("similarity", pa.float64())]
-)
-_MATCHES = (
-    "ARRAY<STRUCT<item_id BIGINT, start BIGINT, end BIGINT, distance BIGINT, similarity DOUBLE>>"
-)
-
-
-@dataclass(frozen=True)
-class Leak:
-    """When a window counts as a copy of an item.
-
-    Its fingerprint lies within ``radius`` bits of the item's, and the weighted Jaccard similarity
-    of their shingles reaches ``threshold``. A shingle weighs the bytes of its words, each time it
-    occurs. A line of ``min_line_words`` or more is also sought without the rest of its item.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    radius: int = 11
-    min_line_words: int = 13
-
 
 def mark_contamination(
     docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(), index_bytes: int = INDEX_BYTES
 ) -> DataFrame:
     """Add to each row the items of ``benchmark`` (``item_id, text``) that its text contains.
 
-    Case and ASCII punctuation are ignored. Null and empty texts are clean. Items shorter than a
-    shingle, null ones among them, match nothing, since they occur by chance. Repeated items count
-    once, and repeated documents each get the result. Texts of any length are searched whole, rows
-    with null ids like any others, other columns stay as they are, and no rows give no rows.
+    Case and ASCII punctuation are ignored. Texts and items without words, null ones among them,
+    match nothing. An item shorter than a shingle occurs by chance, so it matches only a text that
+    is exactly that item. Repeated items count once, and repeated documents each get the result.
+    Texts of any length are searched whole, rows with null ids like any others, other columns stay
+    as they are, and no rows give no rows.
 
     Returns:
         ``docs`` with ``contaminated`` and ``matches``. A match is an item's most similar window,
@@ -108,99 +79,17 @@ def _matches(docs: DataFrame, benchmark: DataFrame, leak: Leak, index_bytes: int
         _search(docs, passages.where(f"part = {part}").toArrow(), leak)
         for part in range(last_part + 1)
     ]
-    best = "min_by(match, struct(-match.similarity, match.start, -match.end)) AS match"
+    preference = "struct(-match.similarity, match.start, -match.end, match.distance)"
+    best = f"min_by(match, {preference}) AS match"
     per_item = reduce(DataFrame.union, found).groupBy(*KEY, "match.item_id").agg(F.expr(best))
     return per_item.groupBy(*KEY).agg(F.expr("sort_array(collect_list(match)) AS matches"))
 
 
 def _search(docs: DataFrame, passages: pa.Table, leak: Leak) -> DataFrame:
     """One pass over the documents, for one part of the benchmark."""
-    index = docs.sparkSession.sparkContext.broadcast(_index(passages, leak))
-    search = text_function(lambda texts: _search_batch(texts, index.value, leak), _MATCHES)
+    fields = docs.sparkSession.sparkContext.broadcast(vars(PassageIndex.of(passages, leak)))
+    search = text_function(lambda texts: PassageIndex(**fields.value).search(texts, leak), MATCHES)
     try:
         return stored(keyed(docs).select(*KEY, F.explode(search("text")).alias("match")))
     finally:
-        index.unpersist()
-
-
-class _Shingled:
-    """Texts with the hash and weight of the shingle at each word."""
-
-    def __init__(self, texts: pa.Array | pa.ChunkedArray, size: int):
-        self.words = Words.folded(texts)
-        self.hashes = self.words.hashes()
-        self.shingles = window_hashes(self.hashes, size)
-        before = offsets_of(self.words.sizes)
-        self.weights = before[size:] - before[:-size]
-
-
-def _index(passages: pa.Table, leak: Leak) -> dict:
-    """The passages' shingles, and per length their ids, first words and fingerprint index."""
-    items = _Shingled(passages["text"], leak.shingle_words)
-    lengths = items.words.counts
-    whole = passages["whole"].to_numpy()
-    sought = (lengths >= leak.shingle_words) & (whole | (lengths >= leak.min_line_words))
-    by_length = {}
-    for length in np.unique(lengths[sought]).tolist():
-        rows = np.flatnonzero(sought & (lengths == length))
-        starts = items.words.offsets[rows]
-        blocks = hamming_index(window_fingerprints(items.hashes, starts, length), leak.radius)
-        by_length[length] = (passages["item_id"].take(rows).to_pylist(), starts, blocks)
-    return {
-        "known": np.unique(items.shingles[items.words.window_starts(leak.shingle_words)]),
-        "shingles": items.shingles,
-        "weights": items.weights,
-        "by_length": by_length,
-    }
-
-
-def _search_batch(texts: pa.Array, index: dict, leak: Leak) -> pa.Array:
-    everything = _Shingled(texts, leak.shingle_words)
-    rows = np.unique(everything.words.owners[find(everything.shingles, index["known"])[0]])
-    suspects = _Shingled(texts.take(rows), leak.shingle_words)
-    owners = suspects.words.owners
-
-    best = [{} for _ in texts]
-    for item_id, start, length, distance, similarity in _verified_windows(suspects, index, leak):
-        matches = best[rows[owners[start]]]
-        first = start - suspects.words.offsets[owners[start]]
-        match = (item_id, first, first + length, distance, similarity)
-        rival = ((similarity, -first, length), match)
-        matches[item_id] = max(matches.get(item_id, rival), rival)
-    return pa.array([[match for _, match in each.values()] for each in best], pa.list_(_MATCH))
-
-
-def _verified_windows(texts: _Shingled, index: dict, leak: Leak) -> Iterator[tuple]:
-    for length, starts in _possible_windows(texts, index, leak):
-        item_ids, item_starts, blocks = index["by_length"][length]
-        n_shingles = length - leak.shingle_words + 1
-        fingerprints = window_fingerprints(texts.hashes, starts, length)
-        for window, item, distance in within_radius(blocks, fingerprints):
-            ours = _bag(texts.shingles, texts.weights, starts[window], n_shingles)
-            theirs = _bag(index["shingles"], index["weights"], item_starts[item], n_shingles)
-            common = (ours & theirs).total()
-            similarity = common / (ours.total() + theirs.total() - common)
-            if similarity >= leak.threshold:
-                yield item_ids[item], starts[window], length, distance, similarity
-
-
-def _possible_windows(texts: _Shingled, index: dict, leak: Leak) -> Iterator[tuple]:
-    """Per item length, the starts of the windows whose benchmark shingles weigh enough."""
-    known = np.zeros(len(texts.shingles), bool)
-    known[find(texts.shingles, index["known"])[0]] = True
-    weight_before, known_before = offsets_of(texts.weights), offsets_of(texts.weights * known)
-    owners = texts.words.owners
-    for length in index["by_length"]:
-        n = length - leak.shingle_words + 1
-        share = (known_before[n:] - known_before[:-n]) / (weight_before[n:] - weight_before[:-n])
-        starts = np.flatnonzero(share >= leak.threshold)
-        starts = starts[owners[starts] == owners[starts + length - 1]]
-        for first in range(0, len(starts), WINDOWS_PER_LOOKUP):
-            yield length, starts[first : first + WINDOWS_PER_LOOKUP]
-
-
-def _bag(shingles: np.ndarray, weights: np.ndarray, start: int, size: int) -> Counter:
-    bag, window = Counter(), slice(start, start + size)
-    for shingle, weight in zip(shingles[window].tolist(), weights[window].tolist()):
-        bag[shingle] += weight
-    return bag
+        fields.unpersist()

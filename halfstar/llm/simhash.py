@@ -1,43 +1,64 @@
 """SimHash fingerprints of word windows, and an index that finds all within a Hamming radius."""
 
-from itertools import pairwise
-
 import numpy as np
 
-from halfstar.llm.arrays import covered, unfold
+from halfstar.llm.arrays import find, run_offsets, unfold
+
+# A fingerprint is indexed under each of its blocks.
+BLOCK_BITS = 16
+BLOCKS = 64 // BLOCK_BITS
+
+PROBES_PER_STEP = 1 << 20
 
 
 def window_fingerprints(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """For each window of ``length`` words, the bits that most of its words' hashes have set."""
-    used = np.flatnonzero(covered(starts, starts + length, len(hashes)))
+    """For windows of ``length`` words at rising starts, the bits that most words' hashes have."""
+    window, step = unfold(np.minimum(np.diff(starts, append=len(hashes)), length))
+    used = starts[window] + step
     votes = np.zeros((len(used) + 1, 64), np.int32)
     np.cumsum(np.unpackbits(hashes[used].view(np.uint8)).reshape(-1, 64), axis=0, out=votes[1:])
     first = np.searchsorted(used, starts)
     return np.packbits(2 * (votes[first + length] - votes[first]) > length).view(np.uint64)
 
 
-def hamming_index(fingerprints: np.ndarray, radius: int) -> list[tuple]:
-    """Cut the 64 bits into ``radius + 1`` blocks, and sort the fingerprints by each block.
+def hamming_index(fingerprints: np.ndarray, radius: int) -> dict:
+    """Sort the fingerprints by each of their blocks: multi-index hashing (Norouzi et al., 2012).
 
-    Fingerprints that differ in at most ``radius`` bits must agree in one whole block.
+    Fingerprints that differ in at most ``radius`` bits differ in at most ``radius // BLOCKS`` of
+    one block. So a query finds them all by probing each of its blocks with that many bits flipped.
     """
     if not 0 <= radius < 64:
         raise ValueError("the radius must be from 0 to 63")
-    blocks = []
-    for low, high in pairwise(64 * block // (radius + 1) for block in range(radius + 2)):
-        mask = np.uint64((1 << high) - (1 << low))
-        order = np.argsort(fingerprints & mask)
-        blocks.append((mask, order, fingerprints[order] & mask, fingerprints[order]))
-    return blocks
+    keys = _block_keys(fingerprints).ravel()
+    order = np.argsort(keys)
+    offsets = run_offsets(keys[order])
+    flips = np.arange(1 << BLOCK_BITS, dtype=np.uint16)
+    return {
+        "fingerprints": fingerprints,
+        "radius": radius,
+        "flips": flips[np.bitwise_count(flips) <= radius // BLOCKS],
+        "keys": keys[order[offsets[:-1]]],
+        "offsets": offsets,
+        "members": order // BLOCKS,
+    }
 
 
-def within_radius(index: list[tuple], queries: np.ndarray) -> np.ndarray:
+def within_radius(index: dict, queries: np.ndarray) -> np.ndarray:
     """All distinct rows of ``query, indexed fingerprint, distance``, the first two by position."""
-    radius, found = len(index) - 1, []
-    for mask, order, keys, fingerprints in index:
-        first, end = (np.searchsorted(keys, queries & mask, side) for side in ("left", "right"))
-        query, step = unfold(end - first)
-        place = first[query] + step
-        distance = np.bitwise_count(queries[query] ^ fingerprints[place])
-        found.append(np.column_stack([query, order[place], distance])[distance <= radius])
+    n_probes, offsets = BLOCKS * len(index["flips"]), index["offsets"]
+    step, found = PROBES_PER_STEP // n_probes, [np.empty((0, 3), np.int64)]
+    for first in range(0, len(queries), step):
+        probes = _block_keys(queries[first : first + step])[:, :, None] ^ index["flips"]
+        probe, key = find(probes.ravel(), index["keys"])
+        hit, place = unfold(offsets[key + 1] - offsets[key])
+        query, member = first + probe[hit] // n_probes, index["members"][offsets[key[hit]] + place]
+        distance = np.bitwise_count(queries[query] ^ index["fingerprints"][member])
+        found.append(np.column_stack([query, member, distance])[distance <= index["radius"]])
     return np.unique(np.concatenate(found), axis=0)
+
+
+def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
+    """A row per fingerprint: the bits of each block, behind that block's number."""
+    numbers = np.arange(BLOCKS, dtype=np.uint64)
+    bits = fingerprints[:, None] >> BLOCK_BITS * numbers & (1 << BLOCK_BITS) - 1
+    return numbers << BLOCK_BITS | bits
