@@ -1,49 +1,49 @@
 """Learn toxicity from confirmed toxic documents and unlabelled text, with no clean examples.
 
-Moderators confirm what is toxic; hardly anyone certifies what is clean. Unlabelled text is a mix
-of both, in a known proportion, the *prior*. The risk on clean text is therefore the risk on
-unlabelled text minus the prior times that on toxic text. A flexible model drives this estimate
-below zero by memorising, so it is kept non-negative (Kiryo et al., 2017).
+Moderators confirm what is toxic; hardly anyone certifies what is clean. So the whole corpus serves
+as the unlabelled side of ``positive_unlabelled`` learning. Nothing is sampled: every document
+counts in the choice of terms, and in every gradient.
 
 A copy of a text is no new evidence, so each group of exact and near copies counts once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import binary_rows, find, joined_rows, offsets_of, text_function
+from halfstar.functions.sql import double
+from halfstar.llm.arrays import bounded_slices, find, text_function
 from halfstar.llm.copies import copy_groups
-from halfstar.llm.corpus import TEXT, keyed, labelled_sample, stored
+from halfstar.llm.corpus import TEXT, keyed, stored
+from halfstar.llm.positive_unlabelled import ENTRY, SparseRows, fit_positive_unlabelled, mean_scores
 from halfstar.llm.words import Words
+from halfstar.operators.joins import lookup
 from halfstar.runtime import step
 
-# The two training samples. The matrix that is fitted holds only the terms that their texts have.
-MAX_TOXIC = 4000
-MAX_UNLABELLED = 12_000
-
 # Terms are whole words (None) and their first bytes, which stand for a word's other forms.
 STEMS = (None, 6, 4)
 
-# A term must be this many standard deviations more frequent in toxic than in unlabelled text.
-MIN_EVIDENCE = 4.5
+# Terms are hashed into this many, which bounds the model whatever the size of the corpus.
+HASHED_TERMS = 1 << 22
+
+# A term must be in this many toxic texts, and commoner in them by as much as this many standard
+# deviations would show.
+MIN_TOXIC_TEXTS = 3
+MIN_EVIDENCE = 3
 
-EPOCHS = 300
-LEARNING_RATE = 0.05
+# The length of a typical text as ``log(1 + words)``, and the unit in which lengths differ from it.
+TYPICAL_LENGTH, LENGTH_UNIT = 5, 4
 
 # The penalty on squared weights, before it is divided by the number of toxic examples.
 PENALTY = 5e-4
 
-_ENTRY = np.dtype([("column", np.int32), ("value", np.float32)])
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -54,42 +54,34 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        toxic: DataFrame,
-        prior: float,
-        max_toxic: int = MAX_TOXIC,
-        max_unlabelled: int = MAX_UNLABELLED,
-        groups: DataFrame | None = None,
+        cls, docs: DataFrame, toxic: DataFrame, prior: float, groups: DataFrame | None = None
     ) -> ToxicityModel:
-        """Learn from samples of the ``toxic`` ids (``doc_id``) and of all the documents.
+        """Learn from the ``toxic`` ids (``doc_id``) and from all the documents.
 
-        Each sample has at most one text from each of the ``copy_groups`` of ``docs``; pass them as
+        The rows in each of the ``copy_groups`` of ``docs`` share the weight of one; pass them as
         ``groups`` if they are at hand. ``prior`` is the share of these groups that is toxic (see
         ``toxic_share``). Toxic ids that are null or unknown are ignored, and repeated ones count
-        once. Without any toxic example, all scores are near 0.
+        once. Without any toxic example, all scores are 0.
         """
         if not 0 <= prior <= 1:
             raise ValueError("the prior is a share, from 0 to 1")
         with step(docs.sparkSession):
             groups = copy_groups(docs) if groups is None else groups
-            toxic_members = groups.join(toxic.select("doc_id"), "doc_id", "left_semi")
-            confirmed = _one_per_group(docs, toxic_members, 1, max_toxic)
-            mixed = _one_per_group(docs, groups, 0, max_unlabelled)
-            sample = stored(confirmed.union(mixed))
-            terms = _telling_terms(sample)
-
-            def rows(texts: pa.Array) -> pa.Array:
-                features = _features(texts, terms)
-                return binary_rows(features.entries, features.offsets)
-
-            table = sample.select(text_function(rows, "BINARY")("text").alias("row"), "label")
-            table = table.toArrow().sort_by("row")
-        positive, unlabelled = (
-            _SparseRows.unpack(table.filter(pc.field("label") == label)["row"], len(terms) + 2)
-            for label in (1, 0)
-        )
-        return cls(terms, fit_positive_unlabelled(positive, unlabelled, prior))
+            shares, n_toxic, n_groups = _shares(groups, toxic)
+            if n_toxic == 0:
+                return cls(np.empty(0, np.uint64), np.array([0, -100.0]))
+            texts = keyed(docs).select("text_hash", "text")
+            terms = _telling_terms(_with_shares(texts, shares, groups), n_toxic / n_groups)
+            features = text_function(lambda batch: _features(batch, terms).pack(), "BINARY")
+            rows = texts.select("text_hash", features("text").alias("features"))
+            rows = _with_shares(rows, shares, groups).selectExpr(
+                "features",
+                f"positive / {n_toxic} AS positive",
+                f"unlabelled / {n_groups} AS unlabelled",
+            )
+            means = mean_scores(stored(rows.hint("rebalance")))
+            weights = fit_positive_unlabelled(means, len(terms) + 2, prior, PENALTY / n_toxic)
+        return cls(terms, weights)
 
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
         """Add a score from 0 (clean) to 1 (toxic); 0 for a text that is null or has no words.
@@ -101,32 +93,6 @@ class ToxicityModel:
         return docs.withColumn(column, text_function(scores, "DOUBLE")(F.expr(TEXT)))
 
 
-class _SparseRows:
-    """A matrix whose row ``r`` is ``entries[offsets[r]:offsets[r + 1]]``, which is never empty."""
-
-    # Makes NumPy leave ``vector @ matrix`` to this class.
-    __array_ufunc__ = None
-
-    def __init__(self, entries: np.ndarray, offsets: np.ndarray, width: int):
-        self.entries, self.offsets, self.shape = entries, offsets, (len(offsets) - 1, width)
-
-    @classmethod
-    def unpack(cls, rows: pa.ChunkedArray, width: int) -> _SparseRows:
-        sizes = pc.binary_length(rows).to_numpy() // _ENTRY.itemsize
-        return cls(joined_rows(rows, _ENTRY), offsets_of(sizes), width)
-
-    def __len__(self) -> int:
-        return self.shape[0]
-
-    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
-        products = self.entries["value"] * weights[self.entries["column"]]
-        return np.add.reduceat(products, self.offsets[:-1])
-
-    def __rmatmul__(self, factors: np.ndarray) -> np.ndarray:
-        products = self.entries["value"] * np.repeat(factors, np.diff(self.offsets))
-        return np.bincount(self.entries["column"], products, self.shape[1])
-
-
 def toxic_share(groups: DataFrame, labels: DataFrame) -> float:
     """The share of toxic texts among those with ``labels`` (``doc_id, toxic``); 0 without any.
 
@@ -138,95 +104,76 @@ def toxic_share(groups: DataFrame, labels: DataFrame) -> float:
     return float(shares.selectExpr("avg(CAST(share AS DECIMAL(19, 18)))").first()[0] or 0)
 
 
-def fit_positive_unlabelled(
-    positive: np.ndarray | _SparseRows, mixed: np.ndarray | _SparseRows, prior: float
-) -> np.ndarray:
-    """The weights that minimise the non-negative sigmoid risk, found with Adam.
+def _shares(groups: DataFrame, toxic: DataFrame) -> tuple[DataFrame, int, int]:
+    """What each row with a ``text_hash`` counts as a ``positive`` and as an ``unlabelled`` one.
 
-    The last feature must be the constant 1. While the estimated risk on negatives is below zero,
-    a step only raises it again.
+    Texts that count 0 and 1 are left out. Also gives the numbers of toxic and of all groups.
     """
-    weights = np.zeros(positive.shape[1], np.float32)
-    if len(positive) == 0 or len(mixed) == 0:
-        weights[-1] = -30
-        return weights
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    for epoch in range(1, EPOCHS + 1):
-        on_positive, positive_slope = _mean_score(positive, weights)
-        on_mixed, mixed_slope = _mean_score(mixed, weights)
-        negative_risk = on_mixed - prior * on_positive
-        negative_slope = mixed_slope - prior * positive_slope
-        slope = negative_slope - prior * positive_slope if negative_risk >= 0 else -negative_slope
-        slope[:-1] += PENALTY / len(positive) * weights[:-1]
-        mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope**2 - square)
-        stride = mean / (1 - 0.9**epoch) / (np.sqrt(square / (1 - 0.99**epoch)) + 1e-8)
-        weights -= LEARNING_RATE * stride
-    return weights
-
-
-def _mean_score(
-    features: np.ndarray | _SparseRows, weights: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """The mean score of some rows, which is their risk if they are negative, and its gradient."""
-    scores = _sigmoid(features @ weights)
-    return scores.mean(), (scores * (1 - scores)) @ features / len(features)
-
-
-def _one_per_group(docs: DataFrame, members: DataFrame, label: int, size: int) -> DataFrame:
-    """``text, label`` of one member each of at most ``size`` groups, drawn by their texts."""
-    chosen = members.groupBy("group").agg(F.expr("min(text_hash) AS doc_id"))
-    texts = keyed(docs).selectExpr("text_hash AS doc_id", "text")
-    return labelled_sample(texts, chosen.withColumn("label", F.lit(label)), size)
-
-
-def _telling_terms(sample: DataFrame) -> np.ndarray:
-    """All the terms that are clearly commoner in toxic documents than in unlabelled ones."""
-    n_toxic, n = sample.selectExpr("count_if(label = 1)", "count(*)").first()
-    if not 0 < n_toxic < n:
-        return np.empty(0, np.uint64)
-    share = n_toxic / n
-    terms = text_function(_distinct_terms, "ARRAY<BIGINT>")("text")
-    counts = sample.select("label", F.explode(terms).alias("term")).groupBy("term")
-    surplus = F.sum("label") - share * F.count("*")
-    evidence = (surplus / F.sqrt(F.count("*") * share * (1 - share))).alias("evidence")
-    telling = counts.agg(evidence).where(F.col("evidence") >= MIN_EVIDENCE)
-    return np.sort(telling.select("term").toArrow()["term"].to_numpy().view(np.uint64))
-
-
-def _term_hashes(words: Words) -> np.ndarray:
+    confirmed = stored(toxic.selectExpr("doc_id", "1 AS confirmed").dropna().distinct())
+    texts = lookup(groups, "doc_id", confirmed).groupBy("group", "text_hash")
+    texts = stored(texts.agg(F.expr("count(*) AS n"), F.expr("count(confirmed) AS confirmed")))
+    sizes = texts.groupBy("group").agg(F.expr("sum(n) AS size"), F.expr("sum(confirmed) AS toxic"))
+    sizes = stored(sizes)
+    shares = lookup(texts, "group", sizes.where("size > 1 OR toxic > 0"), how="inner").selectExpr(
+        "text_hash", "confirmed / n / greatest(toxic, 1) AS positive", "1 / size AS unlabelled"
+    )
+    return stored(shares), *sizes.selectExpr("count_if(toxic > 0)", "count(*)").first()
+
+
+def _with_shares(rows: DataFrame, shares: DataFrame, groups: DataFrame) -> DataFrame:
+    found = lookup(rows, "text_hash", shares, probe=groups)
+    return found.drop("text_hash").fillna({"positive": 0, "unlabelled": 1})
+
+
+def _telling_terms(texts: DataFrame, share: float) -> np.ndarray:
+    """All terms of whose texts clearly more than this share is toxic, by a likelihood ratio."""
+    counts = texts.mapInArrow(_term_counts, "term BIGINT, toxic DOUBLE, n DOUBLE").groupBy("term")
+    counts = counts.agg(*(F.round(F.sum(name), 6).alias(name) for name in ("toxic", "n")))
+    expected = f"n * {double(share)}"
+    surprises = (
+        f"nvl(({seen}) * ln(try_divide({seen}, {usual})), 0)"
+        for seen, usual in (("toxic", expected), ("n - toxic", f"n - {expected}"))
+    )
+    enriched = counts.where(f"toxic >= {MIN_TOXIC_TEXTS} AND toxic > {expected}")
+    telling = enriched.where(f"2 * ({' + '.join(surprises)}) >= {MIN_EVIDENCE**2}").select("term")
+    return np.sort(stored(telling).toArrow()["term"].to_numpy().view(np.uint64))
+
+
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each term of a partition, the shares of the toxic and of all texts that have it."""
+    toxic, n = np.zeros((2, HASHED_TERMS))
+    for texts in (batch[rows] for batch in batches for rows in bounded_slices(batch["text"])):
+        words = Words.folded(texts["text"])
+        cells = words.owners[:, None] * np.int64(HASHED_TERMS) + _terms(words).view(np.int64)
+        text, term = np.divmod(np.unique_counts(cells).values, HASHED_TERMS)
+        np.add.at(toxic, term, texts["positive"].to_numpy()[text])
+        np.add.at(n, term, texts["unlabelled"].to_numpy()[text])
+    terms = np.flatnonzero(n)
+    yield pa.record_batch({"term": terms, "toxic": toxic[terms], "n": n[terms]})
+
+
+def _terms(words: Words) -> np.ndarray:
     """A row per word, with a hash for each of its terms."""
-    return np.column_stack([words.hashes(stem) + np.uint64(stem or 0) for stem in STEMS])
-
-
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    words = Words.folded(texts)
-    hashes = _term_hashes(words).view(np.int64)
-    distinct = [np.unique_counts(hashes[a:b]).values for a, b in pairwise(words.offsets)]
-    return pa.array(distinct, pa.list_(pa.int64()))
+    hashes = [words.hashes(stem) + np.uint64(stem or 0) for stem in STEMS]
+    return np.column_stack(hashes) & np.uint64(HASHED_TERMS - 1)
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> _SparseRows:
-    """A row per text: the logarithms of its term counts and of its length, and a 1."""
+def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
+    """A row per text: the logarithms of its term counts and its length, and 1 if it has words."""
     words = Words.folded(texts)
-    places, term = find(_term_hashes(words).ravel(), terms)
+    places, term = find(_terms(words).ravel(), terms)
     width = len(terms) + 2
     starts = width * np.arange(len(texts) + 1)
     found = starts[words.owners[places // len(STEMS)]] + term
     cells = np.concatenate([found, starts[1:] - 2, starts[1:] - 1])
     cells, counts = np.unique(cells, return_counts=True)
-    entries, offsets = np.empty(len(cells), _ENTRY), np.searchsorted(cells, starts)
+    entries, offsets = np.empty(len(cells), ENTRY), np.searchsorted(cells, starts)
     entries["column"], entries["value"] = cells % width, np.log1p(counts)
-    entries["value"][offsets[1:] - 2] = np.log1p(words.counts)
-    entries["value"][offsets[1:] - 1] = 1
-    return _SparseRows(entries, offsets, width)
+    entries["value"][offsets[1:] - 2] = (np.log1p(words.counts) - TYPICAL_LENGTH) / LENGTH_UNIT
+    entries["value"][offsets[1:] - 1] = words.counts > 0
+    return SparseRows(entries, offsets)
 
 
 def _scores(texts: pa.Array, terms: np.ndarray, weights: np.ndarray) -> pa.Array:
     features = _features(texts, terms)
-    has_words = features.entries["value"][features.offsets[1:] - 2] > 0
-    return pa.array(_sigmoid(features @ weights.astype(float)) * has_words)
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
+    return pa.array(features.scores(weights) * features.entries["value"][features.offsets[1:] - 1])

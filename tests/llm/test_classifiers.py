@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from halfstar.llm import quality, queries
+from halfstar.llm import quality, queries, toxicity
 from halfstar.llm.corpus import labelled_sample
 from halfstar.llm.quality import QualityModel
 from halfstar.llm.toxicity import ToxicityModel
@@ -64,6 +64,26 @@ def test_votes_equal_those_of_a_full_sort(spark, mixed_quality):
     assert_same_rows(model.score(frame(spark, enumerate(texts), SCHEMA)).drop("text"), expected)
 
 
+def test_all_examples_that_tie_with_the_last_neighbour_vote(spark):
+    docs = frame(spark, [(n, prose(1, 40)) for n in range(20)], SCHEMA)
+    labels = frame(spark, [(n, int(n < 5)) for n in range(20)], LABELS)
+    scored = QualityModel.fit(docs, labels, neighbours=3).score(docs)
+    assert_same_rows(scored.select("score"), [(0.25,)] * 20)
+
+
+def test_every_row_enters_the_risk_and_each_group_of_copies_weighs_the_same(spark, monkeypatch):
+    seen, passes = [], toxicity.mean_scores
+
+    def recording_passes(rows):
+        seen.extend(rows.select("positive", "unlabelled").collect())
+        return passes(rows)
+
+    monkeypatch.setattr(toxicity, "mean_scores", recording_passes)
+    docs = frame(spark, [(n, prose(max(n, 3), 30)) for n in range(13)], SCHEMA)
+    ToxicityModel.fit(docs, docs.where("doc_id IN (0, 12)"), prior=0.2)
+    assert_same_rows(seen, [(0.5 / 4, 0.1 / 4)] * 4 + [(0.0, 0.1)] * 8 + [(0.5, 0.1)])
+
+
 def test_toxicity_is_learned_from_a_few_confirmed_examples(spark):
     rows = [(n, insult(n) if n % 10 == 0 else prose(n, 42)) for n in range(800)]
     docs = documents(spark, rows + awkward_rows())

@@ -9,12 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from halfstar.llm import overlaps
 from halfstar.llm.arrays import mix
 from halfstar.llm.hilbert import hilbert_keys
+from halfstar.llm.overlaps import TokenSets
 from halfstar.llm.queries import tokenizer_file
 from halfstar.llm.simhash import hamming_index, window_fingerprints, within_radius
 from halfstar.llm.tokens import BatchEncoder
-from halfstar.llm.toxicity import fit_positive_unlabelled
 from halfstar.llm.weighted_minhash import consistent_samples
 from halfstar.llm.words import Words, window_hashes
 from tests.llm.texts import split
@@ -68,10 +69,10 @@ def test_a_fingerprint_is_the_majority_of_each_bit():
     assert window_fingerprints(hashes, starts, 10).tolist() == expected
 
 
-@pytest.mark.parametrize("radius", [0, 3, 11])
+@pytest.mark.parametrize("radius", [0, 3, 11, 15])
 def test_the_hamming_index_finds_everything_within_the_radius(radius):
     chance, stored = np.random.default_rng(1), mix(np.arange(300))
-    flips = [sum(1 << int(bit) for bit in chance.permutation(64)[: n % 14]) for n in range(300)]
+    flips = [sum(1 << int(bit) for bit in chance.permutation(64)[: n % 18]) for n in range(300)]
     queries = stored ^ np.array(flips, np.uint64)
     distances = np.bitwise_count(queries[:, None] ^ stored)
     expected = [[*pair, distances[tuple(pair)]] for pair in np.argwhere(distances <= radius)]
@@ -89,13 +90,19 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(noise):
     assert (samples[0] == samples[1]).mean() == pytest.approx(similarity, abs=0.025)
 
 
-def test_the_prior_lets_hidden_positives_score_high():
-    chance = np.random.default_rng(3)
+def test_overlaps_equal_the_weights_of_the_common_tokens(monkeypatch):
+    monkeypatch.setattr(overlaps, "COLUMNS_PER_PRODUCT", 7)
+    monkeypatch.setattr(overlaps, "PAIRS_PER_STEP", 500)
+    chance, tokens = np.random.default_rng(3), mix(np.arange(200))
+    weights = chance.uniform(1, 9, 200).astype(np.float32)
+    ours, theirs = chance.random((2, 40, 200)) < np.linspace(0, 1, 200) ** 3
+    ours[5] = theirs[9] = False
 
-    def points(centre: float, size: int) -> np.ndarray:
-        return np.column_stack([chance.normal(centre, 1, (size, 2)), np.ones(size)])
+    def stored_sets(has: np.ndarray) -> TokenSets:
+        columns = (pa.array(part[row].tobytes() for row in has) for part in (tokens, weights))
+        return TokenSets(*columns)
 
-    mixed = np.vstack([points(2, 600), points(-2, 1400)])
-    weights = fit_positive_unlabelled(points(2, 60), mixed, prior=0.3)
-    assert (points(2, 1000) @ weights > 0).mean() > 0.95
-    assert (points(-2, 1000) @ weights < 0).mean() > 0.95
+    expected = (ours * weights.astype(float)) @ theirs.T
+    left, right = stored_sets(ours), stored_sets(theirs)
+    assert left.all_overlaps(right) == pytest.approx(expected)
+    assert left.paired_overlaps(right) == pytest.approx(np.diag(expected))
