@@ -1,19 +1,18 @@
 """Audit replicas of a web archive against each other with Merkle trees.
 
 A leaf hashes, in order, the records that begin in one range of a file's offsets. Each node above
-hashes its children, up to one root per file. Equal roots prove a file intact. Where they differ,
-the audit descends only into the branches that differ, so only the records under damaged leaves
-are ever compared.
+hashes its children, up to one root per file. Every stored byte lies under one leaf, whether or not
+it can be unpacked, so equal roots prove files equal. Where they differ, the audit descends only
+into the branches that differ, so only the records under damaged leaves are ever compared.
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import stored
-from halfstar.llm.warc import record_digests
+from halfstar.llm.warc import PART_BYTES, RANGE_BYTES, record_digests
 from halfstar.operators.joins import lookup
 from halfstar.runtime import keeping_step
 
@@ -25,32 +24,34 @@ HEIGHT = 3
 
 
 def audit_replicas(
-    spark: SparkSession, folders: Mapping[str, str], leaf_bytes: int = LEAF_BYTES
+    spark: SparkSession,
+    folders: Mapping[str, str],
+    leaf_bytes: int = LEAF_BYTES,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
-    """Locate every record that is not the same, in the same place, in all the named replicas.
+    """Locate every record that is broken, or not the same in the same place in all the replicas.
 
-    Files are matched by their paths within the folders. If a replica lacks a file, or has it
-    empty, all its records are listed. Intact or wholly empty replicas give no rows. Repeated
-    records are told apart by their offsets.
+    Files are matched by their paths within the named folders, and offsets count stored bytes. If a
+    replica lacks a file, or has it empty, all its records are listed. Bytes outside any record are
+    treated as a broken one. Intact or wholly empty replicas give no rows. Repeated records are told
+    apart by their offsets, and long ones are narrowed down to their damaged parts.
 
     Returns:
-        A row per version of such a record: the columns of ``record_digests``, ``held_by`` (the
-        replicas that have it so; among three or more, a minority is the damaged side) and
-        ``problem``. That is 'shifted' if all replicas have these bytes equally often, but damage
-        further up has moved them, and 'differs' otherwise.
+        A row per version of such a record: ``file, offset, length, digest, record_id, target_uri``
+        as in ``record_digests``, ``held_by`` (the replicas that have it so), whether it is
+        ``readable``, and ``problem``. That is 'unreadable' if all have it and none can read it,
+        'shifted' if all have these bytes equally often, but damage further up has moved them, and
+        'differs' otherwise.
     """
     if len(folders) < 2:
         raise ValueError("an audit needs at least two replicas")
     with keeping_step(spark) as keep:
-        replicas = [
-            record_digests(spark, folder).withColumn("replica", F.lit(name))
-            for name, folder in folders.items()
-        ]
-        records = stored(reduce(DataFrame.union, replicas))
+        parts = record_digests(spark, list(folders.values()), range_bytes)
+        records = stored(parts.withColumn("replica", F.lit(list(folders))[F.col("folder")]))
         leaves = mismatching_leaves(merkle_levels(records, leaf_bytes), len(folders))
         under_leaf = records.withColumn("node", F.expr(f"offset DIV {leaf_bytes}"))
-        suspects = stored(under_leaf.join(leaves, ["file", "node"], "left_semi"))
-        return keep(_disagreements(suspects, len(folders)))
+        suspects = stored(under_leaf.join(leaves, ["file", "node"], "left_semi").drop("node"))
+        return keep(_findings(suspects, _unreadable(records), len(folders)))
 
 
 def merkle_levels(records: DataFrame, leaf_bytes: int = LEAF_BYTES) -> list[DataFrame]:
@@ -85,16 +86,36 @@ def _differing(nodes: DataFrame, n_replicas: int) -> DataFrame:
     return versions.where(F.col("count") < n_replicas).select("file", "node").distinct()
 
 
-def _disagreements(suspects: DataFrame, n_replicas: int) -> DataFrame:
-    versions = suspects.groupBy("file", "offset", "length", "digest").agg(
+def _unreadable(records: DataFrame) -> DataFrame:
+    """The parts that are in no sound record: neither their own, nor one that quotes them."""
+    unfinished = records.where("record_end > offset + length")
+    spans = unfinished.groupBy("replica", "file", F.expr("record_end AS high"))
+    spans = spans.agg(F.expr("min(offset) AS low"))
+    cells = f"explode(sequence(low DIV {PART_BYTES}, high DIV {PART_BYTES})) AS cell"
+    spans = stored(spans.selectExpr("*", cells))
+    loose = records.where("record_end IS NULL").selectExpr("*", f"offset DIV {PART_BYTES} AS cell")
+    nearby = [loose[name] == spans[name] for name in ("replica", "file", "cell")]
+    inside = F.expr("low <= offset AND offset + length <= high")
+    return loose.join(spans, [*nearby, inside], "left_anti").drop("cell")
+
+
+def _findings(suspects: DataFrame, unreadable: DataFrame, n_replicas: int) -> DataFrame:
+    """The versions that some replica lacks, and those that none can read."""
+    listed = suspects.withColumn("broken", F.lit(False))
+    listed = listed.unionByName(unreadable.withColumn("broken", F.lit(True)))
+    versions = listed.groupBy("file", "offset", "length", "digest").agg(
         F.min("record_id").alias("record_id"),
         F.min("target_uri").alias("target_uri"),
         F.sort_array(F.collect_set("replica")).alias("held_by"),
+        F.expr("count_if(broken) < count_if(NOT broken) AS readable"),
+        F.expr(f"count_if(NOT broken) BETWEEN 1 AND {n_replicas - 1} AS disputed"),
+        F.expr(f"count_if(broken) = {n_replicas} AS lost"),
     )
-    versions = stored(versions.where(F.size("held_by") < n_replicas))
+    versions = stored(versions.where("disputed OR lost"))
     copies = suspects.groupBy("file", "digest", "replica").agg(F.expr("count(*) AS n"))
-    intact = f"count(*) = {n_replicas} AND min(n) = max(n)"
-    problems = copies.groupBy("file", "digest").agg(
-        F.expr(f"IF({intact}, 'shifted', 'differs') AS problem")
+    everywhere = copies.groupBy("file", "digest").agg(
+        F.expr(f"count(*) = {n_replicas} AND min(n) = max(n) AS everywhere")
     )
-    return lookup(versions, ["file", "digest"], stored(problems))
+    problem = "IF(lost, 'unreadable', IF(everywhere, 'shifted', 'differs')) AS problem"
+    judged = lookup(versions, ["file", "digest"], stored(everywhere))
+    return judged.selectExpr(*versions.drop("disputed", "lost").columns, problem)

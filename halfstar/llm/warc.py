@@ -1,16 +1,46 @@
-"""Write web pages as WARC files, and read the records of such files with their offsets."""
+"""Write web pages as WARC files, and hash the records of such files as they are stored."""
 
-from collections.abc import Sequence
+import gzip
+import re
+import zlib
+from collections.abc import Iterator, Sequence
+from hashlib import sha256
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.llm.corpus import stored
+from halfstar.llm.arrays import text_function
+from halfstar.llm.files import CHUNK_BYTES, StoredBytes, list_files, open_file
+from halfstar.runtime import shuffle_partitions
 from halfstar.sources.paths import SharedPath
 
-RECORD_START = "WARC/1."
 RECORD_END = "\r\n\r\n"
 
+# A task takes the records that begin in this much of a file. Longer ones are hashed in such parts.
+RANGE_BYTES = 64 << 20
+PART_BYTES = 1 << 20
+
+# Of a record's header, this much is read.
+HEADER_BYTES = 1 << 20
+
+# How a record begins in a plain file, and the fixed header of a gzip member (RFC 1952).
+_RECORD_START = re.compile(rb"WARC/[01]\.\d\d?\r\n")
+_MEMBER_START = re.compile(rb"\x1f\x8b\x08[\x00-\x1f].{4}[\x00\x02\x04][\x00-\x13\xff]", re.DOTALL)
+_BLANK_LINE = re.compile(RECORD_END.encode())
+_FIELD = re.compile(rb"(?i)\r\n(content-length|warc-record-id|warc-target-uri):[ \t]*([^\r\n]*)")
+
+_PARTS = pa.schema(
+    [
+        *((name, pa.string()) for name in ("folder", "file")),
+        *((name, pa.int64()) for name in ("offset", "length")),
+        *((name, pa.string()) for name in ("digest", "record_id", "target_uri")),
+        ("record_end", pa.int64()),
+    ]
+)
+
 # A resource record of WARC 1.1: id, date, address, length of the page, and the page.
 _RECORD = (
     "WARC/1.1\r\n"
@@ -21,12 +51,12 @@ _RECORD = (
     "Content-Type: text/html; charset=utf-8\r\n"
     "Content-Length: %d\r\n"
     "\r\n"
-    "%s"
+    "%s\r\n\r\n"
 )
 
 
 def warc_record(captured: str = "1970-01-01T00:00:00Z") -> Column:
-    """The record of a row's ``page_id, url, html``, without its closing blank lines.
+    """The record of a row's ``page_id, url, html``, as bytes.
 
     A null page is empty, a null address is ``about:blank``, and line breaks in an address are
     dropped. The record's id derives from all three columns, so repeated rows give equal records.
@@ -35,7 +65,22 @@ def warc_record(captured: str = "1970-01-01T00:00:00Z") -> Column:
     url = F.regexp_replace(F.expr("coalesce(string(url), 'about:blank')"), r"[\r\n]", "")
     digest = F.md5(F.expr("concat_ws(' ', string(page_id), url, string(xxhash64(html)))"))
     uuid = F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
-    return F.format_string(_RECORD, uuid, F.lit(captured), url, F.octet_length(html), html)
+    record = F.format_string(_RECORD, uuid, F.lit(captured), url, F.octet_length(html), html)
+    return record.cast("binary")
+
+
+def gzip_member(record: Column) -> Column:
+    """A record compressed on its own, so that a reader can begin at it. The last byte is zero."""
+
+    def member(content: bytes) -> bytes:
+        packed = gzip.compress(content, compresslevel=6, mtime=0)
+        # A member ends with the top byte of its size, so one of 16 MB needs an empty one after it.
+        return packed if packed[-1] == 0 else packed + gzip.compress(b"", mtime=0)
+
+    def members(records: pa.Array) -> pa.Array:
+        return pa.array(map(member, records.to_pylist()), pa.binary())
+
+    return text_function(members, "BINARY")(record)
 
 
 def write_warc(
@@ -43,51 +88,107 @@ def write_warc(
     folder: str,
     order: Sequence[str] = (),
     subfolders: Sequence[str] = (),
-    compression: str = "gzip",
+    members: bool = False,
 ) -> None:
-    """Write the column ``record`` into a new folder: a file per partition and subfolder."""
+    """Write the column ``record`` into a new folder: a file per partition and subfolder.
+
+    It holds each ``warc_record``, or with ``members`` the ``gzip_member`` of each.
+    """
+    # The text writer ends every row with a separator, so that stands in for the last bytes.
+    ending = "\0" if members else RECORD_END
+    rest = F.expr(f"string(substring(record, 1, length(record) - {len(ending)}))")
     ordered = records.sortWithinPartitions(*subfolders, *order, "record")
-    writer = ordered.select(*subfolders, "record").write.partitionBy(*subfolders)
-    writer.text(folder, compression=compression, lineSep=RECORD_END)
+    ordered.select(*subfolders, rest).write.partitionBy(*subfolders).text(folder, lineSep=ending)
 
 
-def record_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """``file, offset, length, digest, record_id, target_uri`` of all records below a folder.
+def record_digests(
+    spark: SparkSession, folders: Sequence[str], range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """Cut all files below the folders into parts, so that every stored byte is hashed once.
 
-    Files are cut at each record's opening bytes rather than by its stated length, so that a
-    damaged header spoils no later record, and a large plain file is read by many tasks. A page
-    that quotes those bytes is listed in several parts. Offsets in a ``.gz`` file count its
-    unpacked bytes, and one that is broken ends where it can no longer be unpacked.
+    A file is cut wherever a record or a gzip member seems to begin, whatever its name, so damage
+    spoils nothing after the next one. It is also cut where a sound one ends, and every
+    ``PART_BYTES`` in between. The cuts do not depend on ``range_bytes``. A stretch without any
+    beginning, such as a file that is one member, is streamed through one task.
+
+    Returns:
+        ``folder`` (its place in ``folders``), ``file, offset, length, digest``, the ``record_id``
+        and ``target_uri`` if a header gives them, and ``record_end``. That is null unless the part
+        belongs to a sound record: a member whose checksum holds, or a plain record that ends where
+        it says. A page that quotes such opening bytes is cut there like any other.
     """
-    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
-    above = rf"^[^/]*(//[^/]*)?(/[^/]+){{{SharedPath(spark, folder).depth()}}}/"
-    parts = stored(
-        reader.text(folder, lineSep=RECORD_START).select(
-            F.regexp_replace("_metadata.file_path", above, "").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            (F.octet_length("value") + len(RECORD_START)).alias("length"),
-            F.sha2(F.concat(F.lit(RECORD_START), "value"), 256).alias("digest"),
-            _header("WARC-Record-ID").alias("record_id"),
-            _header("WARC-Target-URI").alias("target_uri"),
-        )
-    )
-    # The first part of a file is whatever precedes its first record, and has no opening bytes.
-    in_file = Window.partitionBy("file").orderBy("split")
-    splits = parts.groupBy("file", "split").agg(F.sum("length").alias("size"))
-    base = F.sum("size").over(in_file) - F.col("size") - len(RECORD_START)
-    in_split = Window.partitionBy("file", "split").orderBy("serial")
-    end = F.col("base") + F.sum("length").over(in_split)
-    records = parts.join(splits.withColumn("base", base), ["file", "split"]).select(
-        "file",
-        F.greatest(end - F.col("length"), F.lit(0)).alias("offset"),
-        F.least("length", end).alias("length"),
-        "digest",
-        *(F.last(name, True).over(in_split).alias(name) for name in ("record_id", "target_uri")),
+    uris = [SharedPath(spark, folder).uri() for folder in folders]
+    numbered = spark.range(1).select(F.posexplode(F.lit(uris)).alias("number", "folder"))
+    ranges = list_files(numbered).selectExpr(
+        "folder", "file", f"explode(sequence(0, size, {range_bytes})) AS start"
     )
-    return records.where("length > 0")
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder, name, start in (row.values() for batch in batches for row in batch.to_pylist()):
+            with open_file(folder, name) as file:
+                parts = _parts(StoredBytes(file), start, start + range_bytes)
+                for rows in batched(((folder, name, *part) for part in parts), 4096):
+                    yield pa.record_batch(list(zip(*rows)), _PARTS)
+
+    spread = ranges.repartition(shuffle_partitions(spark), *ranges.columns)
+    parts = spread.mapInArrow(hashed, from_arrow_schema(_PARTS))
+    parts = parts.join(F.broadcast(numbered), "folder")
+    return parts.withColumn("folder", F.col("number")).drop("number")
+
+
+def _parts(data: StoredBytes, start: int, end: int) -> Iterator[tuple]:
+    """The parts from the first beginning in a range to the first one after it."""
+    end = min(end, data.size)
+    beginnings = (_MEMBER_START, _RECORD_START)
+    offset = data.find(beginnings, start, end) if start else 0
+    while offset < end:
+        following = data.find(beginnings, offset + 1, data.size)
+        check = _member if data.read(offset, 1) == b"\x1f" else _plain_record
+        fields, record_end = check(data, offset)
+        names = fields.get("warc-record-id"), fields.get("warc-target-uri")
+        cut = min(record_end or following, following)
+        yield from ((*part, *names, record_end) for part in _digests(data, offset, cut))
+        yield from ((*part, None, None, None) for part in _digests(data, cut, following))
+        offset = following
+
+
+def _digests(data: StoredBytes, start: int, end: int) -> Iterator[tuple[int, int, str]]:
+    for offset in range(start, end, PART_BYTES):
+        part = data.read(offset, min(PART_BYTES, end - offset))
+        yield offset, len(part), sha256(part).hexdigest()
+
+
+def _plain_record(data: StoredBytes, start: int) -> tuple[dict[str, str], int | None]:
+    """The header at an offset, and the end of its record if the stated length leads to one."""
+    head = data.read(start, HEADER_BYTES)
+    fields, size = _header(head)
+    length = fields.get("content-length", "")
+    if not (_RECORD_START.match(head) and re.fullmatch("[0-9]{1,18}", length)):
+        return fields, None
+    closing = start + size + int(length)
+    sound = _BLANK_LINE.match(data.read(closing, len(RECORD_END)))
+    return fields, closing + len(RECORD_END) if sound else None
+
+
+def _member(
+    data: StoredBytes, start: int, step: int = CHUNK_BYTES
+) -> tuple[dict[str, str], int | None]:
+    """The header in the gzip member at an offset, and the member's end if it unpacks soundly."""
+    unpacker, head, offset = zlib.decompressobj(16 + zlib.MAX_WBITS), b"", start
+    try:
+        while not unpacker.eof and (chunk := data.read(offset, step)):
+            head += unpacker.decompress(chunk)[: HEADER_BYTES - len(head)]
+            offset += len(chunk)
+    except zlib.error:
+        # A step that fails yields nothing, so a first one is redone bytewise to save the header.
+        return _member(data, start, 1) if offset == start and step > 1 else (_header(head)[0], None)
+    return _header(head)[0], offset - len(unpacker.unused_data) if unpacker.eof else None
 
 
-def _header(name: str) -> Column:
-    headers = F.substring_index("value", RECORD_END, 1)
-    return F.nullif(F.regexp_extract(headers, rf"(?i)\r\n{name}: *([^\r\n]*)", 1), F.lit(""))
+def _header(record: bytes | memoryview) -> tuple[dict[str, str], int]:
+    """The fields of interest by their lower-case names, and the header's size."""
+    blank_line = _BLANK_LINE.search(record)
+    size = blank_line.end() if blank_line else len(record)
+    fields = _FIELD.findall(bytes(record[:size]))
+    values = {name.decode().lower(): value.decode(errors="replace") for name, value in fields}
+    return values, size

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import re
 from itertools import accumulate
 from pathlib import Path
@@ -9,13 +10,13 @@ from pathlib import Path
 import pytest
 
 from halfstar.llm.fixity import audit_replicas, merkle_levels, mismatching_leaves
-from halfstar.llm.warc import record_digests, warc_record, write_warc
-from tests.helpers import assert_same_rows, frame, settings
+from halfstar.llm.warc import PART_BYTES, gzip_member, record_digests, warc_record, write_warc
+from tests.helpers import assert_same_rows, frame
 from tests.llm.texts import documents, prose
 
 
-def record(number: int) -> bytes:
-    body = prose(number, 30).encode() + bytes([0xFF, 0, 0xC3])
+def record(number: int, body: bytes | None = None) -> bytes:
+    body = body or prose(number, 30).encode() + bytes([0xFF, 0, 0xC3])
     head = f"WARC/1.0\r\nWARC-Record-ID: {number}\r\nContent-Length: {len(body)}\r\n\r\n"
     return head.encode() + body + b"\r\n\r\n"
 
@@ -24,6 +25,10 @@ RECORDS = [record(number) for number in range(40)]
 OFFSETS = [0, *accumulate(map(len, RECORDS))]
 INTACT = b"".join(RECORDS)
 
+MEMBERS = [gzip.compress(content, mtime=0) for content in RECORDS]
+MEMBER_OFFSETS = [0, *accumulate(map(len, MEMBERS))]
+PACKED = b"".join(MEMBERS)
+
 
 def flipped(data: bytes, offset: int) -> bytes:
     return data[:offset] + bytes([data[offset] ^ 1]) + data[offset + 1 :]
@@ -37,29 +42,31 @@ def replicas(root: Path, **contents: dict[str, bytes]) -> dict[str, str]:
     return {replica: str(root / replica) for replica in contents}
 
 
-@pytest.mark.parametrize("compression", ["none", "gzip"])
-def test_written_records_are_read_back_at_their_offsets(spark, tmp_path, compression):
+@pytest.mark.parametrize("members", [False, True])
+def test_written_records_are_read_back_at_their_offsets(spark, tmp_path, members):
     pages = [(n, f"https://example.com/{n}", f"<p>{prose(n, 50)}\r\n\r\n</p>") for n in range(9)]
     pages += [(None, None, None), (9, "https://example.com/\r\n9", prose(9, 9000)), pages[0]]
     table = documents(spark, pages, "page_id BIGINT, url STRING, html STRING").coalesce(1)
-    folder = tmp_path / "archive"
-    write_warc(table.withColumn("record", warc_record()), str(folder), ["page_id"], (), compression)
+    folder = tmp_path / "an archive"
+    content = gzip_member(warc_record()) if members else warc_record()
+    write_warc(table.withColumn("record", content), str(folder), ["page_id"], members=members)
 
     (file,) = folder.glob("part-*")
-    data = gzip.decompress(file.read_bytes()) if compression == "gzip" else file.read_bytes()
-    expected, bodies, offset = [], [], 0
-    while offset < len(data):
-        body = data.index(b"\r\n\r\n", offset) + 4
-        headers = dict(re.findall(r"(\S+): (.*)\r", data[offset:body].decode()))
-        end = body + int(headers["Content-Length"]) + 4
-        digest = hashlib.sha256(data[offset:end]).hexdigest()
-        names = headers["WARC-Record-ID"], headers["WARC-Target-URI"]
-        expected.append((file.name, offset, end - offset, digest, *names))
-        bodies.append(data[body : end - 4].decode())
-        offset = end
+    data, bodies = file.read_bytes(), []
+    parts = record_digests(spark, [str(folder)], range_bytes=1001).orderBy("offset").collect()
+    ends = [part.record_end for part in parts]
+    assert [*(part.offset for part in parts), len(data)] == [0, *ends]
+    for part in parts:
+        as_stored = data[part.offset : part.offset + part.length]
+        unpacked = gzip.decompress(as_stored) if members else as_stored
+        head, _, rest = unpacked.partition(b"\r\n\r\n")
+        headers = dict(re.findall(r"(\S+): ([^\r]*)", head.decode()))
+        assert (part.file, part.digest) == (file.name, hashlib.sha256(as_stored).hexdigest())
+        assert part.record_id == headers["WARC-Record-ID"]
+        assert part.target_uri == headers["WARC-Target-URI"]
+        assert rest[int(headers["Content-Length"]) :] == b"\r\n\r\n"
+        bodies.append(rest[:-4].decode())
     assert sorted(bodies) == sorted(html or "" for *_, html in pages)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3001"}):
-        assert_same_rows(record_digests(spark, str(folder)), expected)
 
 
 def test_an_audit_locates_each_kind_of_damage(spark, tmp_path, either_join):
@@ -86,11 +93,74 @@ def test_an_audit_locates_each_kind_of_damage(spark, tmp_path, either_join):
     )
 
 
-def test_a_broken_compressed_file_is_reported_instead_of_failing(spark, tmp_path):
-    packed = b"".join(map(gzip.compress, RECORDS))
-    folders = replicas(tmp_path, a={"x.warc.gz": packed}, b={"x.warc.gz": packed[:-100]})
-    found = audit_replicas(spark, folders).selectExpr("int(record_id)", "held_by").collect()
-    assert (39, ["a"]) in found and all(row.held_by == ["a"] for row in found)
+def randomly_damaged(data: bytes, chance: random.Random) -> bytes:
+    for _ in range(chance.randint(1, 3)):
+        start, size = chance.randrange(len(data)), chance.choice([1, 5, 700])
+        noise, rest = chance.randbytes(size), data[start + size :]
+        endings = [flipped(data, start)[start:], noise + rest, noise + data[start:], rest, b"x"]
+        data = data[:start] + chance.choices(endings, [6, 3, 1, 1, 1])[0]
+    return data
+
+
+def test_every_differing_byte_lies_in_a_finding_and_none_is_idle(spark, tmp_path, as_if_large):
+    chance = random.Random(1)
+    kinds = {"warc": INTACT, "warc.gz": PACKED, "whole.gz": gzip.compress(INTACT, mtime=0)}
+    sound = {f"{n}/{n}.{kind}": data for n in range(20) for kind, data in kinds.items()}
+    files = {"a": sound, "b": {name: randomly_damaged(sound[name], chance) for name in sound}}
+    found = audit_replicas(spark, replicas(tmp_path, **files), 1000, range_bytes=777).collect()
+
+    named = {(replica, name): set() for replica in files for name in sound}
+    for row in found:
+        (replica,), span = row.held_by, slice(row.offset, row.offset + row.length)
+        assert hashlib.sha256(files[replica][row.file][span]).hexdigest() == row.digest
+        assert files["a"][row.file][span] != files["b"][row.file][span] or not row.readable
+        assert row.readable or replica == "b"
+        named[replica, row.file].update(range(span.start, span.stop))
+    for (replica, name), offsets in named.items():
+        ours, theirs = files[replica][name], files["b" if replica == "a" else "a"][name]
+        assert {n for n in range(len(ours)) if ours[n : n + 1] != theirs[n : n + 1]} <= offsets
+
+
+def test_a_flipped_bit_anywhere_in_a_record_names_that_record_alone(spark, tmp_path):
+    sound, damaged, expected = {}, {}, []
+    for kind, parts in {"plain": RECORDS, "packed": MEMBERS}.items():
+        start, size = len(parts[0]), len(parts[1])
+        for offset in range(start, start + size):
+            name = f"{kind}{offset}"
+            sound[name] = b"".join(parts[:3])
+            damaged[name] = flipped(sound[name], offset)
+            expected += [(name, start, size, [replica]) for replica in "ab"]
+    found = audit_replicas(spark, replicas(tmp_path, a=sound, b=damaged))
+    assert_same_rows(found.select("file", "offset", "length", "held_by"), expected)
+
+
+def test_nothing_hides_behind_shared_damage_or_an_odd_name(spark, tmp_path):
+    broken, noise = flipped(PACKED, MEMBER_OFFSETS[6] - 6), random.Random(2).randbytes(5000)
+    ours = {"x.warc.gz": broken, "y.warc.gz": flipped(MEMBERS[0], 0), "_a %20/.b": INTACT}
+    theirs = {"x.warc.gz": flipped(broken, MEMBER_OFFSETS[31] - 6), "y.warc.gz": noise}
+    theirs |= {"_a %20/.b": INTACT[: OFFSETS[38]], ".x.warc.gz.crc": b"crc"}
+    found = audit_replicas(spark, replicas(tmp_path, a=ours, b=theirs))
+    assert_same_rows(
+        found.selectExpr("file", "int(record_id)", "concat_ws('', held_by)", "readable", "problem"),
+        [
+            ("x.warc.gz", 5, "ab", False, "unreadable"),
+            ("x.warc.gz", 30, "a", True, "differs"),
+            ("x.warc.gz", 30, "b", False, "differs"),
+            *(("y.warc.gz", None, replica, False, "differs") for replica in "ab"),
+            *(("_a %20/.b", number, "a", True, "differs") for number in (38, 39)),
+        ],
+    )
+
+
+def test_quoted_records_are_no_damage_and_long_ones_are_narrowed_down(spark, tmp_path):
+    quoting = record(1, b"WARC/1.0\r\nfake " + INTACT + PACKED + b" the end")
+    long = gzip.compress(record(2, random.Random(3).randbytes(3 * PART_BYTES).hex().encode()), 1)
+    sound = {"quotes": quoting * 2, "unpacked": gzip.compress(quoting, 0) * 2, "long": long}
+    folders = replicas(tmp_path, a=sound, b=sound | {"long": flipped(long, 2 * PART_BYTES + 9)})
+    assert_same_rows(
+        audit_replicas(spark, folders, range_bytes=5000).select("file", "offset", "record_id"),
+        [("long", 2 * PART_BYTES, "2")] * 2,
+    )
 
 
 def test_empty_replicas_agree(spark, tmp_path):
