@@ -1,7 +1,8 @@
 """Ready-made corpus jobs over a data folder, each a function of ``(spark, data)``.
 
-The folder holds Parquet tables: ``documents`` (``doc_id, text, source``), ``labels`` (``doc_id,
-quality, toxic``) and ``benchmark`` (``item_id, text``).
+The folder holds Parquet tables: ``documents`` (``doc_id, text, lang, source``), ``labels``
+(``doc_id, quality, toxic``), ``benchmark`` (``item_id, text``) and ``embeddings`` (``vec_id,
+embedding, label``).
 """
 
 import os
@@ -12,14 +13,18 @@ from pyspark.sql import functions as F
 from halfstar.llm.copies import copy_groups
 from halfstar.llm.corpus import TEXT
 from halfstar.llm.decontaminate import mark_contamination
+from halfstar.llm.divergence import source_divergence
 from halfstar.llm.exact_dedup import exact_duplicate_groups
+from halfstar.llm.hard_negatives import mine_hard_negatives
 from halfstar.llm.licenses import scan_licenses
 from halfstar.llm.line_dedup import remove_cross_site_lines
 from halfstar.llm.near_dedup import near_duplicate_classes
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.quality import QualityModel
 from halfstar.llm.substring_dedup import remove_repeated_passages
+from halfstar.llm.top_k import top_inner_products
 from halfstar.llm.toxicity import ToxicityModel, toxic_share
+from halfstar.llm.vectors import quantized
 from halfstar.sources.tables import table_path
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -30,6 +35,15 @@ TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 MIN_QUALITY = 0.3
 MIN_TOXICITY = 0.7
 
+# The search: the factor that turns components into integers, which ids ask, and their list length.
+SEARCH_SCALE = 64
+QUERY_STRIDE = 20
+SEARCH_RESULTS = 20
+
+# The mining of negatives: its factor, and which ids are anchors.
+MINING_SCALE = 256
+ANCHOR_STRIDE = 50
+
 
 def read(spark: SparkSession, data: str, table: str = "documents") -> DataFrame:
     """One table of the data folder."""
@@ -122,6 +136,25 @@ def packed_pieces(spark: SparkSession, data: str, tokenizers: str | None = None)
     return with_checksums(pack_documents(read(spark, data), tokenizer_file(tokenizers))).drop("ids")
 
 
+def diverging_sources(spark: SparkSession, data: str) -> DataFrame:
+    """How far each source lies from the others of its language, and its most telling terms."""
+    return source_divergence(read(spark, data))
+
+
+def nearest_embeddings(spark: SparkSession, data: str) -> DataFrame:
+    """For every twentieth id, the twenty other embeddings with the highest inner products."""
+    vectors = _vectors(read(spark, data, "embeddings"), SEARCH_SCALE)
+    asking = vectors.where(F.col("id") % QUERY_STRIDE == 0)
+    found = top_inner_products(asking, vectors, SEARCH_RESULTS, skip_own_id=True)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth id, its five best positives with three hard negatives each."""
+    vectors = _vectors(embeddings, MINING_SCALE, "label")
+    return mine_hard_negatives(vectors.where(F.col("id") % ANCHOR_STRIDE == 0), vectors)
+
+
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with ``ids_crc32`` in the place of their ids, which move to the end."""
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -131,3 +164,8 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 def _predictions(scored: DataFrame, held_out: str, threshold: float) -> DataFrame:
     predicted = f"int(score >= {threshold}D) AS predicted"
     return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", predicted)
+
+
+def _vectors(embeddings: DataFrame, scale: int, *others: str) -> DataFrame:
+    vector = quantized("embedding", scale).alias("vector")
+    return embeddings.select(F.col("vec_id").alias("id"), vector, *others)

@@ -1,8 +1,12 @@
 """The corpus queries that plain DuckDB SQL can state, by brute force."""
 
+from halfstar.llm import queries
+from halfstar.llm.divergence import SCALE, TOP_TERMS
+from halfstar.llm.hard_negatives import BAND, NEGATIVES, POSITIVES
 from halfstar.llm.licenses import CAPITALS, MIN_CONTAINMENT, PHRASES, TEMPLATES, WORD
 from halfstar.llm.line_dedup import MIN_SITES
 from halfstar.llm.substring_dedup import WINDOW
+from halfstar.llm.vocabulary import MIN_DOCUMENTS
 
 EXACT_DUPLICATE_GROUPS = r"""
 WITH texts AS (
@@ -111,3 +115,90 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(word) AS n_base,
 FROM texts LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id
 """
+
+SOURCE_DIVERGENCES = rf"""
+WITH texts AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), '{CAPITALS}', '{CAPITALS.lower()}') AS text
+    FROM documents
+),
+words AS MATERIALIZED (
+    SELECT doc, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+),
+kept AS (SELECT lang, term FROM words GROUP BY ALL HAVING count(DISTINCT doc) >= {MIN_DOCUMENTS}),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (
+    SELECT lang, source, term, count(doc)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN words USING (lang, source, term) GROUP BY ALL
+),
+shares AS MATERIALIZED (
+    SELECT *, 1 + {SCALE} * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p FROM counts
+),
+usual AS (
+    SELECT lang, term, 1 + {SCALE} * (sum(n) + 1) // sum(sum(n) + 1) OVER (PARTITION BY lang) AS q
+    FROM counts GROUP BY lang, term
+),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+),
+pairs AS (
+    SELECT lang, a.source, b.source AS item
+    FROM sources a JOIN sources b USING (lang) WHERE a.source != b.source
+),
+parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0)::BIGINT AS value
+    FROM pairs LEFT JOIN sums USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // q)::BIGINT
+    FROM shares JOIN usual USING (lang, term) WHERE n > 0 AND p > q
+)
+SELECT *, (row_number() OVER by_value)::INTEGER AS rank
+FROM parts
+WINDOW by_value AS (PARTITION BY lang, source, part ORDER BY value DESC, item)
+QUALIFY part = 'pair' OR rank <= {TOP_TERMS}
+"""
+
+
+def _scores(table: str, scale: int, stride: int) -> str:
+    """Expressions that end in ``scores``: each row with a chosen id against each other row."""
+    return f"""
+vectors AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor({scale} * x::DOUBLE)) AS vector
+    FROM {table} WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+scores AS (
+    SELECT a.vec_id AS asking, b.vec_id, a.label = b.label AS alike,
+        list_inner_product(a.vector, b.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors b ON a.vec_id != b.vec_id WHERE a.vec_id % {stride} = 0
+)"""
+
+
+_BEST_FIRST = "(row_number() OVER (PARTITION BY {} ORDER BY score DESC, vec_id))::INTEGER"
+
+HIGHEST_INNER_PRODUCTS = f"""
+WITH {_scores("embeddings", queries.SEARCH_SCALE, queries.QUERY_STRIDE)}
+SELECT asking AS query_id, {_BEST_FIRST.format("asking")} AS rank, vec_id, score
+FROM scores QUALIFY rank <= {queries.SEARCH_RESULTS}
+"""
+
+
+def training_triples(table: str) -> str:
+    """The statement for the anchors, positives and hard negatives of a table of embeddings."""
+    return f"""
+WITH {_scores(table, queries.MINING_SCALE, queries.ANCHOR_STRIDE)},
+positives AS (
+    SELECT asking, vec_id AS positive_id, score AS positive_score
+    FROM scores WHERE alike QUALIFY {_BEST_FIRST.format("asking")} <= {POSITIVES}
+)
+SELECT asking AS anchor_id, positive_id, {_BEST_FIRST.format("asking, positive_id")} AS rank,
+    vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scores USING (asking)
+WHERE NOT alike AND 100 * score BETWEEN {BAND[0]} * positive_score AND {BAND[1]} * positive_score
+QUALIFY rank <= {NEGATIVES}
+"""
+
+
+TRAINING_TRIPLES = training_triples("embeddings")
