@@ -19,11 +19,15 @@ from halfstar.llm.packing import pack_documents
 from halfstar.runtime import iteration_store, keeping_step, step
 from halfstar.session import get_session
 
+# A page that many sources share is a copied article from this size on, and boilerplate below it.
+MIN_ARTICLE_BYTES = 400
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and blank texts.
 
-    Without usable labels, every text that has a word stays. Repeated rows stay or go together.
+    Without usable labels, every text that has a word stays. Repeated rows stay or go together. All
+    examples that tie with the last neighbour vote, and a score exactly at the threshold stays.
     """
     model = queries.quality_model(docs, queries.read(spark, sf_dir, "labels"))
     scored = model.score(docs.selectExpr("text", "struct(*) AS original"))
@@ -33,15 +37,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and bring ``n_chars`` up to date.
 
-    Every row stays, and null texts stay null. A text that would lose all of its lines is a widely
-    copied document rather than boilerplate. It stays whole, and the next stage keeps one copy.
+    The copies of an article count as one source, so that the next stage can keep one of them whole.
+    Every row stays, repeated ones too: a null text as null, and one of pure boilerplate as empty.
     """
     wrapped = docs.selectExpr("doc_id", "text", "source", "struct(*) AS original")
-    text = F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(F.col("original.text"))
-    updated = F.col("original").withField("text", text)
+    cleaned = remove_cross_site_lines(wrapped, min_article_bytes=MIN_ARTICLE_BYTES)
+    updated = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        updated = updated.withField("n_chars", F.char_length(text).cast("long"))
-    return remove_cross_site_lines(wrapped).select(updated.alias("doc")).select("doc.*")
+        updated = updated.withField("n_chars", F.char_length("text").cast("long"))
+    return cleaned.select(updated.alias("doc")).select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +62,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows, with their ids and a checksum; a null text is packed as empty."""
+    """The pieces of all rows, with their ids and a checksum; a null text is packed as empty.
+
+    Rows that tie on the curve follow their ``doc_id``, and repeated rows are each packed.
+    """
     return queries.with_checksums(pack_documents(docs, queries.tokenizer_file()))
 
 
