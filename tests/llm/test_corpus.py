@@ -1,8 +1,46 @@
 """The helpers that the corpus operators share."""
 
+import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
-from halfstar.llm.corpus import BATCH_BYTES, stored
+from halfstar.llm.corpus import BATCH_BYTES, KEY, annotate, keyed, stored
+from halfstar.llm.decontaminate import mark_contamination
+from halfstar.llm.line_dedup import remove_cross_site_lines
+from halfstar.llm.quality import QualityModel
+from halfstar.llm.substring_dedup import remove_repeated_passages
+from halfstar.llm.toxicity import ToxicityModel
+from tests.helpers import assert_same_rows, frame
+from tests.llm.texts import OUTPUTS, SCHEMA, prose
+
+ANNOTATING = {
+    "leaks": lambda docs: mark_contamination(docs, docs.withColumnRenamed("doc_id", "item_id")),
+    "lines": lambda docs: remove_cross_site_lines(docs, "doc_id", min_sites=2),
+    "passages": remove_repeated_passages,
+    "quality": lambda docs: QualityModel.fit(docs, docs.withColumn("label", F.lit(1))).score(docs),
+    "toxicity": ToxicityModel(np.empty(0, np.uint64), np.ones(2)).score,
+}
+
+
+@pytest.mark.parametrize("operator", ANNOTATING)
+def test_added_columns_replace_their_namesakes_and_no_others(spark, operator):
+    docs = frame(spark, [(n, prose(1, 20)) for n in range(2)], SCHEMA)
+    plain = ANNOTATING[operator](docs)
+    clashing = ANNOTATING[operator](docs.withColumns(dict.fromkeys(OUTPUTS, F.lit("own"))))
+    assert sorted(clashing.columns) == sorted({*plain.columns, *OUTPUTS})
+    assert_same_rows(clashing.select(plain.columns), plain)
+    assert set(clashing.drop(*plain.columns).first()) == {"own"}
+
+
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_the_tasks(spark, as_if_large):
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    docs = spark.range(30_000, numPartitions=40)
+    docs = docs.selectExpr("IF(id % 3 = 0, -1, id) AS doc_id", "'some text' AS text")
+    findings = stored(keyed(docs).selectExpr(*KEY, "true AS found").distinct())
+    tasks = annotate(docs, findings).where("found").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 2 * 30_000 / 12
 
 
 def test_long_texts_reach_python_in_bounded_batches(spark):

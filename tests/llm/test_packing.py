@@ -7,6 +7,8 @@ from itertools import accumulate, pairwise
 import numpy as np
 from tokenizers import Tokenizer
 
+from halfstar.llm.arrays import mix
+from halfstar.llm.hilbert import hilbert_keys
 from halfstar.llm.packing import assemble_sequences, pack_documents
 from halfstar.llm.queries import tokenizer_file
 from tests.helpers import assert_same_rows, frame
@@ -46,6 +48,27 @@ def test_neighbours_share_a_topic_however_the_rows_are_partitioned(spark, as_if_
     assert_same_rows(pack_documents(reversed_rows, tokenizer_file(), 512), packed)
 
 
+def test_documents_follow_the_curve_and_then_their_ids(spark, as_if_large):
+    chance, tokenizer = random.Random(2), Tokenizer.from_file(tokenizer_file())
+    texts = [" ".join(chance.choices(words(n % 7, 30), k=40 + n)) for n in range(90)] * 2
+    vectors = []
+    for text in texts:
+        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids + [1])
+        shares = np.bincount((mix(ids) % 64).astype(int), minlength=64) / len(ids)
+        vectors.append(np.rint(255 * np.sqrt(shares)))
+    variances, axes = np.linalg.eigh(np.cov(vectors, rowvar=False, bias=True))
+    points = (vectors - np.mean(vectors, axis=0)) @ axes[:, :-5:-1] / np.sqrt(variances[-1])
+    keys = hilbert_keys((0.5 + np.arctan(points) / np.pi) * (2**15 - 1), 15)
+
+    packed = pack_documents(frame(spark, enumerate(texts), SCHEMA), tokenizer_file(), 512)
+    firsts = packed.where("start = 0").orderBy("sequence_id", "offset").collect()
+    assert [row.doc_id for row in firsts] == np.argsort(keys, kind="stable").tolist()
+
+
+def test_no_rows_give_no_pieces(spark):
+    assert pack_documents(documents(spark, []), tokenizer_file()).collect() == []
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     contents = {(0, 0): [5, 6, 1], (0, 3): [7, 8, 9, 9, 9], (1, 0): [9, 9, 1], (2, 0): [9, 1]}
     rows = [(*place, len(ids), np.array(ids, "<u4").tobytes()) for place, ids in contents.items()]

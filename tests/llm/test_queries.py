@@ -18,11 +18,19 @@ from tests.llm.texts import CLASHING, documents, edited, prose, words
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
+
+def mined_triples(spark, data: str):
+    return queries.training_triples(queries.read(spark, data, "embeddings"))
+
+
 STATEMENTS = {
     queries.exact_duplicates: queries_sql.EXACT_DUPLICATE_GROUPS,
     queries.cross_site_lines: queries_sql.TEXTS_WITHOUT_CROSS_SITE_LINES,
     queries.repeated_passages: queries_sql.WORDS_WITHOUT_REPEATED_PASSAGES,
     queries.license_labels: queries_sql.LICENSE_LABELS,
+    queries.diverging_sources: queries_sql.SOURCE_DIVERGENCES,
+    queries.nearest_embeddings: queries_sql.HIGHEST_INNER_PRODUCTS,
+    mined_triples: queries_sql.TRAINING_TRIPLES,
 }
 
 
@@ -41,7 +49,8 @@ def write_folder(folder: Path, rows: list, labels: list, items: list) -> str:
 def test_query_equals_its_sql(spark, sample_data, query):
     actual = query(spark, sample_data).toArrow()
     with duckdb.connect() as database:
-        database.read_parquet(table_path(sample_data, "documents")).create_view("documents")
+        for name in ("documents", "embeddings"):
+            database.read_parquet(table_path(sample_data, name)).create_view(name)
         expected = database.sql(STATEMENTS[query]).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
@@ -101,5 +110,22 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
 
 
+def test_boilerplate_pages_are_emptied_and_a_copied_article_stays_whole(spark):
+    boilerplate, article = "Accept all cookies\nImprint", [prose(n, 30) for n in range(8)]
+    copies = [
+        "\n".join(edited(line, n) if n % 8 == place else line for place, line in enumerate(article))
+        for n in range(20)
+    ]
+    own = [prose(100 + n, 80) for n in range(12)]
+    pages = [*copies, *own, *[None] * 12, *["Page not found"] * 12]
+    texts = ["\n".join(filter(None, [page, boilerplate])) for page in pages]
+    rows = [(n, text, f"site{n}") for n, text in enumerate(texts)]
+    docs = documents(spark, rows, "doc_id BIGINT, text STRING, source STRING")
+    cleaned = corpus_pipeline.strip_boilerplate(spark, docs, "")
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate([*copies, *own, *[""] * 24]))
+    kept = corpus_pipeline.keep_one_of_each(spark, cleaned, "")
+    assert sorted(row.text for row in kept.collect()) == sorted([copies[0], *own, ""])
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, [], [], [])).collect() == []

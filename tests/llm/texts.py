@@ -13,6 +13,9 @@ SCHEMA = "doc_id BIGINT, text STRING"
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = ("doc", "doc_order", "text_hash", "row", "shard", "start", "original", "_slot", "a.b")
 
+# Names of the columns that the operators add.
+OUTPUTS = ("score", "matches", "contaminated", "removed_lines", "n_words", "removed_spans")
+
 _SYLLABLES = "ba de fi go ku la me ni po ru sa té vü zo".split()
 
 
