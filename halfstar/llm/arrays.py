@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from halfstar.functions.arrays import bounded_runs, offsets_of, run_offsets
+
 # Word-level arrays take some twenty times the memory of their text, so batches are cut this small.
 SLICE_BYTES = 1 << 20
 
@@ -32,24 +34,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def offsets_of(sizes) -> np.ndarray:
-    """Where consecutive groups of these sizes begin, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def unfold(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every member of groups of these sizes, its group and its place in the group."""
-    groups = np.repeat(np.arange(len(sizes)), sizes)
-    return groups, np.arange(len(groups)) - offsets_of(sizes)[groups]
-
-
-def run_offsets(values: np.ndarray) -> np.ndarray:
-    """Where the runs of equal values begin, and where the last one ends."""
-    changes = np.ones(len(values) + 1, dtype=bool)
-    changes[1:-1] = values[1:] != values[:-1]
-    return np.flatnonzero(changes)
-
-
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` places lie in any of the ranges from a start up to its end."""
     steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
@@ -79,12 +63,6 @@ def joined_rows(column: pa.Array | pa.ChunkedArray, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
-def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive slices, in each of which the sizes stay within ``limit`` but for the last."""
-    for start, end in pairwise(run_offsets(offsets_of(sizes)[:-1] // limit)):
-        yield slice(start, end)
-
-
 def bounded_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive slices of a column, each within ``limit`` bytes but for its last value."""
     return bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
@@ -105,14 +83,6 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Ta
         yield pa.Table.from_batches(piece for _, piece in pieces)
 
 
-def coded(values: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-    """The distinct values in order of appearance, and each value's place among them."""
-    encoded = values.dictionary_encode()
-    if isinstance(encoded, pa.ChunkedArray):
-        encoded = encoded.combine_chunks()
-    return encoded.dictionary, encoded.indices.to_numpy()
-
-
 def text_function(
     function: Callable[..., pa.Array], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[..., Column]:

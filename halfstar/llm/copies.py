@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import binary_rows, joined_rows, mix, offsets_of, text_function, unfold
+from halfstar.functions.arrays import offsets_of, unfold
+from halfstar.llm.arrays import binary_rows, joined_rows, mix, text_function
 from halfstar.llm.components import component_roots, with_root
 from halfstar.llm.corpus import keyed, stored
 from halfstar.llm.words import Words, window_hashes

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import coded
+from halfstar.functions.arrays import coded
 from halfstar.llm.corpus import stored
 from halfstar.llm.vocabulary import MIN_DOCUMENTS, frequent_terms, never_null, term_counts
 from halfstar.operators.joins import lookup

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import run_offsets, unfold
+from halfstar.functions.arrays import run_offsets, unfold
 from halfstar.llm.corpus import stored
 from halfstar.llm.length_buckets import BucketSearch, bucket_index
 from halfstar.llm.sharded_search import SHARD_COMPONENTS, Arrays, ShardedIndex

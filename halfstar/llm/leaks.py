@@ -13,7 +13,8 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 
-from halfstar.llm.arrays import bounded_runs, find, offsets_of, run_offsets, unfold
+from halfstar.functions.arrays import bounded_runs, offsets_of, run_offsets, unfold
+from halfstar.llm.arrays import find
 from halfstar.llm.simhash import hamming_index, window_fingerprints, within_radius
 from halfstar.llm.words import Words, window_hashes
 

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.llm.arrays import bounded_runs, coded, find, joined_rows, mix, offsets_of, unfold
+from halfstar.functions.arrays import bounded_runs, coded, offsets_of, unfold
+from halfstar.llm.arrays import find, joined_rows, mix
 from halfstar.llm.weighted_minhash import Similarity
 
 # A token that more pairs than this share is a column of a matrix product; others go pair by pair.

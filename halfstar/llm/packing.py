@@ -15,15 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import (
-    binary_rows,
-    bounded_slices,
-    joined_rows,
-    mix,
-    offsets_of,
-    text_function,
-    unfold,
-)
+from halfstar.functions.arrays import offsets_of, unfold
+from halfstar.llm.arrays import binary_rows, bounded_slices, joined_rows, mix, text_function
 from halfstar.llm.corpus import KEY, keyed, stored
 from halfstar.llm.hilbert import hilbert_keys
 from halfstar.llm.tokens import BatchEncoder

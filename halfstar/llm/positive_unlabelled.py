@@ -18,7 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from halfstar.llm.arrays import binary_rows, joined_rows, offsets_of
+from halfstar.functions.arrays import offsets_of
+from halfstar.llm.arrays import binary_rows, joined_rows
 
 # Each step costs a job, so they are few. Their size falls evenly from the first to nothing.
 STEPS = 20

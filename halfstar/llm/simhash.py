@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from halfstar.llm.arrays import find, run_offsets, unfold
+from halfstar.functions.arrays import run_offsets, unfold
+from halfstar.llm.arrays import find
 
 # A fingerprint is indexed under each of its blocks.
 BLOCK_BITS = 16

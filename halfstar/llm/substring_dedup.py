@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import ROW_BYTES, coded, covered, run_offsets, text_function
+from halfstar.functions.arrays import coded, run_offsets
+from halfstar.llm.arrays import ROW_BYTES, covered, text_function
 from halfstar.llm.corpus import KEY, KEY_SCHEMA, annotate, keyed, stored
 from halfstar.llm.totals import SHARD_BYTES, Shards, Total, shard_rows
 from halfstar.llm.words import Words, window_hashes

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from halfstar.llm.arrays import binary_rows, offsets_of
+from halfstar.functions.arrays import offsets_of
+from halfstar.llm.arrays import binary_rows
 
 PIECES_PER_CALL = 256
 

@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 from pyspark.sql import DataFrame
 
-from halfstar.llm.arrays import run_offsets
+from halfstar.functions.arrays import run_offsets
 from halfstar.llm.sharded_search import SHARD_COMPONENTS, Arrays, ShardedIndex
 from halfstar.llm.vectors import Leaders, as_scores, complete_vectors, product_type
 from halfstar.runtime import keeps_only_result

@@ -27,7 +27,8 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from halfstar.llm.arrays import binary_rows, joined_rows, offsets_of, run_offsets, text_blocks
+from halfstar.functions.arrays import offsets_of, run_offsets
+from halfstar.llm.arrays import binary_rows, joined_rows, text_blocks
 from halfstar.llm.corpus import LARGE_ROWS, stored
 from halfstar.runtime import shuffle_partitions
 

@@ -6,8 +6,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.arrays import run_offsets, unfold
 from halfstar.functions.sql import double, quoted
-from halfstar.llm.arrays import run_offsets, unfold
 
 # Scores further from 0 than this are reported as this, with their sign.
 LARGEST = 2**63 - 1

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import bounded_slices, coded, offsets_of, run_offsets, text_blocks
+from halfstar.functions.arrays import coded, offsets_of, run_offsets
+from halfstar.llm.arrays import bounded_slices, text_blocks
 from halfstar.llm.corpus import stored
 from halfstar.llm.words import Words
 from halfstar.operators.joins import lookup

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.llm.arrays import binary_rows, bounded_slices, mix, offsets_of, run_offsets, unfold
+from halfstar.functions.arrays import offsets_of, run_offsets, unfold
+from halfstar.llm.arrays import binary_rows, bounded_slices, mix
 from halfstar.llm.corpus import KEY, KEY_SCHEMA
 from halfstar.llm.words import Words, window_hashes
 

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.llm.arrays import GOLDEN, mix, offsets_of, unfold
+from halfstar.functions.arrays import offsets_of, unfold
+from halfstar.llm.arrays import GOLDEN, mix
 
 WHITESPACE = string.whitespace.encode()
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())

@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from halfstar.functions.arrays import offsets_of
 from halfstar.llm import positive_unlabelled
-from halfstar.llm.arrays import offsets_of
 from halfstar.llm.corpus import stored
 from halfstar.llm.positive_unlabelled import (
     ENTRY,
