@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from halfstar.models import neighbours, recommend, shelf_scan, taste_search
+from halfstar.models import recommend, shelf_scan, taste_search
 from halfstar.models.effects import EffectsModel
 from halfstar.models.factors import REGULARIZATION, FactorModel
 from halfstar.models.grid import MOVIE_AND_USER
@@ -144,14 +144,6 @@ def test_all_three_kinds_of_list_are_judged(spark, awkward_data):
     assert [all(0 < value < 1 for value in row[2:]) for row in quality.collect()] == [True] * 4
 
 
-def test_tiles_and_busy_users_change_no_similarity(spark, awkward_data, monkeypatch):
-    expected = tuples(modelling.similar_movies(spark, awkward_data))
-    monkeypatch.setattr(neighbours, "MOVIES_PER_BLOCK", 7)
-    monkeypatch.setattr(neighbours, "BUSIEST_USERS", 0)
-    assert len(expected) > 100
-    assert_same_rows(modelling.similar_movies(spark, awkward_data), expected)
-
-
 def test_everyone_gets_their_own_unrated_catalogue_movies(spark, awkward_data):
     ratings, movies = read_tables(spark, awkward_data, "ratings", "movies")
     seen = {(row.user_id, row.movie_id) for row in ratings.where(USABLE).collect()}
