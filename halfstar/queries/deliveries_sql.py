@@ -107,3 +107,17 @@ errors AS (
 SELECT *, (model = 'retrained') = coalesce(
            sum(if(model = 'current', rmse, -rmse)) OVER () > 1e-9, false) AS is_live
 FROM errors"""
+
+# All that ``onboard_new_users`` returns, but for its learned ``pred``.
+NEWCOMER_BASELINES = f"""
+WITH {PARSED_RATINGS},
+training AS (SELECT *, avg(rating) OVER () AS mu FROM ratings WHERE {USABLE}),
+usual AS (
+    SELECT movie_id, mu + sum(rating - mu) / (count(*) + 5) AS expected
+    FROM training GROUP BY movie_id, mu),
+theirs AS (
+    FROM parsed_ratings JOIN usual USING (movie_id) ANTI JOIN training USING (user_id)
+    WHERE {USABLE})
+SELECT user_id, movie_id, rating, ts, count(*) FILTER (ts % 5 <> 0) OVER own AS n_known,
+       expected + sum(if(ts % 5 <> 0, rating - expected, 0)) OVER own / (n_known + 5) AS baseline
+FROM theirs WINDOW own AS (PARTITION BY user_id) QUALIFY ts % 5 = 0"""

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.models.point_in_time import effects_before
 from halfstar.operators import features, split
 from halfstar.operators.joins import rows_without_twin
 from halfstar.operators.quality import audit_ratings
-from halfstar.plans import maintenance
+from halfstar.plans import consolidation, maintenance
 from halfstar.queries.support import output_folder
-from halfstar.runtime import materialize
+from halfstar.runtime import materialize, step
 from halfstar.sources.tables import read_table, read_tables
-from halfstar.sources.versioned import VersionedFolder
+from halfstar.sources.versioned import VersionedFolder, store_table
 
 
 def ratings_quality_audit(spark: SparkSession, data: str) -> DataFrame:
@@ -54,3 +55,17 @@ def write_featured_ratings(spark: SparkSession, data: str, output: str | None =
     ratings, movies = read_tables(spark, data, "ratings", "movies")
     folder = output_folder(spark, output, "featured-ratings")
     return maintenance.write_featured_ratings(ratings, movies, folder)
+
+
+def merge_duplicate_movies(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Fold movies that share a title into the most rated one; store catalogue, map and ratings."""
+    ratings, movies = read_tables(spark, data, "ratings", "movies")
+    folder = output_folder(spark, output, "merged-movies")
+    return consolidation.merge_duplicate_movies(ratings, movies, folder).table("ratings")
+
+
+def point_in_time_features(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Store each rating with the mean and effects known just before it, which leak no future."""
+    folder = output_folder(spark, output, "point-in-time")
+    with step(spark):
+        return store_table(effects_before(read_table(spark, data, "ratings")), folder, "features")

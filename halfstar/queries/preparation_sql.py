@@ -1,6 +1,13 @@
 """What the jobs of ``preparation`` return, in DuckDB SQL."""
 
-from halfstar.queries.shared_sql import ON_SCALE, RELEASE_YEAR, REVIEW_WEEK, TRIMMED_TITLE, featured
+from halfstar.queries.shared_sql import (
+    ON_SCALE,
+    RELEASE_YEAR,
+    REVIEW_WEEK,
+    TRIMMED_TITLE,
+    USABLE,
+    featured,
+)
 
 QUALITY_AUDIT = f"""
 WITH flagged AS (
@@ -42,10 +49,37 @@ FROM (SELECT *, {TRIMMED_TITLE} AS trimmed, {RELEASE_YEAR} AS release_year FROM
 
 REVIEW_DELAYS = f"""
 SELECT user_id, movie_id, ts, review_date, {REVIEW_WEEK} AS review_week, review_delay,
-       CAST(year(review_week) - release_year AS INTEGER) AS week_delay
+       TRY_CAST(year(review_week) - release_year AS INTEGER) AS week_delay
 FROM {featured("ratings")}"""
 
 FEATURED_RATINGS = f"""
 SELECT user_id, movie_id, rating, ts, {TRIMMED_TITLE} AS title, genres,
        release_year, review_date, review_year, review_delay
 FROM {featured("ratings")}"""
+
+RATINGS_OF_MAIN_ENTRIES = """
+WITH counts AS (SELECT movie_id, count(*) AS n FROM ratings GROUP BY ALL),
+entries AS (
+    SELECT movie_id AS old_id,
+           if(title <> '', first(movie_id) OVER main_first, movie_id) AS main_id
+    FROM movies LEFT JOIN counts USING (movie_id)
+    WINDOW main_first AS (PARTITION BY title ORDER BY n DESC NULLS LAST, movie_id))
+SELECT user_id, coalesce(main_id, r.movie_id) AS movie_id, rating, ts, r.movie_id AS old_movie_id,
+       title, genres
+FROM ratings r LEFT JOIN entries ON old_id = r.movie_id
+     LEFT JOIN movies m ON m.movie_id = main_id"""
+
+_EARLIER = "ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+EFFECTS_BEFORE = f"""
+WITH known AS (
+    SELECT user_id, movie_id, rating, ts, avg(rating) OVER overall AS mu,
+           count(*) OVER same_movie AS movie_n, sum(rating) OVER same_movie AS stars
+    FROM ratings WHERE {USABLE} AND ts IS NOT NULL
+    WINDOW overall AS ({_EARLIER}), same_movie AS (PARTITION BY movie_id {_EARLIER})),
+by_movie AS (
+    SELECT * EXCLUDE stars, coalesce((stars - movie_n * mu) / (movie_n + 5), 0) AS movie_effect
+    FROM known)
+SELECT *, count(*) OVER same_user AS user_n,
+       coalesce(sum(rating - mu - movie_effect) OVER same_user, 0) / (user_n + 5) AS user_effect
+FROM by_movie WINDOW same_user AS (PARTITION BY user_id {_EARLIER})"""

@@ -38,7 +38,7 @@ def featured(table: str, movies: str = "movies") -> str:
     """A subquery for all rows of a rating table with their movie and date features."""
     return f"""(
         SELECT *, {REVIEW_DATE} AS review_date, CAST(year(review_date) AS INTEGER) AS review_year,
-               review_year - release_year AS review_delay
+               TRY_CAST(year(review_date) - release_year AS INTEGER) AS review_delay
         FROM {table} LEFT JOIN (SELECT *, {RELEASE_YEAR} AS release_year FROM {movies})
              USING (movie_id))"""
 
