@@ -52,6 +52,9 @@ def pack_documents(
     packed. A long text fills as many sequences as it needs. Other columns are ignored, and no rows
     give no rows.
 
+    The pieces are cut from a scratch table of all ids as they are read, which spares a second copy
+    of the corpus. Write them within a ``runtime.step`` to have that table removed right after.
+
     Args:
         tokenizer_file: a file of the ``tokenizers`` library, which executors need not have.
 
@@ -70,9 +73,11 @@ def pack_documents(
 
     returns = "ids BINARY, doc_tokens BIGINT, vector BINARY"
     encoded = keyed(docs).withColumn("text", text_function(encode, returns, ENCODING_BYTES)("text"))
-    tokens = stored(
-        encoded.selectExpr("doc_id", *KEY, "text.*", "monotonically_increasing_id() AS row")
-    )
+    encoded = encoded.selectExpr("doc_id", *KEY, "text.*", "monotonically_increasing_id() AS row")
+    try:
+        tokens = stored(encoded)
+    finally:
+        fields.unpersist()
     placed = tokens.select("row", "doc_id", "ids", "doc_tokens").join(_positions(tokens), "row")
     cut = partial(_cut, sequence_length=sequence_length, stored_type=stored_type)
     return placed.mapInArrow(cut, _PIECES)
