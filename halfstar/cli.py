@@ -13,10 +13,16 @@ from halfstar.operators.features import ROUNDINGS
 from halfstar.operators.quality import movie_line_problems
 from halfstar.plans import ingest, maintenance
 from halfstar.plans.analysis import Analysis, Settings
+from halfstar.plans.onboarding import Onboarding
 from halfstar.plans.promotion import CATALOGUE
 from halfstar.queries.catalog import QUERIES
 from halfstar.session import get_session
-from halfstar.sources.delimited import read_lines, read_numbered_lines, stream_lines
+from halfstar.sources.delimited import (
+    read_lines,
+    read_numbered_lines,
+    read_rating_files,
+    stream_lines,
+)
 from halfstar.sources.versioned import VersionedFolder, store_table
 from halfstar.streaming.jobs import RatingIngest
 
@@ -96,6 +102,14 @@ def predict(options: argparse.Namespace) -> None:
     _show(store_table(scored, options.output, "predictions"))
 
 
+def onboard(options: argparse.Namespace) -> None:
+    """Learn the new users in delivered rating files from a stored factor model, and store them."""
+    spark = get_session()
+    onboarding = Onboarding(spark, options.model, options.output)
+    onboarding.add(read_rating_files(spark, options.ratings))
+    _show(onboarding.newcomers().selectExpr("count(*) AS n_users", "sum(n) AS n_ratings"))
+
+
 def query(options: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder."""
     function = QUERIES[options.name]
@@ -159,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     scoring.add_argument(
         "--fallback", action="store_true", help="also predict for unseen users and movies"
     )
+    command(onboard, "model", "ratings", "output")
     ready_made = command(query, "data")
     ready_made.add_argument("name", choices=QUERIES, metavar="name", help="see list-queries")
     ready_made.add_argument("--output", help=_PATH_HELP["output"])

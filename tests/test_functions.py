@@ -142,3 +142,9 @@ def test_student_multiplier_encloses_the_level_at_fractional_degrees(degrees):
     midpoints = ((step + 0.5) * limit / steps for step in range(steps))
     area = sum((1 + t * t / degrees) ** (-(degrees + 1) / 2) for t in midpoints) * limit / steps
     assert 2 * area * scale / math.sqrt(degrees * math.pi) == pytest.approx(0.95, abs=1e-8)
+
+
+def test_a_delay_beyond_32_bits_is_null(spark):
+    rows = [(year, date(2000, 1, 1)) for year in (-(2**31), 2001 - 2**31, 2**31 - 1)]
+    delays = helpers.frame(spark, rows, "y INT, d DATE").select(dates.years_since("y", "d"))
+    helpers.assert_same_rows(delays, [(None,), (2**31 - 1,), (2001 - 2**31,)])
