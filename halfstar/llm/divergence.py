@@ -7,27 +7,30 @@ so no result depends on the order of summation.
 
 Most terms are absent from most sources, and have their source's *blank* share there. A pair's sum
 therefore starts as if all terms were absent from both, and is corrected for those that occur. The
-corrections are summed in tiles of bounded size, so no row is ever made for a term and two sources.
+corrections are summed in tiles of one slice of the vocabulary and two blocks of sources, so no row
+is ever made for a term and two sources.
 """
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.arrays import coded
+from halfstar.functions.arrays import offsets_of
 from halfstar.llm.corpus import stored
-from halfstar.llm.vocabulary import MIN_DOCUMENTS, frequent_terms, never_null, term_counts
+from halfstar.llm.parcels import unpacked
+from halfstar.llm.vocabulary import MIN_DOCUMENTS, Vocabulary
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import top_per_group
-from halfstar.runtime import keeps_only_result
+from halfstar.runtime import keeps_only_result, shuffle_partitions
 
-SCALE = 10**9
 TOP_TERMS = 200
 
-# A tile holds about this many terms of two blocks of about this many sources.
-TILE_TERMS = 2048
+# A share has this many digits in this base.
+_DIGITS, _BASE = 3, 1000
+SCALE = _BASE**_DIGITS
+
+# A block holds about this many sources.
 TILE_SOURCES = 32
 
 _GROUP = ["lang", "source"]
@@ -50,84 +53,108 @@ def source_divergence(
         are the ``top_terms`` that the source has and favours most, and the value their divergence
         from the language's share. Ranks run from 1 by falling value, ties by the item's bytes.
     """
-    vocabulary = frequent_terms(docs, min_documents).drop("n_docs")
-    counts = lookup(stored(term_counts(docs)), ["lang", "term"], vocabulary, how="left_semi")
-    counts = stored(counts)
-    groups = stored(_groups(docs, counts, vocabulary))
-    shares = lookup(counts, _GROUP, groups).withColumn("share", F.expr(_share("n", "total")))
-    shares = stored(shares)
+    vocabulary = Vocabulary.of(docs, min_documents)
+    groups = stored(_weighed_groups(vocabulary))
 
     order = [F.desc("value"), "item"]
     rank = F.row_number().over(Window.partitionBy(_GROUP).orderBy(*order))
-    pairs = _pair_values(shares, groups).withColumn("rank", rank)
-    terms = top_per_group(_term_values(shares), _GROUP, order, top_terms)
+    pairs = _pair_values(vocabulary, groups).withColumn("rank", rank)
+    terms = top_per_group(_term_values(vocabulary, groups, top_terms), _GROUP, order, top_terms)
     both = pairs.withColumn("part", F.lit("pair")).union(terms.withColumn("part", F.lit("term")))
     return both.select(*_GROUP, "part", "item", "value", "rank")
 
 
-def _groups(docs: DataFrame, counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Every source with its ``total``, and its language's ``lang_total, n_sources, n_terms``."""
-    present = never_null(docs, *_GROUP).withColumn("n", F.lit(0))
-    sources = present.union(counts.drop("term")).groupBy(_GROUP).agg(F.expr("sum(n) AS total"))
-    sources = stored(sources)
-    sizes = sources.selectExpr("lang", "total AS lang_total", "1 AS n_sources", "0 AS n_terms")
-    sizes = sizes.union(vocabulary.selectExpr("lang", "0", "0", "1"))
-    languages = sizes.groupBy("lang").agg(*(F.sum(name).alias(name) for name in sizes.columns[1:]))
-    return lookup(sources, "lang", stored(languages))
+def shares(counts: np.ndarray | int, weights: np.ndarray | int) -> np.ndarray:
+    """The shares of counts in smoothed totals, by a long division that stays within 64 bits."""
+    quotients, remainders = 0, counts + 1
+    for _ in range(_DIGITS):
+        digits, remainders = np.divmod(_BASE * remainders, weights)
+        quotients = _BASE * quotients + digits
+    return 1 + quotients
+
+
+def _divergence(own: np.ndarray, references: np.ndarray) -> np.ndarray:
+    return (own - references) ** 2 // references
 
 
-def _share(count: str, total: str) -> str:
-    return f"1 + CAST({count} + 1 AS DECIMAL(20)) * {SCALE} DIV greatest({total} + n_terms, 1)"
+def _weighed_groups(vocabulary: Vocabulary) -> DataFrame:
+    """The groups with ``n_terms, n_sources`` and the smoothed totals ``weight, lang_weight``."""
+    totals = vocabulary.counts.groupBy("group").agg(F.expr("sum(total) AS total"))
+    groups = stored(vocabulary.groups.join(totals, "group", "left").fillna(0, ["total"]))
+    terms = vocabulary.slices().join(vocabulary.terms, "slice")
+    sizes = groups.selectExpr("lang", "total AS lang_total", "1 AS n_sources", "0 AS n_terms")
+    sizes = sizes.union(terms.selectExpr("lang", "0", "0", "n_terms"))
+    languages = sizes.groupBy("lang").agg(*(F.sum(name).alias(name) for name in sizes.columns[1:]))
+    return lookup(groups, "lang", stored(languages)).selectExpr(
+        "* EXCEPT (total, lang_total)",
+        "greatest(total + n_terms, 1) AS weight",
+        "lang_total + n_terms AS lang_weight",
+    )
 
 
-def _term_values(shares: DataFrame) -> DataFrame:
-    """The divergence of each term that a source has more of than its language does."""
-    overall = stored(shares.groupBy("lang", "term").agg(F.expr("sum(n) AS lang_n")))
-    compared = lookup(shares, ["lang", "term"], overall)
-    compared = compared.withColumn("usual", F.expr(_share("lang_n", "lang_total")))
-    value = "(share - usual) * (share - usual) DIV usual AS value"
-    return compared.where("share > usual").selectExpr(*_GROUP, "term AS item", value)
+def _term_values(vocabulary: Vocabulary, groups: DataFrame, top_terms: int) -> DataFrame:
+    """Each slice's ``top_terms`` of those that a source has more of than its language does."""
+
+    def favoured(terms: pa.Table, sources: pa.Table) -> pa.Table:
+        terms = unpacked(terms["terms"][0])
+        usual = shares(terms["n"].to_numpy(), sources["lang_weight"][0].as_py())
+        found = []
+        for row, (content, weight) in enumerate(zip(sources["counts"], sources["weight"])):
+            place, own = _own_shares(content, weight.as_py())
+            more = own > usual[place]
+            place, values = place[more], _divergence(own[more], usual[place[more]])
+            best = np.argsort(-values, kind="stable")[:top_terms]
+            found.append(np.stack([np.full(len(best), row), place[best], values[best]]))
+        row, place, values = np.hstack(found)
+        named = sources.select(_GROUP).take(row).append_column("item", terms["term"].take(place))
+        return named.append_column("value", pa.array(values))
+
+    sources = lookup(vocabulary.counts, "group", groups).groupBy("slice")
+    values = vocabulary.terms.groupBy("slice").cogroup(sources).applyInArrow(
+        favoured, "lang STRING, source STRING, item BINARY, value BIGINT"
+    )
+    return values.withColumn("item", F.col("item").cast("string"))
 
 
-def _pair_values(shares: DataFrame, groups: DataFrame) -> DataFrame:
-    """The divergence of each source from each other one. A row without a term is a blank share."""
-    n_slices = f"(n_terms DIV {TILE_TERMS} + 1)"
+def _pair_values(vocabulary: Vocabulary, groups: DataFrame) -> DataFrame:
+    """The divergence of each source from each other one. Every source attends every slice."""
     n_blocks = f"(n_sources DIV {TILE_SOURCES} + 1)"
-    common = [*_GROUP, "n_sources", "n_terms"]
-    present = shares.selectExpr(*common, "term", "share", f"pmod(xxhash64(term), {n_slices}) slice")
-    blanks = groups.selectExpr(
-        *common, "NULL", _share("0", "total"), f"explode(sequence(0, {n_slices} - 1))"
-    )
-    placed = present.union(blanks).selectExpr(
-        "* EXCEPT (n_sources)",
+    attending = lookup(groups, "lang", stored(vocabulary.slices()), how="inner")
+    placed = attending.join(vocabulary.counts.hint("merge"), ["slice", "group"], "left").selectExpr(
+        *_GROUP,
+        "slice",
+        "counts",
+        "weight",
+        "IF(slice = first_slice, n_terms, 0) AS n_absent",
         f"pmod(xxhash64(source), {n_blocks}) AS block",
         f"explode(sequence(0, {n_blocks} - 1)) AS other_block",
     )
-    blocks = [edge("block", "other_block") for edge in (F.least, F.greatest)]
-    parts = placed.groupBy("lang", "slice", *blocks).applyInArrow(
-        lambda tile: _tile_values(tile), "lang STRING, source STRING, item STRING, value BIGINT"
+    tile = F.expr("shiftleft(least(block, other_block), 32) + greatest(block, other_block)")
+    tiles = placed.withColumn("tile", tile)
+    tiles = tiles.repartition(shuffle_partitions(groups.sparkSession), "slice", "tile")
+    parts = tiles.groupBy("slice", "tile").applyInArrow(
+        _tile_values, "lang STRING, source STRING, item STRING, value BIGINT"
     )
     return parts.groupBy(*_GROUP, "item").agg(F.expr("sum(value) AS value"))
 
 
-def _tile_values(tile: pa.Table) -> pa.Table:
-    """What the terms of a tile add to its pairs of sources; in the first slice, also the start."""
-    sources = tile.filter(pc.field("term").is_null())
-    present = tile.filter(pc.field("term").is_valid())
-    blank = sources["share"].to_numpy()
-    terms, term = coded(present["term"])
-    owner = pc.index_in(present["source"], sources["source"]).to_numpy()
-    shares = np.tile(blank, (len(terms), 1))
-    shares[term, owner] = present["share"].to_numpy()
+def _tile_values(sources: pa.Table) -> pa.Table:
+    """What a slice's terms add to the pairs of a tile; in a language's first, also their start."""
+    weights = sources["weight"].to_numpy()
+    blank = shares(0, weights)
+    places, owns = zip(*map(_own_shares, sources["counts"], weights))
+    sizes = [len(own) for own in owns]
+    place, present, absent = np.concatenate(places), np.concatenate(owns), np.repeat(blank, sizes)
 
     if_absent = _divergence(blank[:, None], blank)
-    values = if_absent * (tile["n_terms"][0].as_py() if tile["slice"][0].as_py() == 0 else 0)
-    for source in range(len(blank)):
-        theirs = shares[term[owner == source]]
-        own = theirs[:, [source]]
-        values[:, source] += (_divergence(blank, own) - if_absent[:, source]).sum(axis=0)
-        gains = _divergence(own, theirs) - _divergence(blank[source], theirs)
-        values[source] += gains.sum(axis=0)
+    values = if_absent * sources["n_absent"][0].as_py()
+    for other in range(len(sources)):
+        kinds, times = np.unique_counts(owns[other])
+        values[:, other] += (_divergence(blank[:, None], kinds) - if_absent[:, [other]]) @ times
+        theirs = np.full(place.max(initial=0) + 1, blank[other])
+        theirs[places[other]] = owns[other]
+        gains = _divergence(present, theirs[place]) - _divergence(absent, theirs[place])
+        values[:, other] += np.diff(offsets_of(gains)[offsets_of(sizes)])
 
     wanted = sources["other_block"].to_numpy()[:, None] == sources["block"].to_numpy()
     np.fill_diagonal(wanted, False)
@@ -136,5 +163,7 @@ def _tile_values(tile: pa.Table) -> pa.Table:
     return pairs.append_column("value", pa.array(values[wanted]))
 
 
-def _divergence(shares: np.ndarray, references: np.ndarray) -> np.ndarray:
-    return (shares - references) ** 2 // references
+def _own_shares(counts: pa.BinaryScalar, weight: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the terms that a source has in a slice, and their shares."""
+    place, n = unpacked(counts).columns if counts.is_valid else np.empty((2, 0), np.int64)
+    return np.asarray(place), shares(np.asarray(n), weight)

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.arrays import coded, run_offsets
 from halfstar.llm.arrays import ROW_BYTES, covered, text_function
 from halfstar.llm.corpus import KEY, KEY_SCHEMA, annotate, keyed, stored
-from halfstar.llm.totals import SHARD_BYTES, Shards, Total, shard_rows
+from halfstar.llm.parcels import unpacked
+from halfstar.llm.totals import SHARD_BYTES, Shards, Total
 from halfstar.llm.words import Words, window_hashes
 from halfstar.operators.joins import lookup
 from halfstar.runtime import keeps_only_result
@@ -111,7 +112,7 @@ def _shown_to_witnesses(claims: DataFrame, shards: Shards, size: int) -> DataFra
     witnesses = shards.table.join(sittings.hint("merge"), "shard").groupBy("shard", "turn")
 
     def compare(shown: pa.Table, witness: pa.Table) -> pa.Table:
-        own = shard_rows(witness["rows"][0])
+        own = unpacked(witness["rows"][0])
         both = pa.concat_tables([own, shown.select(own.column_names).cast(own.schema)])
         return _LaterRepeats(both, size).verdicts_after(len(own))
 

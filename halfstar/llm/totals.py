@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from halfstar.functions.arrays import offsets_of, run_offsets
 from halfstar.llm.arrays import binary_rows, joined_rows, text_blocks
 from halfstar.llm.corpus import LARGE_ROWS, stored
+from halfstar.llm.parcels import packed, unpacked
 from halfstar.runtime import shuffle_partitions
 
 # A task needs about twenty times this much memory. Larger shards send fewer, fuller messages.
@@ -97,7 +98,7 @@ class Shards:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = TaskContext.get().partitionId() * _SHARDS_PER_PARTITION
             for shard, rows in enumerate(text_blocks(batches, shard_bytes), first):
-                content = _packed(rows.append_column("shard", pa.repeat(shard, len(rows))))
+                content = packed(rows.append_column("shard", pa.repeat(shard, len(rows))))
                 yield pa.record_batch({"shard": [shard], "size": [rows.nbytes], "rows": [content]})
 
         schema = "shard BIGINT, size BIGINT, rows BINARY"
@@ -118,13 +119,13 @@ class Shards:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for shard, rows in zip(batch["shard"], batch["rows"]):
-                    yield _questions(read(shard_rows(rows)), total, shard, n_buckets)
+                    yield _questions(read(unpacked(rows)), total, shard, n_buckets)
 
         def answer(questions: pa.Table) -> pa.Table:
             return _answers(questions, total)
 
         def finish(shard: pa.Table, answers: pa.Table) -> pa.Table:
-            windows = read(shard_rows(shard["rows"][0]))
+            windows = read(unpacked(shard["rows"][0]))
             totals = joined_rows(answers.sort_by("bucket")["values"], total.value_type)
             _, asked_as = np.unique(total.shortened(windows.hashes), return_inverse=True)
             return windows.result(totals.astype(np.int64)[asked_as])
@@ -136,20 +137,6 @@ class Shards:
         return self.table.groupBy("shard").cogroup(answers).applyInArrow(finish, schema)
 
 
-def shard_rows(content: pa.BinaryScalar) -> pa.Table:
-    """The rows in a value of the column ``rows``."""
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(content.as_buffer(), options=options).read_all()
-
-
-def _packed(rows: pa.Table) -> bytes:
-    content = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(content, rows.schema, options=options) as stream:
-        stream.write_table(rows)
-    return content.getvalue().to_pybytes()
-
-
 def _questions(
     windows: ShardWindows, total: Total, shard: pa.Scalar, n_buckets: int
 ) -> pa.RecordBatch:

@@ -2,36 +2,90 @@
 
 No term is in more documents than any of its prefixes. So short byte prefixes are counted first.
 Those in too few documents are discarded with every term under them, and the others are extended to
-twice their length, level by level, until only complete terms remain. A rare term, however long, is
-thus never counted beyond the prefix that gives it away.
+twice their length, level by level, until only complete terms remain. A rare term, however long,
+thus never travels further than the prefix that gives it away.
 
-A term is a run of ASCII letters and non-ASCII characters, with only A to Z lower-cased.
+Texts are read once, into *shards*: the tallies of bounded blocks of one language. At each level a
+shard sends each distinct prefix once to the *slice* that owns its hash, and hears back which of its
+stretches of terms are rare. Hashes only choose the slice; prefixes are compared byte for byte. A
+prefix of a third of all terms, or a term in every document, costs its slice one entry per shard.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from halfstar.functions.arrays import coded, offsets_of, run_offsets
-from halfstar.llm.arrays import bounded_slices, text_blocks
-from halfstar.llm.corpus import stored
+from halfstar.functions.arrays import coded, run_offsets
+from halfstar.llm.arrays import covered, text_blocks
+from halfstar.llm.corpus import LARGE_ROWS, stored
+from halfstar.llm.parcels import numbers_in, packed, parcelled, unpacked
+from halfstar.llm.tallies import prefix_bytes, prefix_runs, tally
 from halfstar.llm.words import Words
 from halfstar.operators.joins import lookup
-from halfstar.runtime import keeps_only_result
+from halfstar.operators.ordering import numbered, with_offsets
+from halfstar.runtime import keeps_only_result, materialize_with, shuffle_partitions
 
 MIN_DOCUMENTS = 3
-FIRST_PREFIX_BYTES = 4
 
 # A task sums up this much text before it emits anything, in about eight times the memory.
 BLOCK_BYTES = 16 << 20
 
-NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
+# A slice receives at most about this many counts, each of one term in one source of one shard.
+SLICE_COUNTS = 1 << 20
+
+_SHARD = "shard BIGINT, first_slice INT, n_slices INT"
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The frequent terms of each language and their counts by source, as ``packed`` tables.
+
+    Attributes:
+        groups: ``lang, source, group, first_slice, n_slices`` for every source that occurs.
+        terms: ``slice, n_terms, terms``, a table of ``term, n_docs, n`` in byte order.
+        counts: ``slice, group, total, counts``, a table of ``place, n`` among those terms.
+    """
+
+    groups: DataFrame
+    terms: DataFrame
+    counts: DataFrame
+
+    @classmethod
+    def of(cls, docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Vocabulary:
+        """From ``lang, source, text``, each empty if null. Every row counts as a document."""
+        docs = docs.selectExpr(*(f"nvl(string({c}), '') {c}" for c in ("lang", "source", "text")))
+        groups = numbered(docs.drop("text").distinct(), "group")
+        grouped = lookup(docs, ["lang", "source"], groups).drop("source")
+        schema = "lang STRING, size BIGINT, tally BINARY, undecided BINARY"
+        shards = grouped.mapInArrow(partial(_shards, block_bytes=BLOCK_BYTES), schema)
+        shards = stored(shards.withColumn("shard", F.monotonically_increasing_id()), **LARGE_ROWS)
+        languages = _sliced_languages(shards)
+        shards = lookup(shards, "lang", languages)
+
+        rare = reduce(DataFrame.union, _rare_stretches(shards, min_documents))
+        lists = ", ".join(f"{name} ARRAY<INT>" for name in ("n_docs", "n_groups", "group", "n"))
+        kept = _met(shards, "tally", rare, _kept, f"slice INT, term ARRAY<BINARY>, {lists}")
+        schema = "slice INT, group BIGINT, size BIGINT, content BINARY"
+        merged = stored(_by_slice(kept).applyInArrow(_merged, schema), **LARGE_ROWS)
+        return cls(
+            lookup(groups, "lang", languages),
+            merged.where("group IS NULL").drop("group").toDF("slice", "n_terms", "terms"),
+            merged.where("group IS NOT NULL").toDF("slice", "group", "total", "counts"),
+        )
+
+    def slices(self) -> DataFrame:
+        """``lang, slice`` for all slices, also those without terms. A language has at least one."""
+        each = "explode(sequence(first_slice, first_slice + n_slices - 1)) AS slice"
+        return self.groups.drop("source", "group").distinct().selectExpr("lang", each)
 
 
 @keeps_only_result
@@ -41,95 +95,157 @@ def frequent_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     A null language or text counts as empty, and every row as a document, repeated ones too. Texts
     and terms of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    schema = "lang STRING, term BINARY, n_docs ARRAY<BIGINT>"
-    undecided = stored(never_null(docs, "lang", "text").mapInArrow(_prefix_counts, schema))
-    complete = []
-    for level in count():
-        size = FIRST_PREFIX_BYTES << level
-        extended = undecided.withColumn("prefix", F.substring("term", 1, size))
-        counted = extended.groupBy("lang", "prefix").agg(F.expr(f"sum(n_docs[{level}]) AS n_docs"))
-        frequent = stored(counted.where(F.col("n_docs") >= min_documents))
-        # A prefix that falls short of the level's size has reached the end of its term.
-        complete.append(frequent.where(F.length("prefix") < size))
-        growing = frequent.where(F.length("prefix") == size).drop("n_docs")
-        if growing.isEmpty():
-            break
-        longer = extended.where(F.length("term") >= size)
-        survivors = lookup(longer, ["lang", "prefix"], growing, how="left_semi")
-        undecided = stored(survivors.drop("prefix"))
-    return reduce(DataFrame.union, complete).selectExpr("lang", "string(prefix) AS term", "n_docs")
-
-
-def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, n``: how often each term occurs in each source of a language."""
-    schema = "lang STRING, source STRING, term BINARY, n BIGINT"
-    in_blocks = never_null(docs, "lang", "source", "text").mapInArrow(_occurrences, schema)
-    by_term = in_blocks.groupBy("lang", "source", F.expr("string(term) AS term"))
-    return by_term.agg(F.expr("sum(n) AS n"))
-
-
-def never_null(docs: DataFrame, *columns: str) -> DataFrame:
-    """These columns as strings, a null as the empty one."""
-    return docs.selectExpr(*(f"coalesce(string({name}), '') AS {name}" for name in columns))
-
-
-def _prefix_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per term and level, the documents in which it is the first term with that level's prefix.
-
-    Summed over the terms under a prefix, that counts each document once.
-    """
-    for docs in _languages(batches):
-        terms, cells, _ = _tally(docs["text"], np.arange(len(docs)))
-        doc, term = cells >> 32, cells & 0xFFFFFFFF
-        n_levels = 1 + np.frexp(pc.binary_length(terms).to_numpy() // FIRST_PREFIX_BYTES)[1]
-        offsets = offsets_of(n_levels)
-        counts = np.zeros(offsets[-1], np.int64)
-        for level in range(n_levels.max(initial=0)):
-            unfinished = n_levels[term] > level
-            doc, term = doc[unfinished], term[unfinished]
-            _, prefixes = coded(pc.binary_slice(terms, 0, FIRST_PREFIX_BYTES << level))
-            firsts = term[run_offsets(doc << 32 | prefixes[term])[:-1]]
-            counts += np.bincount(offsets[firsts] + level, minlength=len(counts))
-        n_docs = pa.ListArray.from_arrays(offsets, counts)
-        lang = pa.repeat(docs["lang"][0], len(terms))
-        yield pa.record_batch({"lang": lang, "term": terms, "n_docs": n_docs})
-
-
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in _languages(batches):
-        sources, source_of = coded(docs["source"])
-        terms, cells, counts = _tally(docs["text"], source_of)
-        yield pa.record_batch(
-            {
-                "lang": pa.repeat(docs["lang"][0], len(cells)),
-                "source": sources.take(cells >> 32),
-                "term": terms.take(cells & 0xFFFFFFFF),
-                "n": counts,
-            }
-        )
 
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, content in zip(batch["lang"], batch["terms"]):
+                terms = unpacked(content).select(["term", "n_docs"])
+                yield from terms.add_column(0, "lang", pa.repeat(lang, len(terms))).to_batches()
 
-def _languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The documents in bounded tables of one language each."""
-    for block in text_blocks(batches, BLOCK_BYTES):
-        _, languages = coded(block["lang"])
-        order = np.argsort(languages, kind="stable")
+    vocabulary = Vocabulary.of(docs.selectExpr("lang", "'' AS source", "text"), min_documents)
+    terms = vocabulary.terms.join(vocabulary.slices().hint("merge"), "slice")
+    terms = terms.mapInArrow(listed, "lang STRING, term BINARY, n_docs BIGINT")
+    return terms.withColumn("term", F.col("term").cast("string"))
+
+
+def _shards(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, block_bytes):
+        languages, language = coded(block["lang"])
+        order = np.argsort(language, kind="stable")
         together = block.take(order)
-        for start, end in pairwise(run_offsets(languages[order])):
-            yield together[start:end]
-
-
-def _tally(texts: pa.ChunkedArray, groups: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The sorted terms, the sorted cells ``group << 32 | term`` that occur, and their counts."""
-    spellings, lengths = [], []
-    for rows in bounded_slices(texts):
-        words = Words.split(pc.ascii_lower(texts[rows]), NOT_LETTERS)
-        spellings.append(words.spellings())
-        lengths.append(words.counts)
-    terms, places = coded(pa.chunked_array(spellings))
+        for lang, (start, end) in zip(languages, pairwise(run_offsets(language[order]))):
+            terms = tally(together["text"][start:end], together["group"][start:end].to_numpy())
+            yield pa.record_batch(
+                {
+                    "lang": [lang],
+                    "size": [len(pc.list_flatten(terms["n"]))],
+                    "tally": [packed(terms)],
+                    "undecided": [packed(terms.drop_columns(["group", "n"]))],
+                }
+            )
+
+
+def _sliced_languages(shards: DataFrame) -> DataFrame:
+    """``lang, first_slice, n_slices``: slices of equal size, and at least one for every task."""
+    sizes = shards.groupBy("lang").agg(F.expr("sum(size) AS size"))
+    sizes, (total,) = materialize_with(sizes, "nvl(sum(size), 0)")
+    per_slice = min(SLICE_COUNTS, total // shuffle_partitions(shards.sparkSession) + 1)
+    sizes = sizes.selectExpr("lang", f"int(size DIV {per_slice}) + 1 AS n_slices")
+    placed = with_offsets(sizes, "first_slice", "n_slices", ["lang"])
+    return stored(placed.selectExpr("lang", "int(first_slice) AS first_slice", "n_slices"))
+
+
+def _rare_stretches(shards: DataFrame, min_documents: int) -> Iterator[DataFrame]:
+    """For each level, ``shard`` with lists of the ``first`` and ``last`` terms of rare prefixes."""
+    stretches = "first ARRAY<INT>, last ARRAY<INT>"
+    schema = f"slice INT, prefix ARRAY<BINARY>, n_docs ARRAY<INT>, {stretches}, shard BIGINT"
+    for level in count():
+        shards = shards.select("shard", "first_slice", "n_slices", "undecided")
+        questions = shards.mapInArrow(partial(_questions, level=level), schema)
+        rare = _by_slice(questions).applyInArrow(
+            lambda asked: _rare(asked, min_documents), f"shard BIGINT, {stretches}"
+        )
+        yield (rare := stored(rare))
+        extend = partial(_extended, level=level)
+        shards = _met(shards, "undecided", rare, extend, f"{_SHARD}, undecided BINARY")
+        if (shards := stored(shards, **LARGE_ROWS)).isEmpty():
+            return
+
+
+def _by_slice(parcels: DataFrame) -> GroupedData:
+    n_tasks = shuffle_partitions(parcels.sparkSession)
+    return parcels.repartitionById(n_tasks, "slice").groupBy("slice")
+
+
+def _met(
+    shards: DataFrame,
+    content: str,
+    rare: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What ``work`` makes of each shard and the rows of its ``content`` in no rare stretch."""
+
+    def meet(shard: pa.Table, stretches: pa.Table) -> pa.Table:
+        terms = unpacked(shard[content][0])
+        first, last = np.searchsorted(terms["place"], numbers_in(stretches, ("first", "last")))
+        return work(shard, terms.filter(~covered(first, last + 1, len(terms))))
+
+    shards = shards.select("shard", "first_slice", "n_slices", content).groupBy("shard")
+    return shards.cogroup(rare.groupBy("shard")).applyInArrow(meet, schema)
+
+
+def _addressed(entries: pa.Table, shard: pa.Table | pa.RecordBatch) -> pa.Table:
+    """Entries in parcels for the slices of a shard's language, by their first column's bytes."""
+    first, n_slices = (shard[name][0].as_py() for name in ("first_slice", "n_slices"))
+    hashes = Words.spelled(entries.column(0).combine_chunks()).hashes()
+    return parcelled(entries, "slice", first + (hashes % n_slices).astype(np.int32))
+
+
+def _questions(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
+    for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        terms = unpacked(shard["undecided"][0])
+        prefixes, edges = prefix_runs(terms["term"].combine_chunks(), level)
+        places, n_docs = terms["place"].to_numpy(), pc.list_element(terms["n_docs"], level)
+        entries = {
+            "prefix": prefixes,
+            "n_docs": np.add.reduceat(n_docs.to_numpy(), edges[:-1], dtype=np.int32),
+            "first": places[edges[:-1]],
+            "last": places[edges[1:] - 1],
+        }
+        asked = _addressed(pa.table(entries), shard)
+        asker = pa.repeat(shard["shard"][0], len(asked))
+        yield from asked.append_column("shard", asker).to_batches()
+
+
+def _rare(questions: pa.Table, min_documents: int) -> pa.Table:
+    _, prefix = coded(pc.list_flatten(questions["prefix"]))
+    n_docs, first, last = numbers_in(questions, ("n_docs", "first", "last"))
+    askers = np.repeat(questions["shard"].to_numpy(), pc.list_value_length(questions["first"]))
+    rare = np.bincount(prefix, n_docs)[prefix] < min_documents
+    return parcelled(pa.table({"first": first[rare], "last": last[rare]}), "shard", askers[rare])
+
+
+def _extended(shard: pa.Table, terms: pa.Table, level: int) -> pa.Table:
+    """The shard with those surviving terms that are not complete yet, if it has any."""
+    longer = terms.filter(pc.binary_length(terms["term"]).to_numpy() >= prefix_bytes(level))
+    shard = shard.drop_columns("undecided").append_column("undecided", pa.array([packed(longer)]))
+    return shard if len(longer) else shard[:0]
+
+
+def _kept(shard: pa.Table, terms: pa.Table) -> pa.Table:
+    by_level = terms["n_docs"].combine_chunks()
+    entries = {
+        "term": terms["term"],
+        "n_docs": by_level.values.take(by_level.offsets.to_numpy()[1:] - 1),
+        "n_groups": pc.list_value_length(terms["group"]),
+        "group": terms["group"],
+        "n": terms["n"],
+    }
+    return _addressed(pa.table(entries), shard)
+
+
+def _merged(parcels: pa.Table) -> pa.Table:
+    """A row without a group for the terms of a slice, and one for the counts of each group."""
+    terms, term = coded(pc.list_flatten(parcels["term"]))
     order = pc.sort_indices(terms).to_numpy()
-    cells = np.repeat(groups.astype(np.int64) << 32, np.concatenate(lengths))
-    cells |= np.argsort(order)[places]
-    cells.sort()
-    runs = run_offsets(cells)
-    return terms.take(order), cells[runs[:-1]], np.diff(runs)
+    term = np.argsort(order)[term]
+    n_docs, n_groups, group, n = numbers_in(parcels, ("n_docs", "n_groups", "group", "n"))
+    counted = np.repeat(term, n_groups)
+    overall = {"term": terms.take(order), "n_docs": _sums(term, n_docs), "n": _sums(counted, n)}
+    rows = [{"group": None, "size": len(terms), "content": packed(pa.table(overall))}]
+
+    cells, cell = np.unique_inverse(group.astype(np.int64) << 32 | counted)
+    counts = pa.table({"place": cells & 0xFFFFFFFF, "n": _sums(cell, n)})
+    for start, end in pairwise(run_offsets(cells >> 32)):
+        own = counts[start:end]
+        total = pc.sum(own["n"]).as_py()
+        rows.append({"group": cells[start] >> 32, "size": total, "content": packed(own)})
+    number = pa.repeat(parcels["slice"][0], len(rows))
+    return pa.Table.from_pylist(rows).append_column("slice", number)
+
+
+def _sums(places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    sums = np.zeros(places.max() + 1, np.int64)
+    np.add.at(sums, places, values.astype(np.int64))
+    return sums

@@ -41,6 +41,13 @@ class Words:
         """The words in lower case and without ASCII punctuation."""
         return cls.split(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
 
+    @classmethod
+    def spelled(cls, words: pa.Array) -> Words:
+        """The values of a binary column without nulls, as the words of one text."""
+        _, offsets, data = words.buffers()
+        edges = np.frombuffer(offsets, np.int32)[words.offset :][: len(words) + 1].astype(np.int64)
+        return cls(data.to_pybytes() + bytes(8), edges[:-1], edges[1:], np.array([0, len(words)]))
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""

@@ -15,8 +15,9 @@ from halfstar.llm.components import component_roots
 from halfstar.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups
 from halfstar.llm.line_dedup import remove_cross_site_lines, widespread_lines
 from halfstar.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
+from halfstar.llm.parcels import unpacked
 from halfstar.llm.substring_dedup import remove_repeated_passages
-from halfstar.llm.totals import Shards, shard_rows
+from halfstar.llm.totals import Shards
 from halfstar.llm.words import Words, window_hashes
 from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.texts import (
@@ -234,7 +235,7 @@ def test_a_flood_of_identical_rows_counts_in_full_and_crowds_no_shard(spark):
     cut = remove_repeated_passages(docs, shard_bytes=limit)
     assert_same_rows(cut_words(cut), without_repeats(rows, 13))
     shards = Shards.lay_out(docs.dropna().coalesce(1), limit).table.toArrow()["rows"]
-    assert len(shards) > 10 and all(shard_rows(shard).nbytes < limit for shard in shards)
+    assert len(shards) > 10 and all(unpacked(shard).nbytes < limit for shard in shards)
 
 
 def without_boilerplate(rows: list[tuple], min_sites: int, article: float) -> list[tuple]:

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from halfstar.llm import divergence, vocabulary
 from halfstar.llm.divergence import source_divergence
 from halfstar.llm.vocabulary import frequent_terms
@@ -80,22 +82,22 @@ def test_refined_prefixes_end_in_the_terms_of_enough_documents(spark, as_if_larg
 
 
 def test_a_prefix_in_too_few_documents_takes_its_terms_with_it(spark, monkeypatch):
-    survivors, look_up = [], vocabulary.lookup
+    sent, deal = [], vocabulary._by_slice
 
-    def recording_lookup(*arguments, **options):
-        rows = look_up(*arguments, **options)
-        survivors.append({bytes(row.term).decode() for row in rows.collect()})
-        return rows
+    def recording(parcels):
+        sent.append({bytes(entry).decode() for row in parcels.collect() for entry in row[1]})
+        return deal(parcels)
 
-    monkeypatch.setattr(vocabulary, "lookup", recording_lookup)
+    monkeypatch.setattr(vocabulary, "_by_slice", recording)
     texts = ["rarea rareb rarec commonest", "rared commonest commuters", "commonest commonesq"]
     found = frequent_terms(documents(spark, [(text, "en", "") for text in texts], SCHEMA))
     assert found.collect() == [("en", "commonest", 3)]
-    assert survivors == [{"commonest", "commonesq", "commuters"}, {"commonest", "commonesq"}]
+    levels = [{"rare", "comm"}, {"commones", "commuter"}, {"commonest", "commonesq"}]
+    assert sent == [*levels, {"commonest"}]
 
 
 def test_divergences_summed_in_many_tiles(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(divergence, "TILE_TERMS", 40)
+    monkeypatch.setattr(vocabulary, "SLICE_COUNTS", 40)
     monkeypatch.setattr(divergence, "TILE_SOURCES", 3)
     rows = prefix_heavy_rows(150, 11)
     assert_same_rows(source_divergence(documents(spark, rows, SCHEMA), top_terms=9), audit(rows, 9))
@@ -110,11 +112,9 @@ def test_divergences_of_awkward_rows(spark):
     assert_same_rows(source_divergence(documents(spark, rows, SCHEMA)), expected)
 
 
-def test_shares_stay_exact_for_trillions_of_occurrences(spark):
+def test_shares_stay_exact_for_trillions_of_occurrences():
     count, total = 3 * 10**12 + 1, 7 * 10**13
-    language = spark.sql("SELECT 5L AS n_terms")
-    share = language.selectExpr(divergence._share(f"{count}L", f"{total}L"))
-    assert share.first()[0] == 1 + 10**9 * (count + 1) // (total + 5)
+    assert divergence.shares(np.int64(count), total + 5) == 1 + 10**9 * (count + 1) // (total + 5)
 
 
 def test_no_rows_give_no_rows(spark):
