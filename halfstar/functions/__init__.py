@@ -1 +1 @@
-"""Column expressions, and the few scalar formulas that feed them."""
+"""Column expressions, the few scalar formulas that feed them, and array helpers for tasks."""

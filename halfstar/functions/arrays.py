@@ -1,10 +1,15 @@
 """NumPy helpers for ragged data inside a task: groups that lie one after another in flat arrays."""
 
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
+
+# These functions travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def offsets_of(sizes) -> np.ndarray:
