@@ -25,6 +25,9 @@ from halfstar.llm.arrays import binary_rows, joined_rows
 STEPS = 20
 FIRST_STEP_SIZE = 1.0
 
+# The most telling features take whole steps, until their means in the negatives add up to this.
+FREE_MASS = 0.5
+
 # How much of Adam's running mean of the gradients, and of their squares, each step keeps.
 MOMENTUM, SQUARE_MOMENTUM = 0.7, 0.9
 
@@ -121,12 +124,29 @@ def fit_positive_unlabelled(
     The last feature must be the constant 1. The others' squared weights cost ``penalty / 2``.
     """
     weights, mean, square = np.zeros((3, n_features))
+    at_zero = means(weights)
+    # The sigmoid's slope at 0 is a quarter, so these gradients tell the features' means.
+    paces = _paces(*4 * at_zero[:, 1:], prior)
     for step in range(1, STEPS + 1):
-        _, slope = corrected_risk(means(weights), prior)
+        _, slope = corrected_risk(at_zero if step == 1 else means(weights), prior)
         slope[:-1] += penalty * weights[:-1]
         mean = MOMENTUM * mean + (1 - MOMENTUM) * slope
         square = SQUARE_MOMENTUM * square + (1 - SQUARE_MOMENTUM) * slope**2
         spread = np.sqrt(square / (1 - SQUARE_MOMENTUM**step)) + 1e-12
-        size = FIRST_STEP_SIZE * (1 - (step - 1) / STEPS)
+        size = paces * FIRST_STEP_SIZE * (1 - (step - 1) / STEPS)
         weights = weights - size * mean / (1 - MOMENTUM**step) / spread
     return weights
+
+
+def _paces(of_positives: np.ndarray, of_unlabelled: np.ndarray, prior: float) -> np.ndarray:
+    """From each feature's mean on either side, the share of a step that its weight takes.
+
+    Adam moves all weights about equally far. Hundreds of weak features in each row would together
+    throw every score to 0, where the sigmoid has no slope to bring it back. At these paces, all
+    features together move the negatives no further than the constant does.
+    """
+    in_negatives = np.maximum(abs(of_unlabelled) - prior * abs(of_positives), 0)[:-1]
+    order = np.argsort(in_negatives / (abs(of_unlabelled[:-1]) + 1e-12), kind="stable")
+    paces = np.ones(len(of_positives))
+    paces[order] = np.maximum(np.cumsum(in_negatives[order]) / FREE_MASS, 1) ** -2
+    return paces

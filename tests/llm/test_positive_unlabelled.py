@@ -82,3 +82,12 @@ def test_the_fit_equals_a_dense_one_and_lets_hidden_positives_score_high(rows):
     assert sparse(MIXED).scores(weights) == pytest.approx(expected, abs=1e-9)
     assert (points(2, 1000) @ weights > 0).mean() > 0.95
     assert (points(-2, 1000) @ weights < 0).mean() > 0.95
+
+
+def test_hundreds_of_weak_features_do_not_drown_a_strong_one():
+    chance, is_positive = np.random.default_rng(0), np.arange(2000) % 10 == 0
+    weak = chance.random((2000, 400)) < 0.5 + 0.02 * is_positive[:, None]
+    features = sparse(np.column_stack([is_positive, weak, np.ones(2000)]))
+    shares = is_positive / 200, np.full(2000, 1 / 2000)
+    weights = fit_positive_unlabelled(lambda at: features.score_sums(at, *shares), 402, prior=0.1)
+    assert ((features.scores(weights) > 0.5) == is_positive).mean() > 0.99
