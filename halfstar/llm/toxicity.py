@@ -23,6 +23,7 @@ from halfstar.llm.arrays import bounded_slices, find, text_function
 from halfstar.llm.copies import copy_groups
 from halfstar.llm.corpus import TEXT, keyed, stored
 from halfstar.llm.positive_unlabelled import ENTRY, SparseRows, fit_positive_unlabelled, mean_scores
+from halfstar.llm.sieve import possibly_in
 from halfstar.llm.words import Words
 from halfstar.operators.joins import lookup
 from halfstar.runtime import step
@@ -38,6 +39,10 @@ HASHED_TERMS = 1 << 22
 MIN_TOXIC_TEXTS = 3
 MIN_EVIDENCE = 3
 
+# It must also raise the odds of a text by this factor. In a large corpus even the slight leanings
+# of everyday words are significant, so evidence alone would admit more of them at every size.
+MIN_ODDS_RATIO = 2
+
 # The length of a typical text as ``log(1 + words)``, and the unit in which lengths differ from it.
 TYPICAL_LENGTH, LENGTH_UNIT = 5, 4
 
@@ -71,15 +76,18 @@ class ToxicityModel:
             if n_toxic == 0:
                 return cls(np.empty(0, np.uint64), np.array([0, -100.0]))
             texts = keyed(docs).select("text_hash", "text")
-            terms = _telling_terms(_with_shares(texts, shares, groups), n_toxic / n_groups)
+            with possibly_in(shares, "text_hash") as listed:
+                ordinary = texts.where(~listed).selectExpr("text", "0D positive", "1D unlabelled")
+                weighed = ordinary.union(_with_shares(texts.where(listed), "text", shares))
+                terms = _telling_terms(weighed, n_toxic / n_groups, prior)
             features = text_function(lambda batch: _features(batch, terms).pack(), "BINARY")
             rows = texts.select("text_hash", features("text").alias("features"))
-            rows = _with_shares(rows, shares, groups).selectExpr(
+            rows = _with_shares(rows, "features", shares).selectExpr(
                 "features",
                 f"positive / {n_toxic} AS positive",
                 f"unlabelled / {n_groups} AS unlabelled",
             )
-            means = mean_scores(stored(rows.hint("rebalance")))
+            means = mean_scores(stored(rows))
             weights = fit_positive_unlabelled(means, len(terms) + 2, prior, PENALTY / n_toxic)
         return cls(terms, weights)
 
@@ -120,12 +128,20 @@ def _shares(groups: DataFrame, toxic: DataFrame) -> tuple[DataFrame, int, int]:
     return stored(shares), *sizes.selectExpr("count_if(toxic > 0)", "count(*)").first()
 
 
-def _with_shares(rows: DataFrame, shares: DataFrame, groups: DataFrame) -> DataFrame:
-    found = lookup(rows, "text_hash", shares, probe=groups)
-    return found.drop("text_hash").fillna({"positive": 0, "unlabelled": 1})
+def _with_shares(rows: DataFrame, column: str, shares: DataFrame) -> DataFrame:
+    """Each distinct text's ``column``, and what its rows count together on either side.
+
+    This joins by an aggregation, so every task folds its copies of a text before they move.
+    """
+    both = rows.unionByName(shares, allowMissingColumns=True).groupBy("text_hash")
+    return both.agg(
+        F.expr(f"any_value({column}, true) AS {column}"),
+        F.expr(f"count({column}) * nvl(max(positive), 0) AS positive"),
+        F.expr(f"count({column}) * nvl(max(unlabelled), 1) AS unlabelled"),
+    ).drop("text_hash")
 
 
-def _telling_terms(texts: DataFrame, share: float) -> np.ndarray:
+def _telling_terms(texts: DataFrame, share: float, prior: float) -> np.ndarray:
     """All terms of whose texts clearly more than this share is toxic, by a likelihood ratio."""
     counts = texts.mapInArrow(_term_counts, "term BIGINT, toxic DOUBLE, n DOUBLE").groupBy("term")
     counts = counts.agg(*(F.round(F.sum(name), 6).alias(name) for name in ("toxic", "n")))
@@ -134,7 +150,8 @@ def _telling_terms(texts: DataFrame, share: float) -> np.ndarray:
         f"nvl(({seen}) * ln(try_divide({seen}, {usual})), 0)"
         for seen, usual in (("toxic", expected), ("n - toxic", f"n - {expected}"))
     )
-    enriched = counts.where(f"toxic >= {MIN_TOXIC_TEXTS} AND toxic > {expected}")
+    lift = double(MIN_ODDS_RATIO / (1 + (MIN_ODDS_RATIO - 1) * prior))
+    enriched = counts.where(f"toxic >= {MIN_TOXIC_TEXTS} AND toxic > {lift} * {expected}")
     telling = enriched.where(f"2 * ({' + '.join(surprises)}) >= {MIN_EVIDENCE**2}").select("term")
     return np.sort(stored(telling).toArrow()["term"].to_numpy().view(np.uint64))
 

@@ -81,7 +81,15 @@ def test_every_row_enters_the_risk_and_each_group_of_copies_weighs_the_same(spar
     monkeypatch.setattr(toxicity, "mean_scores", recording_passes)
     docs = frame(spark, [(n, prose(max(n, 3), 30)) for n in range(13)], SCHEMA)
     ToxicityModel.fit(docs, docs.where("doc_id IN (0, 12)"), prior=0.2)
-    assert_same_rows(seen, [(0.5 / 4, 0.1 / 4)] * 4 + [(0.0, 0.1)] * 8 + [(0.5, 0.1)])
+    assert_same_rows(seen, [(0.5, 0.1)] * 2 + [(0.0, 0.1)] * 8)
+
+
+@pytest.mark.parametrize("size", [1e3, 1e9])
+def test_a_slight_leaning_makes_no_term_telling_however_large_the_corpus(spark, size):
+    leanings = [("rude", 0.9), ("the", 0.11), ("tea", 0.05)]
+    rows = [(word, share * size, size) for word, share in leanings]
+    texts = frame(spark, rows, "text STRING, positive DOUBLE, unlabelled DOUBLE")
+    assert len(toxicity._telling_terms(texts, share=0.1, prior=0.1)) == len(toxicity.STEMS)
 
 
 def test_toxicity_is_learned_from_a_few_confirmed_examples(spark):

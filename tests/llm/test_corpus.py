@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.llm import sieve
 from halfstar.llm.corpus import BATCH_BYTES, KEY, annotate, keyed, stored
 from halfstar.llm.decontaminate import mark_contamination
 from halfstar.llm.line_dedup import remove_cross_site_lines
@@ -54,3 +55,12 @@ def test_long_texts_reach_python_in_bounded_batches(spark):
     assert sum(batches) >= 200 * 100_000
     assert max(batches) < BATCH_BYTES + 2 * 100_000
     assert spark.conf.get(limit) == before
+
+
+@pytest.mark.parametrize("n_words, most_passed", [(sieve.SIEVE_WORDS, 1010), (4, 10_000)])
+def test_a_sieve_passes_every_member_however_full_it_is(spark, monkeypatch, n_words, most_passed):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", n_words)
+    rows = spark.range(10_000).selectExpr("id", "xxhash64(id) AS hash")
+    with sieve.possibly_in(rows.where("id < 1000"), "hash") as listed:
+        members, passed = rows.where(listed).selectExpr("count_if(id < 1000)", "count(*)").first()
+    assert members == 1000 and passed <= most_passed
