@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import offsets_of
 from halfstar.llm.corpus import stored
-from halfstar.llm.parcels import unpacked
+from halfstar.llm.parcels import parcelled, unpacked
 from halfstar.llm.vocabulary import MIN_DOCUMENTS, Vocabulary
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import top_per_group
@@ -93,27 +93,36 @@ def _weighed_groups(vocabulary: Vocabulary) -> DataFrame:
 
 
 def _term_values(vocabulary: Vocabulary, groups: DataFrame, top_terms: int) -> DataFrame:
-    """Each slice's ``top_terms`` of those that a source has more of than its language does."""
-
-    def favoured(terms: pa.Table, sources: pa.Table) -> pa.Table:
-        terms = unpacked(terms["terms"][0])
-        usual = shares(terms["n"].to_numpy(), sources["lang_weight"][0].as_py())
-        found = []
-        for row, (content, weight) in enumerate(zip(sources["counts"], sources["weight"])):
-            place, own = _own_shares(content, weight.as_py())
-            more = own > usual[place]
-            place, values = place[more], _divergence(own[more], usual[place[more]])
-            best = np.argsort(-values, kind="stable")[:top_terms]
-            found.append(np.stack([np.full(len(best), row), place[best], values[best]]))
-        row, place, values = np.hstack(found)
-        named = sources.select(_GROUP).take(row).append_column("item", terms["term"].take(place))
-        return named.append_column("value", pa.array(values))
+    """The terms that can be among a source's ``top_terms``, with their divergence as ``value``.
 
+    Each slice lists its own best. The heads of all lists then set a bar that enough terms reach, so
+    that few others enter the ranking, however many slices there are.
+    """
     sources = lookup(vocabulary.counts, "group", groups).groupBy("slice")
-    values = vocabulary.terms.groupBy("slice").cogroup(sources).applyInArrow(
-        favoured, "lang STRING, source STRING, item BINARY, value BIGINT"
+    lists = vocabulary.terms.groupBy("slice").cogroup(sources).applyInArrow(
+        lambda terms, counts: _favoured(terms, counts, top_terms),
+        "group BIGINT, item ARRAY<BINARY>, value ARRAY<BIGINT>",
     )
-    return values.withColumn("item", F.col("item").cast("string"))
+    lists = stored(lookup(lists, "group", groups, probe=vocabulary.counts))
+    head = f"explode(slice(value, 1, int({2 * top_terms} / n_slices) + 1)) AS bar"
+    bars = top_per_group(lists.selectExpr("group", head), "group", [F.desc("bar")], top_terms)
+    barred = lookup(lists, "group", stored(bars.where(F.col("rank") == top_terms)))
+    reaching = "inline(filter(arrays_zip(item, value), term -> term.value >= nvl(bar, 0)))"
+    return barred.selectExpr(*_GROUP, reaching).withColumn("item", F.col("item").cast("string"))
+
+
+def _favoured(vocabulary: pa.Table, sources: pa.Table, top_terms: int) -> pa.Table:
+    """Per source, the best of a slice's terms that it has more of than its language does."""
+    terms, found = unpacked(vocabulary["terms"][0]), []
+    usual = shares(terms["n"].to_numpy(), sources["lang_weight"][0].as_py())
+    for group, counts, weight in zip(*sources.select(["group", "counts", "weight"])):
+        place, own = _own_shares(counts, weight.as_py())
+        more = own > usual[place]
+        place, values = place[more], _divergence(own[more], usual[place[more]])
+        best = np.argsort(-values, kind="stable")[:top_terms]
+        found.append(np.stack([np.full(len(best), group.as_py()), place[best], values[best]]))
+    group, place, values = np.hstack(found)
+    return parcelled(pa.table({"item": terms["term"].take(place), "value": values}), "group", group)
 
 
 def _pair_values(vocabulary: Vocabulary, groups: DataFrame) -> DataFrame:

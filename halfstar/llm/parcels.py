@@ -42,6 +42,6 @@ def parcelled(entries: pa.Table, key: str, addresses: np.ndarray) -> pa.Table:
     return pa.table({key: addresses[order[edges[:-1]]], **lists})
 
 
-def numbers_in(parcels: pa.Table, names: Sequence[str]) -> list[np.ndarray]:
+def numbers_in(parcels: pa.Table | pa.RecordBatch, names: Sequence[str]) -> list[np.ndarray]:
     """The contents of these lists of numbers, each over all parcels."""
     return [pc.list_flatten(parcels[name]).to_numpy() for name in names]

@@ -3,6 +3,11 @@
 A term is a run of ASCII letters and non-ASCII characters, with only A to Z lower-cased.
 """
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,9 +43,7 @@ def tally(texts: pa.ChunkedArray, groups: np.ndarray) -> pa.Table:
         words = Words.split(pc.ascii_lower(texts[rows]), NOT_LETTERS)
         spellings.append(words.spellings())
         lengths.append(words.counts)
-    terms, places = coded(pa.chunked_array(spellings))
-    order = pc.sort_indices(terms).to_numpy()
-    terms, term = terms.take(order), np.argsort(order)[places]
+    terms, term = _sorted_codes(spellings)
     doc = np.repeat(np.arange(len(texts)), np.concatenate(lengths))
 
     used, group, n = _distinct_pairs(term, groups[doc])
@@ -56,6 +59,44 @@ def tally(texts: pa.ChunkedArray, groups: np.ndarray) -> pa.Table:
     )
 
 
+class TermCounts(NamedTuple):
+    """``terms`` with their ``n_docs``, and the ``n`` uses of a ``term`` by a ``group``."""
+
+    terms: pa.Array
+    n_docs: np.ndarray
+    group: np.ndarray
+    term: np.ndarray
+    n: np.ndarray
+
+    @classmethod
+    def folded(cls, parts: Sequence[TermCounts]) -> TermCounts:
+        """The sum of several, with its terms in byte order and its counts by group and term."""
+        spellings, n_docs, group, term, n = zip(*parts)
+        terms, places = _sorted_codes(spellings)
+        firsts = offsets_of([len(own) for own in spellings])
+        term = places[np.concatenate([first + own for first, own in zip(firsts, term)])]
+        cells, cell = np.unique_inverse(np.concatenate(group, dtype=np.int64) << 32 | term)
+        n_docs, n = _sums(places, np.concatenate(n_docs)), _sums(cell, np.concatenate(n))
+        return cls(terms, n_docs, cells >> 32, cells & 0xFFFFFFFF, n)
+
+    def totals(self) -> np.ndarray:
+        """How often each of the terms is used."""
+        return _sums(self.term, self.n)
+
+
+def _sorted_codes(spellings: Sequence[pa.Array]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words of some arrays in byte order, and each word's place among them."""
+    terms, places = coded(pa.chunked_array(spellings))
+    order = pc.sort_indices(terms).to_numpy()
+    return terms.take(order), np.argsort(order)[places]
+
+
+def _sums(places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    sums = np.zeros(places.max() + 1, np.int64)
+    np.add.at(sums, places, values.astype(np.int64))
+    return sums
+
+
 def _distinct_pairs(major: np.ndarray, minor: np.ndarray) -> list[np.ndarray]:
     """The two sides of the distinct pairs in ascending order, and how often each pair occurs."""
     pairs = major << 32 | minor

@@ -24,11 +24,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from halfstar.functions.arrays import coded, run_offsets
+from halfstar.functions.arrays import coded, run_offsets, unfold
 from halfstar.llm.arrays import covered, text_blocks
 from halfstar.llm.corpus import LARGE_ROWS, stored
 from halfstar.llm.parcels import numbers_in, packed, parcelled, unpacked
-from halfstar.llm.tallies import prefix_bytes, prefix_runs, tally
+from halfstar.llm.tallies import TermCounts, prefix_bytes, prefix_runs, tally
 from halfstar.llm.words import Words
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import numbered, with_offsets
@@ -39,10 +39,11 @@ MIN_DOCUMENTS = 3
 # A task sums up this much text before it emits anything, in about eight times the memory.
 BLOCK_BYTES = 16 << 20
 
-# A slice receives at most about this many counts, each of one term in one source of one shard.
+# A slice receives up to about this many counts, each of one term in one source of one shard.
 SLICE_COUNTS = 1 << 20
 
-_SHARD = "shard BIGINT, first_slice INT, n_slices INT"
+_SHARD = "shard BIGINT, first_slice INT, n_slices INT, tally BINARY"
+_KEPT_NUMBERS = ("n_docs", "n_groups", "group", "n")
 
 
 @dataclass(frozen=True)
@@ -65,17 +66,16 @@ class Vocabulary:
         docs = docs.selectExpr(*(f"nvl(string({c}), '') {c}" for c in ("lang", "source", "text")))
         groups = numbered(docs.drop("text").distinct(), "group")
         grouped = lookup(docs, ["lang", "source"], groups).drop("source")
-        schema = "lang STRING, size BIGINT, tally BINARY, undecided BINARY"
+        schema = "lang STRING, size BIGINT, tally BINARY"
         shards = grouped.mapInArrow(partial(_shards, block_bytes=BLOCK_BYTES), schema)
         shards = stored(shards.withColumn("shard", F.monotonically_increasing_id()), **LARGE_ROWS)
         languages = _sliced_languages(shards)
-        shards = lookup(shards, "lang", languages)
+        shards = lookup(shards, "lang", languages).drop("lang", "size")
 
-        rare = reduce(DataFrame.union, _rare_stretches(shards, min_documents))
-        lists = ", ".join(f"{name} ARRAY<INT>" for name in ("n_docs", "n_groups", "group", "n"))
-        kept = _met(shards, "tally", rare, _kept, f"slice INT, term ARRAY<BINARY>, {lists}")
-        schema = "slice INT, group BIGINT, size BIGINT, content BINARY"
-        merged = stored(_by_slice(kept).applyInArrow(_merged, schema), **LARGE_ROWS)
+        rare = _rare_stretches(shards, min_documents)
+        lists = ", ".join(f"{name} ARRAY<INT>" for name in _KEPT_NUMBERS)
+        kept = _met(shards, rare, _kept, f"slice INT, term ARRAY<BINARY>, {lists}")
+        merged = stored(_merged(kept, 2 * SLICE_COUNTS), **LARGE_ROWS)
         return cls(
             lookup(groups, "lang", languages),
             merged.where("group IS NULL").drop("group").toDF("slice", "n_terms", "terms"),
@@ -115,14 +115,8 @@ def _shards(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         together = block.take(order)
         for lang, (start, end) in zip(languages, pairwise(run_offsets(language[order]))):
             terms = tally(together["text"][start:end], together["group"][start:end].to_numpy())
-            yield pa.record_batch(
-                {
-                    "lang": [lang],
-                    "size": [len(pc.list_flatten(terms["n"]))],
-                    "tally": [packed(terms)],
-                    "undecided": [packed(terms.drop_columns(["group", "n"]))],
-                }
-            )
+            size = len(pc.list_flatten(terms["n"]))
+            yield pa.record_batch({"lang": [lang], "size": [size], "tally": [packed(terms)]})
 
 
 def _sliced_languages(shards: DataFrame) -> DataFrame:
@@ -135,21 +129,21 @@ def _sliced_languages(shards: DataFrame) -> DataFrame:
     return stored(placed.selectExpr("lang", "int(first_slice) AS first_slice", "n_slices"))
 
 
-def _rare_stretches(shards: DataFrame, min_documents: int) -> Iterator[DataFrame]:
-    """For each level, ``shard`` with lists of the ``first`` and ``last`` terms of rare prefixes."""
+@keeps_only_result
+def _rare_stretches(shards: DataFrame, min_documents: int) -> DataFrame:
+    """``shard`` with lists of the ``first`` and ``last`` terms of all levels' rare prefixes."""
     stretches = "first ARRAY<INT>, last ARRAY<INT>"
     schema = f"slice INT, prefix ARRAY<BINARY>, n_docs ARRAY<INT>, {stretches}, shard BIGINT"
+    found = []
     for level in count():
-        shards = shards.select("shard", "first_slice", "n_slices", "undecided")
         questions = shards.mapInArrow(partial(_questions, level=level), schema)
         rare = _by_slice(questions).applyInArrow(
             lambda asked: _rare(asked, min_documents), f"shard BIGINT, {stretches}"
         )
-        yield (rare := stored(rare))
-        extend = partial(_extended, level=level)
-        shards = _met(shards, "undecided", rare, extend, f"{_SHARD}, undecided BINARY")
+        found.append(stored(rare))
+        shards = _met(shards, found[-1], partial(_extended, level=level), _SHARD)
         if (shards := stored(shards, **LARGE_ROWS)).isEmpty():
-            return
+            return reduce(DataFrame.union, found)
 
 
 def _by_slice(parcels: DataFrame) -> GroupedData:
@@ -158,21 +152,16 @@ def _by_slice(parcels: DataFrame) -> GroupedData:
 
 
 def _met(
-    shards: DataFrame,
-    content: str,
-    rare: DataFrame,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    shards: DataFrame, rare: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """What ``work`` makes of each shard and the rows of its ``content`` in no rare stretch."""
+    """What ``work`` makes of each shard and those of its terms that lie in no rare stretch."""
 
     def meet(shard: pa.Table, stretches: pa.Table) -> pa.Table:
-        terms = unpacked(shard[content][0])
+        terms = unpacked(shard["tally"][0])
         first, last = np.searchsorted(terms["place"], numbers_in(stretches, ("first", "last")))
         return work(shard, terms.filter(~covered(first, last + 1, len(terms))))
 
-    shards = shards.select("shard", "first_slice", "n_slices", content).groupBy("shard")
-    return shards.cogroup(rare.groupBy("shard")).applyInArrow(meet, schema)
+    return shards.groupBy("shard").cogroup(rare.groupBy("shard")).applyInArrow(meet, schema)
 
 
 def _addressed(entries: pa.Table, shard: pa.Table | pa.RecordBatch) -> pa.Table:
@@ -184,7 +173,7 @@ def _addressed(entries: pa.Table, shard: pa.Table | pa.RecordBatch) -> pa.Table:
 
 def _questions(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
     for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        terms = unpacked(shard["undecided"][0])
+        terms = unpacked(shard["tally"][0])
         prefixes, edges = prefix_runs(terms["term"].combine_chunks(), level)
         places, n_docs = terms["place"].to_numpy(), pc.list_element(terms["n_docs"], level)
         entries = {
@@ -209,7 +198,8 @@ def _rare(questions: pa.Table, min_documents: int) -> pa.Table:
 def _extended(shard: pa.Table, terms: pa.Table, level: int) -> pa.Table:
     """The shard with those surviving terms that are not complete yet, if it has any."""
     longer = terms.filter(pc.binary_length(terms["term"]).to_numpy() >= prefix_bytes(level))
-    shard = shard.drop_columns("undecided").append_column("undecided", pa.array([packed(longer)]))
+    content = pa.array([packed(longer.select(["term", "place", "n_docs"]))])
+    shard = shard.drop_columns("tally").append_column("tally", content)
     return shard if len(longer) else shard[:0]
 
 
@@ -225,27 +215,31 @@ def _kept(shard: pa.Table, terms: pa.Table) -> pa.Table:
     return _addressed(pa.table(entries), shard)
 
 
-def _merged(parcels: pa.Table) -> pa.Table:
-    """A row without a group for the terms of a slice, and one for the counts of each group."""
-    terms, term = coded(pc.list_flatten(parcels["term"]))
-    order = pc.sort_indices(terms).to_numpy()
-    term = np.argsort(order)[term]
-    n_docs, n_groups, group, n = numbers_in(parcels, ("n_docs", "n_groups", "group", "n"))
-    counted = np.repeat(term, n_groups)
-    overall = {"term": terms.take(order), "n_docs": _sums(term, n_docs), "n": _sums(counted, n)}
-    rows = [{"group": None, "size": len(terms), "content": packed(pa.table(overall))}]
-
-    cells, cell = np.unique_inverse(group.astype(np.int64) << 32 | counted)
-    counts = pa.table({"place": cells & 0xFFFFFFFF, "n": _sums(cell, n)})
-    for start, end in pairwise(run_offsets(cells >> 32)):
-        own = counts[start:end]
-        total = pc.sum(own["n"]).as_py()
-        rows.append({"group": cells[start] >> 32, "size": total, "content": packed(own)})
-    number = pa.repeat(parcels["slice"][0], len(rows))
-    return pa.Table.from_pylist(rows).append_column("slice", number)
-
-
-def _sums(places: np.ndarray, values: np.ndarray) -> np.ndarray:
-    sums = np.zeros(places.max() + 1, np.int64)
-    np.add.at(sums, places, values.astype(np.int64))
-    return sums
+def _merged(parcels: DataFrame, held_counts: int) -> DataFrame:
+    """For each slice, a row without a group for its terms, and one for the counts of each group.
+
+    A term in every source of every shard adds to its slice without bound, so a task folds what it
+    has received whenever that is more than ``held_counts``.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            n_docs, n_groups, group, n = numbers_in(batch, _KEPT_NUMBERS)
+            term, _ = unfold(n_groups)
+            held.append(TermCounts(pc.list_flatten(batch["term"]), n_docs, group, term, n))
+            if sum(len(counts.n) for counts in held[1:]) > held_counts:
+                held = [TermCounts.folded(held)]
+        rows = pa.RecordBatch.from_pylist(list(_packed_rows(TermCounts.folded(held))))
+        yield rows.append_column("slice", pa.repeat(batch["slice"][0], len(rows)))
+
+    schema = "slice INT, group BIGINT, size BIGINT, content BINARY"
+    return _by_slice(parcels).applyInArrow(merge, schema)
+
+
+def _packed_rows(counts: TermCounts) -> Iterator[dict]:
+    terms = pa.table({"term": counts.terms, "n_docs": counts.n_docs, "n": counts.totals()})
+    yield {"group": None, "size": len(terms), "content": packed(terms)}
+    for start, end in pairwise(run_offsets(counts.group)):
+        own = packed(pa.table({"place": counts.term[start:end], "n": counts.n[start:end]}))
+        yield {"group": counts.group[start], "size": counts.n[start:end].sum(), "content": own}

@@ -8,8 +8,9 @@ import numpy as np
 
 from halfstar.llm import divergence, vocabulary
 from halfstar.llm.divergence import source_divergence
+from halfstar.llm.tallies import tally
 from halfstar.llm.vocabulary import frequent_terms
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, assert_travels_whole
 from tests.llm.texts import awkward_rows, documents
 
 SCHEMA = "text STRING, lang STRING, source STRING"
@@ -103,6 +104,19 @@ def test_divergences_summed_in_many_tiles(spark, as_if_large, monkeypatch):
     assert_same_rows(source_divergence(documents(spark, rows, SCHEMA), top_terms=9), audit(rows, 9))
 
 
+def test_a_term_in_every_shard_is_folded_as_it_arrives(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(vocabulary, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(vocabulary, "SLICE_COUNTS", 20)
+    rows = [("the " * (1 + n % 4) + "abc"[n % 3], "en", f"s{n % 6}") for n in range(240)]
+    assert_same_rows(source_divergence(documents(spark, rows, SCHEMA)), audit(rows, 200))
+
+
+def test_terms_that_tie_across_slices_are_ranked_by_their_bytes(spark):
+    texts = [" ".join(lead + last for last in "abcdefghijklmnopé😀") for lead in "xy"]
+    rows = [(text, "en", text[0]) for text in texts] * 3
+    assert_same_rows(source_divergence(documents(spark, rows, SCHEMA), top_terms=5), audit(rows, 5))
+
+
 def test_divergences_of_awkward_rows(spark):
     rows = [(text, None, f"s{n % 3}") for n, (_, text) in enumerate(awkward_rows())]
     rows += [("ÄB äb \N{FULLWIDTH TILDE} 😀 don't", "", None)] * 3 + [(None, "", "silent")]
@@ -119,3 +133,7 @@ def test_shares_stay_exact_for_trillions_of_occurrences():
 
 def test_no_rows_give_no_rows(spark):
     assert source_divergence(documents(spark, [], SCHEMA)).collect() == []
+
+
+def test_executors_need_no_copy_of_the_library():
+    assert_travels_whole(tally)
