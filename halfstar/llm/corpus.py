@@ -1,13 +1,14 @@
 """What the corpus operators share: document keys, verdicts, samples and scratch tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import quoted
 from halfstar.operators.joins import lookup
-from halfstar.runtime import materialize, session_setting
+from halfstar.runtime import freeing_shuffles, materialize, session_setting
 
 TEXT = "coalesce(string(text), '')"
 
@@ -32,7 +33,6 @@ LARGE_ROWS = {
 }
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def keyed(docs: DataFrame, *others: str) -> DataFrame:
@@ -100,9 +100,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def stored(rows: DataFrame, **options: str) -> DataFrame:
-    """``materialize`` rows in small batches, and free the corpus-sized shuffles behind them."""
-    with (
-        session_setting(rows.sparkSession, _BATCH_LIMIT, str(BATCH_BYTES)),
-        session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"),
-    ):
+    """``materialize`` rows in the ``frugal`` way."""
+    with frugal(rows.sparkSession):
         return materialize(rows, **options)
+
+
+@contextmanager
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Let a block's actions hand Python small batches, and free their shuffles as they end."""
+    with session_setting(spark, _BATCH_LIMIT, str(BATCH_BYTES)), freeing_shuffles(spark):
+        yield

@@ -1,12 +1,13 @@
 """Search any number of vectors with any number of probes, neither of which is ever broadcast.
 
 Vectors are cut into *shards*, each indexed once and stored as one row, and probes into *batches*.
-Both are cut by position, so no vector or label can crowd one of them. A task takes one batch and
-one shard at a time.
+Both are cut by position, so no vector or label can crowd one of them. A task holds a *shelf* of a
+few shards, and batch after batch passes over it.
 
 Shards are visited in *waves*, each several times as large as all before it. A probe carries its
 k-th best match so far into the next wave, where that lets an index prune from the start, and keeps
-the matches that leave the tasks to a few times ``k`` for the whole wave.
+the matches that leave the tasks to a few times ``k`` for the whole wave. Waves stop growing before
+their messages outweigh the tables, so the disk needed grows with their sum and not their product.
 """
 
 from __future__ import annotations
@@ -16,21 +17,29 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from io import BytesIO
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.corpus import LARGE_ROWS, stored
+from halfstar.llm.corpus import LARGE_ROWS, frugal, stored
 from halfstar.llm.vectors import LARGEST, Leaders, matrix
 from halfstar.operators.ordering import numbered, top_per_group
-from halfstar.runtime import shuffle_partitions
+from halfstar.runtime import iteration_store, shuffle_partitions, step
 
-# The vector components in a shard. A batch has a quarter as many, and is sent once to each shard.
+# The vector components in a shard. A batch has up to a quarter as many, and goes once to a shelf.
 SHARD_COMPONENTS = 1 << 20
 BATCHES_PER_SHARD = 4
+SHELF_SHARDS = 16
 
+# Fewer probes than this make poor use of a matrix product.
+MIN_BATCH_ROWS = 512
+
+# A wave may always have this many shelves, and more while its messages are smaller than the index.
+WAVE_SHELVES = 32
 WAVE_GROWTH = 4
 
 # The columns of a shard or a batch by name, with ``vector`` as a matrix.
@@ -59,7 +68,7 @@ class ShardedIndex:
         shard_components: int = SHARD_COMPONENTS,
     ) -> ShardedIndex:
         """Cut rows of ``id``, ``vector`` and further numbers into shards, and index each."""
-        placed = numbered(vectors, "place", order)
+        placed = numbered(vectors, "place", _untied(order))
         n_rows, width = placed.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
         shard_rows = math.ceil(shard_components / width)
         placed = placed.withColumn("shard", F.expr(f"place DIV {shard_rows}")).drop("place")
@@ -82,53 +91,92 @@ class ShardedIndex:
             raise ValueError("a search must keep at least one match")
         limits = {"bar": -LARGEST, "first_shard": 0, "last_shard": self.n_shards - 1}
         unset = {name: F.lit(value) for name, value in limits.items() if name not in probes.columns}
-        probes = numbered(probes.withColumns(unset), "probe", ["first_shard", "id"])
-        barred = probes.withColumn("bar_id", F.lit(LARGEST))
-        best, wave = None, range(WAVE_GROWTH)
-        while True:
-            found = self._tiles(barred, wave).mapInArrow(
-                partial(_matches, scan=scan, k=k), "probe BIGINT, score BIGINT, match BIGINT"
-            )
-            found = found if best is None else found.union(best.drop("rank"))
-            best = stored(top_per_group(found, "probe", [F.desc("score"), "match"], k))
-            if wave.stop >= self.n_shards:
-                return probes.join(best, "probe").drop("probe", *limits)
+        probes = numbered(probes.withColumns(unset), "probe", _untied(["first_shard", "id"]))
+        probes = probes.withColumn("batch", F.expr(f"probe DIV {self._batch_rows(probes)}"))
+
+        barred, best = probes.withColumn("bar_id", F.lit(LARGEST)), None
+        replace_best = iteration_store(probes.sparkSession)
+        for wave in self._waves(probes):
+            with step(probes.sparkSession), frugal(probes.sparkSession):
+                found = self._tiles(barred, wave).mapInArrow(
+                    partial(_matches, scan=scan, k=k), "probe BIGINT, score BIGINT, match BIGINT"
+                )
+                found = found if best is None else found.union(best.drop("rank"))
+                best = replace_best(top_per_group(found, "probe", [F.desc("score"), "match"], k))
             last = best.where(F.col("rank") == k).selectExpr("probe", "score", "match AS bar_id")
-            barred = probes.join(last, "probe", "left").withColumns(
-                {"bar": F.nvl("score", "bar"), "bar_id": F.nvl("bar_id", F.lit(LARGEST))}
-            )
-            barred, wave = barred.drop("score"), range(wave.stop, WAVE_GROWTH * wave.stop)
-
-    def _tiles(self, probes: DataFrame, wave: range) -> DataFrame:
-        """``probes, index`` for each batch and each of its shards in a wave."""
-        width = self.width
+            raised = {"bar": F.nvl("score", "bar"), "bar_id": F.nvl("bar_id", F.lit(LARGEST))}
+            barred = probes.join(last, "probe", "left").withColumns(raised).drop("score")
+        return probes.join(best, "probe").drop("probe", "batch", *limits)
+
+    def _batch_rows(self, probes: DataFrame) -> int:
+        """As many as a task can hold, or fewer if some tasks would then have no tile."""
+        n_batches = math.ceil(shuffle_partitions(probes.sparkSession) / max(self.n_shards, 1))
+        even = max(math.ceil(probes.count() / n_batches), MIN_BATCH_ROWS)
+        return min(even, math.ceil(self.shard_rows / BATCHES_PER_SHARD))
+
+    def _waves(self, probes: DataFrame) -> Iterator[_Wave]:
+        """At least one wave, and further ones until every batch has seen all its shards."""
+        routes = probes.groupBy("batch").agg(
+            F.expr("min(first_shard) AS first"), F.expr("max(last_shard) AS last")
+        )
+        extent = "greatest(count(*), 1)", "nvl(max(first), 0)", "greatest(max(last - first + 1), 1)"
+        n_batches, latest_start, length = routes.selectExpr(*extent).first()
+        longest = SHELF_SHARDS * max(WAVE_SHELVES, self.n_shards * BATCHES_PER_SHARD // n_batches)
+        start = 0
+        while start < length:
+            stop = min(WAVE_GROWTH * max(start, 1), start + longest, length)
+            tiles_per_task = n_batches * (stop - start) // shuffle_partitions(probes.sparkSession)
+            shelf_shards = max(min(tiles_per_task, stop - start, SHELF_SHARDS), 1)
+            yield _Wave(slice(start, stop), shelf_shards, latest_start + stop - 1)
+            start = stop
+
+    def _tiles(self, probes: DataFrame, wave: _Wave) -> DataFrame:
+        """``batch, probes, index`` for each batch and each of its shards, a shelf's together."""
+        width, size = self.width, wave.shelf_shards
 
         def packed(rows: pa.Table) -> pa.Table:
             batch = _arrays(rows, width)
-            own = range(batch["first_shard"].min(), batch["last_shard"].max() + 1)
-            shards = pa.array([list(own[wave.start : wave.stop])], pa.list_(pa.int64()))
-            content = _packed(batch)
-            return pa.table({"batch": rows["batch"][:1], "shards": shards, "probes": [content]})
+            own = range(batch["first_shard"].min(), batch["last_shard"].max() + 1)[wave.stretch]
+            route = {"batch": rows["batch"][:1], "low": [own.start], "high": [own.stop - 1]}
+            return pa.table({**route, "probes": [_packed(batch)]})[: len(own)]
 
-        schema = "batch BIGINT, shards ARRAY<BIGINT>, probes BINARY"
-        batch = F.expr(f"probe DIV {math.ceil(self.shard_rows / BATCHES_PER_SHARD)}")
-        batches = probes.withColumn("batch", batch).groupBy("batch")
-        batches = stored(batches.applyInArrow(packed, schema), **LARGE_ROWS)
+        schema = "batch BIGINT, low BIGINT, high BIGINT, probes BINARY"
+        batches = stored(probes.groupBy("batch").applyInArrow(packed, schema), **LARGE_ROWS)
 
-        # A wave of few shards copies each into several lanes, so that every task has work.
+        # A wave of few shelves copies each into several lanes, so that every task has work.
         n_tasks = shuffle_partitions(probes.sparkSession)
-        lane = f"batch % {math.ceil(n_tasks / len(wave))} AS lane"
-        visits = batches.selectExpr("explode(shards) AS shard", lane, "probes")
-        copies = visits.drop("probes").distinct().join(self.shards.hint("merge"), "shard")
-        visits = visits.repartition(n_tasks, "shard", "lane")
-        return visits.join(copies.hint("merge"), ["shard", "lane"]).select("probes", "index")
+        n_lanes = math.ceil(n_tasks * size / (wave.stretch.stop - wave.stretch.start))
+        shelves = f"explode(sequence(low DIV {size}, high DIV {size})) AS shelf"
+        visits = batches.selectExpr("*", shelves, f"batch % {n_lanes} AS lane")
+        shards = self.shards.where(F.col("shard").between(wave.stretch.start, wave.last_shard))
+        shards = shards.withColumn("shelf", F.expr(f"shard DIV {size}"))
+        copies = visits.select("shelf", "lane").distinct().join(shards.hint("merge"), "shelf")
+        visits = visits.repartition(n_tasks, "shelf", "lane")
+        tiles = visits.join(copies.hint("merge"), ["shelf", "lane"])
+        return tiles.where("shard BETWEEN low AND high").select("batch", "probes", "index")
+
+
+@dataclass(frozen=True)
+class _Wave:
+    """The ``stretch`` of its own shards that each batch visits, none beyond ``last_shard``."""
+
+    stretch: slice
+    shelf_shards: int
+    last_shard: int
+
+
+def _untied(order: Sequence[Column | str]) -> list[Column | str]:
+    """An order that lets a sort spread even the copies of one row over several tasks."""
+    return [*order, F.spark_partition_id()]
 
 
 def _matches(tiles: Iterator[pa.RecordBatch], scan: Scan, k: int) -> Iterator[pa.RecordBatch]:
-    for tile in (tile for batch in tiles for tile in batch.to_pylist()):
-        probes = _unpacked(tile["probes"])
+    each = (tile for batch in tiles for tile in batch.to_pylist())
+    for (_, content), shelf in groupby(each, itemgetter("batch", "probes")):
+        probes = _unpacked(content)
         leaders = Leaders(probes["bar"], probes["bar_id"], k)
-        scan(probes, _unpacked(tile["index"]), leaders)
+        for tile in shelf:
+            scan(probes, _unpacked(tile["index"]), leaders)
         rows, scores, ids = leaders.found
         yield pa.record_batch({"probe": probes["probe"][rows], "score": scores, "match": ids})
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from halfstar.llm import top_k
 from halfstar.llm.hard_negatives import mine_hard_negatives
 from halfstar.llm.length_buckets import BucketSearch, bucket_index
-from halfstar.llm.sharded_search import ShardedIndex
+from halfstar.llm.sharded_search import BATCHES_PER_SHARD, ShardedIndex
 from halfstar.llm.top_k import block_index, scan_blocks, top_inner_products
 from halfstar.llm.vectors import LARGEST, Leaders, quantized
 from tests.helpers import assert_same_rows, frame
@@ -40,7 +40,7 @@ AWKWARD = [
 
 
 def vector_table(spark, rows: list[tuple]):
-    clashing = ("probe", "shard", "bar", "score", "rank", "match", "place", "ceiling", "_part")
+    clashing = "probe batch shard bar score rank match place ceiling square _part".split()
     return frame(spark, rows, SCHEMA).withColumns({name: F.lit("own") for name in clashing})
 
 
@@ -122,6 +122,18 @@ def test_a_hot_vector_and_label_crowd_no_shard(spark):
     assert_same_rows(index.vectors.groupBy("shard").count(), [(shard, 100) for shard in range(9)])
 
 
+@pytest.mark.parametrize("n_batches, most_waves", [(1, 9), (20_000, 200)])
+def test_waves_cover_all_shards_and_never_outweigh_the_tables(spark, n_batches, most_waves):
+    n_shards = 100_000
+    routes = spark.range(n_batches).selectExpr("id batch", "0 first_shard", "99999 last_shard")
+    waves = list(ShardedIndex(None, None, n_shards, 1, 1)._waves(routes))
+    stretches = [range(n_shards)[wave.stretch] for wave in waves]
+    assert [shard for stretch in stretches for shard in stretch] == list(range(n_shards))
+    assert len(waves) <= most_waves
+    messages = (n_batches * len(own) / wave.shelf_shards for own, wave in zip(stretches, waves))
+    assert max(messages) / BATCHES_PER_SHARD <= 2 * n_shards
+
+
 def test_triples_over_several_waves_of_shards(spark, as_if_large):
     rows = random_rows(1200)
     anchors, pool = vector_table(spark, rows[:50]), vector_table(spark, rows)
