@@ -53,8 +53,9 @@ def mine_hard_negatives(
     """
     if not 0 <= band[0] < band[1] <= 100:
         raise ValueError("the band is two rising percentages, from 0 to 100")
-    rows = stored(complete_vectors(pool, "label"))
-    longest_first = F.expr("aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)").desc()
+    square = F.expr("aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)")
+    rows = stored(complete_vectors(pool, "label").withColumn("square", square))
+    longest_first = F.desc("square")
     build = partial(ShardedIndex.build, index=bucket_index, shard_components=shard_components)
 
     by_label = build(rows, ["label", longest_first, "id"])
