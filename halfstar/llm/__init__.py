@@ -1,6 +1,6 @@
-"""Preparing text for language-model training: filters, deduplication, audits and packing.
+"""Preparing text for language-model training: filters, deduplication, audits, search, packing.
 
-Operators take a table of documents with ``doc_id`` and ``text``, and share these rules:
+Operators on texts take a table with ``doc_id`` and ``text``, and share these rules:
 
 - A null text counts as empty, and texts of any length are read whole.
 - A null ``doc_id`` is kept, and sorts after all others.
