@@ -3,6 +3,8 @@
 A line that one site repeats a million times is that site's own; a line on many sites is a cookie
 notice or a footer. HyperLogLog sketches estimate each line's number of sites in bounded memory.
 Only the lines whose estimate lies near the threshold are then counted exactly.
+
+If the boilerplate's hashes fit a broadcast, they go to the texts. Else the texts are shuffled once.
 """
 
 import math
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql import quoted
 from halfstar.llm.corpus import KEY, annotate, keyed, stored
 from halfstar.operators.joins import lookup
-from halfstar.runtime import keeps_only_result
+from halfstar.runtime import keeping_step
+from halfstar.sizes import fits_broadcast
 
 MIN_SITES = 10
 
@@ -21,7 +24,10 @@ MIN_SITES = 10
 SKETCH_PRECISION = 12
 MARGIN = 10 * 1.04 / math.sqrt(2**SKETCH_PRECISION)
 
+HASHES_PER_SLOT = 4
+
 _LINES = r"split(string(text), '\n')"
+_TRIMMED = r"btrim(line, ' \t\r\u000B\u000C')"
 
 
 def remove_cross_site_lines(
@@ -47,14 +53,24 @@ def remove_cross_site_lines(
     Returns:
         ``docs`` with ``text`` cleaned and ``removed_lines``, the line numbers from 0.
     """
-    marked = annotate(docs, _removals(docs, site, min_sites, min_article_bytes))
+    with keeping_step(docs.sparkSession) as keep:
+        lines = stored(_lines(docs, site))
+        boilerplate = keep(_boilerplate(lines, min_sites, min_article_bytes))
+        if fits_broadcast(boilerplate):
+            marked = _marked_in_place(docs, boilerplate)
+        else:
+            removed = lookup(lines, "line_hash", boilerplate, how="left_semi").groupBy(*KEY)
+            numbers = F.expr("sort_array(collect_set(number)) AS removed_lines")
+            marked = annotate(docs, keep(removed.agg(numbers)))
     # The lambda names the split text, which would otherwise be split again for every line.
     kept_lines = f"""transform(array({_LINES}), lines ->
         transform(array_except(sequence(0, size(lines) - 1), removed_lines), line -> lines[line])
     )[0]"""
-    text = rf"IF(removed_lines IS NULL, text, array_join({kept_lines}, '\n'))"
-    removed_lines = "nvl(removed_lines, array())"
-    return marked.withColumns({"text": F.expr(text), "removed_lines": F.expr(removed_lines)})
+    text = rf"IF(size(removed_lines) > 0, array_join({kept_lines}, '\n'), text)"
+    # A generator keeps Spark from inlining all this wherever the text is used. That would repeat
+    # the work, and fails for nested lambdas in the arguments of a Python function.
+    cleaned = marked.withColumn("text", F.expr(f"explode(array({text}))"))
+    return cleaned.withColumn("removed_lines", F.expr("nvl(removed_lines, array())"))
 
 
 def widespread_lines(sightings: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -72,29 +88,42 @@ def widespread_lines(sightings: DataFrame, min_sites: int = MIN_SITES) -> DataFr
     return spread.where(certain).union(confirmed).select("line_hash")
 
 
-@keeps_only_result
-def _removals(
-    docs: DataFrame, site: str, min_sites: int, min_article_bytes: int | None
-) -> DataFrame:
+def _lines(docs: DataFrame, site: str) -> DataFrame:
+    """A row for each line that is not blank, with its hash instead of its text."""
     site_hash = f"nvl2({quoted(site)}, xxhash64({quoted(site)}), NULL) AS site"
     page = [*KEY, "site", "page", "page_size"]
-    lines = stored(
+    return (
         keyed(docs, site_hash, "monotonically_increasing_id() AS page")
         .withColumn("page_size", F.octet_length("text"))
         .selectExpr(*page, f"posexplode({_LINES}) AS (number, line)")
-        .selectExpr(*page, "number", r"btrim(line, ' \t\r\u000B\u000C') AS line")
+        .selectExpr(*page, "number", f"{_TRIMMED} AS line")
         .where("line != ''")
         .selectExpr(*page, "number", "octet_length(line) AS size", "xxhash64(line) AS line_hash")
     )
-    removed = _on_many_sites(lines, lines, min_sites)
-    if min_article_bytes is not None:
-        shared, size = stored(removed), "sum(size) OVER (PARTITION BY page)"
-        is_copy = f"{size} >= {min_article_bytes} AND {size} > page_size / 2"
-        sightings = stored(shared.selectExpr("line_hash", f"IF({is_copy}, site * 0, site) AS site"))
-        removed = _on_many_sites(shared, sightings, min_sites)
-    return removed.groupBy(*KEY).agg(F.expr("sort_array(collect_set(number)) AS removed_lines"))
-
-
-def _on_many_sites(lines: DataFrame, sightings: DataFrame, min_sites: int) -> DataFrame:
-    widespread = stored(widespread_lines(sightings.select("line_hash", "site"), min_sites))
-    return lookup(lines, "line_hash", widespread, how="left_semi")
+
+
+def _boilerplate(lines: DataFrame, min_sites: int, min_article_bytes: int | None) -> DataFrame:
+    widespread = widespread_lines(lines.select("line_hash", "site"), min_sites)
+    if min_article_bytes is None:
+        return widespread
+    shared = lookup(lines, "line_hash", stored(widespread), how="left_semi")
+    size = "sum(size) OVER (PARTITION BY page)"
+    is_copy = f"{size} >= {min_article_bytes} AND {size} > page_size / 2"
+    sightings = shared.selectExpr("line_hash", f"IF({is_copy}, site * 0, site) AS site")
+    return widespread_lines(stored(sightings), min_sites)
+
+
+def _marked_in_place(docs: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """Add ``removed_lines`` without moving a text: every task gets the hashes, dealt into slots."""
+    n_slots = boilerplate.count() // HASHES_PER_SLOT + 1
+    slot = f"int(pmod(line_hash, {n_slots}))"
+    empty = docs.sparkSession.range(n_slots).selectExpr("int(id) AS slot", "NULL AS line_hash")
+    slots = empty.union(boilerplate.selectExpr(slot, "line_hash")).groupBy("slot")
+    slots = slots.agg(F.expr("collect_list(line_hash) AS hashes"))
+    table = slots.selectExpr("sort_array(collect_list((slot, hashes))).hashes").scalar()
+    numbers = f"""array_compact(transform(
+        transform({_LINES}, line -> xxhash64({_TRIMMED})),
+        (line_hash, number) -> IF(array_contains(removed_lines[{slot}], line_hash), number, NULL)
+    ))"""
+    # The table borrows the result's name, the only one that the caller's columns cannot have.
+    return docs.withColumn("removed_lines", table).withColumn("removed_lines", F.expr(numbers))

@@ -258,7 +258,7 @@ def without_boilerplate(rows: list[tuple], min_sites: int, article: float) -> li
 
 
 @pytest.mark.parametrize("article", [None, 100])
-def test_cross_site_lines_equal_those_of_exact_counts(spark, as_if_large, article):
+def test_cross_site_lines_equal_those_of_exact_counts(spark, either_join, article):
     chance, lines = random.Random(6), ["", *(prose(n, 1 + n % 5) for n in range(400))]
 
     def page() -> str:
