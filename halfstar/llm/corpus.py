@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import quoted
+from halfstar.llm.sieve import possibly_in
 from halfstar.operators.joins import lookup
 from halfstar.runtime import freeing_shuffles, materialize, session_setting
 
@@ -48,12 +49,15 @@ def annotate(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows that ``elect`` has kept; of repeated rows, one."""
+    """The rows that ``elect`` has kept; of repeated rows, one. Only suspects are joined."""
     keys = verdicts.groupBy(KEY).agg(F.expr("any(kept) AS kept"), F.expr("count(*) AS n"))
     thinned = stored(keys.where("n > 1 OR NOT kept").drop("n"))
-    kept = lookup(_wrapped(docs), KEY, thinned, how="left_anti")
+    listed = possibly_in(thinned, "text_hash")
+    suspects = _wrapped(docs).where(listed)
+    cleared = lookup(suspects, KEY, thinned, how="left_anti", probe=verdicts)
+    kept = _wrapped(docs).where(~listed).unionByName(cleared)
     if not (repeated := thinned.where("kept")).isEmpty():
-        repeats = lookup(_wrapped(docs), KEY, repeated, how="left_semi")
+        repeats = lookup(suspects, KEY, repeated, how="left_semi", probe=verdicts)
         kept = kept.unionByName(repeats.dropDuplicates(KEY))
     return kept.select(*_unwrapped(docs))
 

@@ -4,9 +4,6 @@ A row whose bit is not set is surely not in the table, and can stay where it is.
 lets more rows through to the exact join, so no result depends on the sieve.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,22 +12,17 @@ from pyspark.sql import functions as F
 SIEVE_WORDS = 1 << 20
 
 
-@contextmanager
-def possibly_in(table: DataFrame, hash_column: str) -> Iterator[Column]:
-    """A condition, for use within the block, that holds at least for the table's 64-bit hashes."""
+def possibly_in(table: DataFrame, hash_column: str) -> Column:
+    """A condition on a column of 64-bit hashes that holds at least for those in the table."""
     word = F.expr(f"int(pmod(shiftright({hash_column}, 6), {SIEVE_WORDS})) AS word")
     found = table.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, int({hash_column} & 63)))"))
     places, bits = (column.to_numpy() for column in found.toArrow())
     words = np.zeros(SIEVE_WORDS, np.int64)
     words[places] = bits
-    bitmap = table.sparkSession.sparkContext.broadcast(words)
 
     @F.arrow_udf("BOOLEAN")
     def is_set(hashes: pa.Array) -> pa.Array:
         word, bit = np.divmod(hashes.to_numpy(), 64)
-        return pa.array(bitmap.value[word % SIEVE_WORDS] >> bit & 1 == 1)
+        return pa.array(words[word % SIEVE_WORDS] >> bit & 1 == 1)
 
-    try:
-        yield is_set(hash_column)
-    finally:
-        bitmap.unpersist()
+    return is_set(hash_column)

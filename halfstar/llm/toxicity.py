@@ -76,10 +76,10 @@ class ToxicityModel:
             if n_toxic == 0:
                 return cls(np.empty(0, np.uint64), np.array([0, -100.0]))
             texts = keyed(docs).select("text_hash", "text")
-            with possibly_in(shares, "text_hash") as listed:
-                ordinary = texts.where(~listed).selectExpr("text", "0D positive", "1D unlabelled")
-                weighed = ordinary.union(_with_shares(texts.where(listed), "text", shares))
-                terms = _telling_terms(weighed, n_toxic / n_groups, prior)
+            listed = possibly_in(shares, "text_hash")
+            ordinary = texts.where(~listed).selectExpr("text", "0D positive", "1D unlabelled")
+            weighed = ordinary.union(_with_shares(texts.where(listed), "text", shares))
+            terms = _telling_terms(weighed, n_toxic / n_groups, prior)
             features = text_function(lambda batch: _features(batch, terms).pack(), "BINARY")
             rows = texts.select("text_hash", features("text").alias("features"))
             rows = _with_shares(rows, "features", shares).selectExpr(

@@ -61,6 +61,6 @@ def test_long_texts_reach_python_in_bounded_batches(spark):
 def test_a_sieve_passes_every_member_however_full_it_is(spark, monkeypatch, n_words, most_passed):
     monkeypatch.setattr(sieve, "SIEVE_WORDS", n_words)
     rows = spark.range(10_000).selectExpr("id", "xxhash64(id) AS hash")
-    with sieve.possibly_in(rows.where("id < 1000"), "hash") as listed:
-        members, passed = rows.where(listed).selectExpr("count_if(id < 1000)", "count(*)").first()
+    listed = sieve.possibly_in(rows.where("id < 1000"), "hash")
+    members, passed = rows.where(listed).selectExpr("count_if(id < 1000)", "count(*)").first()
     assert members == 1000 and passed <= most_passed
