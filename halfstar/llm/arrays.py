@@ -83,12 +83,23 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Ta
         yield pa.Table.from_batches(piece for _, piece in pieces)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A worker serves task after task. Arrow and NumPy each keep what they have freed, and cannot use
+    the other's, so without this the peaks of unrelated tasks add up.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_function(
     function: Callable[..., pa.Array], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A column function that hands ``function`` its arguments in slices bounded by the first."""
 
     def apply(*columns: pa.Array) -> pa.Array:
+        release_memory()
         slices = bounded_slices(columns[0], limit)
         return pa.concat_arrays([function(*(col[rows] for col in columns)) for rows in slices])
 

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from halfstar.functions.arrays import offsets_of, run_offsets
-from halfstar.llm.arrays import binary_rows, joined_rows, text_blocks
+from halfstar.llm.arrays import binary_rows, joined_rows, release_memory, text_blocks
 from halfstar.llm.corpus import LARGE_ROWS, stored
 from halfstar.llm.parcels import packed, unpacked
 from halfstar.runtime import shuffle_partitions
@@ -116,16 +116,21 @@ class Shards:
         n_tasks = shuffle_partitions(self.table.sparkSession)
         n_buckets = n_tasks * math.ceil(self.n_bytes / self.shard_bytes / n_tasks)
 
+        def opened(rows: pa.BinaryScalar) -> ShardWindows:
+            release_memory()
+            return read(unpacked(rows))
+
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for shard, rows in zip(batch["shard"], batch["rows"]):
-                    yield _questions(read(unpacked(rows)), total, shard, n_buckets)
+                    yield _questions(opened(rows), total, shard, n_buckets)
 
         def answer(questions: pa.Table) -> pa.Table:
+            release_memory()
             return _answers(questions, total)
 
         def finish(shard: pa.Table, answers: pa.Table) -> pa.Table:
-            windows = read(unpacked(shard["rows"][0]))
+            windows = opened(shard["rows"][0])
             totals = joined_rows(answers.sort_by("bucket")["values"], total.value_type)
             _, asked_as = np.unique(total.shortened(windows.hashes), return_inverse=True)
             return windows.result(totals.astype(np.int64)[asked_as])
