@@ -14,9 +14,13 @@ exact weighted Jaccard similarity reaches the threshold. A bucket is never expan
    cluster. Only links that join two classes leave a task.
 
 No link is lost that comparing all pairs of every bucket would give.
+
+The more often a text is copied, the less IDF makes of what the copies share, while their edits keep
+their full weight. So the same steps also run on the shingles' counts alone, whose similarity does
+not depend on the rest of the corpus, and a link under either weighting counts.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +32,7 @@ from halfstar.llm.components import component_roots, with_root
 from halfstar.llm.corpus import KEY, elect, keyed, only_kept, stored
 from halfstar.llm.overlaps import TokenSets
 from halfstar.llm.totals import SHARD_BYTES, Shards, Total
-from halfstar.llm.weighted_minhash import SKETCH_SCHEMA, ShardShingles, Similarity
+from halfstar.llm.weighted_minhash import SKETCH_SCHEMA, WEIGHTINGS, ShardShingles, Similarity
 from halfstar.operators.joins import lookup
 from halfstar.runtime import keeps_only_result
 
@@ -38,6 +42,12 @@ TILE_DOCUMENTS = 512
 
 _MEMBER = ["node", "class", "size", "stray"]
 
+# SQL for the weights of a sketch's tokens. Without IDF each weighs one, which need not be stored.
+_TOKEN_WEIGHTS = {
+    "tfidf": "weights",
+    "tf": f"unhex(repeat('{np.float32(1).tobytes().hex()}', int(size)))",
+}
+
 
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), shard_bytes: int = SHARD_BYTES
@@ -45,10 +55,11 @@ def near_duplicate_classes(
     """Put every row in a class with all the rows that a chain of near duplicates leads to.
 
     Words are separated by ASCII white space and lower-cased. A shingle weighs its count in the
-    text times ``1 + ln((1 + rows) / (1 + rows that have it))``. A text shorter than a shingle is
-    one shingle, so null and blank texts form one class. Long texts are read whole. Of repeated rows
-    only one is kept, and a null id counts as the largest. Other columns are ignored, and no rows
-    give no rows.
+    text times ``1 + ln((1 + rows) / (1 + rows that have it))``. Texts are linked if they reach the
+    threshold by these weights or by the counts alone, so near copies stay linked however many there
+    are. A text shorter than a shingle is one shingle, so null and blank texts form one class. Long
+    texts are read whole. Of repeated rows only one is kept, and a null id counts as the largest.
+    Other columns are ignored, and no rows give no rows.
 
     Returns:
         ``doc_id``, ``class_id`` (the smallest ``doc_id`` in the class), ``class_size``, and
@@ -71,15 +82,17 @@ def _verdicts(docs: DataFrame, similarity: Similarity, shard_bytes: int) -> Data
 
     # The first row with a digest is also the first in its shard, and so has the sketch.
     originals = stored(sketches.groupBy("digest").agg(F.min("row").alias("node")))
-    nodes = sketches.where("size(buckets) > 0").withColumnRenamed("row", "node")
-    members = stored(_bucket_members(nodes.join(originals, "node", "left_semi")))
-    vectors = nodes.select("node", "weight", "tokens", "weights")
-
-    roots = component_roots(_hub_links(members, vectors, similarity))
-    unsettled = _unsettled_buckets(members, roots)
-    if not unsettled.isEmpty():
-        groups = _shorter_groups(unsettled, _prefix_lists(unsettled, vectors, similarity))
-        roots = component_roots(roots.union(_stray_links(groups, vectors, similarity)))
+    searches = [_search(sketches, originals, weighting) for weighting in WEIGHTINGS]
+
+    links = [_hub_links(members, vectors, similarity) for members, vectors in searches]
+    roots, links = component_roots(reduce(DataFrame.union, links)), []
+    for members, vectors in searches:
+        unsettled = _unsettled_buckets(members, roots)
+        if not unsettled.isEmpty():
+            groups = _shorter_groups(unsettled, _prefix_lists(unsettled, vectors, similarity))
+            links.append(_stray_links(groups, vectors, similarity))
+    if links:
+        roots = component_roots(reduce(DataFrame.union, links, roots))
 
     classes = stored(with_root(originals, "node", roots, "class").drop("node"))
     rows = lookup(sketches.select("doc_id", *KEY, "row", "digest"), "digest", classes)
@@ -95,6 +108,19 @@ def _sketches(docs: DataFrame, similarity: Similarity, shard_bytes: int) -> Data
     return sketches.withColumn("row", F.monotonically_increasing_id())
 
 
+def _search(sketches: DataFrame, originals: DataFrame, weighting: str) -> tuple[DataFrame, ...]:
+    """The members of the buckets and the vectors of the nodes, under one weighting."""
+    nodes = sketches.where(f"size({weighting}_buckets) > 0").selectExpr(
+        "row AS node",
+        "size",
+        "tokens",
+        f"{_TOKEN_WEIGHTS[weighting]} AS weights",
+        *(f"{weighting}_{part} AS {part}" for part in ("weight", "shared", "buckets")),
+    )
+    members = stored(_bucket_members(nodes.join(originals, "node", "left_semi")))
+    return members, nodes.select("node", "weight", "tokens", "weights")
+
+
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """``bucket, hub, node, size`` for all but the hubs. Buckets of the same nodes count once."""
     entries = stored(

@@ -13,9 +13,12 @@ from halfstar.llm.arrays import binary_rows, bounded_slices, mix
 from halfstar.llm.corpus import KEY, KEY_SCHEMA
 from halfstar.llm.words import Words, window_hashes
 
-SKETCH_SCHEMA = (
-    f"doc_id BIGINT, {KEY_SCHEMA}, digest BINARY, size BIGINT, weight DOUBLE, shared DOUBLE, "
-    "tokens BINARY, weights BINARY, buckets ARRAY<BIGINT>"
+# A text has two vectors: its shingles' counts times their IDF, and the counts alone.
+WEIGHTINGS = ("tfidf", "tf")
+
+SKETCH_SCHEMA = ", ".join(
+    [f"doc_id BIGINT, {KEY_SCHEMA}, digest BINARY, size BIGINT, tokens BINARY, weights BINARY"]
+    + [f"{w}_weight DOUBLE, {w}_shared DOUBLE, {w}_buckets ARRAY<BIGINT>" for w in WEIGHTINGS]
 )
 
 # Vectors are sampled in blocks of about this many shingles, whose arrays stay in the CPU's cache.
@@ -62,23 +65,28 @@ class ShardShingles:
         shared shingles weigh too little to reach the threshold.
         """
         idf = (1 + np.log((1 + self.n_docs) / (1 + n_containing))).astype(np.float32)
-        weights, offsets = self.frequencies * idf, offsets_of(self.sizes)
-        weight = np.add.reduceat(weights, offsets[:-1])
-        shared = np.add.reduceat(weights * (n_containing > 1), offsets[:-1])
         digests = [
             blake2b(self.hashes[a:b].tobytes() + self.frequencies[a:b].tobytes()).digest()[:16]
-            for a, b in pairwise(offsets)
+            for a, b in pairwise(offsets_of(self.sizes))
         ]
-        sketched = np.zeros(len(digests), bool)
-        sketched[np.unique(digests, return_index=True)[1]] = True
-        sketched &= self.similarity.reached(shared, weight + shared)
+        originals, sketched = np.zeros((2, len(digests)), bool)
+        originals[np.unique(digests, return_index=True)[1]] = True
+        columns = {name: self.docs[name] for name in ("doc_id", *KEY)} | {"digest": digests}
+
+        starts, bands = offsets_of(self.sizes)[:-1], self.similarity.bands
+        for name, weights in zip(WEIGHTINGS, (self.frequencies * idf, self.frequencies * 1.0)):
+            weight = np.add.reduceat(weights, starts)
+            shared = np.add.reduceat(weights * (n_containing > 1), starts)
+            linkable = originals & self.similarity.reached(shared, weight + shared)
+            chosen = np.repeat(linkable, self.sizes)
+            vectors = self.hashes[chosen], weights[chosen], self.sizes[linkable]
+            buckets = band_buckets(*vectors, self.similarity)
+            buckets = pa.ListArray.from_arrays(offsets_of(linkable * bands), buckets)
+            sketch = {"weight": weight, "shared": shared, "buckets": buckets}
+            columns |= {f"{name}_{part}": values for part, values in sketch.items()}
+            sketched |= linkable
 
         chosen = np.repeat(sketched, self.sizes)
-        vectors = self.hashes[chosen], weights[chosen], self.sizes[sketched]
-        buckets = band_buckets(*vectors, self.similarity)
-        buckets = pa.ListArray.from_arrays(offsets_of(sketched * self.similarity.bands), buckets)
-        columns = {name: self.docs[name] for name in ("doc_id", *KEY)}
-        columns.update(digest=digests, weight=weight, shared=shared, buckets=buckets)
         return pa.table(columns | self._tokens(np.flatnonzero(chosen & (n_containing > 1)), idf))
 
     def _tokens(self, shingles: np.ndarray, idf: np.ndarray) -> dict:

@@ -77,16 +77,19 @@ def near_classes(rows: list[tuple]) -> list[tuple]:
         words = split((text or "").lower())
         return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
 
-    bags = [shingles(text) for _, text in rows]
-    having = Counter(shingle for bag in bags for shingle in bag)
-    for bag in bags:
-        for shingle in bag:
-            bag[shingle] *= 1 + math.log((1 + len(rows)) / (1 + having[shingle]))
-    labels, totals = list(range(len(rows))), [bag.total() for bag in bags]
-    for a, b in combinations(range(len(rows)), 2):
-        overlap = sum(min(bags[a][key], bags[b][key]) for key in bags[a].keys() & bags[b].keys())
-        if overlap / (totals[a] + totals[b] - overlap) >= 0.8:
-            labels = [labels[a] if label == labels[b] else label for label in labels]
+    counts = [shingles(text) for _, text in rows]
+    having = Counter(shingle for bag in counts for shingle in bag)
+    idf = {shingle: 1 + math.log((1 + len(rows)) / (1 + n)) for shingle, n in having.items()}
+    weighted = [Counter({key: n * idf[key] for key, n in bag.items()}) for bag in counts]
+    labels = list(range(len(rows)))
+    for bags in (counts, weighted):
+        totals = [bag.total() for bag in bags]
+        for a, b in combinations(range(len(rows)), 2):
+            if labels[a] != labels[b]:
+                common = bags[a].keys() & bags[b].keys()
+                overlap = sum(min(bags[a][key], bags[b][key]) for key in common)
+                if overlap / (totals[a] + totals[b] - overlap) >= 0.8:
+                    labels = [labels[a] if label == labels[b] else label for label in labels]
     classes = defaultdict(list)
     for (doc_id, _), label in zip(rows, labels):
         classes[label].append(doc_id)
@@ -104,33 +107,55 @@ def test_near_classes_of_awkward_rows_and_chains(spark):
     assert_same_rows(classes, near_classes(rows))
 
 
+def test_near_copies_stay_linked_however_large_their_group(spark):
+    text = prose(7, 200)
+    copies = [edited(text, 10 + n % 50, 80, 150, word=f"w{n}") for n in range(150)]
+    unlike = [edited(text, *range(5, 200, 20)), prose(8, 200)]
+    classes = near_duplicate_classes(frame(spark, enumerate([text, *copies, *unlike]), SCHEMA))
+    expected = [(n, 0, 151, n == 0) for n in range(151)] + [(n, n, 1, True) for n in (151, 152)]
+    assert_same_rows(classes, expected)
+
+
 def test_no_link_is_lost_in_crowded_buckets(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(near_dedup, "TILE_SHINGLES", 1500)
-    chance, text = random.Random(2), prose(2, 200)
-    variants = [edited(text, *chance.sample(range(200), 3), word=f"w{n}") for n in range(40)]
-    cousins = [edited(variant, chance.randrange(200)) for variant in variants]
-    rows = list(enumerate(2 * variants + cousins + [text] * 60))
-    expected = near_classes(rows)
-    assert 10 < sum(kept for *_, kept in expected) < 60
-    classes = near_duplicate_classes(frame(spark, rows, SCHEMA), shard_bytes=60_000)
-    assert_same_rows(classes, expected)
+    for n_edits, n_classes in ((3, [1]), (5, range(11, 60))):
+        chance, text = random.Random(2), prose(2, 200)
+        places = [chance.sample(range(200), n_edits) for _ in range(40)]
+        variants = [edited(text, *own, word=f"w{n}") for n, own in enumerate(places)]
+        cousins = [edited(variant, chance.randrange(200)) for variant in variants]
+        rows = list(enumerate(2 * variants + cousins + [text] * 60))
+        expected = near_classes(rows)
+        assert sum(kept for *_, kept in expected) in n_classes
+        classes = near_duplicate_classes(frame(spark, rows, SCHEMA), shard_bytes=60_000)
+        assert_same_rows(classes, expected)
 
 
 def test_variants_of_a_template_meet_only_those_with_the_same_edits(spark, monkeypatch):
-    chance, text = random.Random(5), prose(5, 300)
-    rows = [(n, edited(text, *chance.sample(range(300), 3))) for n in range(400)]
     asked, compare = [], near_dedup._stray_links
 
     def recording_comparison(groups, *arguments):
-        asked.extend(groups.select("group", "asks").collect())
+        asked.append(groups.select("group", "asks").collect())
         return compare(groups, *arguments)
 
+    def comparisons(members: list) -> int:
+        sizes = Counter(group for group, _ in members)
+        return sum(sizes[group] for group, asks in members if asks)
+
     monkeypatch.setattr(near_dedup, "_stray_links", recording_comparison)
+    chance, text = random.Random(5), prose(5, 300)
+    rows = [(n, edited(text, *chance.sample(range(300), 3))) for n in range(400)]
+    expected = near_classes(rows)
+    assert sum(kept for *_, kept in expected) == 1
+    assert_same_rows(near_duplicate_classes(frame(spark, rows, SCHEMA)), expected)
+    assert sum(map(comparisons, asked)) < 30 * len(rows)
+
+
+def test_no_link_is_lost_among_variants_that_prefixes_cannot_tell_apart(spark):
+    chance, text = random.Random(5), prose(5, 300)
+    rows = [(n, edited(text, *chance.sample(range(300), 6))) for n in range(400)]
     expected = near_classes(rows)
     assert 200 < sum(kept for *_, kept in expected) < 395
     assert_same_rows(near_duplicate_classes(frame(spark, rows, SCHEMA)), expected)
-    sizes = Counter(group for group, _ in asked)
-    assert sum(sizes[group] for group, asks in asked if asks) < 30 * len(rows)
 
 
 def test_components_of_a_shuffled_chain_and_a_star(spark):
