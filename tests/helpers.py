@@ -3,8 +3,8 @@
 import math
 import subprocess
 import sys
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import pandas as pd
@@ -79,6 +79,43 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The sizes of the shuffle files that a local session has on disk just now."""
+    manager, sizes = spark._jsc.sc().env().blockManager().diskBlockManager(), {}
+    for folder in manager.localDirsString():
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
+def shuffle_bytes_left(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How much of a job's shuffles is still on disk when it returns."""
+    before = shuffle_files(spark)
+    job()
+    return sum(size for file, size in shuffle_files(spark).items() if file not in before)
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How much a job writes to shuffles."""
+
+    def so_far() -> int:
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
+def assert_frees_shuffles(spark: SparkSession, job: Callable[[], object]) -> None:
+    """Only the shuffles behind cached tables may outlast a job, and they are its smaller part."""
+    left = []
+    moved = shuffled_bytes(spark, lambda: left.append(shuffle_bytes_left(spark, job)))
+    assert left[0] < moved / 2, f"{left[0]} of {moved} bytes are left"
+
+
 def local_table(data: str, name: str) -> pd.DataFrame:
     """A table of a data folder in pandas, with its 64-bit ids intact despite nulls."""
     return pd.read_parquet(f"{data}/{name}.parquet", dtype_backend="numpy_nullable")
