@@ -14,7 +14,14 @@ from halfstar.queries import exploration, modelling
 from halfstar.runtime import shared_folder
 from halfstar.sizes import estimated_bytes, fits_broadcast
 from halfstar.sources.tables import read_tables
-from tests.helpers import NO_BROADCAST, assert_same_rows, executed_plan, frame, settings
+from tests.helpers import (
+    NO_BROADCAST,
+    assert_frees_shuffles,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    settings,
+)
 
 
 @pytest.mark.parametrize(
@@ -94,3 +101,8 @@ def test_twins_are_found_among_tens_of_millions_of_copies(spark, tmp_path, writt
     assert estimated_bytes(stored) < 1_000_000 and not fits_broadcast(stored)
     assert_same_rows(rows_without_twin(stored, frame(spark, [(1, 1, 1.0, 0)])), [(1, 0.0)])
     assert "Broadcast" not in "".join(written_plans)
+
+
+def test_recommending_by_taste_frees_finished_shuffles(spark, awkward_data):
+    query = modelling.latent_factor_recommendations
+    assert_frees_shuffles(spark, lambda: query(spark, awkward_data))
