@@ -106,3 +106,8 @@ def test_twins_are_found_among_tens_of_millions_of_copies(spark, tmp_path, writt
 def test_recommending_by_taste_frees_finished_shuffles(spark, awkward_data):
     query = modelling.latent_factor_recommendations
     assert_frees_shuffles(spark, lambda: query(spark, awkward_data))
+
+
+def test_judging_lists_frees_finished_shuffles(spark, awkward_data):
+    query = modelling.recommendation_quality
+    assert_frees_shuffles(spark, lambda: query(spark, awkward_data))
