@@ -3,14 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from halfstar.functions.sql import double
 from halfstar.models.effects import DEFAULT_LAM, EffectsModel
+from halfstar.models.matrix import RatingMatrix
+from halfstar.models.matrix_tasks import Sums
 from halfstar.models.solver import solve_ridge
-from halfstar.operators.joins import repeated_lookup
 from halfstar.operators.moments import rated
-from halfstar.runtime import keeping_step
+from halfstar.runtime import keeping_step, materialize
 
 TOLERANCE = 0.0005
 
@@ -26,36 +25,38 @@ def fit_converged(
     """
     if not lam > 0:
         raise ValueError("lam must be positive for the minimum to be unique")
-    with keeping_step(ratings.sparkSession) as keep:
-        return _fit(rated(ratings).select("user_id", "movie_id", "rating"), lam, tolerance, keep)
+    with keeping_step(ratings.sparkSession) as keep, RatingMatrix.of(rated(ratings)) as matrix:
+        return _fit(matrix, lam, tolerance, keep)
 
 
 def _fit(
-    rows: DataFrame, lam: float, tolerance: float, keep: Callable[[DataFrame], DataFrame]
+    matrix: RatingMatrix, lam: float, tolerance: float, keep: Callable[[DataFrame], DataFrame]
 ) -> EffectsModel:
-    start = EffectsModel.fit(rows, ["user_id", "movie_id"], lam)
+    mu = matrix.mu
+
+    def left(n, total, value=(0,)) -> list:
+        """The ratings, and what the mean and a value of their other side leave of them."""
+        return [n, total - n * (mu + value[0])]
+
+    def effect(sums) -> list:
+        return [sums[1] / (sums[0] + lam)]
+
     # What the users' own generosity leaves of each movie's ratings is the system's right side.
-    unknowns = start.tables["movie_id"].selectExpr(
-        "movie_id", "n", f"effect * (n + {double(lam)}) AS target"
-    )
-
-    pairs = rows.drop("rating")
-    with (
-        repeated_lookup(rows, "movie_id", start.tables["movie_id"]) as with_movie_value,
-        repeated_lookup(pairs, "user_id", start.tables["user_id"]) as with_user_value,
-    ):
-
-        def user_effects(movie_values: DataFrame, residual: str) -> DataFrame:
-            effect = f"sum({residual}) / (count(*) + {double(lam)}) AS effect"
-            by_user = with_movie_value(movie_values).groupBy("user_id")
-            return by_user.agg(F.expr("count(*) AS n"), F.expr(effect))
-
-        def through_users(movie_values: DataFrame) -> DataFrame:
-            """Raising a movie's effect lowers its raters', which shows in all that they rated."""
-            response = user_effects(movie_values, "-value").selectExpr("user_id", "effect AS value")
-            return with_user_value(response).select("movie_id", "value")
-
-        movies = keep(solve_ridge(unknowns, "movie_id", through_users, lam, tolerance))
-        settled = movies.selectExpr("movie_id", "effect AS value")
-        users = keep(user_effects(settled, f"rating - {double(start.mu)} - value"))
-    return EffectsModel(start.mu, lam, start.n, {"movie_id": movies, "user_id": users})
+    generosity = matrix.relay("user_id", Sums(left, effect))
+    unknowns = matrix.table("movie_id", Sums(left), value=generosity)
+    unknowns = unknowns.selectExpr("movie_id", "bigint(values[0]) AS n", "values[1] AS target")
+
+    def through_users(movie_values: DataFrame) -> DataFrame:
+        """Raising a movie's effect lowers its raters', which shows in all that they rated."""
+        raised = matrix.messages(movie_values, "movie_id", "array(value)")
+        lowered = Sums(lambda n, total, value: [n, -n * value[0]], effect)
+        response = matrix.relay("user_id", lowered, value=raised)
+        shown = matrix.table("movie_id", Sums(lambda n, total, value: n * value), value=response)
+        return shown.selectExpr("movie_id", "values[0] AS value")
+
+    movies = keep(solve_ridge(materialize(unknowns), "movie_id", through_users, lam, tolerance))
+    settled = matrix.messages(movies, "movie_id", "array(effect)")
+    counted = Sums(left, lambda sums: [sums[0], *effect(sums)])
+    users = matrix.table("user_id", counted, value=settled)
+    users = keep(users.selectExpr("user_id", "bigint(values[0]) AS n", "values[1] AS effect"))
+    return EffectsModel(mu, lam, matrix.n, {"movie_id": movies, "user_id": users})

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from halfstar.models import factors, matrix_tasks
+from halfstar.models import converged, factors, matrix_tasks
 from halfstar.models.effects import EffectsModel
 from halfstar.models.factors import FactorModel
 from halfstar.models.grid import MOVIE_AND_USER
@@ -66,3 +66,9 @@ def test_no_ratings_give_no_factors(spark):
 
 def test_executors_need_no_copy_of_the_library():
     assert_travels_whole((matrix_tasks.sum_block, factors._least_squares(3.5, 2, 0.1)))
+
+
+def test_converging_moves_less_than_one_shuffle_of_the_ratings(spark, ratings, one_shuffle):
+    with settings(spark, NO_BROADCAST):
+        assert shuffled_bytes(spark, lambda: converged.fit_converged(ratings)) < one_shuffle
+    assert converged.fit_converged(ratings.limit(0)).levels().isEmpty()
