@@ -11,17 +11,25 @@ on what the earlier ones leave, and are never revisited::
    effects are fitted from the cells without another look at the ratings.
 
 So a tuning grid, an ablation or a cross-validation shuffles no more rows than a single fit.
+
+Many ratings are first shuffled into ``Blocks`` by the second factor, once for any number of fits
+and while they are narrow. That factor's effects then arise and stay where its ratings lie, and the
+other tables come there. The third factor gets a pass of its own, which keeps the cells few.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.dates import review_year
 from halfstar.functions.sql import double
 from halfstar.models.variants import Layout, Variant, VariantSql
+from halfstar.operators.blocks import BLOCK, Blocks
 from halfstar.operators.features import movie_traits, with_review_delay, without_features
 from halfstar.operators.joins import keyed_by, lookup, lookup_each
 from halfstar.operators.moments import rated
@@ -33,25 +41,41 @@ FACTORS = ("movie_id", "user_id", "genres", "release_year", "review_delay")
 MOVIE_AND_USER = FACTORS[:2]
 
 # From this many ratings on, a task sees few of any one user's, so they are first brought together.
-MANY_RATINGS = 200_000_000
+MANY_RATINGS = 2_000_000
 
 # Up to this many cells are quicker to fit in one task than to shuffle once per factor.
 FEW_CELLS = 50_000
 
+# The first and the second table of ``as_folds``.
+TRAINING = "fold = 0"
+HELD_OUT = "fold = 1"
+
+
+def as_folds(*tables: DataFrame, movies: DataFrame | None = None) -> DataFrame:
+    """Ratings for the full model as one table, with the place of each row's own as its ``fold``."""
+    numbered = (
+        _narrow(table, FACTORS, movies).withColumn("fold", F.lit(fold))
+        for fold, table in enumerate(tables)
+    )
+    return reduce(DataFrame.unionByName, numbered)
+
 
 class EffectGrid:
-    """The fitted effects of several variants; make one with ``fit``.
+    """The fitted effects of several variants; make one with ``fit`` or ``fitting``.
 
     ``with_effects`` joins rows to all tables once. ``count``, ``effect`` and ``prediction`` then
     give SQL over those rows for any of the variants.
     """
 
-    def __init__(self, layout: Layout, factors: Sequence[str], holds_traits: bool):
+    def __init__(self, rows: DataFrame, layout: Layout, factors: Sequence[str], holds_traits: bool):
         self.variants = layout.variants
         self.factors = tuple(factors)
+        self._rows = rows
         self._layout = layout
         self._holds_traits = holds_traits
         self._tables: dict[str, DataFrame] = {}
+        # Rows that lie in blocks are already joined to the tables of the first three factors.
+        self._blocks: Blocks | None = None
         self._sizes: list[int] = []
         self._means: list[float | None] = []
         # Rows carry the first factor as a count and a sum where that is narrower than its effects.
@@ -72,16 +96,48 @@ class EffectGrid:
         The rows hold the factors themselves, or take those of their movie from ``movies``. The
         catalogue then travels inside the table of the movie factor, which must be the first.
         """
+        with cls.fitting(ratings, factors, movies=movies) as fit:
+            grid = fit(variants, mu)
+            if grid._blocks is not None:
+                grid._tables[factors[1]] = materialize(grid._tables[factors[1]])
+        grid._rows, grid._blocks = rated(ratings), None
+        return grid
+
+    @classmethod
+    @contextmanager
+    def fitting(
+        cls,
+        ratings: DataFrame,
+        factors: Sequence[str] = FACTORS,
+        *,
+        movies: DataFrame | None = None,
+    ) -> Iterator[Callable[..., EffectGrid]]:
+        """Provide ``fit(variants, mu=None)``, for fits that are judged on folds of their ratings.
+
+        A grid is to be used before the next is fitted, and what it gives stored within the context.
+        """
         if not factors or not all(factor.isidentifier() for factor in factors):
             raise ValueError(f"factors must be one or more plain column names, not {factors}")
         if movies is not None and factors[0] != "movie_id":
             raise ValueError("a fit that looks movies up must start with the factor 'movie_id'")
-        grid = cls(Layout(variants), factors, holds_traits=movies is not None)
-        rows = rated(ratings)
-        grid._fit_first(rows, movies, mu)
-        if len(factors) > 1:
-            grid._fit_rest(rows)
-        return grid
+        rows = _narrow(rated(ratings), factors, movies)
+        has_second = len(factors) > 1 and factors[1] in rows.columns
+        are_many = has_second and rows.count() >= MANY_RATINGS
+        if are_many and movies is not None:
+            rows = rows.withColumn("review_year", review_year()).drop("ts")
+        with Blocks.of(rows, factors[1]) if are_many else nullcontext() as blocks:
+
+            def fit(variants: Iterable[Variant], mu: float | None = None) -> EffectGrid:
+                own = blocks.rows if blocks else rows
+                grid = cls(own, Layout(variants), factors, holds_traits=movies is not None)
+                grid._fit_first(own, movies, mu)
+                if blocks:
+                    grid._fit_rest_in(blocks)
+                elif len(factors) > 1:
+                    grid._fit_rest(own)
+                return grid
+
+            yield fit
 
     def mu(self, variant: Variant) -> float | None:
         return self._means[self._layout.set_number(variant)]
@@ -105,6 +161,18 @@ class EffectGrid:
         derived = {name: table for name, table in self._tables.items() if name not in direct}
         return lookup_each(joined, derived, probe=rows)
 
+    def own_rows(self, folds: str = "true") -> DataFrame:
+        """The fit's ratings ``with_effects``, of the folds that meet an SQL condition."""
+        if self._blocks is None:
+            return self.with_effects(self._rows.where(folds))
+        rows = self._rows.where(folds)
+        for factor, table in list(self._tables.items())[3:]:
+            if fits_broadcast(table):
+                rows = lookup(rows, factor, table)
+            else:
+                rows = self._blocks.lookup(rows, factor, self._blocks.copies(table, factor, rows))
+        return rows
+
     def count(self, factor: str, variant: Variant) -> str:
         """SQL for the number of training rows with the row's value of a factor."""
         return self._layout.of_set(f"{factor}_n", variant)
@@ -153,10 +221,9 @@ class EffectGrid:
     def _fit_rest(self, rows: DataFrame) -> None:
         first, second, *coarse = self.factors
         joined = self.with_effects(rows)
-        cheap_to_repeat = fits_broadcast(self._tables[first]) and max(self._sizes) < MANY_RATINGS
         if not coarse:
             self._fit_second(joined)
-        elif cheap_to_repeat:
+        elif fits_broadcast(self._tables[first]):
             self._fit_second(joined)
             self._fit_coarse(self.with_effects(rows))
         else:
@@ -167,38 +234,72 @@ class EffectGrid:
                 self._fit_second(keyed.rows)
                 self._fit_coarse(keyed.lookup(self._tables[second]))
 
+    def _fit_rest_in(self, blocks: Blocks) -> None:
+        first, second, *coarse = self.factors
+        rows = blocks.rows
+        rows = blocks.lookup(rows, first, blocks.copies(self._tables[first], first, rows))
+        if self._holds_traits:
+            rows = rows.withColumn("review_delay", F.try_subtract("review_year", "release_year"))
+        rows = blocks.lookup(rows, second, self._fit_second_in(blocks, rows))
+        if coarse:
+            third = coarse[0]
+            parts = blocks.sums(rows, third, *self._row_sums())
+            self._tables[third] = materialize(self._effects(parts, third, *self._cell_sums([])))
+            rows = blocks.lookup(rows, third, blocks.copies(self._tables[third], third, parts))
+        if coarse[1:]:
+            self._fit_coarse(rows)
+        self._rows, self._blocks = rows, blocks
+
+    def _fit_second_in(self, blocks: Blocks, rows: DataFrame) -> DataFrame:
+        """The second factor's effects per block. Only the sums of hot values leave their blocks."""
+        second, layout = self.factors[1], self._layout
+
+        def effect(variant: Variant) -> str:
+            total, n = layout.of_variant("residual", variant), layout.of_set("n", variant)
+            return variant.shrunken_mean(second, total, n)
+
+        parts = blocks.sums(rows, second, *self._row_sums())
+        effects = f"{layout.per_variant(effect)} AS {second}_effect"
+        local = parts.selectExpr(BLOCK, second, f"n AS {second}_n", effects)
+        hot = self._effects(parts.where(blocks.is_spread), second, *self._cell_sums([]))
+        hot = materialize(hot)
+        self._tables[second] = local.where(~blocks.is_spread).drop(BLOCK).union(hot)
+        return blocks.overlaid(local, hot)
+
     def _fit_second(self, rows: DataFrame) -> None:
         second = self.factors[1]
         effects = self._effects(rows, second, _row_count, self._residual_sum)
         self._tables[second] = materialize(effects)
 
     def _fit_coarse(self, rows: DataFrame) -> None:
-        layout = self._layout
+        """Fit all the factors that are left."""
+        coarse = self.factors[len(self._tables) :]
         with keeping_step(rows.sparkSession) as keep:
-            cells = rows.groupBy(*self.factors[2:]).agg(
-                F.expr(f"{layout.per_set(_row_count)} AS n"),
-                F.expr(f"{layout.per_variant(self._residual_sum)} AS residual"),
-            )
+            cells = rows.groupBy(*coarse).agg(*self._row_sums())
             cells, (n_cells,) = materialize_with(cells, "count(*)")
             fit = self._fit_few_cells if n_cells <= FEW_CELLS else self._fit_many_cells
-            fit(cells, keep)
+            fit(cells, coarse, keep)
 
-    def _fit_many_cells(self, cells: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
+    def _fit_many_cells(
+        self, cells: DataFrame, coarse: Sequence[str], keep: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """An aggregation per factor, joined back to the cells for the next."""
         joined = cells
-        for factor in self.factors[2:]:
-            table = keep(self._effects(joined, factor, *self._cell_sums(factor)))
+        for index, factor in enumerate(coarse):
+            table = keep(self._effects(joined, factor, *self._cell_sums(coarse[:index])))
             self._tables[factor] = table
             if factor != self.factors[-1]:
                 joined = lookup(joined, factor, table, probe=cells)
 
-    def _fit_few_cells(self, cells: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
+    def _fit_few_cells(
+        self, cells: DataFrame, coarse: Sequence[str], keep: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """The same sums as a chain of windows in one task: a single job, and a single table."""
-        coarse, layout = self.factors[2:], self._layout
+        layout = self._layout
         chain = cells.coalesce(1).withColumn("cell", F.monotonically_increasing_id())
-        for factor in coarse:
+        for index, factor in enumerate(coarse):
             window = f" OVER (PARTITION BY {factor})"
-            count, residual_sum = self._cell_sums(factor, window)
+            count, residual_sum = self._cell_sums(coarse[:index], window)
             effects = layout.per_variant(
                 lambda variant: variant.shrunken_mean(
                     factor, layout.of_variant("left", variant), self.count(factor, variant)
@@ -218,9 +319,16 @@ class EffectGrid:
             firsts = chain.where(f"{factor}_first")
             self._tables[factor] = firsts.select(factor, f"{factor}_n", f"{factor}_effect")
 
-    def _cell_sums(self, factor: str, window: str = "") -> tuple[VariantSql, VariantSql]:
-        """SQL over cells for their ratings, and for what the coarse factors before this leave."""
-        layout, earlier = self._layout, self.factors[2 : self.factors.index(factor)]
+    def _row_sums(self) -> list[Column]:
+        """What a cell holds of its ratings: their number ``n`` and their ``residual``."""
+        return [
+            F.expr(f"{self._layout.per_set(_row_count)} AS n"),
+            F.expr(f"{self._layout.per_variant(self._residual_sum)} AS residual"),
+        ]
+
+    def _cell_sums(self, earlier: Sequence[str], window: str = "") -> tuple[VariantSql, VariantSql]:
+        """SQL over cells for their ratings, and for what these earlier coarse factors leave."""
+        layout = self._layout
 
         def count(variant: Variant) -> str:
             return f"sum({layout.of_set('n', variant)}){window}"
@@ -250,6 +358,14 @@ class EffectGrid:
         return f"sum({variant.in_training(residual)})"
 
 
+def _narrow(rows: DataFrame, factors: Sequence[str], movies: DataFrame | None) -> DataFrame:
+    """Only the columns that a fit reads."""
+    needed = {"rating", "fold", *factors}
+    if movies is not None:
+        rows, needed = without_features(rows), {*needed, "ts"}
+    return rows.select(*(column for column in rows.columns if column in needed))
+
+
 def _row_count(variant: Variant) -> str:
     return f"count({variant.in_training('1')})"
 

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import quoted
@@ -103,16 +103,9 @@ def keyed_by(rows: DataFrame, key: str, probe: DataFrame | None = None) -> Itera
         spread.unpersist()
 
 
-@contextmanager
-def repeated_lookup(
-    rows: DataFrame, key: str, like: DataFrame
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Join tables no larger than ``like`` to the rows, which are shuffled once at the most."""
-    if fits_broadcast(like):
-        yield lambda table: lookup(rows, key, table, bounded_by=like)
-    else:
-        with keyed_by(rows, key) as keyed:
-            yield lambda table: keyed.lookup(table, like)
+def pieces_of_key(rows: DataFrame, key: str) -> Column:
+    """Into how many pieces the rows with a row's key should be split: 1, unless it is hot."""
+    return F.expr(_Salting.find(rows, _Key.of(rows, key)).slots)
 
 
 def mark_known(
@@ -215,13 +208,13 @@ class _Salting:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Salt rows by their partition, which splits even exact copies and survives retries."""
-        slot = f"{self.key.hash} ^ (spark_partition_id() % {self._slots})"
+        slot = f"{self.key.hash} ^ (spark_partition_id() % {self.slots})"
         return rows.selectExpr("*", f"{slot} AS {_SLOT}")
 
     def join(
         self, spread_rows: DataFrame, table: DataFrame, how: str, bounded_by: DataFrame | None
     ) -> DataFrame:
-        copies = table.selectExpr("*", f"explode(sequence(0, {self._slots} - 1)) AS _salt")
+        copies = table.selectExpr("*", f"explode(sequence(0, {self.slots} - 1)) AS _salt")
         copies = copies.selectExpr("*", f"{self.key.hash} ^ _salt AS {_TABLE_SLOT}").drop("_salt")
         size = estimated_bytes(table if bounded_by is None else bounded_by)
         per_partition = size // shuffle_partitions(table.sparkSession)
@@ -229,7 +222,7 @@ class _Salting:
         return self.key.join(spread_rows, _SLOT, copies.hint(strategy), how)
 
     @property
-    def _slots(self) -> str:
+    def slots(self) -> str:
         cases = [
             f"WHEN {self.key.hash} IN ({', '.join(f'{value}L' for value in values)}) THEN {slots}"
             for slots, values in self.hot.items()
