@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import double
 from halfstar.models.evaluation import ladder_predictions
-from halfstar.models.grid import EffectGrid
+from halfstar.models.grid import HELD_OUT, TRAINING, EffectGrid, as_folds
 from halfstar.models.metrics import compare_predictions
 from halfstar.models.tuning import LAMBDA_GRID, tuning_curve
 from halfstar.models.variants import Variant
@@ -42,17 +42,18 @@ def compare_models(
 
     The first shrinkage with the lowest error wins; if nothing can be scored, simply the first.
     """
-    plain, shrunk = Variant(0), [Variant(lam) for lam in lambdas]
-    grid = EffectGrid.fit(train, [*shrunk, plain])
-    sweep = [grid.prediction(variant) for variant in shrunk]
-    ladder = ladder_predictions(grid, plain)
-    errors = compare_predictions(
-        grid.with_effects(valid), sweep + ladder, ladder[-1:] * len(sweep) + ladder
-    )
-    is_swept = f"position < {len(sweep)}"
-    errors, (best,) = materialize_with(
-        errors, f"min(IF({is_swept}, struct(rmse, position), NULL)).position"
-    )
+    plain, *shrunk = (Variant(lam, folds=TRAINING) for lam in (0, *lambdas))
+    with EffectGrid.fitting(as_folds(train, valid)) as fit:
+        grid = fit([*shrunk, plain])
+        sweep = [grid.prediction(variant) for variant in shrunk]
+        ladder = ladder_predictions(grid, plain)
+        errors = compare_predictions(
+            grid.own_rows(HELD_OUT), sweep + ladder, ladder[-1:] * len(sweep) + ladder
+        )
+        is_swept = f"position < {len(sweep)}"
+        errors, (best,) = materialize_with(
+            errors, f"min(IF({is_swept}, struct(rmse, position), NULL)).position"
+        )
 
     swept = errors.where(is_swept).coalesce(1)
     names = ", ".join(f"'{name}'" for name in MODEL_NAMES)

@@ -1,16 +1,16 @@
 """Choose the shrinkage."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import double
-from halfstar.models.grid import EffectGrid
+from halfstar.models.grid import HELD_OUT, TRAINING, EffectGrid, as_folds
 from halfstar.models.metrics import by_position, compare_predictions
 from halfstar.models.variants import Variant
 from halfstar.operators.moments import rated
-from halfstar.runtime import keeps_only_result
+from halfstar.runtime import keeps_only_result, materialize, step
 
 # Shrinkage is tried in steps of 0.05, which are counted in integers to keep them exact.
 STEPS_PER_UNIT = 20
@@ -34,10 +34,15 @@ def lambda_sweep(
     movies: DataFrame | None = None,
 ) -> DataFrame:
     """The tuning curve ``position, lam, n_scored, rmse, is_best`` of the full model."""
-    grid = EffectGrid.fit(train, [Variant(lam) for lam in lambdas], movies=movies)
+    with EffectGrid.fitting(as_folds(train, test, movies=movies), movies=movies) as fit:
+        return materialize(_sweep(fit, lambdas))
+
+
+def _sweep(fit: Callable[..., EffectGrid], lambdas: Sequence[float]) -> DataFrame:
+    grid = fit([Variant(lam, folds=TRAINING) for lam in lambdas])
     predictions = [grid.prediction(variant) for variant in grid.variants]
     errors = compare_predictions(
-        grid.with_effects(rated(test)), predictions, predictions[:1] * len(predictions)
+        grid.own_rows(HELD_OUT), predictions, predictions[:1] * len(predictions)
     )
     return tuning_curve(errors, lambdas)
 
