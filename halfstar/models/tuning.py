@@ -69,12 +69,13 @@ def lambda_search(
     """
     tried: dict[int, Row] = {}
     steps = sorted({*GRID_STEPS, *(probe * STEPS_PER_UNIT for probe in SEARCH_PROBES)})
-    while steps:
-        lambdas = [step / STEPS_PER_UNIT for step in steps]
-        for point in lambda_sweep(train, test, lambdas, movies=movies).collect():
-            tried[steps[point.position]] = point
-        best = min(tried, key=lambda step: (tried[step].rmse or 0.0, step))
-        steps = _untried_around(best, sorted(tried)) if tried[best].n_scored else []
+    with EffectGrid.fitting(as_folds(train, test, movies=movies), movies=movies) as fit:
+        while steps:
+            with step(train.sparkSession):
+                for point in _sweep(fit, [n / STEPS_PER_UNIT for n in steps]).collect():
+                    tried[steps[point.position]] = point
+            best = min(tried, key=lambda n: (tried[n].rmse or 0.0, n))
+            steps = _untried_around(best, sorted(tried)) if tried[best].n_scored else []
     lam, n_scored, rmse = tried[best].lam, tried[best].n_scored, tried[best].rmse
     return train.sparkSession.sql(
         f"SELECT {double(lam)} AS lam, {n_scored}L AS n_scored, {double(rmse)} AS rmse"
