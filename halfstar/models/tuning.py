@@ -102,16 +102,15 @@ def cross_validate(
         for fold in range(folds)
         for lam in lambdas
     }
-    grid = EffectGrid.fit(rows, list(cases.values()), movies=movies)
+    with EffectGrid.fitting(rows, movies=movies) as fit:
+        grid = fit(cases.values())
 
-    def held_out(fold: int, lam: float) -> str:
-        return f"IF(fold = {fold}, {grid.prediction(cases[fold, lam])}, NULL)"
+        def held_out(fold: int, lam: float) -> str:
+            return f"IF(fold = {fold}, {grid.prediction(cases[fold, lam])}, NULL)"
 
-    errors = compare_predictions(
-        grid.with_effects(rows),
-        [held_out(fold, lam) for fold, lam in cases],
-        [held_out(fold, lambdas[0]) for fold, _ in cases],
-    )
+        predictions = [held_out(fold, lam) for fold, lam in cases]
+        scored_like = [held_out(fold, lambdas[0]) for fold, _ in cases]
+        errors = materialize(compare_predictions(grid.own_rows(), predictions, scored_like))
     return errors.selectExpr(
         f"{by_position([str(fold) for fold, _ in cases])} AS fold",
         f"{by_position([double(lam) for _, lam in cases])} AS lam",

@@ -33,6 +33,17 @@ def test_tables_come_to_the_blocks_of_hot_and_null_keys(spark, monkeypatch, hash
     assert not laid.rows.is_cached
 
 
+def test_a_fit_shuffles_its_ratings_once_and_without_their_features(spark, monkeypatch):
+    monkeypatch.setattr(grid, "MANY_RATINGS", 1)
+    ids = (f"pmod(xxhash64(id, '{key}'), 300) AS {key}" for key in ("user_id", "movie_id"))
+    ratings = materialize(spark.range(200_000).selectExpr(*ids, "id % 9 / 2 AS rating", "id AS ts"))
+    movies = spark.range(300).selectExpr("id AS movie_id", "'A (1960)' title", "hex(id) AS genres")
+    once = shuffled_bytes(spark, lambda: materialize(ratings.repartition(8, "user_id")))
+    with settings(spark, NO_BROADCAST):
+        moved = shuffled_bytes(spark, lambda: tuning.cross_validate(ratings, [5], movies=movies))
+    assert moved < 1.5 * once
+
+
 def test_predictions_are_the_same_from_blocks(spark, data, monkeypatch):
     assert_same_in_blocks(lambda: modelling.explain_predictions(spark, data), monkeypatch)
 
@@ -49,3 +60,9 @@ def test_predictions_are_the_same_from_blocks(spark, data, monkeypatch):
 )
 def test_errors_are_the_same_in_blocks(spark, awkward_data, monkeypatch, query):
     assert_same_in_blocks(lambda: query(spark, awkward_data), monkeypatch)
+
+
+def test_all_sweeps_of_a_search_share_their_blocks(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(tuning, "GRID_STEPS", (80, 84))
+    monkeypatch.setattr(tuning, "SEARCH_PROBES", ())
+    assert_same_in_blocks(lambda: modelling.lambda_search(spark, awkward_data), monkeypatch)
