@@ -66,3 +66,9 @@ def test_all_sweeps_of_a_search_share_their_blocks(spark, awkward_data, monkeypa
     monkeypatch.setattr(tuning, "GRID_STEPS", (80, 84))
     monkeypatch.setattr(tuning, "SEARCH_PROBES", ())
     assert_same_in_blocks(lambda: modelling.lambda_search(spark, awkward_data), monkeypatch)
+
+
+def test_all_fits_for_own_shrinkages_share_their_blocks(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(own_shrinkage, "LAMBDA_GRID", (4.0,))
+    monkeypatch.setattr(own_shrinkage, "CHOICES", (4.0,))
+    assert_same_in_blocks(lambda: modelling.per_factor_shrinkage(spark, awkward_data), monkeypatch)
