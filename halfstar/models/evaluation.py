@@ -13,7 +13,7 @@ from halfstar.functions import stars
 from halfstar.functions.dates import review_year
 from halfstar.functions.sql import double
 from halfstar.models.effects import DEFAULT_LAM
-from halfstar.models.grid import FACTORS, MOVIE_AND_USER, EffectGrid
+from halfstar.models.grid import FACTORS, HELD_OUT, MOVIE_AND_USER, TRAINING, EffectGrid, as_folds
 from halfstar.models.metrics import (
     by_position,
     compare_predictions,
@@ -96,24 +96,25 @@ def error_by_user_activity(
     train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM, *, movies: DataFrame | None = None
 ) -> DataFrame:
     """The error without and with shrinkage, by the order of magnitude of the user's ratings."""
-    plain, shrunk = Variant(0), Variant(lam)
-    grid = EffectGrid.fit(train, [plain, shrunk], movies=movies)
-    activity = f"bigint(rpad('1', length(string({grid.count('user_id', plain)})), '0'))"
-    return (
-        grid.with_effects(rated(test))
-        .selectExpr(
-            f"{activity} AS activity",
-            f"rating - {grid.prediction(plain)} AS plain",
-            f"rating - {grid.prediction(shrunk)} AS shrunk",
+    plain, shrunk = Variant(0, folds=TRAINING), Variant(lam, folds=TRAINING)
+    with EffectGrid.fitting(as_folds(train, test, movies=movies), movies=movies) as fit:
+        grid = fit([plain, shrunk])
+        activity = f"bigint(rpad('1', length(string({grid.count('user_id', plain)})), '0'))"
+        return materialize(
+            grid.own_rows(HELD_OUT)
+            .selectExpr(
+                f"{activity} AS activity",
+                f"rating - {grid.prediction(plain)} AS plain",
+                f"rating - {grid.prediction(shrunk)} AS shrunk",
+            )
+            .groupBy("activity")
+            .agg(
+                F.expr("count(plain) AS n_scored"),
+                F.expr("sqrt(avg(plain * plain)) AS rmse_plain"),
+                F.expr("sqrt(avg(shrunk * shrunk)) AS rmse_regularized"),
+            )
+            .where("n_scored > 0")
         )
-        .groupBy("activity")
-        .agg(
-            F.expr("count(plain) AS n_scored"),
-            F.expr("sqrt(avg(plain * plain)) AS rmse_plain"),
-            F.expr("sqrt(avg(shrunk * shrunk)) AS rmse_regularized"),
-        )
-        .where("n_scored > 0")
-    )
 
 
 def error_by_genre(scored: DataFrame, movies: DataFrame) -> DataFrame:
