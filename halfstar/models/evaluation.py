@@ -182,14 +182,17 @@ def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
 @keeps_only_result
 def _backtest(rows: DataFrame, tested: tuple[int, ...], lam: float) -> DataFrame:
     variants = {year: Variant(lam, folds=f"fold < {year}") for year in tested}
-    grid = EffectGrid.fit(rows.where(f"fold < {tested[-1]}"), variants.values(), MOVIE_AND_USER)
+    with EffectGrid.fitting(rows.where(f"fold <= {tested[-1]}"), MOVIE_AND_USER) as fit:
+        return materialize(_yearly_errors(fit(variants.values()), variants))
 
+
+def _yearly_errors(grid: EffectGrid, variants: dict[int, Variant]) -> DataFrame:
     def of_year(sql: VariantSql) -> str:
         cases = " ".join(f"WHEN {year} THEN {sql(variant)}" for year, variant in variants.items())
         return f"CASE fold {cases} END"
 
     return (
-        grid.with_effects(rows.where(f"fold BETWEEN {tested[0]} AND {tested[-1]}"))
+        grid.own_rows(f"fold >= {min(variants)}")
         .selectExpr(
             "fold",
             f"rating - {of_year(grid.prediction)} AS error",
