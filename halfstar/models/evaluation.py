@@ -82,11 +82,11 @@ def effect_ablation(
     train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM, *, movies: DataFrame | None = None
 ) -> DataFrame:
     """``left_out, n_scored, rmse`` of the model refitted without each factor, on the same rows."""
-    variants = [Variant(lam, without=factor) for factor in (None, *FACTORS)]
-    grid = EffectGrid.fit(train, variants, movies=movies)
-    errors = compare_predictions(
-        grid.with_effects(rated(test)), [grid.prediction(variant) for variant in variants]
-    )
+    variants = [Variant(lam, without=factor, folds=TRAINING) for factor in (None, *FACTORS)]
+    with EffectGrid.fitting(as_folds(train, test, movies=movies), movies=movies) as fit:
+        grid = fit(variants)
+        predictions = [grid.prediction(variant) for variant in variants]
+        errors = materialize(compare_predictions(grid.own_rows(HELD_OUT), predictions))
     labels = by_position([f"'{variant.without or 'none'}'" for variant in variants])
     return errors.selectExpr(f"{labels} AS left_out", "n_scored", "rmse")
 
