@@ -58,23 +58,24 @@ def ladder_errors(
     Each added factor loses the rows whose value is unseen, so ``rmse`` compares the models on
     different rows. ``rmse_common`` uses only the rows that all of them score.
     """
-    plain = Variant(0)
-    grid = EffectGrid.fit(train, [plain], movies=movies)
-    predictions = ladder_predictions(grid, plain)
-    steps = [
-        f"""named_struct(
-            'step', {step},
-            'n_scored', count({pred}),
-            'rmse', sqrt(avg(pow(rating - {pred}, 2))),
-            'rmse_common', sqrt(avg(pow(rating - {pred}, 2)) FILTER (WHERE common)))"""
-        for step, pred in enumerate(predictions, start=1)
-    ]
-    return (
-        grid.with_effects(rated(test))
-        .withColumn("common", F.expr(f"{predictions[-1]} IS NOT NULL"))
-        .selectExpr(f"array({', '.join(steps)}) AS steps")
-        .selectExpr("inline(steps)")
-    )
+    plain = Variant(0, folds=TRAINING)
+    with EffectGrid.fitting(as_folds(train, test, movies=movies), movies=movies) as fit:
+        grid = fit([plain])
+        predictions = ladder_predictions(grid, plain)
+        steps = [
+            f"""named_struct(
+                'step', {step},
+                'n_scored', count({pred}),
+                'rmse', sqrt(avg(pow(rating - {pred}, 2))),
+                'rmse_common', sqrt(avg(pow(rating - {pred}, 2)) FILTER (WHERE common)))"""
+            for step, pred in enumerate(predictions, start=1)
+        ]
+        return materialize(
+            grid.own_rows(HELD_OUT)
+            .withColumn("common", F.expr(f"{predictions[-1]} IS NOT NULL"))
+            .selectExpr(f"array({', '.join(steps)}) AS steps")
+            .selectExpr("inline(steps)")
+        )
 
 
 @keeps_only_result
