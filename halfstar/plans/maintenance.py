@@ -22,7 +22,7 @@ from halfstar.operators.merge import (
     delivered_movies,
     delivered_ratings,
 )
-from halfstar.runtime import materialize, step
+from halfstar.runtime import COMPACT, materialize, step
 from halfstar.sources.delimited import content_id, format_ratings, parse_movies, parse_ratings
 from halfstar.sources.running import RunningTable
 from halfstar.sources.tables import RATING_COLUMNS
@@ -47,7 +47,7 @@ class _MergedTable:
 
     def __init__(self, spark: SparkSession, folder: str, rule: MergeRule):
         self._rule = rule
-        self._table = RunningTable(spark, f"{folder}/table", rule.fold)
+        self._table = RunningTable(spark, f"{folder}/table", rule.fold, keys=rule.keys)
 
     def start(self, rows: Callable[[int], DataFrame]) -> None:
         self._table.add(rows(0), HISTORY)
@@ -80,7 +80,7 @@ def upsert_ratings(lines: DataFrame, folder: str) -> DataFrame:
 
     def usable_rows(number: int) -> DataFrame:
         unusable_text = F.expr(f"IF({USABLE}, NULL, line)")
-        delivered = materialize(parse_ratings(lines).withColumn("line", unusable_text))
+        delivered = materialize(parse_ratings(lines).withColumn("line", unusable_text), **COMPACT)
         _quarantine(delivered.where("line IS NOT NULL"), folder, delivery)
         return delivered_ratings(delivered, number)
 

@@ -1,5 +1,6 @@
 """Put a retrained model live only if it predicts unseen ratings better than the current one."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from halfstar.functions.sql import double
 from halfstar.models.effects import EffectsModel
 from halfstar.operators.joins import rows_without_twin
 from halfstar.operators.merge import PAIR, USABLE
-from halfstar.runtime import map_concurrently, materialize, step
+from halfstar.runtime import COMPACT, map_concurrently, materialize, session_setting, step
 from halfstar.sources.versioned import Version, VersionedFolder, store_table
 
 # The name of the catalogue among a stored model's tables.
@@ -17,6 +18,8 @@ CATALOGUE = "movies"
 # A smaller improvement of the error is taken for rounding noise.
 MIN_IMPROVEMENT = 1e-9
 
+_compacted = partial(materialize, **COMPACT)
+
 
 class TrainingData(NamedTuple):
     ratings: DataFrame
@@ -35,9 +38,10 @@ def promote_better(
     Returns:
         The stored comparison: ``model, n_train, n_scored, n_common, rmse, is_live``.
     """
-    spark = test.sparkSession
+    spark, test = test.sparkSession, test.where(USABLE)
     with step(spark):
-        retrained = TrainingData(*map_concurrently(spark, materialize, retrained))
+        learned = _common_pairs(retrained.ratings, test)
+        retrained = TrainingData(*map_concurrently(spark, _compacted, retrained))
         data = {"current": current, "retrained": retrained}
 
         def fit(name: str) -> Version:
@@ -45,10 +49,13 @@ def promote_better(
             return _store(EffectsModel.fit(ratings, movies=movies), movies, f"{folder}/{name}")
 
         versions = dict(zip(data, map_concurrently(spark, fit, data)))
-        scored = rows_without_twin(test.where(USABLE), retrained.ratings.select(*PAIR))
-        for name, version in versions.items():
-            model, movies = _read(version)
-            scored = materialize(model.predict(scored, movies).withColumnRenamed("pred", name))
+
+        def score(rows: DataFrame, name: str) -> DataFrame:
+            model, movies = _read(versions[name])
+            return model.predict(rows, movies).withColumnRenamed("pred", name)
+
+        scored = _compacted(score(rows_without_twin(test, learned), "current"))
+        scored = score(scored, "retrained")
         sizes = {name: version.facts["n"] for name, version in versions.items()}
         comparison = store_table(_comparison(scored, sizes), f"{folder}/comparison", "comparison")
     _store(*_read(versions[comparison.where("is_live").first().model]), f"{folder}/live")
@@ -60,6 +67,14 @@ def live_model(spark: SparkSession, folder: str) -> tuple[EffectsModel, DataFram
     return _read(VersionedFolder(spark, f"{folder}/live").current())
 
 
+def _common_pairs(ratings: DataFrame, test: DataFrame) -> DataFrame:
+    """The pairs of user and movie that both have. Ratings that lie in buckets of pairs stay put."""
+    asked = _compacted(test.select(*PAIR).distinct()).hint("merge")
+    # The null checks that Spark infers from a join would hide the buckets of a union from it.
+    with session_setting(test.sparkSession, "spark.sql.constraintPropagation.enabled", "false"):
+        return _compacted(ratings.select(*PAIR).distinct().join(asked, list(PAIR)))
+
+
 def _comparison(scored: DataFrame, training_sizes: dict[str, int]) -> DataFrame:
     """From test ratings with the predictions ``current`` and ``retrained``, a row for each."""
     both = "current + retrained IS NOT NULL"
