@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import review_year
 from halfstar.functions.sql import double
 from halfstar.models.variants import Layout, Variant, VariantSql
-from halfstar.operators.blocks import BLOCK, Blocks
+from halfstar.operators.blocks import BLOCK, HOLDERS, Blocks
 from halfstar.operators.features import movie_traits, with_review_delay, without_features
 from halfstar.operators.joins import keyed_by, lookup, lookup_each
 from halfstar.operators.moments import rated
@@ -189,12 +189,23 @@ class EffectGrid:
         effects = [self.effect(factor, variant) for factor in self.factors[:n_factors]]
         return f"({' + '.join([double(self.mu(variant)), *effects])})"
 
+    def _first_totals(self, rows: DataFrame) -> DataFrame:
+        """Count and sum per value of the first factor; for rows in blocks also its ``HOLDERS``."""
+        first, layout = self.factors[0], self._layout
+        sums = {f"{first}_n": _row_count, "total": _rating_sum}
+        of_rows = [F.expr(layout.per_set(sql)).alias(name) for name, sql in sums.items()]
+        if BLOCK not in rows.columns:
+            return rows.groupBy(first).agg(*of_rows)
+
+        def of_parts(name: str) -> Column:
+            return F.expr(layout.per_set(lambda v: f"sum({layout.of_set(name, v)})")).alias(name)
+
+        parts = rows.groupBy(BLOCK, first).agg(*of_rows)
+        return parts.groupBy(first).agg(*map(of_parts, sums), F.collect_list(BLOCK).alias(HOLDERS))
+
     def _fit_first(self, rows: DataFrame, movies: DataFrame | None, mu: float | None) -> None:
         first, layout = self.factors[0], self._layout
-        totals = rows.groupBy(first).agg(
-            F.expr(f"{layout.per_set(_row_count)} AS {first}_n"),
-            F.expr(f"{layout.per_set(_rating_sum)} AS total"),
-        )
+        totals = self._first_totals(rows)
         if movies is not None:
             totals = totals.join(movie_traits(movies), first, "left")
 
@@ -236,8 +247,10 @@ class EffectGrid:
 
     def _fit_rest_in(self, blocks: Blocks) -> None:
         first, second, *coarse = self.factors
-        rows = blocks.rows
-        rows = blocks.lookup(rows, first, blocks.copies(self._tables[first], first, rows))
+        traits = ["genres", "release_year"] if self._holds_traits else []
+        copies = blocks.listed_copies(self._tables[first], first, [*traits, f"{first}_n"])
+        self._tables[first] = self._tables[first].drop(HOLDERS)
+        rows = blocks.lookup(blocks.rows, first, copies)
         if self._holds_traits:
             rows = rows.withColumn("review_delay", F.try_subtract("review_year", "release_year"))
         rows = blocks.lookup(rows, second, self._fit_second_in(blocks, rows))

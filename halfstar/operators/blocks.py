@@ -7,7 +7,7 @@ any other key comes to the rows: each of its entries is copied to the blocks tha
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -19,6 +19,7 @@ from halfstar.runtime import materialize
 from halfstar.sizes import estimated_bytes
 
 BLOCK = "_block"
+HOLDERS = "_holders"
 
 # A block has about this many rows at most, and this many values of its own key.
 BLOCK_ROWS = 1 << 22
@@ -70,6 +71,14 @@ class Blocks:
         copies = wanted.join(table, F.col("_wanted").eqNullSafe(F.col(key))).drop("_wanted")
         return self._hold(f"copies by {key}", self._dealt(copies))
 
+    def listed_copies(self, table: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+        """A table's entries, once in each block that they list as ``HOLDERS``.
+
+        They are sent sorted by the columns in ``order``, whose values then compress away.
+        """
+        copies = table.sortWithinPartitions(*order).withColumn(BLOCK, F.explode(HOLDERS))
+        return self._hold(f"copies by {key}", self._dealt(copies.drop(HOLDERS)))
+
     def lookup(self, rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
         """A left join, null matching null, of two tables that lie in the blocks. Neither moves."""
         is_small = estimated_bytes(table) <= MAX_HASHED_BYTES * self._n_blocks

@@ -3,6 +3,7 @@
 import pytest
 
 from halfstar.models import grid, own_shrinkage, tuning
+from halfstar.models.effects import EffectsModel
 from halfstar.operators import blocks
 from halfstar.operators.blocks import BLOCK, Blocks
 from halfstar.queries import modelling
@@ -44,6 +45,19 @@ def test_a_fit_shuffles_its_ratings_once_and_without_their_features(spark, monke
     assert moved < 1.5 * once
 
 
+def test_genres_add_little_to_the_copies_that_blocks_get_of_a_movie(spark, monkeypatch):
+    monkeypatch.setattr(grid, "MANY_RATINGS", 1)
+    ids = (f"pmod(xxhash64(id, '{key}'), 8000) AS {key}" for key in ("user_id", "movie_id"))
+    ratings = materialize(spark.range(200_000).selectExpr(*ids, "id % 9 / 2 AS rating", "id AS ts"))
+
+    def moved(genres: str) -> int:
+        movies = spark.range(8000).selectExpr("id AS movie_id", "'A' title", f"{genres} AS genres")
+        movies = materialize(movies)
+        return shuffled_bytes(spark, lambda: EffectsModel.fit(ratings, movies=movies))
+
+    assert moved("sha2(hex(id % 200), 512)") < 1.5 * moved("hex(id % 200)")
+
+
 def test_predictions_are_the_same_from_blocks(spark, data, monkeypatch):
     assert_same_in_blocks(lambda: modelling.explain_predictions(spark, data), monkeypatch)
 
