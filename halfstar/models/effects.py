@@ -15,6 +15,7 @@ from halfstar.models.grid import FACTORS, EffectGrid
 from halfstar.models.variants import Variant
 from halfstar.operators.features import movie_traits, with_review_delay, without_features
 from halfstar.operators.joins import lookup, lookup_each
+from halfstar.sizes import fits_broadcast
 from halfstar.sources.versioned import Version, VersionedFolder
 
 # The shrinkage to use without tuning: the middle of the tuning grid.
@@ -66,10 +67,15 @@ class EffectsModel:
         }
         featured = rows
         if movies is not None:
+            # Rows are shuffled by their own keys before their movies' features widen them.
+            featured = without_features(rows)
+            for key in featured.drop("movie_id").columns:
+                if key in tables and not fits_broadcast(tables[key]):
+                    featured = lookup(featured, key, tables.pop(key), probe=rows)
             # The catalogue shares its shuffle, if it needs one, with the movie effects.
             own = [tables.pop("movie_id")] if "movie_id" in tables else []
-            featured = lookup(without_features(rows), "movie_id", movie_traits(movies), *own)
-            featured = with_review_delay(featured)
+            by_movie = sorted([movie_traits(movies), *own], key=fits_broadcast)
+            featured = with_review_delay(lookup(featured, "movie_id", *by_movie, probe=rows))
         return lookup_each(featured, tables, probe=rows).select(
             *rows.columns, *self._effect_columns, F.expr(f"{self._sum('{}')} AS pred")
         )
