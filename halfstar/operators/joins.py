@@ -96,7 +96,8 @@ def keyed_by(rows: DataFrame, key: str, probe: DataFrame | None = None) -> Itera
     keeps its lineage, so a lost executor only costs time.
     """
     salting = _Salting.find(rows if probe is None else probe, _Key.of(rows, key))
-    spread = salting.spread(rows).repartition(shuffle_partitions(rows.sparkSession), _SLOT)
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    spread = salting.spread(rows).repartition(n_partitions, F.expr(salting.row_slot))
     try:
         yield KeyedRows(spread.persist(), salting)
     finally:
@@ -208,8 +209,7 @@ class _Salting:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Salt rows by their partition, which splits even exact copies and survives retries."""
-        slot = f"{self.key.hash} ^ (spark_partition_id() % {self.slots})"
-        return rows.selectExpr("*", f"{slot} AS {_SLOT}")
+        return rows.selectExpr("*", f"spark_partition_id() % {self.slots} AS {_SLOT}")
 
     def join(
         self, spread_rows: DataFrame, table: DataFrame, how: str, bounded_by: DataFrame | None
@@ -219,7 +219,12 @@ class _Salting:
         size = estimated_bytes(table if bounded_by is None else bounded_by)
         per_partition = size // shuffle_partitions(table.sparkSession)
         strategy = "shuffle_hash" if per_partition <= MAX_HASHED_BYTES else "merge"
-        return self.key.join(spread_rows, _SLOT, copies.hint(strategy), how)
+        return self.key.join(spread_rows, self.row_slot, copies.hint(strategy), how)
+
+    @property
+    def row_slot(self) -> str:
+        """SQL for the whole slot of a spread row, which carries no hash: those do not compress."""
+        return f"({self.key.hash} ^ {_SLOT})"
 
     @property
     def slots(self) -> str:

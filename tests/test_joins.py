@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import copies, joins
 from halfstar.operators.ordering import numbered, top_per_group
-from tests.helpers import NO_BROADCAST, assert_same_rows, executed_plan, frame, settings
+from halfstar.runtime import materialize
+from tests.helpers import (
+    NO_BROADCAST,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    settings,
+    shuffled_bytes,
+)
 
 
 def skewed_rows(spark):
@@ -87,3 +95,12 @@ def test_a_huge_group_of_copies_unfolds_in_many_tasks(spark, monkeypatch):
     unfolded = copies.unfold_copies(folded, most_copies=1050)
     assert_same_rows(unfolded, [(0.0, 0)] + [(1.0, n) for n in range(1050)])
     assert largest_partition(unfolded) <= 300
+
+
+def test_a_salted_lookup_moves_little_more_than_its_rows(spark):
+    rows = spark.range(200_000).selectExpr("pmod(xxhash64(id), 100000) AS key")
+    table = spark.range(10).selectExpr("id AS key", "id AS value")
+    once = shuffled_bytes(spark, lambda: materialize(rows.repartition(8, "key")))
+    with settings(spark, NO_BROADCAST):
+        moved = shuffled_bytes(spark, lambda: materialize(joins.lookup(rows, "key", table)))
+    assert moved < 1.3 * once
