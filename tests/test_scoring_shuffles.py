@@ -12,6 +12,7 @@ from tests.helpers import NO_BROADCAST, assert_same_rows, settings, tuples
 QUERIES = [
     modelling.error_by_genre,
     modelling.prediction_calibration,
+    modelling.residual_distribution,
 ]
 
 
