@@ -13,6 +13,7 @@ QUERIES = [
     modelling.error_by_genre,
     modelling.prediction_calibration,
     modelling.residual_distribution,
+    modelling.predict_with_fallback,
 ]
 
 
