@@ -14,6 +14,7 @@ QUERIES = [
     modelling.prediction_calibration,
     modelling.residual_distribution,
     modelling.predict_with_fallback,
+    streams.stream_weekly_rmse,
 ]
 
 
