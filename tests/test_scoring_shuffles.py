@@ -15,6 +15,7 @@ QUERIES = [
     modelling.residual_distribution,
     modelling.predict_with_fallback,
     streams.stream_weekly_rmse,
+    modelling.explain_predictions,
 ]
 
 
