@@ -16,6 +16,7 @@ QUERIES = [
     modelling.predict_with_fallback,
     streams.stream_weekly_rmse,
     modelling.explain_predictions,
+    modelling.predict_ratings,
 ]
 
 
