@@ -13,7 +13,8 @@ exact weighted Jaccard similarity reaches the threshold. A bucket is never expan
 4. Buckets and lists are compared by sparse products, in tiles of bounded size that spread over the
    cluster. Only links that join two classes leave a task.
 
-No link is lost that comparing all pairs of every bucket would give.
+No link is lost that comparing all pairs of every bucket would give. Vectors are larger than their
+texts, so each step sieves out those that it does not compare before any is shuffled.
 
 The more often a text is copied, the less IDF makes of what the copies share, while their edits keep
 their full weight. So the same steps also run on the shingles' counts alone, whose similarity does
@@ -31,6 +32,7 @@ from halfstar.llm.arrays import text_function
 from halfstar.llm.components import component_roots, with_root
 from halfstar.llm.corpus import KEY, elect, keyed, only_kept, stored
 from halfstar.llm.overlaps import TokenSets
+from halfstar.llm.sieve import possibly_in
 from halfstar.llm.totals import SHARD_BYTES, Shards, Total
 from halfstar.llm.weighted_minhash import SKETCH_SCHEMA, WEIGHTINGS, ShardShingles, Similarity
 from halfstar.operators.joins import lookup
@@ -89,8 +91,9 @@ def _verdicts(docs: DataFrame, similarity: Similarity, shard_bytes: int) -> Data
     for members, vectors in searches:
         unsettled = _unsettled_buckets(members, roots)
         if not unsettled.isEmpty():
-            groups = _shorter_groups(unsettled, _prefix_lists(unsettled, vectors, similarity))
-            links.append(_stray_links(groups, vectors, similarity))
+            needed = _vectors_of(unsettled, "node", vectors)
+            groups = _shorter_groups(unsettled, _prefix_lists(unsettled, needed, similarity))
+            links.append(_stray_links(groups, needed, similarity))
     if links:
         roots = component_roots(reduce(DataFrame.union, links, roots))
 
@@ -138,9 +141,16 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return lookup(entries.drop("typical"), "bucket", hubs, how="inner").where("node != hub")
 
 
+def _vectors_of(members: DataFrame, column: str, vectors: DataFrame) -> DataFrame:
+    """The vectors of all the nodes in a column, and of few others, without a shuffle."""
+    listed = possibly_in(members.select(F.xxhash64(column).alias("hash")), "hash")
+    return vectors.withColumn("hash", F.xxhash64("node")).where(listed).drop("hash")
+
+
 def _hub_links(members: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = members.select("node", "hub").distinct().join(vectors, "node")
-    hubs = vectors.toDF("hub", *(f"hub_{column}" for column in vectors.columns[1:]))
+    nodes, hubs = (_vectors_of(members, column, vectors) for column in ("node", "hub"))
+    pairs = members.select("node", "hub").distinct().join(nodes, "node")
+    hubs = hubs.toDF("hub", *(f"hub_{column}" for column in hubs.columns[1:]))
     pairs = lookup(pairs, "hub", hubs, how="inner", probe=members)
 
     def overlaps(*columns: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ from halfstar.llm.parcels import unpacked
 from halfstar.llm.substring_dedup import remove_repeated_passages
 from halfstar.llm.totals import Shards
 from halfstar.llm.words import Words, window_hashes
-from tests.helpers import assert_same_rows, frame, tuples
+from tests.helpers import assert_same_rows, frame, shuffled_bytes, tuples
 from tests.llm.texts import (
     CLASHING,
     SCHEMA,
@@ -158,6 +158,25 @@ def test_no_link_is_lost_among_variants_that_prefixes_cannot_tell_apart(spark):
     assert_same_rows(near_duplicate_classes(frame(spark, rows, SCHEMA)), expected)
 
 
+def test_vectors_that_are_not_compared_are_not_shuffled(spark, as_if_large, monkeypatch):
+    sketch, sketches, sketching, classes = near_dedup._sketches, [], [], []
+
+    def measured_sketches(*arguments):
+        sketching.append(shuffled_bytes(spark, lambda: sketches.append(sketch(*arguments))))
+        return sketches[0]
+
+    monkeypatch.setattr(near_dedup, "_sketches", measured_sketches)
+    chance, text = random.Random(2), prose(2, 100)
+    variants = [(n, edited(text, *chance.sample(range(100), 2), word=f"w{n}")) for n in range(12)]
+    twins = [(n, prose(n // 2, 10_000)) for n in range(100, 160)]
+    docs = frame(spark, variants + twins, SCHEMA)
+    moved = shuffled_bytes(spark, lambda: classes.append(near_duplicate_classes(docs)))
+    of_twins = [(n, n - n % 2, 2, n % 2 == 0) for n, _ in twins]
+    assert_same_rows(classes[0].where("doc_id >= 100"), of_twins)
+    token_bytes = 30 * 10_000 * 8
+    assert moved - sketching[0] < token_bytes / 2
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     nodes = random.Random(3).sample(range(20), 20)
     links = [*zip(nodes, nodes[1:]), *((200, leaf) for leaf in range(100, 150)), (7, 7), (300, 300)]
