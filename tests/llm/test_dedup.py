@@ -270,10 +270,10 @@ def test_doubling_extends_only_survivors_and_stops_without_any(spark, monkeypatc
 
 def test_a_flood_of_identical_rows_counts_in_full_and_crowds_no_shard(spark):
     text = prose(4, 90)
-    # The edited text is a near duplicate only if the flood does not count towards the weights.
+    # The edited text stays a near duplicate, however often its source is copied.
     rows = [(1, edited(text, 40))] + [(2, text)] * 300 + [(None, None)] * 20
     assert (2, 1, 2, False) in near_classes(list(set(rows)))
-    assert (1, 1, 1, True) in (expected := near_classes(rows))
+    assert (1, 1, 301, True) in (expected := near_classes(rows))
     docs, limit = frame(spark, rows, SCHEMA), 20_000
     assert_same_rows(near_duplicate_classes(docs, shard_bytes=limit), expected)
     cut = remove_repeated_passages(docs, shard_bytes=limit)
