@@ -101,6 +101,9 @@ def text_function(
     def apply(*columns: pa.Array) -> pa.Array:
         release_memory()
         slices = bounded_slices(columns[0], limit)
-        return pa.concat_arrays([function(*(col[rows] for col in columns)) for rows in slices])
+        result = pa.concat_arrays([function(*(col[rows] for col in columns)) for rows in slices])
+        # This may be the worker's last batch for a long time.
+        release_memory()
+        return result
 
     return F.arrow_udf(apply, returns)

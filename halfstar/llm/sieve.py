@@ -1,7 +1,10 @@
-"""Spare most rows a join that concerns few of them, with a bitmap of fixed size.
+"""Spare most rows a join that concerns few of them, with a bitmap of bounded size.
 
 A row whose bit is not set is surely not in the table, and can stay where it is. A larger table only
 lets more rows through to the exact join, so no result depends on the sieve.
+
+The bit is tested in SQL. Each Python step of a task takes a worker of its own, and an executor
+keeps all its workers, so a sieve in Python would double their number for the rest of the session.
 """
 
 import numpy as np
@@ -9,20 +12,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Every task gets a copy of the bitmap, so it has about a word per hash, within these powers of two.
+MIN_SIEVE_WORDS = 1 << 15
 SIEVE_WORDS = 1 << 20
 
 
 def possibly_in(table: DataFrame, hash_column: str) -> Column:
     """A condition on a column of 64-bit hashes that holds at least for those in the table."""
-    word = F.expr(f"int(pmod(shiftright({hash_column}, 6), {SIEVE_WORDS})) AS word")
-    found = table.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, int({hash_column} & 63)))"))
+    word = F.expr(f"int(pmod(shiftright({hash_column}, 6), {SIEVE_WORDS}))")
+    bit = F.expr(f"shiftleft(1L, int({hash_column} & 63))")
+    found = table.groupBy(word.alias("word")).agg(F.bit_or(bit))
     places, bits = (column.to_numpy() for column in found.toArrow())
-    words = np.zeros(SIEVE_WORDS, np.int64)
-    words[places] = bits
-
-    @F.arrow_udf("BOOLEAN")
-    def is_set(hashes: pa.Array) -> pa.Array:
-        word, bit = np.divmod(hashes.to_numpy(), 64)
-        return pa.array(words[word % SIEVE_WORDS] >> bit & 1 == 1)
+    n_words = min(max(1 << len(places).bit_length(), MIN_SIEVE_WORDS), SIEVE_WORDS)
+    words = np.zeros(n_words, np.int64)
+    np.bitwise_or.at(words, places % n_words, bits)
 
-    return is_set(hash_column)
+    # Unlike a literal, a subquery is not spelled out in the plan.
+    bitmap = table.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
+    return F.get(bitmap, word % n_words).bitwiseAND(bit) != 0

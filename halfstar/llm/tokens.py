@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from halfstar.functions.arrays import offsets_of
-from halfstar.llm.arrays import binary_rows
+from halfstar.functions.arrays import coded, offsets_of
+from halfstar.llm.arrays import binary_rows, bounded_slices, joined_rows, release_memory
 
 PIECES_PER_CALL = 256
 
@@ -17,6 +17,9 @@ PIECES_PER_CALL = 256
 REMEMBERED_PIECES = 600_000
 _MEMORY = pa.schema({"piece": pa.string(), "ids": pa.list_(pa.uint32())})
 
+# They lie in batches, newest first, of which the first takes more pieces until it has this many.
+FULL_BATCH = 32_768
+
 
 class BatchEncoder:
     """Gives each text the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
@@ -47,9 +50,8 @@ class BatchEncoder:
         """The ids of all the texts, none of them null, and where each text's ids begin."""
         if self.token_sizes is None:
             return self._each(texts.to_pylist())
-        pieces, first_pieces = _pieces(texts)
-        codes = pc.dictionary_encode(pieces)
-        distinct, indices = codes.dictionary, codes.indices.to_numpy()
+        distinct, indices, first_pieces = _pieces(texts)
+        release_memory()
         outer, filled = np.zeros(len(distinct), bool), np.diff(first_pieces) > 0
         outer[indices[first_pieces[:-1][filled]]] = True
         outer[indices[first_pieces[1:][filled] - 1]] = True
@@ -58,19 +60,32 @@ class BatchEncoder:
 
     def _recall_or_encode(self, pieces: pa.Array, outer: np.ndarray) -> pa.ListArray:
         """The ids of distinct pieces, of which the ``outer`` ones begin or end a text."""
-        (recent,) = self.memory
+        recent = pa.Table.from_batches(self.memory)
         places = pc.index_in(recent["piece"], value_set=pieces)
         recalled, new = places.drop_null().to_numpy(), np.ones(len(pieces), bool)
         new[recalled] = False
         new_inner, new_outer = np.flatnonzero(new & ~outer), np.flatnonzero(new & outer)
         new_ids = self._encode_pieces(pieces.take(new_inner), pieces.take(new_outer))
-        ids = pa.concat_arrays([recent["ids"].filter(places.is_valid()), new_ids])
+        ids = pa.concat_arrays([*recent["ids"].filter(places.is_valid()).chunks, new_ids])
         ids = ids.take(np.argsort(np.concatenate([recalled, new_inner, new_outer])))
-
-        newest_first = [pa.record_batch([pieces, ids], _MEMORY), recent.filter(places.is_null())]
-        self.memory[0] = pa.concat_batches(newest_first)[:REMEMBERED_PIECES]
+        del recent
+        self._remember(pa.record_batch([pieces, ids], _MEMORY), places.is_null().combine_chunks())
         return ids
 
+    def _remember(self, newest: pa.RecordBatch, unused: pa.BooleanArray) -> None:
+        """Put pieces before the ``unused`` older ones. Only one batch is held twice at a time."""
+        older, room = [], max(REMEMBERED_PIECES - len(newest), 0)
+        self.memory.insert(0, newest[:REMEMBERED_PIECES])
+        while len(self.memory) > 1:
+            batch = self.memory.pop(1)
+            kept, unused = batch.filter(unused[: len(batch)])[:room], unused[len(batch) :]
+            room -= len(kept)
+            if len(kept):
+                older.append(kept)
+        if older and len(older[0]) < FULL_BATCH:
+            self.memory[0] = pa.concat_batches([newest, older.pop(0)])
+        self.memory.extend(older)
+
     def _encode_pieces(self, inner: pa.Array, outer: pa.Array) -> pa.ListArray:
         """Inner pieces begin and end at cuts, so many can be joined and encoded in one call."""
         bounds = np.append(np.arange(0, len(inner), PIECES_PER_CALL), len(inner))
@@ -107,15 +122,22 @@ def _splits_before_spaces(definition: dict) -> bool:
     )
 
 
-def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut at each space that surely follows a visible character, and their first pieces."""
-    encoded = texts.cast(pa.binary()).to_pylist()
-    data = np.frombuffer(b"".join(encoded), np.uint8)
-    text_starts = offsets_of(list(map(len, encoded)))
-    visible_ascii = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
-    two_byte_letter = (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct pieces of the texts, each piece's place among them, and each text's first."""
+    slices, counts = zip(*(_cut(texts[rows]) for rows in list(bounded_slices(texts)) or [slice(0)]))
+    distinct, indices = coded(pa.chunked_array(slices))
+    return distinct, indices, offsets_of(np.concatenate(counts))
+
+
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut at each space that surely follows a visible character, and their piece counts."""
+    data = joined_rows(texts.cast(pa.binary()), np.uint8)
+    text_starts = offsets_of(pc.binary_length(texts).to_numpy())
+    after_visible = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
+    after_visible |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)  # a letter of two bytes
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[2:-1] = (data[2:] == 0x20) & (visible_ascii | two_byte_letter)
+    cuts[2:-1] = (data[2:] == 0x20) & after_visible
     cuts[text_starts] = True
     starts = np.flatnonzero(cuts)
-    return binary_rows(data, starts).view(pa.string()), np.searchsorted(starts, text_starts)
+    counts = np.diff(np.searchsorted(starts, text_starts))
+    return binary_rows(data, starts).view(pa.string()), counts

@@ -19,6 +19,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 from typing import Protocol
 
 import numpy as np
@@ -33,7 +34,7 @@ from halfstar.llm.corpus import LARGE_ROWS, stored
 from halfstar.llm.parcels import packed, unpacked
 from halfstar.runtime import shuffle_partitions
 
-# A task needs about twenty times this much memory. Larger shards send fewer, fuller messages.
+# A task needs about ten times this much memory. Larger shards send fewer, fuller messages.
 SHARD_BYTES = 8 << 20
 
 # The shard numbers that are set aside for each partition of the texts.
@@ -74,12 +75,25 @@ class Total:
     def shortened(self, hashes: np.ndarray) -> np.ndarray:
         return hashes & np.uint64(2**64 - 256 ** (8 - self.hash_bytes))
 
-    def merged(self, hashes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The order that sorts the hashes, the runs of equal ones in it, and each run's total."""
-        order = np.argsort(hashes)
-        runs = run_offsets(hashes[order])
-        totals = self.merge.reduceat(values[order], runs[:-1], dtype=np.int64)
-        return order, runs, np.minimum(totals, self.most).astype(self.value_type)
+    def sorted_parts(
+        self, hashes: np.ndarray, part_bit: int = 61
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per eighth of the hashes, the order that sorts it and the runs of equal ones in that.
+
+        Sorting all at once would take many times their memory. The three bits from ``part_bit`` up
+        choose the eighth, so with the top ones the eighths ascend too.
+        """
+        parts = (hashes >> np.uint64(part_bit)).astype(np.uint8) % 8
+        for part in range(8):
+            places = np.flatnonzero(parts == part)
+            own = self.shortened(hashes[places])
+            order = np.argsort(own)
+            yield places[order], run_offsets(own[order])
+
+    def merged(self, values: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """The total of each run of values."""
+        totals = self.merge.reduceat(values, runs[:-1], dtype=np.int64)
+        return np.minimum(totals, self.most).astype(self.value_type)
 
 
 @dataclass(frozen=True)
@@ -132,8 +146,7 @@ class Shards:
         def finish(shard: pa.Table, answers: pa.Table) -> pa.Table:
             windows = opened(shard["rows"][0])
             totals = joined_rows(answers.sort_by("bucket")["values"], total.value_type)
-            _, asked_as = np.unique(total.shortened(windows.hashes), return_inverse=True)
-            return windows.result(totals.astype(np.int64)[asked_as])
+            return windows.result(_per_window(windows.hashes, totals, total))
 
         message = "shard BIGINT, bucket INT, values BINARY"
         questions = self.table.mapInArrow(ask, f"{message}, low BINARY, high BINARY")
@@ -145,10 +158,13 @@ class Shards:
 def _questions(
     windows: ShardWindows, total: Total, shard: pa.Scalar, n_buckets: int
 ) -> pa.RecordBatch:
-    hashes = total.shortened(windows.hashes)
-    order, runs, totals = total.merged(hashes, windows.values)
-    hashes = hashes[order[runs[:-1]]]
-    buckets = ((hashes >> np.uint64(32)).view(np.int64) * n_buckets >> 32).astype(np.int32)
+    def distinct(order: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, ...]:
+        hashes = total.shortened(windows.hashes[order[runs[:-1]]])
+        buckets = ((hashes >> np.uint64(32)).view(np.int64) * n_buckets >> 32).astype(np.int32)
+        return hashes, buckets, total.merged(windows.values[order], runs)
+
+    found = starmap(distinct, total.sorted_parts(windows.hashes))
+    hashes, buckets, totals = map(np.concatenate, zip(*found))
     offsets = run_offsets(buckets)
     cut = partial(binary_rows, offsets=offsets)
     address = {"shard": pa.repeat(shard, len(offsets) - 1), "bucket": buckets[offsets[:-1]]}
@@ -161,9 +177,19 @@ def _answers(questions: pa.Table, total: Total) -> pa.Table:
     hashes = np.zeros(len(values), np.uint64)
     for part in total.hash_parts.names:
         hashes.view(total.hash_parts)[part] = joined_rows(questions[part], total.hash_parts[part])
-    order, runs, totals = total.merged(hashes, values)
     as_asked = np.empty_like(values)
-    as_asked[order] = np.repeat(totals, np.diff(runs))
+    # A bucket's hashes share their top bits.
+    for order, runs in total.sorted_parts(hashes, part_bit=64 - 8 * total.hash_bytes):
+        as_asked[order] = np.repeat(total.merged(values[order], runs), np.diff(runs))
     offsets = offsets_of(pc.binary_length(questions["values"]).to_numpy()) // values.itemsize
     address = questions.select(["shard", "bucket"])
     return address.append_column("values", binary_rows(as_asked, offsets))
+
+
+def _per_window(hashes: np.ndarray, totals: np.ndarray, total: Total) -> np.ndarray:
+    """Each window's total, from those of the distinct hashes in ascending order."""
+    spread = np.empty(len(hashes), np.int64)
+    for order, runs in total.sorted_parts(hashes):
+        own, totals = np.split(totals, [len(runs) - 1])
+        spread[order] = np.repeat(own, np.diff(runs))
+    return spread

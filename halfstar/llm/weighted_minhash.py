@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.functions.arrays import offsets_of, run_offsets, unfold
+from halfstar.functions.arrays import bounded_runs, offsets_of, run_offsets, unfold
 from halfstar.llm.arrays import binary_rows, bounded_slices, mix
 from halfstar.llm.corpus import KEY, KEY_SCHEMA
 from halfstar.llm.words import Words, window_hashes
@@ -21,6 +21,9 @@ SKETCH_SCHEMA = ", ".join(
     + [f"{w}_weight DOUBLE, {w}_shared DOUBLE, {w}_buckets ARRAY<BIGINT>" for w in WEIGHTINGS]
 )
 
+# A shard is sketched in steps of about this many shingles, so that few of its arrays are long.
+SHINGLES_PER_STEP = 1 << 17
+
 # Vectors are sampled in blocks of about this many shingles, whose arrays stay in the CPU's cache.
 SHINGLES_PER_BLOCK = 16_384
 
@@ -64,43 +67,58 @@ class ShardShingles:
         has too. Tokens and buckets are left empty for further copies, and for a document whose
         shared shingles weigh too little to reach the threshold.
         """
-        idf = (1 + np.log((1 + self.n_docs) / (1 + n_containing))).astype(np.float32)
+        offsets = offsets_of(self.sizes)
         digests = [
             blake2b(self.hashes[a:b].tobytes() + self.frequencies[a:b].tobytes()).digest()[:16]
-            for a, b in pairwise(offsets_of(self.sizes))
+            for a, b in pairwise(offsets)
         ]
-        originals, sketched = np.zeros((2, len(digests)), bool)
+        originals = np.zeros(len(digests), bool)
         originals[np.unique(digests, return_index=True)[1]] = True
-        columns = {name: self.docs[name] for name in ("doc_id", *KEY)} | {"digest": digests}
 
-        starts, bands = offsets_of(self.sizes)[:-1], self.similarity.bands
-        for name, weights in zip(WEIGHTINGS, (self.frequencies * idf, self.frequencies * 1.0)):
+        def step(rows: slice) -> pa.Table:
+            own = slice(offsets[rows.start], offsets[rows.stop])
+            keys = {name: self.docs[name][rows] for name in ("doc_id", *KEY)}
+            sketches = self._sketches(own, self.sizes[rows], originals[rows], n_containing[own])
+            return pa.table(keys | {"digest": digests[rows]} | sketches)
+
+        return pa.concat_tables(map(step, bounded_runs(self.sizes, SHINGLES_PER_STEP)))
+
+    def _sketches(
+        self, shingles: slice, sizes: np.ndarray, originals: np.ndarray, n_containing: np.ndarray
+    ) -> dict:
+        """The columns of the consecutive documents that these shingles belong to."""
+        hashes, frequencies = self.hashes[shingles], self.frequencies[shingles]
+        idf = (1 + np.log((1 + self.n_docs) / (1 + n_containing))).astype(np.float32)
+        columns, sketched = {}, np.zeros(len(sizes), bool)
+
+        starts, bands = offsets_of(sizes)[:-1], self.similarity.bands
+        for name, weights in zip(WEIGHTINGS, (frequencies * idf, frequencies * 1.0)):
             weight = np.add.reduceat(weights, starts)
             shared = np.add.reduceat(weights * (n_containing > 1), starts)
             linkable = originals & self.similarity.reached(shared, weight + shared)
-            chosen = np.repeat(linkable, self.sizes)
-            vectors = self.hashes[chosen], weights[chosen], self.sizes[linkable]
+            chosen = np.repeat(linkable, sizes)
+            vectors = hashes[chosen], weights[chosen], sizes[linkable]
             buckets = band_buckets(*vectors, self.similarity)
             buckets = pa.ListArray.from_arrays(offsets_of(linkable * bands), buckets)
             sketch = {"weight": weight, "shared": shared, "buckets": buckets}
             columns |= {f"{name}_{part}": values for part, values in sketch.items()}
             sketched |= linkable
 
-        chosen = np.repeat(sketched, self.sizes)
-        return pa.table(columns | self._tokens(np.flatnonzero(chosen & (n_containing > 1)), idf))
-
-    def _tokens(self, shingles: np.ndarray, idf: np.ndarray) -> dict:
-        """A token for each occurrence of these shingles, in each document from the heaviest on."""
-        which, occurrence = unfold(self.frequencies[shingles])
-        shingles = shingles[which]
-        tokens, weights = mix(self.hashes[shingles] + occurrence.view(np.uint64)), idf[shingles]
-        offsets = np.searchsorted(shingles, offsets_of(self.sizes))
-        order = np.lexsort((tokens, -weights, unfold(np.diff(offsets))[0]))
-        return {
-            "size": np.diff(offsets),
-            "tokens": binary_rows(tokens[order], offsets),
-            "weights": binary_rows(weights[order], offsets),
-        }
+        chosen = np.repeat(sketched, sizes) & (n_containing > 1)
+        return columns | _tokens(hashes, frequencies * chosen, idf, sizes)
+
+
+def _tokens(hashes: np.ndarray, counts: np.ndarray, idf: np.ndarray, sizes: np.ndarray) -> dict:
+    """A token for each counted occurrence of a shingle, in each document from the heaviest on."""
+    shingles, occurrence = unfold(counts)
+    tokens, weights = mix(hashes[shingles] + occurrence.view(np.uint64)), idf[shingles]
+    offsets = np.searchsorted(shingles, offsets_of(sizes))
+    order = np.lexsort((tokens, -weights, unfold(np.diff(offsets))[0]))
+    return {
+        "size": np.diff(offsets),
+        "tokens": binary_rows(tokens[order], offsets),
+        "weights": binary_rows(weights[order], offsets),
+    }
 
 
 def _bags(texts: pa.ChunkedArray, size: int) -> tuple[np.ndarray, ...]:

@@ -5,14 +5,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm import sieve
+from halfstar.llm import arrays, sieve
 from halfstar.llm.corpus import BATCH_BYTES, KEY, annotate, keyed, stored
 from halfstar.llm.decontaminate import mark_contamination
 from halfstar.llm.line_dedup import remove_cross_site_lines
 from halfstar.llm.quality import QualityModel
 from halfstar.llm.substring_dedup import remove_repeated_passages
 from halfstar.llm.toxicity import ToxicityModel
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, executed_plan, frame
 from tests.llm.texts import OUTPUTS, SCHEMA, prose
 
 ANNOTATING = {
@@ -64,3 +64,21 @@ def test_a_sieve_passes_every_member_however_full_it_is(spark, monkeypatch, n_wo
     listed = sieve.possibly_in(rows.where("id < 1000"), "hash")
     members, passed = rows.where(listed).selectExpr("count_if(id < 1000)", "count(*)").first()
     assert members == 1000 and passed <= most_passed
+
+
+@pytest.mark.parametrize("n_members", [0, 100_000])
+def test_a_sieve_takes_no_python_worker(spark, n_members):
+    rows = spark.range(200_000).selectExpr(f"id < {n_members} AS member", "xxhash64(id) AS hash")
+    passed = rows.where(sieve.possibly_in(rows.where("member"), "hash"))
+    counts = passed.selectExpr("count_if(member)", "count_if(NOT member)")
+    assert "Python" not in executed_plan(counts)
+    members, others = counts.first()
+    assert members == n_members and others < (200_000 - n_members) / 64
+
+
+def test_a_worker_hands_back_its_memory_after_its_last_batch(monkeypatch):
+    events = []
+    monkeypatch.setattr(arrays, "release_memory", lambda: events.append("released"))
+    copy = arrays.text_function(lambda texts: events.append("worked") or texts, "STRING")
+    assert copy.func(pa.array(["a", "b"])).to_pylist() == ["a", "b"]
+    assert events[-2:] == ["worked", "released"]
